@@ -19,6 +19,9 @@ DIALECT = {
 }
 GAMES_DIALECT = DIALECT | {"quoteAll": "true"}
 
+# Unless the reader is given some other text for null, it reads a quoted empty string as null too.
+_NEVER_WRITTEN = "\0null\0"
+
 
 def write_roster(roster: DataFrame, path: str) -> int:
     """Overwrite a roster with the lines `name,0,0`, and return their number."""
@@ -54,7 +57,7 @@ def write_labelled(labelled: DataFrame, path: str, single_file: bool = False) ->
 
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that share one header, finding the columns by name. Bad numbers become null."""
-    texts = spark.read.options(**DIALECT).csv(path, header=True, enforceSchema=False)
+    texts = spark.read.options(**DIALECT).csv(path, header=True, enforceSchema=False, nullValue=_NEVER_WRITTEN)
     if missing := [name for name in ("position", "result") if name not in texts.columns]:
         raise ValueError(f"the header of {path} lacks {' and '.join(missing)}")
     numbers = {name: F.col(name).try_cast(kind) for name, kind in LABELLED_TYPES.items() if name in texts.columns}
