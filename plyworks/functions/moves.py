@@ -1,25 +1,32 @@
 """Arrow functions that apply the rules of chess.
 
 They are scalar functions rather than `mapInArrow` steps, so Spark sends Python nothing but their
-arguments, and still prunes columns and pushes filters around them.
+arguments, and still prunes the columns around them.
 
 The replays take a start position and an array of words. They return one element a board, from the
 start up to the first word that is not exactly one legal move.
 """
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructType
 
 from plyworks.kernels import boards
 
-_POSITIONS = ArrayType(StringType())
-
-replay_positions = F.arrow_udf(boards.replay_positions, _POSITIONS)
-replay_with_clocks = F.arrow_udf(
-    boards.replay_with_clocks, ArrayType(StructType().add("position", StringType()).add("quiet", LongType()))
-)
-replay_with_drops = F.arrow_udf(
-    boards.replay_with_drops, ArrayType(StructType().add("position", StringType()).add("check", BooleanType()))
-)
-next_positions = F.arrow_udf(boards.next_positions, _POSITIONS)
-ending = F.arrow_udf(boards.endings, StringType())
+
+def _once_per_row(kernel: Callable, returns: DataType) -> Callable[..., Column]:
+    """The kernels are deterministic, but only this flag stops Spark from copying a call into a filter."""
+    return F.arrow_udf(kernel, returns).asNondeterministic()
+
+
+def _boards_with(name: str, sql_type: DataType) -> ArrayType:
+    return ArrayType(StructType().add("position", StringType()).add(name, sql_type))
+
+
+replay_positions = _once_per_row(boards.replay_positions, ArrayType(StringType()))
+replay_with_clocks = _once_per_row(boards.replay_with_clocks, _boards_with("quiet", LongType()))
+replay_with_drops = _once_per_row(boards.replay_with_drops, _boards_with("check", BooleanType()))
+next_positions = _once_per_row(boards.next_positions, ArrayType(StringType()))
+ending = _once_per_row(boards.endings, StringType())

@@ -16,6 +16,12 @@ def outcome_sum() -> Column:
     return F.col("result") * F.col("total")
 
 
-def pooled() -> list[Column]:
+def subtotals() -> list[Column]:
+    """`total` and `outcome_sum` of several rows of statistics, for pooling further."""
+    return [F.sum("total").alias("total"), F.sum(outcome_sum()).alias("outcome_sum")]
+
+
+def pooled(from_subtotals: bool = False) -> list[Column]:
     """`total` and `result` of several rows of statistics together; `result` is null for a total of 0."""
-    return [F.sum("total").alias("total"), F.try_divide(F.sum(outcome_sum()), F.sum("total")).alias("result")]
+    outcomes = F.sum("outcome_sum" if from_subtotals else outcome_sum())
+    return [F.sum("total").alias("total"), F.try_divide(outcomes, F.sum("total")).alias("result")]

@@ -1,21 +1,23 @@
 """Tags, main line and outcome of a game in Portable Game Notation (PGN).
 
-A game is a header of `[Name "value"]` lines and then its move text. All patterns repeat possessively,
-so a text of any length is read in linear time and without recursion.
+A game is a header of `[Name "value"]` lines and then its move text. Groups in the patterns repeat
+possessively, so a text of any length is read in linear time and without recursion.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from plyworks.functions.text import NOT_SPACE
+_HEADER = r"\A(?:(?:\[[^\n]*|[ \t\r]*)(?:\n|\z))*+"
+_TAG_LINE = r'\n\[{name}[ \t\r]+"([^\n]*)"\][ \t\r]*+(?![^\n])'
+_TAG_NAME = "([A-Za-z0-9_]+)"
 
-_HEADER = r"\A(?:(?:\[[^\n]*+|[ \t\r]*+)(?:\n|\z))*+"
-_TAG_LINE = r'\n\[{name}[ \t\r]++"([^\n]*)"\][ \t\r]*+(?![^\n])'
-_TAG_NAME = "([A-Za-z0-9_]++)"
-_COMMENT = r"\{[^}]*+\}?|;[^\n]*+"
-_ANNOTATION = r"[)!?]|\$[0-9]*+"
-_WORD_START = rf"(?<!{NOT_SPACE})(?:[0-9]++\.++)?+"
-_RESULT = rf"(?:1-0|0-1|1/2-1/2|\*)(?!{NOT_SPACE})"
+_COMMENT = r"\{[^}]*\}?|;[^\n]*"
+_WORD_CHARACTER = r"[^ \t\r\n{;)!?$]"
+_RESULT = rf"(?:1-0|0-1|1/2-1/2|\*)(?!{_WORD_CHARACTER})"
+# White space, stray parentheses, annotations, comments and move numbers.
+_FILLER = rf"[ \t\r\n)!?]+|{_COMMENT}|(?<!\.)[0-9]+\.+|\$[0-9]*"
+# Mostly the filler is one clock comment and one move number. Trying that first saves a third of the time.
+_USUAL_FILLER = r"(?> \{[^}]*\} [0-9]+\.+ |)"
 
 
 def header(pgn: Column | str) -> Column:
@@ -39,33 +41,34 @@ def tag_values(header_text: Column | str) -> Column:
     return F.regexp_extract_all(header_text, F.lit(_TAG_LINE.format(name=_TAG_NAME)), 2)
 
 
-def _without_variations(pieces: Column) -> Column:
-    """Join the pieces of a text, cut before each parenthesis, that lie outside all parentheses."""
+def _without_variations(move_text: Column) -> Column:
+    """Cut a text before each parenthesis outside comments, and join the pieces that lie at depth 0."""
 
     def step(state: Column, piece: Column) -> Column:
         depth = F.when(piece.startswith("("), state["depth"] + 1).otherwise(F.greatest(state["depth"] - 1, F.lit(0)))
         kept = F.when(depth == 0, F.concat(state["kept"], piece)).otherwise(state["kept"])
         return F.struct(depth.alias("depth"), kept.alias("kept"))
 
+    pieces = F.regexp_extract_all(F.regexp_replace(move_text, _COMMENT, " "), F.lit("[()]?[^()]*"), 0)
     start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
     return F.aggregate(pieces, start, step, lambda state: state["kept"])
 
 
-def main_line(pgn: Column | str) -> Column:
-    """The move text without comments, variations at any depth, and annotations."""
-    uncommented = F.regexp_replace(F.regexp_extract(pgn, _HEADER + "(?s)(.*+)", 1), _COMMENT, " ")
-    pieces = F.regexp_extract_all(uncommented, F.lit("[()]?[^()]*+"), 0)
-    return F.regexp_replace(_without_variations(pieces), _ANNOTATION, " ")
+def main_line(pgn: Column | str, header_text: Column | str) -> Column:
+    """The text after the `header`, without variations at any depth. One that is left open runs to the end."""
+    move_text = F.substr(pgn, F.length(header_text))
+    return F.when(F.contains(pgn, F.lit("(")), _without_variations(move_text)).otherwise(move_text)
 
 
 def moves(line: Column | str) -> Column:
-    """The words of a `main_line` that are neither move numbers nor results, legal or not."""
-    return F.regexp_extract_all(line, F.lit(f"{_WORD_START}(?!{_RESULT})({NOT_SPACE}++)"), 1)
+    """The words of a `main_line` that are not results, as written, legal or not. It takes one pass."""
+    return F.regexp_extract_all(line, F.lit(rf"\G{_USUAL_FILLER}(?:{_FILLER}|{_RESULT})*+({_WORD_CHARACTER}+)"), 1)
 
 
 def closing_result(line: Column | str) -> Column:
-    """The last result in a `main_line`, or null."""
-    return F.try_element_at(F.regexp_extract_all(line, F.lit(f"{_WORD_START}({_RESULT})"), 1), F.lit(-1))
+    """The last word of a `main_line` that is a result, or null."""
+    up_to_a_result = rf"\G(?:{_FILLER}|(?!{_RESULT}){_WORD_CHARACTER}+{_USUAL_FILLER})*+({_RESULT})"
+    return F.try_element_at(F.regexp_extract_all(line, F.lit(up_to_a_result), 1), F.lit(-1))
 
 
 def outcome(header_text: Column | str, line: Column | str) -> Column:

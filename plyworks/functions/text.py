@@ -21,6 +21,18 @@ def count_of(text: Column | str, character: str) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
+def pack_short(text: Column | str) -> Column:
+    """Up to seven ASCII characters as a number that sorts as they do.
+
+    Spark has to sort its input to take the least or greatest string of each group, but not for a number.
+    """
+    return F.conv(F.hex(F.rpad(text, 7, " ")), 16, 10).cast("bigint")
+
+
+def unpack_short(number: Column | str) -> Column:
+    return F.rtrim(F.unhex(F.hex(number)).cast("string"))
+
+
 def name_key(name: Column | str) -> Column:
     """The form in which account names are compared: lower case, without outer white space."""
     return F.lower(F.btrim(name, F.lit(WHITE_SPACE)))
@@ -59,5 +71,5 @@ def csv_fields(record: Column | str) -> Column:
 
 def unquote(field: Column) -> Column:
     """A CSV field without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside, after = (F.regexp_extract(field, f'(?s)"({_QUOTED_TEXT})"?(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

@@ -1,21 +1,16 @@
 """The bodies of the Arrow functions that need the move rules: a batch of columns in, one column out."""
 
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 
 from plyworks.kernels.notation import read_moves, read_positions, write_positions
-from plyworks.kernels.rules import BISHOP, KING, KNIGHT, PAWN, QUEEN, ROOK, concatenate, in_check, legal_moves, play, take
+from plyworks.kernels.rules import KINDS, concatenate, in_check, legal_moves, play, take
 
-BOARDS_AT_ONCE = 100_000  # bounds a task's memory at about 100 MB, however Spark sizes its batches
-MOVES_OF_A_BOARD = 64  # a generous average of the moves tried in one position
-
-
-def _in_slices(sizes, work):
-    """Concatenate `work(rows)` over slices of a batch whose sizes add up to about BOARDS_AT_ONCE."""
-    cuts = 1 + np.flatnonzero(np.diff(np.cumsum(sizes) // BOARDS_AT_ONCE))
-    return pa.concat_arrays([work(slice(*ends)) for ends in pairwise([0, *cuts.tolist(), len(sizes)])])
+# Work is done in blocks that stay in the processor's cache, however Spark sizes its batches.
+BOARDS_WRITTEN_AT_ONCE = 3000
+BOARDS_EXPANDED_AT_ONCE = 500
 
 
 def _lists(values, owner, length):
@@ -30,29 +25,27 @@ def _replay(starts, lines, describe, drops=False):
     A game drops out at its first word that does not name exactly one legal move. A null start gives
     an empty list.
     """
-    plies = lines.value_lengths().fill_null(0).to_numpy()
-
-    def replay_slice(rows):
-        moves, words = read_moves(lines[rows].flatten(), drops)
-        length = plies[rows]
-        first_word = np.cumsum(length) - length
-        game, boards = np.flatnonzero(starts[rows].is_valid()), read_positions(starts[rows].drop_null())
-        trail = []
-        for ply in count():
-            trail.append((game, boards))
-            going = np.flatnonzero(length[game] > ply)
-            if not len(going):
-                break
-            game = game[going]
-            row, boards = play(take(boards, going), take(moves, words[first_word[game] + ply]))
-            unambiguous = np.flatnonzero(np.bincount(row)[row] == 1)
-            if len(unambiguous) < len(row):
-                row, boards = row[unambiguous], take(boards, unambiguous)
-            game = game[row]
-        game, boards = concatenate(trail)
-        return _lists(describe(boards), game, len(length))
-
-    return _in_slices(plies + 1, replay_slice)
+    moves, words = read_moves(lines.flatten(), drops)
+    length = lines.value_lengths().fill_null(0).to_numpy()
+    first_word = np.cumsum(length) - length
+    game, boards = np.flatnonzero(starts.is_valid()), read_positions(starts.drop_null())
+    waiting, owners, descriptions = [], [], []
+    for ply in count():
+        waiting.append((game, boards))
+        going = np.flatnonzero(length[game] > ply)
+        if not len(going) or len(waiting) * len(game) >= BOARDS_WRITTEN_AT_ONCE:
+            owner, block = concatenate(waiting)
+            owners.append(owner)
+            descriptions.append(describe(block))
+            waiting = []
+        if not len(going):
+            return _lists(pa.concat_arrays(descriptions), np.concatenate(owners), len(starts))
+        game = game[going]
+        row, boards = play(take(boards, going), take(moves, words[first_word[game] + ply]))
+        unambiguous = np.flatnonzero(np.bincount(row)[row] == 1)
+        if len(unambiguous) < len(row):
+            row, boards = row[unambiguous], take(boards, unambiguous)
+        game = game[row]
 
 
 def replay_positions(starts: pa.Array, lines: pa.Array) -> pa.Array:
@@ -76,19 +69,19 @@ def replay_with_drops(starts: pa.Array, lines: pa.Array) -> pa.Array:
 
 def next_positions(positions: pa.Array) -> pa.Array:
     """For each position, the position after each of its legal moves."""
-
-    def expand_slice(rows):
-        boards = read_positions(positions[rows].drop_null())
-        row, after = concatenate([legal_moves(boards, kind) for kind in (PAWN, KNIGHT, BISHOP, ROOK, QUEEN, KING)])
-        return _lists(write_positions(after), np.flatnonzero(positions[rows].is_valid())[row], len(positions[rows]))
-
-    return _in_slices(np.full(len(positions), MOVES_OF_A_BOARD), expand_slice)
+    blocks = []
+    for first in range(0, len(positions) or 1, BOARDS_EXPANDED_AT_ONCE):
+        block = positions.slice(first, BOARDS_EXPANDED_AT_ONCE)
+        boards = read_positions(block.drop_null())
+        row, after = concatenate([legal_moves(boards, kind) for kind in KINDS])
+        blocks.append(_lists(write_positions(after), np.flatnonzero(block.is_valid())[row], len(block)))
+    return pa.concat_arrays(blocks)
 
 
 def endings(positions: pa.Array) -> pa.Array:
     """`checkmate`, `stalemate` or `open`. A board leaves the search once one legal move is found."""
     stuck, boards = np.flatnonzero(positions.is_valid()), read_positions(positions.drop_null())
-    for kind in (KING, PAWN, KNIGHT, BISHOP, ROOK, QUEEN):
+    for kind in KINDS:
         left = np.setdiff1d(np.arange(len(stuck)), legal_moves(boards, kind)[0])
         stuck, boards = stuck[left], take(boards, left)
     ending = np.zeros(len(positions), int)

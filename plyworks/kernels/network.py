@@ -44,7 +44,7 @@ def split_dense(vector: np.ndarray, width: int) -> dict[str, np.ndarray]:
 def _score(model, sides):
     """Scores under a folded model, from each side's (features, first place, length) of every board.
 
-    `einsum`, unlike a BLAS product, rounds a row in the same way wherever it stands in a batch, so
+    `einsum`, unlike a BLAS product, adds up a row in the same order wherever it stands in a batch, so
     equal boards get equal scores.
     """
     hidden = np.tile(model["dense1_bias"], (len(sides[0][1]), 1))

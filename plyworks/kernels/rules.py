@@ -6,7 +6,7 @@ import numpy as np
 
 # A piece is one bit, so that a single AND tests a square against a set of pieces. Black's bits lie
 # six places above White's. Sides are numbered White 0, Black 1.
-PAWN, KNIGHT, BISHOP, ROOK, QUEEN, KING = (1 << kind for kind in range(6))
+KINDS = PAWN, KNIGHT, BISHOP, ROOK, QUEEN, KING = 1, 2, 4, 8, 16, 32
 ANY_PIECE, PROMOTED = 63, 1 << 12
 KING_SIDE, QUEEN_SIDE, ORDINARY, DROP = range(4)
 NONE = -1

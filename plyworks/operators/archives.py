@@ -20,8 +20,8 @@ _GAME = f"struct<{', '.join(f'{member}: variant' for member in GAME_MEMBERS)}>"
 def roster_archives(archives: DataFrame, roster: DataFrame) -> DataFrame:
     """The archives whose owner is on the roster. This comes before any payload is parsed."""
     owned = archives.withColumn("player", name_key("username"))
-    small = fits_broadcast(roster.select("username"))
-    return LookupJoin(owned, "player", "fetch_id", small).join(roster_players(roster), "left_semi").drop("player")
+    lookup = LookupJoin(owned, "player", ["fetch_id"], fits_broadcast(roster.select("username")))
+    return lookup.join(owned, roster_players(roster), "left_semi").drop("player")
 
 
 def parse_archives(archives: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def score_swings(replayed: DataFrame, evaluator: Evaluator) -> DataFrame:
 def move_choices(tree: DataFrame, evaluator: Evaluator) -> DataFrame:
     """In each position of a `frequent_tree`, the legal move that scores best, and how often it was played."""
     options = tree.withColumn("options", moves.next_positions("position"))
-    scored = filter_afterwards(options, F.size("options") > 0).withColumn("scores", evaluator.score_each("options"))
+    scored = options.where(F.size("options") > 0).withColumn("scores", evaluator.score_each("options"))
 
     def choice(score: Column, option: Column) -> Column:
         regret = -score * fen.mover_sign("position")

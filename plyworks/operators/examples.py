@@ -71,13 +71,14 @@ def epoch_batches(
     The leading bits of the sort key cut that order into 16,384 even buckets, each numbered on its own.
     Only the buckets' sizes are brought together, to give each bucket its first place.
     """
-    drawn = checkpoint(examples.select(key)).withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs), F.lit(1))))
+    every_epoch = F.explode(F.lit(list(range(1, epochs + 1))))
+    drawn = checkpoint(examples.select(key)).withColumn("epoch", every_epoch)
     drawn = drawn.withColumn("draw", shuffle_key(key, seed, F.col("epoch")))
     drawn = drawn.withColumn("bucket", F.shiftright("draw", 64 - _BUCKET_BITS))
     earlier = F.sum("count").over(Window.partitionBy("epoch").orderBy("bucket")) - F.col("count")
     buckets = drawn.groupBy("epoch", "bucket").count().select("epoch", "bucket", earlier.alias("earlier"))
     in_bucket = F.row_number().over(Window.partitionBy("epoch", "bucket").orderBy("draw", key)) - 1
-    placed = drawn.join(F.broadcast(buckets), ["epoch", "bucket"]).withColumn("place", F.col("earlier") + in_bucket)
+    placed = drawn.join(buckets, ["epoch", "bucket"]).withColumn("place", F.col("earlier") + in_bucket)
     return placed.select(
         "epoch",
         key,

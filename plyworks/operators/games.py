@@ -55,7 +55,7 @@ def game_tags(games: DataFrame) -> DataFrame:
 
 def main_lines(games: DataFrame) -> DataFrame:
     """Each game's moves as written, their number, and the result that closes the text."""
-    lines = games.select("uuid", pgn.main_line("pgn").alias("line"))
+    lines = games.select("uuid", pgn.main_line("pgn", pgn.header("pgn")).alias("line"))
     words = lines.select("uuid", pgn.moves("line").alias("moves"), pgn.closing_result("line").alias("closing_result"))
     return words.select("uuid", "moves", F.size("moves").alias("plies"), "closing_result")
 
@@ -68,7 +68,7 @@ def game_metadata(games: DataFrame, keep: Sequence[str] = ("uuid",)) -> DataFram
         F.nullif(pgn.tag("header", "Black"), F.lit("")).alias("black"),
         pgn.rating("header", "WhiteElo").alias("white_elo"),
         pgn.rating("header", "BlackElo").alias("black_elo"),
-        pgn.outcome("header", pgn.main_line("pgn")).alias("result"),
+        pgn.outcome("header", pgn.main_line("pgn", "header")).alias("result"),
     )
     rating = pgn.mean_rating(F.col("white_elo"), F.col("black_elo"))
     return tagged.select(*keep, "white", "black", "white_elo", "black_elo", rating.alias("rating"), "result")

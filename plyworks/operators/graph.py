@@ -50,12 +50,11 @@ def book_main_lines(tree: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
     """From each position of a `frequent_tree`, follow the most played move while it is well tried.
 
     A line stops short of returning to one of its own positions. Each step appends to every open line
-    the line that starts where it ends, so lines of any length take a logarithmic number of joins.
+    the line that starts where it ends, so lines of any length take a logarithmic number of joins. Both
+    sides of a join are stored, so adaptive execution can split it where many lines run together.
     """
-    ranked = F.transform(
-        _well_tried(above), lambda move: move.withField("plays", -move["plays"])
-    )
-    main = F.slice(F.sort_array(ranked), 1, 1)
+    most_played_first = F.transform(_well_tried(above), lambda move: move.withField("plays", -move["plays"]))
+    main = F.slice(F.sort_array(most_played_first), 1, 1)
     lines = checkpoint(
         tree.withColumn("main", main).select(
             "position",
@@ -70,7 +69,8 @@ def book_main_lines(tree: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
     path = F.array_distinct(walked)
     while not lines.where("open").isEmpty():
         onward = lines.toDF("end", "next_path", "next_moves", "next_open")
-        longer = lines.where("open").withColumn("end", end).join(onward, "end").select(
+        joined = lines.where("open").withColumn("end", end).join(onward, "end")
+        longer = joined.select(
             "position",
             path.alias("path"),
             F.slice(F.concat("moves", "next_moves"), 1, F.size(path) - 1).alias("moves"),
@@ -98,7 +98,8 @@ def position_depths(replayed: DataFrame) -> DataFrame:
     along_game = F.min(F.col("depth") - F.col("ply")).over(Window.partitionBy("uuid").orderBy("ply")) + F.col("ply")
 
     boards = occurrences(replayed.withColumn("origin", F.get("positions", 0)), ["uuid", "origin"])
-    played_depth = F.when(F.col("position") == fen.START_POSITION, 0).when(F.col("origin") == fen.START_POSITION, F.col("ply"))
+    from_the_start = F.col("origin") == fen.START_POSITION
+    played_depth = F.when(F.col("position") == fen.START_POSITION, 0).when(from_the_start, F.col("ply"))
     distinct = boards.groupBy("position", F.xxhash64("last_position"), F.xxhash64("next_position")).agg(
         F.min(F.struct("uuid", "ply")).alias("visit"), F.min("ply").alias("min_ply"), F.min(played_depth).alias("depth")
     )

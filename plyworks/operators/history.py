@@ -7,7 +7,7 @@ are merged by month before any window, so no window holds more than one row a mo
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plyworks.functions.outcomes import FREQUENT_ABOVE, outcome_sum, tally
+from plyworks.functions.outcomes import FREQUENT_ABOVE, outcome_sum, subtotals, tally
 from plyworks.operators.replay import occurrences
 from plyworks.operators.statistics import merge_stats
 
@@ -17,7 +17,7 @@ LONGEST_POSITION = 100
 
 
 def _by_month(history: DataFrame) -> DataFrame:
-    return history.groupBy("position", "month_key").agg(F.sum("total").alias("total"), F.sum(outcome_sum()).alias("sum"))
+    return history.groupBy("position", "month_key").agg(*subtotals())
 
 
 def position_trends(history: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
@@ -25,15 +25,16 @@ def position_trends(history: DataFrame, above: int = FREQUENT_ABOVE) -> DataFram
     position = Window.partitionBy("position").orderBy("month_key")
     all_months = position.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     frequent = _by_month(history).withColumn("overall", F.sum("total").over(all_months)).where(F.col("overall") > above)
-    one_row_a_month = history.groupBy("month_key").agg(F.sum("total").alias("month_total"))
-    return frequent.join(F.broadcast(one_row_a_month), "month_key").select(
+    # The calendar bounds this broadcast: it has one row a month.
+    month_totals = F.broadcast(history.groupBy("month_key").agg(F.sum("total").alias("month_total")))
+    return frequent.join(month_totals, "month_key").select(
         "position",
         "month_key",
         "total",
-        F.try_divide("sum", "total").alias("result"),
+        F.try_divide("outcome_sum", "total").alias("result"),
         F.try_divide("total", "month_total").alias("share"),
         F.sum("total").over(position).alias("running_total"),
-        F.try_divide(F.sum("sum").over(position), F.sum("total").over(position)).alias("running_result"),
+        F.try_divide(F.sum("outcome_sum").over(position), F.sum("total").over(position)).alias("running_result"),
     )
 
 
@@ -63,12 +64,12 @@ def result_drift(replayed: DataFrame, history: DataFrame, above: int = FREQUENT_
 
     Both sides go through one aggregate, which takes the place of two aggregates and an outer join.
     """
-    old = history.select("position", "total", outcome_sum().alias("sum"))
+    old = history.select("position", "total", outcome_sum().alias("outcome_sum"))
     new = occurrences(replayed).select("position", F.col("result").alias("outcome"))
     sides = old.unionByName(new, allowMissingColumns=True).groupBy("position")
     both = sides.agg(
         F.coalesce(F.sum("total"), F.lit(0)).alias("old_total"),
-        F.try_divide(F.sum("sum"), F.sum("total")).alias("old_result"),
+        F.try_divide(F.sum("outcome_sum"), F.sum("total")).alias("old_result"),
         F.count("outcome").alias("new_total"),
         F.avg("outcome").alias("new_result"),
     )
@@ -84,7 +85,9 @@ def coverage_by_ply(replayed: DataFrame, history: DataFrame, above: int = FREQUE
     counted = occurrences(replayed).groupBy("position", "ply").agg(F.count("*").alias("boards"), *tally())
     expected, boards, frequent = F.col("result"), F.col("boards"), F.col("total") > above
     squared_errors = (
-        F.col("white_wins") * (expected - 1) ** 2 + F.col("draws") * expected**2 + F.col("black_wins") * (expected + 1) ** 2
+        F.col("white_wins") * (expected - 1) ** 2
+        + F.col("draws") * expected**2
+        + F.col("black_wins") * (expected + 1) ** 2
     )
 
     def sum_if(condition: Column, value: Column) -> Column:
@@ -115,10 +118,10 @@ def game_novelties(replayed: DataFrame, history: DataFrame) -> DataFrame:
     # Null keys would all meet in one partition, so the extra rows are spread by a second key.
     boards = boards.withColumn("spread", F.when(F.isnull("position"), F.hash("uuid")).otherwise(F.hash("position")))
     known = history.select("position", F.hash("position").alias("spread"))
-    common = history.where(F.octet_length("position") <= LONGEST_POSITION).orderBy(F.desc("total")).limit(COMMON_POSITIONS)
-    unknown = boards.join(F.broadcast(common.select("position")), "position", "left_anti").join(
-        known, ["position", "spread"], "left_anti"
-    )
+    short = history.where(F.octet_length("position") <= LONGEST_POSITION)
+    common = short.orderBy(F.desc("total")).limit(COMMON_POSITIONS).select("position")
+    uncommon = boards.join(F.broadcast(common), "position", "left_anti")
+    unknown = uncommon.join(known, ["position", "spread"], "left_anti")
     novelty = F.struct(F.col("ply").alias("novelty_ply"), "position", F.col("last_move").alias("move"))
     games = unknown.groupBy("uuid").agg(
         F.min(F.when(F.isnotnull("position"), novelty)).alias("first"),

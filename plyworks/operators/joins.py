@@ -1,6 +1,8 @@
 """Join a large table, in which one key may hold much of the rows, to a table with one row per key."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.sources.scratch import checkpoint
@@ -20,28 +22,27 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 class LookupJoin:
-    """Joins `facts` to lookups on `key`. Prepare it once where a loop joins new lookups to the same facts.
+    """How to join lookups to some facts on `key`. A loop works that out once and then joins many times.
 
     If the lookups are `small`, as `fits_broadcast` decides, they are broadcast and the facts stay where
     they are. Otherwise the rows of each hot key are spread, by the hash of `spread_by`, over as many
     salts as their number calls for, and only those keys' lookup rows are copied.
     """
 
-    def __init__(self, facts: DataFrame, key: str, spread_by: str, small: bool):
-        self._facts, self._key, self._small, self._hot = facts, key, small, None
+    def __init__(self, facts: DataFrame, key: str, spread_by: Sequence[str], small: bool):
+        self._key, self._spread_by, self._small, self._hot = key, spread_by, small, None
         # A stream cannot be counted ahead; there the size of a micro-batch bounds the rows of a key.
         if not small and not facts.isStreaming:
             salts = facts.groupBy(F.col(key).alias("hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
             self._hot = checkpoint(salts.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(HOT_KEYS))
-            salt = F.pmod(F.xxhash64(spread_by), F.col("salts"))
-            self._facts = self._with_salts(facts).withColumn("salt", salt).drop("salts")
 
-    def _with_salts(self, frame: DataFrame) -> DataFrame:
+    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
         marked = frame.join(F.broadcast(self._hot), F.col(self._key).eqNullSafe(F.col("hot_key")), "left")
-        return marked.drop("hot_key").fillna({"salts": 1})
+        return marked.fillna({"salts": 1}).withColumn("salt", salt).drop("hot_key", "salts")
 
-    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         if self._hot is None:
-            return self._facts.join(F.broadcast(lookup) if self._small else lookup, self._key, how)
-        copies = self._with_salts(lookup).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-        return self._facts.join(copies.drop("salts"), [self._key, "salt"], how).drop("salt")
+            return facts.join(F.broadcast(lookup) if self._small else lookup, self._key, how)
+        spread = self._salted(facts, F.pmod(F.xxhash64(*self._spread_by), F.col("salts")))
+        copied = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+        return spread.join(copied, [self._key, "salt"], how).drop("salt")

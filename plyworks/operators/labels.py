@@ -14,9 +14,8 @@ from plyworks.operators.rows import explode_numbered, report, values_at_ranks
 def _split_files(files: DataFrame) -> DataFrame:
     """Add the `names` in each file's header and its `records`, without byte order mark or empty lines."""
     lines = F.array_remove(F.split("content", "\\A\ufeff|\r?\n"), "")
-    return files.withColumn("lines", lines).withColumns(
-        {"names": F.transform(csv_fields(F.get("lines", 0)), unquote), "records": F.slice("lines", 2, F.array_size("lines"))}
-    )
+    names, records = F.transform(csv_fields(F.get("lines", 0)), unquote), F.slice("lines", 2, F.array_size("lines"))
+    return files.withColumn("lines", lines).withColumns({"names": names, "records": records})
 
 
 def parse_labelled_files(files: DataFrame) -> DataFrame:
@@ -25,7 +24,9 @@ def parse_labelled_files(files: DataFrame) -> DataFrame:
     places = [(F.array_position("names", name).cast("int") - 1).alias(name) for name in columns]
     records = explode_numbered(_split_files(files).select("file_id", "records", *places), "records", "at", "record")
     texts = records.withColumn("fields", csv_fields("record")).select(
-        "file_id", (F.col("at") + 1).alias("record_no"), *(unquote(F.get("fields", name)).alias(name) for name in columns)
+        "file_id",
+        (F.col("at") + 1).alias("record_no"),
+        *(unquote(F.get("fields", name)).alias(name) for name in columns),
     )
     return texts.withColumns(
         {"position": F.nullif("position", F.lit("")), "total": whole_number("total"), "result": finite_number("result")}

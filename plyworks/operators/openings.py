@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from plyworks.functions import fen
 from plyworks.functions.outcomes import FREQUENT_ABOVE, tally
+from plyworks.functions.text import pack_short, unpack_short
 from plyworks.operators.replay import occurrences, visits
 
 
 def _continuations(replayed: DataFrame) -> DataFrame:
     """Counts by `position` and `next_position`, which is null for the games that ended there."""
+    spelling = unpack_short(F.min(pack_short(F.btrim("move", F.lit("+#")))))
     pairs = occurrences(replayed).groupBy("position", "next_position")
-    return pairs.agg(F.min(F.translate("move", "+#", "")).alias("move"), F.count("*").alias("plays"), *tally())
+    return pairs.agg(spelling.alias("move"), F.count("*").alias("plays"), *tally())
 
 
 def played_moves(replayed: DataFrame) -> DataFrame:

@@ -14,9 +14,9 @@ from plyworks.operators.joins import LookupJoin, fits_broadcast
 from plyworks.operators.replay import parse_games
 from plyworks.operators.roster import TITLES
 from plyworks.operators.rows import filter_afterwards
-from plyworks.sources.scratch import checkpoint
+from plyworks.sources.scratch import checkpoint, scratch_table
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_TABLE = 2  # a step reads the step before it twice, so a plan doubles with each one
 
 
 def _seats(games: DataFrame) -> DataFrame:
@@ -70,8 +70,8 @@ def repertoires(games: DataFrame, plies: int = 6, favourites: int = 3) -> DataFr
     they are not replayed. Spark applies the rank limit in each task before it shuffles by player.
     """
     named = parse_games(games).withColumns({"white": pgn.tag("header", "White"), "black": pgn.tag("header", "Black")})
-    opened = named.select("white", "black", "result", moves.replay_positions("start", F.slice("moves", 1, plies)).alias("line"))
-    opening = F.when(F.get("line", 0) == fen.START_POSITION, F.slice("line", plies + 1, 1))
+    opened = named.withColumn("boards", moves.replay_positions("start", F.slice("moves", 1, plies)))
+    opening = F.when(F.get("boards", 0) == fen.START_POSITION, F.slice("boards", plies + 1, 1))
     counted = (
         _seats(opened.withColumn("position", F.explode(opening)))
         .groupBy("player", "colour", "position")
@@ -89,7 +89,7 @@ def title_matchups(metadata: DataFrame, holders: DataFrame) -> DataFrame:
     small = fits_broadcast(titles.toDF("player", "title"))
     games = metadata.select("uuid", name_key("white").alias("white"), name_key("black").alias("black"), "result")
     for colour in ("white", "black"):
-        games = LookupJoin(games, colour, "uuid", small).join(titles.toDF(colour, f"{colour}_title"), "left")
+        games = LookupJoin(games, colour, ["uuid"], small).join(games, titles.toDF(colour, f"{colour}_title"), "left")
     titled = games.fillna("none", ["white_title", "black_title"])
     return titled.groupBy("white_title", "black_title").agg(F.count("*").alias("games"), *tally())
 
@@ -120,25 +120,30 @@ def strengths(pairs: DataFrame, steps: int = 20) -> DataFrame:
     """Bradley-Terry strengths from `head_to_head`, by the minorise-maximise update (Hunter, 2004).
 
     Everyone also gets a win and a loss against an imaginary player of strength 1, which keeps perfect
-    scores finite.
+    scores finite. While the strengths fit in a broadcast, a step shuffles nothing but sums by player.
     """
 
-    def side(player: str, wins: str) -> Column:
-        return F.struct(F.col(player).alias("player"), (F.col(wins) + F.col("draws") / 2).alias("points"))
+    def seen_by(own: str, other: str) -> DataFrame:
+        points = F.col(f"{own}_wins") + F.col("draws") / 2
+        sides = pairs.select(f"player_{own}", f"player_{other}", "games", points)
+        return sides.toDF("player", "opponent", "games", "points")
 
-    sides = F.array(side("player_a", "a_wins"), side("player_b", "b_wins"))
-    seats = checkpoint(pairs.select(F.struct("player_a", "player_b").alias("pair"), "games", F.inline(sides)))
+    pairs = checkpoint(pairs)
+    meetings = scratch_table(seen_by("a", "b").union(seen_by("b", "a")))
     totals = [F.sum("games").alias("games"), F.sum("points").alias("points")]
-    rated = seats.groupBy("player").agg(*totals, F.lit(1.0).alias("strength"))
-    seating = LookupJoin(seats, "player", "pair", fits_broadcast(rated))
+    rated = meetings.groupBy("player").agg(*totals, F.lit(1.0).alias("strength"))
+    small, seats = fits_broadcast(rated), ["player", "opponent"]
+    by_player, by_opponent = (LookupJoin(meetings, seat, seats, small) for seat in seats)
 
-    load = F.col("games") / F.sum("strength").over(Window.partitionBy("pair"))
-    strength = ((F.sum("points") + 1) / (2 / (F.max("strength") + 1) + F.sum("load"))).alias("strength")
+    load = 2 / (F.max("own") + 1) + F.sum(F.col("games") / (F.col("own") + F.col("other")))
+    strength = ((F.sum("points") + 1) / load).alias("strength")
     for done in range(1, steps + 1):
-        loads = seating.join(rated.select("player", "strength")).withColumn("load", load)
-        rated = loads.groupBy("player").agg(*totals, strength)
-        if done % STEPS_PER_CHECKPOINT == 0 and done < steps:
-            rated = checkpoint(rated)
+        current = rated.select("player", "strength")
+        met = by_player.join(meetings, current.toDF("player", "own"))
+        met = by_opponent.join(met, current.toDF("opponent", "other"))
+        rated = met.groupBy("player").agg(*totals, strength)
+        if done % STEPS_PER_TABLE == 0 and done < steps:
+            rated = scratch_table(rated)
     return rated
 
 

@@ -8,13 +8,14 @@ rejected whole, or keeps the boards before its first bad move.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.functions import fen, moves, pgn
 from plyworks.functions.text import count_of, is_blank
-from plyworks.operators.rows import explode_numbered, filter_afterwards
+from plyworks.operators.rows import explode_numbered
 
 # Values of the Variant tag, in lower case, that are played by the ordinary rules.
 ORTHODOX_VARIANTS = ("standard", "chess960", "from position")
@@ -26,24 +27,33 @@ def is_playable(start_fen: Column) -> Column:
     return fen.is_valid(start_fen) & (count_of(board, "K") == 1) & (count_of(board, "k") == 1)
 
 
-def parse_games(games: DataFrame) -> DataFrame:
-    """Add `header`, `moves`, `result`, and the `start` position or else why to `reject` the game whole."""
-    parts = games.withColumns({"header": pgn.header("pgn"), "line": pgn.main_line("pgn")})
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """The columns that `parse_games` adds in turn. They are built once, not for every micro-batch."""
     start_fen = F.col("start_fen")
     reject = (
         F.when(is_blank("pgn"), "blank_pgn")
         .when(~F.lower(pgn.tag("header", "Variant")).isin(*ORTHODOX_VARIANTS), "variant")
         .when(start_fen.isNotNull() & ~is_playable(start_fen), "bad_start")
     )
-    parsed = parts.withColumn("start_fen", pgn.tag("header", "FEN")).select(
-        *games.columns,
-        "header",
-        pgn.moves("line").alias("moves"),
-        pgn.outcome("header", "line").alias("result"),
-        fen.fields(F.coalesce(start_fen, F.lit(fen.START_FEN))).alias("start_fields"),
-        reject.alias("reject"),
-    )
-    return parsed.withColumn("start", F.when(F.col("reject").isNull(), fen.position_of("start_fields")))
+    return [
+        {"header": pgn.header("pgn")},
+        {"line": pgn.main_line("pgn", "header"), "start_fen": pgn.tag("header", "FEN")},
+        {
+            "moves": pgn.moves("line"),
+            "result": pgn.outcome("header", "line"),
+            "start_fields": fen.fields(F.coalesce(start_fen, F.lit(fen.START_FEN))),
+            "reject": reject,
+        },
+        {"start": F.when(F.isnull("reject"), fen.position_of("start_fields"))},
+    ]
+
+
+def parse_games(games: DataFrame) -> DataFrame:
+    """Add `header`, `moves`, `result`, and the `start` position or else why to `reject` the game whole."""
+    for columns in _parsing_steps():
+        games = games.withColumns(columns)
+    return games
 
 
 def replay_games(games: DataFrame) -> DataFrame:
@@ -131,8 +141,7 @@ def rejects(replayed: DataFrame, keep: Sequence[str] = ("uuid",)) -> DataFrame:
     """From `replay_games`: the games that stopped early, why, and for a bad move its ply and text."""
     ply = F.nullif(F.size("positions"), F.lit(0))
     reason, move = F.coalesce("reject", F.lit("bad_move")), F.get("moves", ply - 1)
-    stopped = filter_afterwards(replayed, stopped_early())
-    return stopped.select(*keep, reason.alias("reason"), ply.alias("ply"), move.alias("move"))
+    return replayed.where(stopped_early()).select(*keep, reason.alias("reason"), ply.alias("ply"), move.alias("move"))
 
 
 def game_endings(replayed: DataFrame) -> DataFrame:

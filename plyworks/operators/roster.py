@@ -24,9 +24,9 @@ def title_holders(title_lists: DataFrame, titles: Sequence[str] = DEFAULT_TITLES
     """`title` and `username` for each name in the latest usable list of each title, repeats included."""
     chosen = title_lists.where(F.col("title").isin(check_titles(titles)))
     parsed = chosen.withColumn("parsed", parse_payload("payload", "players: array<variant>"))
-    lists = parsed.withColumn("names", F.transform(body_of(F.col("parsed"))["players"], lambda name: typed(name, "string")))
+    names = F.transform(body_of(F.col("parsed"))["players"], lambda name: typed(name, "string"))
     recency = F.when(F.isnotnull("names"), F.struct("fetched_at", "list_id"))
-    latest = lists.groupBy("title").agg(F.max_by("names", recency).alias("names"))
+    latest = parsed.withColumn("names", names).groupBy("title").agg(F.max_by("names", recency).alias("names"))
     return latest.select("title", F.explode("names").alias("username")).where(F.col("username") != "")
 
 

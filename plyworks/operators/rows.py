@@ -58,8 +58,9 @@ def values_at_ranks(frame: DataFrame, column: str, ranks: Iterable[int], low: fl
 
     searches = {rank: (low, high, rank) for rank in ranks}
     while ranges := {(least, greatest) for least, greatest, _ in searches.values() if least < greatest}:
-        slices = frame.groupBy(F.coalesce(*(slice_of(number, *ends) for number, ends in enumerate(ranges))).alias("slice"))
-        counts = sorted(slices.agg(F.min(value), F.max(value), F.count("*")).where(F.isnotnull("slice")).collect())
+        slices = F.coalesce(*(slice_of(number, *ends) for number, ends in enumerate(ranges)))
+        inside = frame.withColumn("slice", slices).where(F.isnotnull("slice"))
+        counts = sorted(inside.groupBy("slice").agg(F.min(value), F.max(value), F.count("*")).collect())
         for rank, (least, greatest, to_skip) in searches.items():
             for _, first, last, count in counts:
                 if least <= first <= greatest:

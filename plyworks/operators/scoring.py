@@ -52,18 +52,19 @@ class Evaluator:
                     right_width = pc.equal(batch["weights"].value_lengths(), width)
                     rows = batch.filter(pc.and_(pc.equal(batch["tensor"], name), right_width))
                     values = np.asarray(rows["weights"].flatten()).reshape(-1, width) @ layers[side]
-                    block = {"side": side, "rows": rows["row_no"].to_numpy().tobytes(), "values": values.tobytes()}
-                    yield pa.RecordBatch.from_pylist([block])
+                    block = dict(side=[side], rows=[rows["row_no"].to_numpy().tobytes()], values=[values.tobytes()])
+                    yield pa.record_batch(block)
 
-        embeddings = weights.where(F.col("tensor").isin(*EMBEDDINGS)).select("tensor", "row_no", "weights")
-        blocks = scan_in_parallel(embeddings).mapInArrow(fold, "side long, rows binary, values binary")
+        embeddings = weights.where(F.col("tensor").isin(*EMBEDDINGS) & F.col("row_no").between(0, FEATURES - 1))
+        scanned = scan_in_parallel(embeddings.select("tensor", "row_no", "weights"))
+        blocks = scanned.mapInArrow(fold, "side long, rows binary, values binary")
         folded = np.full((2, FEATURES, HIDDEN), np.nan)
         for block in blocks.toArrow().to_pylist():
             rows = np.frombuffer(block["rows"], np.int32)
             folded[block["side"], rows] = np.frombuffer(block["values"]).reshape(-1, HIDDEN)
         for name, table in zip(EMBEDDINGS, folded):
             if not np.isfinite(table).all():
-                raise BadWeights(f"every row of {name} must have {width} finite values")
+                raise BadWeights(f"{name} must have the rows 0 to {FEATURES - 1}, each with {width} finite values")
         return cls(weights.sparkSession, dense, folded)
 
     def score(self, position: Column | str) -> Column:
@@ -96,6 +97,9 @@ class Evaluator:
 
         return F.arrow_udf(score_example, DoubleType())(white_idx, black_idx)
 
-    def release(self) -> None:
-        """Free the broadcast. Columns made from this evaluator cannot be computed afterwards."""
+    def __enter__(self) -> "Evaluator":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        """Free the broadcast at once. Columns made from this evaluator cannot be computed afterwards."""
         self._model.destroy()

@@ -8,14 +8,15 @@ from plyworks.functions.outcomes import FREQUENT_ABOVE
 from plyworks.functions.text import player_key
 from plyworks.operators.replay import occurrences
 
-HLL_BITS = 14  # 16,384 registers: at most 16 KB a summary, and a standard error of 0.8%
+# The sizes of HyperLogLog summaries, as powers of two: 16 KB errs by about 0.8%, and 8 KB by 1.2%.
+MONTH_BITS, PLAYER_BITS = 14, 13
 MERGE_GROUPS = 256
 
 
 def monthly_summaries(history: DataFrame) -> DataFrame:
     """For each month, its number of rows and a HyperLogLog `summary` of its positions."""
     # The summary ignores empty strings, so every position gets a prefix.
-    summary = F.hll_sketch_agg(F.concat(F.lit(":"), "position"), HLL_BITS)
+    summary = F.hll_sketch_agg(F.concat(F.lit(":"), "position"), MONTH_BITS)
     return history.groupBy("month_key").agg(F.count("*").alias("stat_rows"), summary.alias("summary"))
 
 
@@ -63,7 +64,7 @@ def position_players(replayed: DataFrame, above: int = FREQUENT_ABOVE) -> DataFr
     """
     names = {colour: player_key(pgn.tag("header", colour.title())) for colour in ("white", "black")}
     boards = occurrences(replayed.withColumns(names), list(names))
-    both_colours = F.hll_union(F.hll_sketch_agg("white", HLL_BITS), F.hll_sketch_agg("black", HLL_BITS))
+    both_colours = F.hll_union(F.hll_sketch_agg("white", PLAYER_BITS), F.hll_sketch_agg("black", PLAYER_BITS))
     counted = boards.groupBy("position").agg(
         F.count("*").alias("total"), F.when(F.count("*") > above, F.hll_sketch_estimate(both_colours)).alias("players")
     )

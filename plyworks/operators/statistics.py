@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.functions import fen, pgn
-from plyworks.functions.outcomes import FREQUENT_ABOVE, outcome_sum, pooled, tally
+from plyworks.functions.outcomes import FREQUENT_ABOVE, pooled, subtotals, tally
 from plyworks.operators.replay import occurrences, visits
 from plyworks.operators.rows import filter_afterwards, top_rows
 
@@ -56,12 +56,8 @@ def merge_stats(*tables: DataFrame) -> DataFrame:
 
 def merge_counting_months(monthly: DataFrame) -> DataFrame:
     """`merge_stats`, with the number of distinct `months` in which each position has a row."""
-    sums = monthly.groupBy("position", "month_key").agg(F.sum("total").alias("total"), F.sum(outcome_sum()).alias("sum"))
-    return sums.groupBy("position").agg(
-        F.sum("total").alias("total"),
-        F.try_divide(F.sum("sum"), F.sum("total")).alias("result"),
-        F.count("*").cast("int").alias("months"),
-    )
+    by_month = monthly.groupBy("position", "month_key").agg(*subtotals())
+    return by_month.groupBy("position").agg(*pooled(from_subtotals=True), F.count("*").cast("int").alias("months"))
 
 
 def frequent_positions(stats: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
@@ -75,12 +71,7 @@ def top_positions(stats: DataFrame, count: int = 5) -> DataFrame:
 
 def material_outcomes(stats: DataFrame) -> DataFrame:
     """Statistics rolled up by each side's pieces. A position is parsed once, however many rows it has."""
-    merged = stats.groupBy("position").agg(F.sum("total").alias("total"), F.sum(outcome_sum()).alias("sum"))
+    merged = stats.groupBy("position").agg(*subtotals())
     boards = filter_afterwards(merged, fen.is_valid("position")).withColumn("board", fen.placement("position"))
-    return boards.groupBy(
-        fen.men("board", white=True).alias("white_men"), fen.men("board", white=False).alias("black_men")
-    ).agg(
-        F.count("*").alias("positions"),
-        F.sum("total").alias("total"),
-        F.try_divide(F.sum("sum"), F.sum("total")).alias("result"),
-    )
+    material = [fen.men("board", white=True).alias("white_men"), fen.men("board", white=False).alias("black_men")]
+    return boards.groupBy(*material).agg(F.count("*").alias("positions"), *pooled(from_subtotals=True))

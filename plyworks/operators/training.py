@@ -55,6 +55,10 @@ class State:
         stacked[self.rows] = self.embed[0]
         return dict(zip(EMBEDDINGS, np.split(stacked, 2))) | split_dense(self.dense[0], stacked.shape[1])
 
+    def optimiser(self) -> dict[str, np.ndarray]:
+        """Adam's running means, as views with two axes each."""
+        return {"embed_mean": self.embed[1], "embed_square": self.embed[2], "dense_mean_and_square": self.dense[1:]}
+
 
 def _train_shards(shards: DataFrame, start: Broadcast, settings: Settings) -> DataFrame:
     batch_size, rate = settings.batch_size, settings.learning_rate
@@ -147,8 +151,5 @@ class Trainer:
     def loss_in(self, state: State) -> float | None:
         """The `loss` with the weights of a state."""
         dense = split_dense(state.dense[0], state.embed.shape[2])
-        evaluator = Evaluator.from_rows(self.examples.sparkSession, dense, state.rows, state.embed[0])
-        try:
+        with Evaluator.from_rows(self.examples.sparkSession, dense, state.rows, state.embed[0]) as evaluator:
             return self.loss(evaluator)
-        finally:
-            evaluator.release()

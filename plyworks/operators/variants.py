@@ -43,9 +43,11 @@ def _variant_boards(games: DataFrame, key: Sequence[str]) -> DataFrame:
     spelling = F.translate(F.lower(pgn.tag("header", "Variant")), " -", "")
     variant = F.try_element_at(F.create_map(*(F.lit(text) for pair in _SPELLINGS.items() for text in pair)), spelling)
     chosen = games.withColumn("header", pgn.header("pgn")).withColumn("variant", variant).where(F.isnotnull("variant"))
-    parts = chosen.withColumns(
-        {"line": pgn.main_line("pgn"), "start_fen": F.coalesce(pgn.tag("header", "FEN"), F.lit(fen.START_FEN))}
-    ).withColumn("plain_fen", F.regexp_replace("start_fen", f"{_POCKETS}|{_CHECKS_NEEDED}", ""))
+    parts = (
+        chosen.withColumn("line", pgn.main_line("pgn", "header"))
+        .withColumn("start_fen", F.coalesce(pgn.tag("header", "FEN"), F.lit(fen.START_FEN)))
+        .withColumn("plain_fen", F.regexp_replace("start_fen", f"{_POCKETS}|{_CHECKS_NEEDED}", ""))
+    )
     start = F.when(is_playable(F.col("plain_fen")), fen.position_of(fen.fields("plain_fen")))
     replayed = parts.select(
         *key,
@@ -87,10 +89,11 @@ def variant_positions(games: DataFrame, key: Sequence[str] = ("uuid",)) -> DataF
     dropped = F.length("men") > F.length("men_before")
     illegal = F.when(variant == CRAZYHOUSE, F.array_min("pockets") < 0).otherwise(dropped)
     on_the_hill = fen.squares("position").rlike("|".join(f"^.{{{square}}}[Kk]" for square in _CENTRE))
-    won = F.when(variant == THREE_CHECK, F.least("white_needs", "black_needs") <= 0).when(variant == KING_OF_THE_HILL, on_the_hill)
+    third_check = F.least("white_needs", "black_needs") <= 0
+    won = F.when(variant == THREE_CHECK, third_check).when(variant == KING_OF_THE_HILL, on_the_hill)
     faults = F.count_if(illegal).over(game) + F.count_if(won).over(game.rowsBetween(Window.unboundedPreceding, -1))
 
-    pockets = F.array_join(F.zip_with(F.lit(list(_POCKET_ORDER)), "pockets", lambda letter, count: F.repeat(letter, count)), "")
+    pockets = F.array_join(F.zip_with(F.lit(list(_POCKET_ORDER)), "pockets", F.repeat), "")
     position = (
         F.when(variant == CRAZYHOUSE, F.regexp_replace("position", F.lit("^[^ ]+"), F.format_string("$0[%s]", pockets)))
         .when(variant == THREE_CHECK, F.format_string("%s %d+%d", "position", "white_needs", "black_needs"))

@@ -6,9 +6,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from plyworks.functions.text import is_finite
 from plyworks.kernels.network import EMBEDDINGS, FEATURES, dense_shapes
 
 Network = dict[str, np.ndarray]
@@ -33,79 +34,94 @@ def random_network(width: int = DEFAULT_WIDTH, seed: int = 0) -> Network:
     generator, network = np.random.default_rng(seed), {}
     for name, shape in tensor_shapes(width).items():
         bound = shape[1] ** -0.5 if name.endswith("weight") else 0.02
-        network[name] = (generator.random(shape, np.float32) - 0.5) * (2 * bound)
+        network[name] = generator.random(shape, np.float32)
+        network[name] *= 2 * bound
+        network[name] -= bound
     return network
 
 
-def weights_table(spark: SparkSession, tensors: Network) -> DataFrame:
+def weights_table(spark: SparkSession, tensors: Network, model_name: str) -> DataFrame:
     parts = []
     for name, values in tensors.items():
         numbers = np.arange(len(values) + 1, dtype=np.int32)
+        names = {"model_name": pa.repeat(model_name, len(values)), "tensor": pa.repeat(name, len(values))}
         lists = pa.ListArray.from_arrays(numbers * values.shape[1], values.ravel())
-        parts.append(pa.table({"tensor": pa.repeat(name, len(values)), "row_no": numbers[:-1], "weights": lists}))
+        parts.append(pa.table(names | {"row_no": numbers[:-1], "weights": lists}))
     return spark.createDataFrame(pa.concat_tables(parts))
 
 
 def scan_in_parallel(weights: DataFrame) -> DataFrame:
-    """The same rows, read in ranges of `row_no`. Weights compress so well that Spark gives them one task."""
-    row_no, cuts = F.col("row_no"), range(FEATURES // _SCANS, FEATURES, FEATURES // _SCANS)
-    inner = [row_no.between(low, high - 1) for low, high in pairwise(cuts)]
-    ranges = [row_no.isNull() | (row_no < cuts[0]), *inner, row_no >= cuts[-1]]
-    return reduce(lambda rows, more: rows.union(more), map(weights.where, ranges))
-
-
-def _numbering() -> list[Column]:
-    rows = F.count("*")
-    in_order = (F.min("row_no") == 0) & (F.max("row_no") == rows - 1) & (F.count_distinct("row_no") == rows)
-    return [rows.alias("n_rows"), in_order.alias("numbered")]
-
-
-def _check_numbering(found: list[Row]) -> None:
-    rows = {tensor.tensor: tensor.n_rows if tensor.numbered else "gaps or repeats in its" for tensor in found}
-    for name, (expected, _) in tensor_shapes(1).items():
-        if (count := rows.pop(name, "no")) != expected:
-            raise BadWeights(f"{name} has {count} rows; it needs {expected}, numbered from 0")
-    if rows:
-        raise BadWeights(f"unknown tensors: {list(rows)}")
+    """The same rows. A single file of weights, often too small for Spark to split, is read in ranges of rows."""
+    if len(weights.inputFiles()) != 1:
+        return weights
+    cuts = range(FEATURES // _SCANS, FEATURES, FEATURES // _SCANS)
+    inner = [f"row_no >= {low} AND row_no < {high}" for low, high in pairwise(cuts)]
+    ranges = [f"row_no IS NULL OR row_no < {cuts[0]}", *inner, f"row_no >= {cuts[-1]}"]
+    return reduce(DataFrame.union, map(weights.where, ranges))
+
+
+def _check_row_counts(counts: dict[str, int]) -> None:
+    if unknown := counts.keys() - tensor_shapes(1).keys():
+        raise BadWeights(f"unknown tensors: {unknown}")
+    for name, (rows, _) in tensor_shapes(1).items():
+        if counts.get(name, 0) != rows:
+            raise BadWeights(f"{name} has {counts.get(name, 0)} rows instead of {rows}")
+
+
+def tensor_from(table: pa.Table, name: str, shape: tuple[int, int]) -> np.ndarray:
+    """One tensor out of fetched rows, checked against its shape."""
+    rows = table.filter(pc.field("tensor") == name).sort_by("row_no")
+    if not np.array_equal(rows["row_no"], np.arange(shape[0])):
+        raise BadWeights(f"{name} must have the rows 0 to {shape[0] - 1}, each once")
+    values = pc.list_flatten(rows["weights"]).to_numpy()
+    if (pc.list_value_length(rows["weights"]).to_numpy() != shape[1]).any() or not np.isfinite(values).all():
+        raise BadWeights(f"every row of {name} must have {shape[1]} finite values")
+    return values.reshape(shape)
 
 
 def collect_tensors(weights: DataFrame, with_embeddings: bool = True) -> Network:
     """Check a table of weights and fetch it, or only its dense layers. Its rows are counted first."""
-    _check_numbering(weights.groupBy("tensor").agg(*_numbering()).collect())
+    _check_row_counts(dict(weights.groupBy("tensor").count().collect()))
     table = (weights if with_embeddings else weights.where(F.col("tensor").startswith("dense"))).toArrow()
-    lists = {name: table.filter(pc.field("tensor") == name).sort_by("row_no")["weights"] for name in tensor_shapes(1)}
-    network = {}
-    for name, shape in tensor_shapes(len(lists["dense1_weight"][0].as_py() or ()) // 2).items():
-        if with_embeddings or name not in EMBEDDINGS:
-            if pc.list_value_length(lists[name]).unique().to_pylist() != [shape[1]]:
-                raise BadWeights(f"every row of {name} must have {shape[1]} values")
-            network[name] = pc.list_flatten(lists[name]).to_numpy().reshape(shape)
-            if not np.isfinite(network[name]).all():
-                raise BadWeights(f"{name} has values that are not finite")
-    return network
+    width = len(table.filter(pc.field("tensor") == "dense1_weight")["weights"][0].as_py() or ()) // 2
+    shapes = tensor_shapes(width)
+    fetched = shapes if with_embeddings else dense_shapes(width)
+    return {name: tensor_from(table, name, shape) for name, shape in fetched.items()}
 
 
 def describe_tensors(weights: DataFrame) -> DataFrame:
-    """Size and magnitude of each `model_name` and `tensor`, and whether it is `numbered` and `regular`."""
-    values = F.col("weights")
+    """Size and magnitude of each `model_name` and `tensor`, and whether it is `sound`.
+
+    A sound tensor has its rows numbered from 0 without gaps, all equally long, and all values finite.
+    """
+    values, rows = F.col("weights"), F.count("*")
     squares = F.aggregate(values.cast("array<double>"), F.lit(0.0), lambda total, value: total + value * value)
-    rows = weights.withColumns({"squares": squares, "width": F.array_size(values)})
-    all_finite = F.count_if(F.col("squares") < float("inf")) == F.count("*")
-    return rows.groupBy("model_name", "tensor").agg(
-        *_numbering(),
+    measured = weights.select(
+        "model_name",
+        "tensor",
+        "row_no",
+        F.array_size(values).alias("width"),
+        F.array_size(F.array_remove(values, F.lit(0).cast("float"))).alias("nonzero"),
+        F.greatest(F.abs(F.array_max(values)), F.abs(F.array_min(values))).cast("double").alias("largest"),
+        squares.alias("squares"),
+    )
+    numbered = (F.min("row_no") == 0) & (F.max("row_no") == rows - 1) & (F.count_distinct("row_no") == rows)
+    return measured.groupBy("model_name", "tensor").agg(
+        rows.alias("n_rows"),
         F.max("width").alias("width"),
         F.sum("width").alias("n_values"),
-        F.sum(F.array_size(F.array_remove(values, F.lit(0).cast("float")))).alias("n_nonzero"),
-        F.max(F.greatest(F.abs(F.array_max(values)), F.abs(F.array_min(values)))).cast("double").alias("max_abs"),
+        F.sum("nonzero").alias("n_nonzero"),
+        F.max("largest").alias("max_abs"),
         F.sqrt(F.sum("squares")).alias("l2_norm"),
-        ((F.min("width") == F.max("width")) & all_finite).alias("regular"),
+        (numbered & (F.min("width") == F.max("width")) & (F.count_if(is_finite("squares")) == rows)).alias("sound"),
     )
 
 
 def check_description(tensors: list[Row]) -> None:
-    """Refuse a network unless its rows of `describe_tensors` show it complete, well shaped and finite."""
-    _check_numbering(tensors)
+    """Refuse a network unless its rows of `describe_tensors` show it complete, well shaped and sound."""
+    _check_row_counts({tensor.tensor: tensor.n_rows for tensor in tensors})
     shapes = tensor_shapes(next(tensor.width or 0 for tensor in tensors if tensor.tensor == EMBEDDINGS[0]))
     for tensor in tensors:
-        if not tensor.regular or tensor.width != shapes[tensor.tensor][1]:
-            raise BadWeights(f"every row of {tensor.tensor} must have {shapes[tensor.tensor][1]} finite values")
+        rows, width = shapes[tensor.tensor]
+        if not tensor.sound or tensor.width != width:
+            raise BadWeights(f"{tensor.tensor} must have the rows 0 to {rows - 1}, each with {width} finite values")

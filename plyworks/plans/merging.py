@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.functions.outcomes import pooled
+from plyworks.functions.text import pack_short, unpack_short
 from plyworks.operators.statistics import STATS_SCHEMA, merge_counting_months, merge_stats
 from plyworks.sources.files import overwrite_table
 from plyworks.sources.keyed import KeyedTable
@@ -32,9 +33,8 @@ def running_table(spark: SparkSession, root: str) -> KeyedTable:
     """Merged statistics that grow month by month, with the `last_month` that added to each position."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        # Spark can only hash-aggregate values of a fixed width, so the month is compared as a number.
-        latest = F.lpad(F.max(F.replace("last_month", F.lit("-")).cast("int")).cast("string"), 6, "0")
-        return rows.groupBy("position").agg(*pooled(), F.overlay(latest, F.lit("-"), 5, 0).alias("last_month"))
+        latest = unpack_short(F.max(pack_short("last_month")))
+        return rows.groupBy("position").agg(*pooled(), latest.alias("last_month"))
 
     return KeyedTable(spark, root, f"{STATS_SCHEMA}, last_month string", merge)
 

@@ -3,11 +3,11 @@
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from itertools import takewhile
 from urllib.parse import quote
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.operators.evaluation import error_summary, with_scores
@@ -24,6 +24,7 @@ from plyworks.operators.weights import (
     describe_tensors,
     random_network,
     scan_in_parallel,
+    tensor_from,
     tensor_shapes,
     weights_table,
 )
@@ -40,47 +41,50 @@ def load_evaluator(spark: SparkSession, path: str, model_name: str | None = None
     return Evaluator.from_table(read_weights(spark, path, model_name=model_name))
 
 
-def train_evaluator(
+def evaluate_stored(labelled: DataFrame, path: str, model_name: str | None = None) -> Row:
+    """The `error_summary` of a stored network on labelled positions."""
+    with load_evaluator(labelled.sparkSession, path, model_name) as stored:
+        return error_summary(with_scores(labelled, stored)).first()
+
+
+def train_network(
     trainer: Trainer, path: str, width: int = DEFAULT_WIDTH, model_name: str = "main", every_loss: bool = True
-) -> tuple[Evaluator, list[float | None]]:
-    """Train a network from seeded random weights, store it, and confirm that the stored one has its loss.
+) -> list[float | None]:
+    """Train a network from seeded random weights, and store it.
 
-    Returns the stored network, reloaded, and the loss before training and after each epoch. Without
-    `every_loss`, which costs a pass over the examples an epoch, only the first and last are measured.
+    Returns the loss before training and after each epoch. Without `every_loss`, which costs a pass over
+    the examples an epoch, only the first and the last are measured.
     """
-    spark, settings = trainer.examples.sparkSession, trainer.settings
-    initial = random_network(width, settings.seed)
+    epochs, initial = trainer.settings.epochs, random_network(width, trainer.settings.seed)
     state = trainer.start(initial)
     losses = [trainer.loss_in(state)]
-    while state.epoch < settings.epochs:
+    while state.epoch < epochs:
         state = trainer.run_epoch(state)
-        if every_loss or state.epoch == settings.epochs:
+        if every_loss or state.epoch == epochs:
             losses.append(trainer.loss_in(state))
             log.info("%s, epoch %d: loss %s", model_name, state.epoch, losses[-1])
+    write_weights(weights_table(trainer.examples.sparkSession, state.applied_to(initial), model_name), path)
+    return losses
 
-    write_weights(weights_table(spark, state.applied_to(initial)), path, model_name)
-    stored = load_evaluator(spark, path)
-    if trainer.count and not math.isclose(reloaded := trainer.loss(stored), losses[-1], rel_tol=1e-9, abs_tol=1e-12):
-        raise RuntimeError(f"the weights in {path} give a loss of {reloaded}, not {losses[-1]}")
-    return stored, losses
 
+def confirm_loss(trainer: Trainer, path: str, loss: float | None) -> None:
+    """Reload a stored network, and fail unless it has the loss that training ended with."""
+    with load_evaluator(trainer.examples.sparkSession, path) as stored:
+        reloaded = trainer.loss(stored)
+    if reloaded != loss and not math.isclose(reloaded, loss, rel_tol=1e-9, abs_tol=1e-12):
+        raise RuntimeError(f"the weights in {path} give a loss of {reloaded}, not {loss}")
 
-def _write_optimiser(spark: SparkSession, state: State, path: str) -> None:
-    means = {"dense": state.dense[1:], "embed": state.embed[1:].reshape(-1, state.embed.shape[2])}
-    write_weights(weights_table(spark, means), path, "adam")
 
-
-def _read_state(trainer: Trainer, folder: str, epoch: int, steps: int) -> State:
+def _restore(trainer: Trainer, folder: str, epoch: int, steps: int) -> State:
     spark = trainer.examples.sparkSession
-    state = trainer.start(collect_tensors(read_weights(spark, f"{folder}/weights")))
-    stored = read_weights(spark, f"{folder}/optimiser").toArrow()
-    means = stored.sort_by([("tensor", "ascending"), ("row_no", "ascending")])["weights"].combine_chunks()
-    dense, embed = np.split(means.flatten().to_numpy(), [state.dense[1:].size])
-    state.dense[1:], state.embed[1:] = dense.reshape(2, -1), embed.reshape(state.embed[1:].shape)
-    return State(state.rows, state.embed, state.dense, epoch, steps)
+    state = trainer.start(collect_tensors(read_weights(spark, f"{folder}/epoch-{epoch}/weights")))
+    stored = read_weights(spark, f"{folder}/epoch-{epoch}/optimiser").toArrow()
+    for name, means in state.optimiser().items():
+        means[:] = tensor_from(stored, name, means.shape)
+    return replace(state, epoch=epoch, steps=steps)
 
 
-def continue_training(trainer: Trainer, weights: DataFrame, folder: str) -> list[dict]:
+def continue_training(trainer: Trainer, weights: DataFrame, folder: str, model_name: str = "main") -> list[dict]:
     """Train on from stored weights, up to the trainer's number of epochs, with a checkpoint after each.
 
     `folder/epoch-N` holds the `weights` and the `optimiser` state. Called again, the job goes on from
@@ -91,21 +95,15 @@ def continue_training(trainer: Trainer, weights: DataFrame, folder: str) -> list
     fixed = asdict(trainer.settings) | {"epochs": None, "shards": trainer.shards, "examples": trainer.count}
     stages, initial = Stages(spark, folder, **fixed), collect_tensors(weights)
 
-    history = []
-    while len(history) <= epochs and (done := stages.report(f"epoch-{len(history)}")):
-        history.append(done)
-    run = history[-1]["run"] + 1 if history else 1
-    if len(history) > 1:
-        state = _read_state(trainer, f"{folder}/epoch-{len(history) - 1}", len(history) - 1, history[-1]["steps"])
-    else:
-        state = trainer.start(initial)
-
+    history = list(takewhile(bool, (stages.report(f"epoch-{epoch}") for epoch in range(epochs + 1))))
+    last = history[-1] if history else {"epoch": 0, "run": 0}
+    state = _restore(trainer, folder, last["epoch"], last["steps"]) if last["epoch"] else trainer.start(initial)
     for epoch in range(len(history), epochs + 1):
         if epoch:
-            state = trainer.run_epoch(state)
-            write_weights(weights_table(spark, state.applied_to(initial)), f"{folder}/epoch-{epoch}/weights", "main")
-            _write_optimiser(spark, state, f"{folder}/epoch-{epoch}/optimiser")
-        history.append({"epoch": epoch, "steps": state.steps, "loss": trainer.loss_in(state), "run": run})
+            state, saved = trainer.run_epoch(state), f"{folder}/epoch-{epoch}"
+            write_weights(weights_table(spark, state.applied_to(initial), model_name), f"{saved}/weights")
+            write_weights(weights_table(spark, state.optimiser(), model_name), f"{saved}/optimiser")
+        history.append({"epoch": epoch, "steps": state.steps, "loss": trainer.loss_in(state), "run": last["run"] + 1})
         stages.finish(f"epoch-{epoch}", history[-1])
         log.info("checkpoint in %s: %s", folder, history[-1])
     return history
@@ -115,9 +113,9 @@ def compare_widths(trainer: Trainer, held_out: DataFrame, widths: Sequence[int],
     """Train and store a network of each width, and mark as `chosen` the one with the least held-out error."""
     results = []
     for width in sorted(set(widths)):
-        stored, losses = train_evaluator(trainer, f"{folder}/width-{width}", width, f"width-{width}", every_loss=False)
-        test = error_summary(with_scores(held_out, stored)).first()
-        stored.release()
+        name = f"width-{width}"
+        losses = train_network(trainer, f"{folder}/{name}", width, name, every_loss=False)
+        test = evaluate_stored(held_out, f"{folder}/{name}")
         size = sum(map(math.prod, tensor_shapes(width).values()))
         results.append((width, size, trainer.count, test.samples, losses[0], losses[-1], test.mse))
     best = min(results, key=lambda result: result[-1] or 0)
@@ -146,14 +144,13 @@ def games_to_model(
     def train() -> dict:
         examples, _ = write_examples(read_labelled(spark, f"{folder}/train"), f"{folder}/examples", "position")
         trainer = Trainer(examples, settings, "position")
-        stored, losses = train_evaluator(trainer, f"{folder}/weights", width, every_loss=False)
-        stored.release()
+        losses = train_network(trainer, f"{folder}/weights", width, every_loss=False)
         return {"examples": trainer.count, "mean_label": examples.agg(F.avg("label")).first()[0], "losses": losses}
 
     def evaluate() -> list[float]:
         test = read_labelled(spark, f"{folder}/test")
         baseline = error_summary(test.withColumn("score", F.lit(trained["mean_label"]))).first()
-        errors = error_summary(with_scores(test, load_evaluator(spark, f"{folder}/weights"))).first()
+        errors = evaluate_stored(test, f"{folder}/weights")
         return [baseline.mse, trained["losses"][0], trained["losses"][-1], errors.mse, errors.mae]
 
     stages.once("training-set", lambda: export_frequent(merge_stats(history), f"{folder}/train"))
@@ -174,9 +171,9 @@ def audit_checkpoints(weights: DataFrame, folder: str) -> DataFrame:
     names = [row.model_name for row in weights.select("model_name").distinct().collect()]
     paths = {name: f"{folder}/model-{quote(name, safe='')}" for name in names}
     for name, path in paths.items():
-        write_weights(scan_in_parallel(weights.where(F.col("model_name") == name)), path, name)
+        write_weights(scan_in_parallel(weights.where(F.col("model_name") == name)), path)
     described = describe_tensors(read_weights(spark, *paths.values()))
     tensors = described.collect()
     for name in names:
         check_description([tensor for tensor in tensors if tensor.model_name == name])
-    return report(spark, tensors, described.schema.toDDL()).drop("numbered", "regular")
+    return report(spark, tensors, described.schema.toDDL()).drop("sound")

@@ -7,7 +7,8 @@ def with_scores(rows: str, model: str = "main") -> str:
     """Add the `board` and `score` of each row's `position`."""
 
     def layer(name: str, inputs: str, activation: str) -> str:
-        output = f"list_dot_product(vector, weights) + (SELECT weights FROM net WHERE tensor = '{name}_bias')[row_no + 1]"
+        bias = f"(SELECT weights FROM net WHERE tensor = '{name}_bias')[row_no + 1]"
+        output = f"list_dot_product(vector, weights) + {bias}"
         return f"""
     SELECT board, list({activation.format(output)} ORDER BY row_no) AS vector
     FROM {inputs} JOIN net ON tensor = '{name}_weight' GROUP BY board

@@ -22,9 +22,9 @@ log = logging.getLogger(__name__)
 
 def train_evaluator(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Train and store a full-size evaluator, and return its loss before training and after each epoch."""
-    trainer = Trainer(training_examples(spark, data_dir), Settings(seed))
-    stored, losses = training.train_evaluator(trainer, new_folder(spark, "weights"))
-    stored.release()
+    trainer, path = Trainer(training_examples(spark, data_dir), Settings(seed)), new_folder(spark, "weights")
+    losses = training.train_network(trainer, path)
+    training.confirm_loss(trainer, path, losses[-1])
     rows = [(epoch, trainer.count, loss) for epoch, loss in enumerate(losses)]
     return report(spark, rows, "epoch int, examples bigint, loss double")
 
@@ -33,9 +33,9 @@ def resume_training(spark: SparkSession, data_dir: str, seed: int = 0, stop_afte
     """Train the slim evaluator further in two runs, the second taking up from the first one's checkpoint."""
     examples, slim = training_examples(spark, data_dir), stored_weights(spark, data_dir, "slim")
     folder = new_folder(spark, "training")
-    training.continue_training(Trainer(examples, Settings(seed, epochs=stop_after)), slim, folder)
+    training.continue_training(Trainer(examples, Settings(seed, epochs=stop_after)), slim, folder, "slim")
     trainer = Trainer(examples, Settings(seed))
-    history = training.continue_training(trainer, slim, folder)
+    history = training.continue_training(trainer, slim, folder, "slim")
     rows = [(done["epoch"], done["run"], trainer.count, history[0]["loss"], done["loss"]) for done in history]
     return report(spark, rows, "epoch int, run_no int, examples bigint, start_loss double, loss double")
 

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Most jobs share their parsing code, which is then compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -9,15 +9,17 @@ GAMES_SCHEMA = "uuid string, pgn string"
 LABELLED_TYPES = {"row_id": "bigint", "total": "bigint", "result": "double"}
 
 # Standard CSV that keeps every character. By default Spark would escape quotes with backslashes, trim
-# white space, and change the line ends inside a field to whichever kind it meets first.
-DIALECT = {
+# white space, and lose NUL characters in a field that has a quote.
+_STANDARD = {
     "multiLine": "true",
     "escape": '"',
-    "lineSep": "\n",
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-GAMES_DIALECT = DIALECT | {"quoteAll": "true"}
+# Spark takes a file's first line end for its record separator. Without a header, that may lie in a field.
+_HEADERLESS = _STANDARD | {"lineSep": "\n"}
+GAMES_DIALECT = _HEADERLESS | {"quoteAll": "true"}
 
 # Unless the reader is given some other text for null, it reads a quoted empty string as null too.
 _NEVER_WRITTEN = "\0null\0"
@@ -26,22 +28,17 @@ _NEVER_WRITTEN = "\0null\0"
 def write_roster(roster: DataFrame, path: str) -> int:
     """Overwrite a roster with the lines `name,0,0`, and return their number."""
     lines = roster.select("username", F.lit(0).alias("c1"), F.lit(0).alias("c2"))
-    return count_while(lines, lambda rows: rows.write.options(**DIALECT).csv(path, mode="overwrite"))
+    return count_while(lines, lambda rows: rows.write.options(**_HEADERLESS).csv(path, mode="overwrite"))
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.schema("username string, c1 int, c2 int").options(**DIALECT).csv(path)
-    return lines.fillna("", ["username"])
-
-
-def write_games(games: DataFrame, path: str) -> int:
-    """Overwrite a folder with (uuid, pgn) records that have no header, and return their number."""
-    records = games.select("uuid", "pgn")
-    return count_while(records, lambda rows: rows.write.options(**GAMES_DIALECT).csv(path, mode="overwrite"))
+    """Read a roster whose lines end in LF or CRLF. The two numbers after each name have no meaning."""
+    lines = spark.read.schema("username string, c1 string, c2 string").options(**_HEADERLESS).csv(path)
+    return lines.withColumns({number: F.col(number).try_cast("int") for number in ("c1", "c2")}).fillna("")
 
 
 def read_games(spark: SparkSession, path: str) -> DataFrame:
-    """Read a game file, or a folder of them. Records span lines, so each file is read by one task."""
+    """Read a game file, or a folder such as one month of `GameFiles`. Each file is read by one task."""
     return spark.read.schema(GAMES_SCHEMA).options(**GAMES_DIALECT).csv(path).fillna("")
 
 
@@ -52,12 +49,12 @@ def write_labelled(labelled: DataFrame, path: str, single_file: bool = False) ->
     to one task.
     """
     records = labelled.repartition(1) if single_file else labelled
-    return count_while(records, lambda rows: rows.write.options(**DIALECT).csv(path, mode="overwrite", header=True))
+    return count_while(records, lambda rows: rows.write.options(**_STANDARD).csv(path, mode="overwrite", header=True))
 
 
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files that share one header, finding the columns by name. Bad numbers become null."""
-    texts = spark.read.options(**DIALECT).csv(path, header=True, enforceSchema=False, nullValue=_NEVER_WRITTEN)
+    texts = spark.read.options(**_STANDARD).csv(path, header=True, enforceSchema=False, nullValue=_NEVER_WRITTEN)
     if missing := [name for name in ("position", "result") if name not in texts.columns]:
         raise ValueError(f"the header of {path} lacks {' and '.join(missing)}")
     numbers = {name: F.col(name).try_cast(kind) for name, kind in LABELLED_TYPES.items() if name in texts.columns}

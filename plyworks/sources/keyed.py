@@ -23,12 +23,15 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
         self.spark, self.root, self._schema, self._merge = spark, root.rstrip("/"), schema, merge
+        self._version = int(max(list_folder(spark, f"{self.root}/versions", "[0-9]+"), default=0))
+
+    def _marker(self, version: int) -> str:
+        return f"{self.root}/versions/{version:010d}"
 
     def _latest(self) -> dict:
-        versions = list_folder(self.spark, f"{self.root}/versions", "[0-9]+")
-        if not versions:
-            return {"version": 0, "parts": {}, "applied": {}}
-        return read_marker(self.spark, f"{self.root}/versions/{versions[-1]}")
+        while read_marker(self.spark, self._marker(self._version + 1)):
+            self._version += 1
+        return read_marker(self.spark, self._marker(self._version)) or {"version": 0, "parts": {}, "applied": {}}
 
     def _stored(self, spark: SparkSession, parts: dict[str, int]) -> DataFrame:
         return spark.read.schema(self._schema).parquet(*(f"{self.root}/{part}" for part in parts))
@@ -56,5 +59,5 @@ class KeyedTable:
         part = f"part-{version:010d}-{uuid.uuid4().hex}"
         rows = count_while(changes, lambda counted: counted.write.parquet(f"{self.root}/{part}"))
         note = {"version": version, "parts": parts | {part: rows}, "applied": latest["applied"] | {source: sequence}}
-        write_marker(spark, f"{self.root}/versions/{version:010d}", note)
+        write_marker(spark, self._marker(version), note)
         return True

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from plyworks.sources.tables import SCHEMAS
 
 
-def write_weights(weights: DataFrame, path: str, model_name: str) -> None:
-    """Overwrite a folder with the tensor rows of one network."""
-    rows = weights.select(F.lit(model_name).alias("model_name"), "tensor", "row_no", "weights")
-    rows.write.mode("overwrite").parquet(path)
+def write_weights(weights: DataFrame, path: str) -> None:
+    weights.write.mode("overwrite").parquet(path)
 
 
 def read_weights(spark: SparkSession, *paths: str, model_name: str | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plyworks.sources.files import overwrite_table
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,3 +33,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for several readers or to cut the lineage of a loop."""
     _shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: readers can skip columns, and Spark learns the true size."""
+    return overwrite_table(frame, new_folder(frame.sparkSession, "table"))

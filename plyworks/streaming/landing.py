@@ -1,5 +1,7 @@
 """Landing folders: Parquet files that arrive over time, read as a stream."""
 
+import math
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +35,12 @@ def feed_table(job: StreamJob, table: DataFrame, arrival: str, landing: str, del
     for each delivery, and can afterwards go on with whatever else lands there.
     """
     order = F.col(arrival).cast("bigint")
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = set(shares and table.agg(F.percentile_approx(order, shares)).first()[0] or ())
-    delivery = sum(((order > cut).cast("int") for cut in cuts), F.lit(0))
+    cuts = set()
+    if shares := [number / deliveries for number in range(1, deliveries)]:
+        cuts.update(table.agg(F.percentile_approx(order, shares)).first()[0] or ())
     writer = None
-    for number in range(len(cuts) + 1):
-        table.where(delivery == number).write.mode("append").parquet(landing)
+    for after, up_to in pairwise([-math.inf, *sorted(cuts), math.inf]):
+        table.where((order > after) & (order <= up_to)).write.mode("append").parquet(landing)
         writer = writer or job.writer(read_landing(table.sparkSession, landing, table.schema))
         catch_up(writer)
     return job.read()

@@ -29,7 +29,8 @@ class Game(NamedTuple):
 
     def players(self):
         """(name, colour, outcome from their side) for each named player."""
-        seats = [(self.tags.get(tag, ""), tag.lower(), side * self.result) for tag, side in (("White", 1), ("Black", -1))]
+        white, black = self.tags.get("White", ""), self.tags.get("Black", "")
+        seats = [(white, "white", self.result), (black, "black", -self.result)]
         return [(name.strip(SPACE).lower(), *rest) for name, *rest in seats if name.strip(SPACE) not in ("", "?")]
 
 

@@ -44,7 +44,7 @@ GAMES = {
     "": game("1. c4"),
     "noisy": game('1. e4!? ) {a ; (b} e5 ; {c\n 2. Nf3$1 (2. d4 {)} (2. c4) d5)Nc6 3.Bb5?? {"\\" ♞} ( a6 1-0'),
     "unclosed": game("1. e4 { never closed e5 1-0", Result="*"),
-    "odd-header": '\r\n[White "A"]\r\n[White  "Zoë \\"Z\\" ]"] \r\n\n[bad]\n[white "x"]\n[Black"y"]\n [Black "z"]\n1. e4',
+    "odd-header": '\r\n[White "A"]\r\n[White  "Zoë \\"Z\\" ]"] \r\n\n[bad]\n[white "x"]\n[Black"y"]\n [Black "z"]\ne4',
     "lost-tempo": game("1. e3 e6 2. e4 e5 3. Qh5 Ke7 4. Qxe5#"),
     "from-a-known-position": game("2. Na3 Na6", FEN="rnbqkbnr/pppp1ppp/8/4p3/4P3/8/PPPP1PPP/RNBQKBNR w KQkq - 0 2"),
     "back-to-the-start": game("1... Ng8 2. h4", FEN="rnbqkb1r/pppppppp/5n2/8/8/8/PPPPPPPP/RNBQKBNR b KQkq - 0 1"),
@@ -81,7 +81,7 @@ POSITIONS = [
     "8/8/8/8/8/8/8/8 w - e9",
     "8/8/8/8/8/8/8/8 w - - -1 1",
     "8/8/8/8/8/8/8/8 w - - 0 1 x",
-    "8/8/8/8/8/8/8/8 w",
+    "8/8/8/8/8/8/8/8\u00a0w",
     "8/8/8/8/8/8/8/8\fw",
     '"quoted", \\',
     "",
@@ -120,7 +120,8 @@ _PAYLOADS = [
 ]
 
 _FILES = [
-    f'﻿result,"position",note,total\r\n\r\n +.5e0 ,"{START}","a,""b", -3 \r\n1e999,,x,1.0,surplus\n0x1,"open, quote\n',
+    '\ufeffresult,"position",note,total\r\n\r\n'
+    f' +.5e0 ,"{START}","a,""b", -3 \r\n1e999,,x,1.0,surplus\n0x1,"open, quote\n',
     f"total,result\n99999999999999999999,NaN\n7\n \n,\n{START}",
     "Position,result\nx,1d\n",
     "position,result",
@@ -153,7 +154,8 @@ ROWS = {
     "roster_lines": _numbered((line,) for line in ["Ann,0,0", " ann ", '"open, quote', '""', '"a""b"c,0', " ", ","]),
     "player_archives": _numbered(
         [("\tANN", "2025-03", NOON, payload) for payload in _PAYLOADS]
-        + [("ann", "2026-01", NOON, None), ("stranger", "2025-03", NOON, _PAYLOADS[1]), ("", "2025-04", NOON, _PAYLOADS[2])]
+        + [("ann", "2026-01", NOON, None), ("stranger", "2025-03", NOON, _PAYLOADS[1])]
+        + [("", "2025-04", NOON, _PAYLOADS[2])]
     ),
     "raw_games": [(uuid, pgn, "ann", "2025-03", NOON) for uuid, pgn in GAMES.items()]
     + [

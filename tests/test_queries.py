@@ -154,7 +154,8 @@ def test_players_of_a_position_are_estimated_closely(spark, data_dir, expected):
         for name, _, _ in game.players()
     )
     found = positions.approx_position_players(spark, data_dir).collect()
-    assert_same_rows([row[:2] for row in found], [(position, len(seen)) for position, seen in expected.frequent.items()])
+    totals = [(position, len(outcomes)) for position, outcomes in expected.frequent.items()]
+    assert_same_rows([row[:2] for row in found], totals)
     assert all(within(row.players, len(set(names.get(row.position, ()))), 0.05) for row in found)
 
 
