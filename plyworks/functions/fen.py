@@ -13,13 +13,13 @@ START_POSITION = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w KQkq -"
 START_FEN = f"{START_POSITION} 0 1"
 
 # The form of each field, and what a missing trailing field stands for.
-_PLACEMENT = "(?:[pnbrqkPNBRQK]~?|[1-8](?![1-8])|/)++"
+_PLACEMENT = "(?:[1-8]?(?:[pnbrqkPNBRQK]+~?|/))++[1-8]?"
 _LATER_FIELDS = ("[wb]", "-|[KQA-H]{1,2}[kqa-h]{0,2}|[kqa-h]{1,2}", "-|[a-h][1-8]", "[0-9]++", "[0-9]++")
 _DEFAULTS = (None, "w", "-", "-", "0", "1")
 
 
 def fields(fen: Column | str) -> Column:
-    return F.regexp_extract_all(fen, F.lit(f"{NOT_SPACE}++"), 0)
+    return F.regexp_extract_all(fen, F.lit(f"{NOT_SPACE}+"), 0)
 
 
 def field(fen_fields: Column | str, number: int) -> Column:
@@ -28,7 +28,7 @@ def field(fen_fields: Column | str, number: int) -> Column:
 
 
 def placement(fen: Column | str) -> Column:
-    return F.regexp_extract(fen, f"{NOT_SPACE}++", 0)
+    return F.regexp_extract(fen, f"{NOT_SPACE}+", 0)
 
 
 def position_of(fen_fields: Column | str) -> Column:
@@ -41,29 +41,28 @@ def mover_sign(position: Column | str) -> Column:
     return F.when(F.contains(position, F.lit(" w ")), 1).otherwise(-1)
 
 
-def _spelled_out(fen: Column | str) -> Column:
-    """The placement with one character a square, `1` for an empty one."""
-    text = F.replace(placement(fen), F.lit("~"))
-    for gap in range(2, 9):
-        text = F.replace(text, F.lit(str(gap)), F.lit("1" * gap))
-    return text
-
-
-def is_valid(fen: Column | str) -> Column:
-    """Whether a text is a well-formed FEN of one to six fields; never null.
+def squares(fen: Column | str) -> Column:
+    """The board as 64 characters from a1, b1 up to h8, with `1` for an empty square.
 
-    Only syntax counts, so empty and kingless boards pass.
+    It is the empty string unless the text is a well-formed FEN of one to six fields. Only syntax counts,
+    so empty and kingless boards pass.
     """
     tail = ""
     for form in reversed(_LATER_FIELDS):
-        tail = f"(?:{SPACE}++(?:{form}){tail})?"
+        tail = f"(?:{SPACE}+(?:{form}){tail})?"
     well_formed = F.rlike(fen, F.lit(rf"\A{SPACE}*+{_PLACEMENT}{tail}{SPACE}*+\z"))
-    return F.isnotnull(fen) & well_formed & _spelled_out(fen).rlike(r"\A(?:[^/]{8}/){7}[^/]{8}\z")
 
+    spelled_out = F.replace(placement(fen), F.lit("~"))
+    for gap in range(2, 9):
+        spelled_out = F.replace(spelled_out, F.lit(str(gap)), F.lit("1" * gap))
+    eight_ranks = "/".join(["([^/]{8})"] * 8)
+    bottom_up = F.regexp_replace(spelled_out, rf"\A(?:{eight_ranks}\z|.*)", "$8$7$6$5$4$3$2$1")
+    return F.when(well_formed, bottom_up).otherwise("")
 
-def squares(fen: Column | str) -> Column:
-    """A valid FEN's board as 64 characters, from a1, b1 up to h8."""
-    return F.array_join(F.reverse(F.split(_spelled_out(fen), "/")), "")
+
+def is_valid(fen: Column | str) -> Column:
+    """Whether a text is a well-formed FEN; never null."""
+    return squares(fen) != ""
 
 
 def piece_count(fen: Column | str) -> Column:

@@ -16,18 +16,22 @@ _AS_BLACK_SEES_IT = 64 | 56  # XOR with this swaps friend and enemy, and flips t
 
 
 def piece_squares(squares: Column | str) -> Column:
-    """Every piece but the kings as a number below 640, as White sees it, in order of square."""
-    codes = F.transform(F.split(squares, ""), lambda piece, at: (F.position(piece, F.lit(_PLANES)) - 1) * 64 + at)
-    return F.filter(codes, lambda code: code >= 0)
+    """Each piece but the kings as a number below 640, from White's side, in order of square; null for no board."""
+
+    def code(piece: Column, square: Column) -> Column:
+        plane = F.position(piece, F.lit(_PLANES)) - 1
+        return F.when(piece.isin("1", "K", "k"), -1).otherwise(plane * 64 + square)
+
+    return F.array_remove(F.transform(F.split(F.nullif(squares, F.lit("")), ""), code), -1)
 
 
 def king_square(squares: Column | str, white: bool) -> Column:
-    """The square of a side's king: the highest if it has several, null if it has none."""
-    return 64 - F.nullif(F.instr(F.reverse(squares), "K" if white else "k"), F.lit(0))
+    """The square of a side's king: the highest if it has several, -1 if it has none."""
+    return 63 - F.octet_length(F.substring_index(squares, "K" if white else "k", -1))
 
 
 def features(pieces: Column | str, king: Column, white: bool) -> Column:
     """A side's features from `piece_squares` and its `king_square`; empty if it has no king."""
     view = 0 if white else _AS_BLACK_SEES_IT
     paired = F.transform(pieces, lambda code: king * PIECE_SQUARES + code.bitwiseXOR(view))
-    return F.when(king.isNotNull(), paired).otherwise(F.slice(pieces, 1, 0))
+    return F.when(king >= 0, paired).otherwise(F.slice(pieces, 1, 0))

@@ -25,10 +25,9 @@ INTERCEPT = PIECE_SQUARES  # the number of the term that follows the 640 piece-s
 
 def fit_piece_values(labelled: DataFrame) -> DataFrame:
     """Least-squares worth of one more piece of each kind; of equally good fits, the one nearest zero."""
-    boards = trainable(labelled).withColumn("board", fen.placement("position"))
-    surplus = [count_of("board", kind) - count_of("board", kind.lower()) for kind in PIECE_NAMES]
+    surplus = [count_of("squares", kind) - count_of("squares", kind.lower()) for kind in PIECE_NAMES]
     terms = ["intercept", *PIECE_NAMES.values()]
-    rows = boards.select(F.lit(1), *surplus, "result").toDF(*terms, "label")
+    rows = trainable(labelled).select(F.lit(1), *surplus, "result").toDF(*terms, "label")
     products = [F.sum(a * b) for a, b in combinations_with_replacement(map(F.col, rows.columns), 2)]
 
     moments = np.zeros((len(rows.columns),) * 2)
@@ -62,7 +61,7 @@ def fit_piece_squares(labelled: DataFrame, penalty: float = 10.0) -> DataFrame:
         cell = np.flatnonzero(sums)
         yield pa.record_batch({"cell": cell, "sum": sums.take(cell)})
 
-    rows = trainable(labelled).select(halfkp.piece_squares(fen.squares("position")).alias("pieces"), "result")
+    rows = trainable(labelled).select(halfkp.piece_squares("squares").alias("pieces"), "result")
     partial = rows.mapInArrow(normal_equations, "cell long, sum double")
     cells = partial.groupBy("cell").agg(F.sum("sum").alias("sum")).toArrow()
     sums = np.zeros((terms + 1, terms))
@@ -76,7 +75,7 @@ def piece_square_score(weights: DataFrame, position: Column | str) -> Column:
     """The score of a FEN under the weights from `fit_piece_squares`; null if the FEN is malformed."""
     fitted = dict(weights.select("term", "weight").collect())
     table = F.split(F.lit(" ".join(repr(fitted[term]) for term in range(PIECE_SQUARES))), " ").cast("array<double>")
-    pieces = halfkp.piece_squares(F.when(fen.is_valid(position), fen.squares(position)))
+    pieces = halfkp.piece_squares(fen.squares(position))
     return F.aggregate(pieces, F.lit(fitted[INTERCEPT]), lambda total, term: total + F.get(table, term))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions import fen, halfkp
 from plyworks.functions.text import is_finite
+from plyworks.operators.rows import filter_afterwards
 from plyworks.sources.scratch import checkpoint
 
 BATCH_SIZE = 32
@@ -14,8 +15,8 @@ EPOCHS = 5
 _BUCKET_BITS = 14
 
 
-def _add_features(positions: DataFrame, squares: Column) -> DataFrame:
-    parts = positions.withColumn("squares", squares).withColumns(
+def _add_features(boards: DataFrame) -> DataFrame:
+    parts = boards.withColumns(
         {
             "pieces": halfkp.piece_squares("squares"),
             "white_king": halfkp.king_square("squares", white=True),
@@ -23,7 +24,7 @@ def _add_features(positions: DataFrame, squares: Column) -> DataFrame:
         }
     )
     return parts.select(
-        *positions.columns,
+        *boards.drop("squares").columns,
         halfkp.features("pieces", F.col("white_king"), white=True).alias("white_idx"),
         halfkp.features("pieces", F.col("black_king"), white=False).alias("black_idx"),
     )
@@ -31,22 +32,23 @@ def _add_features(positions: DataFrame, squares: Column) -> DataFrame:
 
 def with_features(positions: DataFrame) -> DataFrame:
     """Add `white_idx` and `black_idx`, the HalfKP features of `position`; null if it is malformed."""
-    return _add_features(positions, F.when(fen.is_valid("position"), fen.squares("position")))
+    return _add_features(positions.withColumn("squares", fen.squares("position")))
 
 
-def has_features(position: Column | str) -> Column:
-    """Whether both feature lists of a valid position are non-empty: it has both kings and something else."""
-    return fen.placement(position).rlike(r"\A(?=.*K)(?=.*k).*[PNBRQpnbrq]")
+def has_features(squares: Column) -> Column:
+    """Whether both feature lists of a board are non-empty: it has both kings and something else."""
+    return squares.contains("K") & squares.contains("k") & squares.rlike("[^1Kk]")
 
 
 def trainable(labelled: DataFrame) -> DataFrame:
-    """The rows with a finite label and a valid position that gives both sides features."""
-    return labelled.where(is_finite("result") & fen.is_valid("position") & has_features("position"))
+    """The rows with a finite label and a valid position that gives both sides features, with its `squares`."""
+    boards = labelled.where(is_finite("result")).withColumn("squares", fen.squares("position"))
+    return filter_afterwards(boards, has_features(F.col("squares")))
 
 
 def training_examples(labelled: DataFrame, keep: Sequence[str] = ("row_id",)) -> DataFrame:
     """`white_idx`, `black_idx` and a single-precision `label` for each `trainable` row."""
-    examples = _add_features(trainable(labelled), fen.squares("position"))
+    examples = _add_features(trainable(labelled))
     return examples.select(*keep, "white_idx", "black_idx", F.col("result").cast("float").alias("label"))
 
 
@@ -78,7 +80,9 @@ def epoch_batches(
     earlier = F.sum("count").over(Window.partitionBy("epoch").orderBy("bucket")) - F.col("count")
     buckets = drawn.groupBy("epoch", "bucket").count().select("epoch", "bucket", earlier.alias("earlier"))
     in_bucket = F.row_number().over(Window.partitionBy("epoch", "bucket").orderBy("draw", key)) - 1
-    placed = drawn.join(buckets, ["epoch", "bucket"]).withColumn("place", F.col("earlier") + in_bucket)
+    # A merge join shares its shuffle with the window. Spark might otherwise broadcast the examples.
+    joined = drawn.join(buckets.hint("merge"), ["epoch", "bucket"])
+    placed = joined.withColumn("place", F.col("earlier") + in_bucket)
     return placed.select(
         "epoch",
         key,

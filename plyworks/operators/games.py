@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyworks.functions import pgn
@@ -55,13 +55,16 @@ def game_tags(games: DataFrame) -> DataFrame:
 
 def main_lines(games: DataFrame) -> DataFrame:
     """Each game's moves as written, their number, and the result that closes the text."""
-    lines = games.select("uuid", pgn.main_line("pgn", pgn.header("pgn")).alias("line"))
+    lines = games.withColumn("header", pgn.header("pgn")).withColumn("line", pgn.main_line("pgn", "header"))
     words = lines.select("uuid", pgn.moves("line").alias("moves"), pgn.closing_result("line").alias("closing_result"))
     return words.select("uuid", "moves", F.size("moves").alias("plies"), "closing_result")
 
 
-def game_metadata(games: DataFrame, keep: Sequence[str] = ("uuid",)) -> DataFrame:
-    """Players, ratings and outcome of each game. The moves are read only if the Result tag is open."""
+def game_metadata(games: DataFrame, keep: Sequence[Column | str] = ("uuid",)) -> DataFrame:
+    """Players, ratings and outcome of each game. The moves are read only if the Result tag is open.
+
+    The columns to `keep` may include expressions over the game's `header`.
+    """
     tagged = games.withColumn("header", pgn.header("pgn")).select(
         *keep,
         F.nullif(pgn.tag("header", "White"), F.lit("")).alias("white"),
@@ -71,4 +74,4 @@ def game_metadata(games: DataFrame, keep: Sequence[str] = ("uuid",)) -> DataFram
         pgn.outcome("header", pgn.main_line("pgn", "header")).alias("result"),
     )
     rating = pgn.mean_rating(F.col("white_elo"), F.col("black_elo"))
-    return tagged.select(*keep, "white", "black", "white_elo", "black_elo", rating.alias("rating"), "result")
+    return tagged.select(*tagged.columns[:-1], rating.alias("rating"), "result")

@@ -14,17 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.functions import fen, moves, pgn
-from plyworks.functions.text import count_of, is_blank
+from plyworks.functions.text import is_blank
 from plyworks.operators.rows import explode_numbered
 
-# Values of the Variant tag, in lower case, that are played by the ordinary rules.
-ORTHODOX_VARIANTS = ("standard", "chess960", "from position")
+# Values of the Variant tag, in any case, that are played by the ordinary rules.
+ORTHODOX_VARIANTS = ("Standard", "Chess960", "From Position")
 
 
 def is_playable(start_fen: Column) -> Column:
     """Whether a FEN is well formed and has exactly one king a side."""
-    board = fen.placement(start_fen)
-    return fen.is_valid(start_fen) & (count_of(board, "K") == 1) & (count_of(board, "k") == 1)
+    return fen.squares(start_fen).rlike(r"\A(?=[^K]*K[^K]*\z)[^k]*k[^k]*\z").eqNullSafe(True)
 
 
 @cache
@@ -33,7 +32,7 @@ def _parsing_steps() -> list[dict[str, Column]]:
     start_fen = F.col("start_fen")
     reject = (
         F.when(is_blank("pgn"), "blank_pgn")
-        .when(~F.lower(pgn.tag("header", "Variant")).isin(*ORTHODOX_VARIANTS), "variant")
+        .when(~pgn.tag("header", "Variant").rlike(rf"(?i)\A({'|'.join(ORTHODOX_VARIANTS)})\z"), "variant")
         .when(start_fen.isNotNull() & ~is_playable(start_fen), "bad_start")
     )
     return [

@@ -47,7 +47,8 @@ def weights_table(spark: SparkSession, tensors: Network, model_name: str) -> Dat
         names = {"model_name": pa.repeat(model_name, len(values)), "tensor": pa.repeat(name, len(values))}
         lists = pa.ListArray.from_arrays(numbers * values.shape[1], values.ravel())
         parts.append(pa.table(names | {"row_no": numbers[:-1], "weights": lists}))
-    return spark.createDataFrame(pa.concat_tables(parts))
+    # Spark stops reading an Arrow table at its first empty chunk.
+    return spark.createDataFrame(pa.concat_tables(filter(len, parts)))
 
 
 def scan_in_parallel(weights: DataFrame) -> DataFrame:

@@ -53,13 +53,12 @@ def write_examples(labelled: DataFrame, path: str, key: str = "row_id") -> tuple
 
 def _funnel(above: int) -> list[Column]:
     """How many rows of statistics there are, and how many pass each filter on the way to training."""
-    frequent = F.col("total") > above
-    valid = frequent & fen.is_valid("position")
+    frequent, squares = F.col("total") > above, fen.squares("position")
     return [
         F.count("position").alias("positions"),
         F.count_if(frequent).alias("frequent_positions"),
-        F.count_if(valid).alias("valid_positions"),
-        F.count_if(valid & has_features("position")).alias("trainable_positions"),
+        F.count_if(frequent & fen.is_valid("position")).alias("valid_positions"),
+        F.count_if(frequent & has_features(squares)).alias("trainable_positions"),
     ]
 
 

@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, replace
+from functools import partial
 from itertools import takewhile
 from urllib.parse import quote
 
@@ -19,6 +20,7 @@ from plyworks.operators.statistics import count_positions, merge_stats
 from plyworks.operators.training import Settings, State, Trainer
 from plyworks.operators.weights import (
     DEFAULT_WIDTH,
+    Network,
     check_description,
     collect_tensors,
     describe_tensors,
@@ -30,6 +32,7 @@ from plyworks.operators.weights import (
 )
 from plyworks.plans.datasets import export_frequent, write_examples
 from plyworks.plans.stages import Stages
+from plyworks.plans.together import together
 from plyworks.sources.csv_files import read_labelled
 from plyworks.sources.networks import read_weights, write_weights
 
@@ -47,6 +50,10 @@ def evaluate_stored(labelled: DataFrame, path: str, model_name: str | None = Non
         return error_summary(with_scores(labelled, stored)).first()
 
 
+def _store(spark: SparkSession, tensors: Network, model_name: str, path: str) -> None:
+    write_weights(weights_table(spark, tensors, model_name), path)
+
+
 def train_network(
     trainer: Trainer, path: str, width: int = DEFAULT_WIDTH, model_name: str = "main", every_loss: bool = True
 ) -> list[float | None]:
@@ -55,15 +62,17 @@ def train_network(
     Returns the loss before training and after each epoch. Without `every_loss`, which costs a pass over
     the examples an epoch, only the first and the last are measured.
     """
-    epochs, initial = trainer.settings.epochs, random_network(width, trainer.settings.seed)
-    state = trainer.start(initial)
-    losses = [trainer.loss_in(state)]
-    while state.epoch < epochs:
-        state = trainer.run_epoch(state)
-        if every_loss or state.epoch == epochs:
+    spark, initial = trainer.examples.sparkSession, random_network(width, trainer.settings.seed)
+    state, losses = trainer.start(initial), []
+
+    def measure() -> None:
+        if every_loss or state.epoch in (0, trainer.settings.epochs):
             losses.append(trainer.loss_in(state))
             log.info("%s, epoch %d: loss %s", model_name, state.epoch, losses[-1])
-    write_weights(weights_table(trainer.examples.sparkSession, state.applied_to(initial), model_name), path)
+
+    while state.epoch < trainer.settings.epochs:
+        _, state = together(spark, measure, partial(trainer.run_epoch, state))
+    together(spark, measure, partial(_store, spark, state.applied_to(initial), model_name, path))
     return losses
 
 
@@ -99,11 +108,13 @@ def continue_training(trainer: Trainer, weights: DataFrame, folder: str, model_n
     last = history[-1] if history else {"epoch": 0, "run": 0}
     state = _restore(trainer, folder, last["epoch"], last["steps"]) if last["epoch"] else trainer.start(initial)
     for epoch in range(len(history), epochs + 1):
+        writes = []
         if epoch:
-            state, saved = trainer.run_epoch(state), f"{folder}/epoch-{epoch}"
-            write_weights(weights_table(spark, state.applied_to(initial), model_name), f"{saved}/weights")
-            write_weights(weights_table(spark, state.optimiser(), model_name), f"{saved}/optimiser")
-        history.append({"epoch": epoch, "steps": state.steps, "loss": trainer.loss_in(state), "run": last["run"] + 1})
+            state = trainer.run_epoch(state)
+            for name, tensors in (("weights", state.applied_to(initial)), ("optimiser", state.optimiser())):
+                writes.append(partial(_store, spark, tensors, model_name, f"{folder}/epoch-{epoch}/{name}"))
+        loss, *_ = together(spark, partial(trainer.loss_in, state), *writes)
+        history.append({"epoch": epoch, "steps": state.steps, "loss": loss, "run": last["run"] + 1})
         stages.finish(f"epoch-{epoch}", history[-1])
         log.info("checkpoint in %s: %s", folder, history[-1])
     return history
@@ -111,13 +122,15 @@ def continue_training(trainer: Trainer, weights: DataFrame, folder: str, model_n
 
 def compare_widths(trainer: Trainer, held_out: DataFrame, widths: Sequence[int], folder: str) -> DataFrame:
     """Train and store a network of each width, and mark as `chosen` the one with the least held-out error."""
-    results = []
-    for width in sorted(set(widths)):
+
+    def trial(width: int) -> tuple:
         name = f"width-{width}"
         losses = train_network(trainer, f"{folder}/{name}", width, name, every_loss=False)
         test = evaluate_stored(held_out, f"{folder}/{name}")
         size = sum(map(math.prod, tensor_shapes(width).values()))
-        results.append((width, size, trainer.count, test.samples, losses[0], losses[-1], test.mse))
+        return width, size, trainer.count, test.samples, losses[0], losses[-1], test.mse
+
+    results = together(held_out.sparkSession, *(partial(trial, width) for width in sorted(set(widths))))
     best = min(results, key=lambda result: result[-1] or 0)
     return report(
         held_out.sparkSession,
@@ -154,8 +167,8 @@ def games_to_model(
         return [baseline.mse, trained["losses"][0], trained["losses"][-1], errors.mse, errors.mae]
 
     stages.once("training-set", lambda: export_frequent(merge_stats(history), f"{folder}/train"))
-    samples = stages.once("test-set", export_test)
-    trained = stages.once("train", train)
+    independent = partial(stages.once, "test-set", export_test), partial(stages.once, "train", train)
+    samples, trained = together(spark, *independent)
     errors = stages.once("evaluate", evaluate) if samples and trained["examples"] else [None] * 5
     return report(
         spark,

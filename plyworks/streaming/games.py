@@ -44,8 +44,8 @@ def _first_copies(batch: DataFrame) -> DataFrame:
 
 
 def _ended_games(games: DataFrame) -> DataFrame:
-    timed = games.withColumn("header", pgn.header("pgn")).withColumn("ended_at", pgn.ended_at("header"))
-    return game_metadata(filter_afterwards(timed, F.isnotnull("ended_at")), ["ended_at", "landed_at"])
+    timed = game_metadata(games, [pgn.ended_at("header").alias("ended_at"), "landed_at"])
+    return filter_afterwards(timed, F.isnotnull("ended_at"))
 
 
 class NewGamesJob(ABC):

@@ -1,6 +1,5 @@
 """Landing folders: Parquet files that arrive over time, read as a stream."""
 
-import math
 from itertools import pairwise
 from typing import Protocol
 
@@ -34,13 +33,14 @@ def feed_table(job: StreamJob, table: DataFrame, arrival: str, landing: str, del
     about equal size; rows with equal `arrival` land together. The job is started from its checkpoint
     for each delivery, and can afterwards go on with whatever else lands there.
     """
-    order = F.col(arrival).cast("bigint")
+    order = F.col(arrival)
     cuts = set()
     if shares := [number / deliveries for number in range(1, deliveries)]:
         cuts.update(table.agg(F.percentile_approx(order, shares)).first()[0] or ())
+    landed_by = [F.lit(False), *(order <= cut for cut in sorted(cuts)), F.lit(True)]
     writer = None
-    for after, up_to in pairwise([-math.inf, *sorted(cuts), math.inf]):
-        table.where((order > after) & (order <= up_to)).write.mode("append").parquet(landing)
+    for before, now in pairwise(landed_by):
+        table.where(now & ~before).write.mode("append").parquet(landing)
         writer = writer or job.writer(read_landing(table.sparkSession, landing, table.schema))
         catch_up(writer)
     return job.read()
