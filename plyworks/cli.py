@@ -52,6 +52,12 @@ def stats(spark: SparkSession, games_path: str, month: str, stats_dir: str, quar
     monthly.build_months(copies, [month], monthly.stats_store(spark, stats_dir), rejected)
 
 
+def backfill(spark: SparkSession, games_dir: str, stats_dir: str) -> None:
+    """Build the statistics of every month that has game files but no finished statistics yet."""
+    files = GameFiles(spark, games_dir)
+    monthly.backfill(files.read(), list(files.finished()), monthly.stats_store(spark, stats_dir))
+
+
 def merge(spark: SparkSession, stats_dir: str, merged_path: str, months: list[str] | None) -> None:
     """Merge all months of statistics, or those listed, into one table."""
     store = monthly.stats_store(spark, stats_dir)
@@ -83,9 +89,10 @@ def clean(spark: SparkSession, csv_path: str, cleaned_path: str) -> None:
 def train(spark: SparkSession, csv_path: str, weights_path: str, width: int, **settings: float) -> None:
     """Train an evaluator on labelled CSV and store its weights."""
     labelled = csv_files.read_labelled(spark, csv_path)
-    key = "row_id" if "row_id" in labelled.columns else "position"
-    examples, _ = datasets.write_examples(labelled, new_folder(spark, "examples"), key)
-    training.train_network(Trainer(examples, Settings(**settings), key), weights_path, width)
+    if "row_id" not in labelled.columns:
+        labelled = labelled.withColumn("row_id", F.monotonically_increasing_id())
+    examples, _ = datasets.write_examples(labelled, new_folder(spark, "examples"))
+    training.train_network(Trainer(examples, Settings(**settings)), weights_path, width)
 
 
 def evaluate(spark: SparkSession, csv_path: str, weights_path: str, model_name: str | None) -> None:
@@ -132,7 +139,7 @@ _SETTINGS = {"seed": int, "epochs": int, "batch_size": int, "learning_rate": flo
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plyworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for job in (land, run, roster, games, stats, merge, export, profile, clean, train, evaluate, query):
+    for job in (land, run, roster, games, stats, backfill, merge, export, profile, clean, train, evaluate, query):
         command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name in inspect.getfullargspec(job).args[1:]:

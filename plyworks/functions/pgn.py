@@ -1,7 +1,7 @@
 """Tags, main line and outcome of a game in Portable Game Notation (PGN).
 
 A game is a header of `[Name "value"]` lines and then its move text. Groups in the patterns repeat
-possessively, so a text of any length is read in linear time and without recursion.
+possessively, so a text of any length is read without recursion.
 """
 
 from pyspark.sql import Column

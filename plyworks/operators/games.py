@@ -1,6 +1,7 @@
 """What can be learnt about games from their text alone, without replaying a move."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,18 +61,22 @@ def main_lines(games: DataFrame) -> DataFrame:
     return words.select("uuid", "moves", F.size("moves").alias("plies"), "closing_result")
 
 
-def game_metadata(games: DataFrame, keep: Sequence[Column | str] = ("uuid",)) -> DataFrame:
-    """Players, ratings and outcome of each game. The moves are read only if the Result tag is open.
-
-    The columns to `keep` may include expressions over the game's `header`.
-    """
-    tagged = games.withColumn("header", pgn.header("pgn")).select(
-        *keep,
+@cache
+def _tagged_columns() -> list[Column]:
+    return [
         F.nullif(pgn.tag("header", "White"), F.lit("")).alias("white"),
         F.nullif(pgn.tag("header", "Black"), F.lit("")).alias("black"),
         pgn.rating("header", "WhiteElo").alias("white_elo"),
         pgn.rating("header", "BlackElo").alias("black_elo"),
         pgn.outcome("header", pgn.main_line("pgn", "header")).alias("result"),
-    )
+    ]
+
+
+def game_metadata(games: DataFrame, keep: Sequence[Column | str] = ("uuid",)) -> DataFrame:
+    """Players, ratings and outcome of each game. The moves are read only if the Result tag is open.
+
+    The columns to `keep` may include expressions over the game's `header`.
+    """
+    tagged = games.withColumn("header", pgn.header("pgn")).select(*keep, *_tagged_columns())
     rating = pgn.mean_rating(F.col("white_elo"), F.col("black_elo"))
     return tagged.select(*tagged.columns[:-1], rating.alias("rating"), "result")

@@ -1,6 +1,6 @@
 """Iterative walks over the graph whose nodes are positions and whose links are played moves.
 
-Every loop keeps its state in checkpoints, so plans stay short and a lost executor costs one step.
+Every loop keeps its state in checkpoints, so plans stay short and a lost executor costs little.
 """
 
 from pyspark.sql import Column, DataFrame, Window

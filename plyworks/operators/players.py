@@ -88,6 +88,8 @@ def title_matchups(metadata: DataFrame, holders: DataFrame) -> DataFrame:
     titles = checkpoint(holders.groupBy(name_key("username")).agg(F.min_by("title", precedence)))
     small = fits_broadcast(titles.toDF("player", "title"))
     games = metadata.select("uuid", name_key("white").alias("white"), name_key("black").alias("black"), "result")
+    if not small:
+        games = scratch_table(games)
     for colour in ("white", "black"):
         games = LookupJoin(games, colour, ["uuid"], small).join(games, titles.toDF(colour, f"{colour}_title"), "left")
     titled = games.fillna("none", ["white_title", "black_title"])

@@ -23,7 +23,7 @@ ORTHODOX_VARIANTS = ("Standard", "Chess960", "From Position")
 
 def is_playable(start_fen: Column) -> Column:
     """Whether a FEN is well formed and has exactly one king a side."""
-    return fen.squares(start_fen).rlike(r"\A(?=[^K]*K[^K]*\z)[^k]*k[^k]*\z").eqNullSafe(True)
+    return fen.squares(start_fen).rlike(r"\A(?=[^K]*K[^K]*\z)[^k]*k[^k]*\z")
 
 
 @cache

@@ -84,13 +84,13 @@ def confirm_loss(trainer: Trainer, path: str, loss: float | None) -> None:
         raise RuntimeError(f"the weights in {path} give a loss of {reloaded}, not {loss}")
 
 
-def _restore(trainer: Trainer, folder: str, epoch: int, steps: int) -> State:
+def _restore(trainer: Trainer, folder: str, epoch: int, steps: int) -> tuple[Network, State]:
     spark = trainer.examples.sparkSession
-    state = trainer.start(collect_tensors(read_weights(spark, f"{folder}/epoch-{epoch}/weights")))
-    stored = read_weights(spark, f"{folder}/epoch-{epoch}/optimiser").toArrow()
+    network = collect_tensors(read_weights(spark, f"{folder}/epoch-{epoch}/weights"))
+    state, stored = trainer.start(network), read_weights(spark, f"{folder}/epoch-{epoch}/optimiser").toArrow()
     for name, means in state.optimiser().items():
         means[:] = tensor_from(stored, name, means.shape)
-    return replace(state, epoch=epoch, steps=steps)
+    return network, replace(state, epoch=epoch, steps=steps)
 
 
 def continue_training(trainer: Trainer, weights: DataFrame, folder: str, model_name: str = "main") -> list[dict]:
@@ -102,11 +102,16 @@ def continue_training(trainer: Trainer, weights: DataFrame, folder: str, model_n
     """
     spark, epochs = weights.sparkSession, trainer.settings.epochs
     fixed = asdict(trainer.settings) | {"epochs": None, "shards": trainer.shards, "examples": trainer.count}
-    stages, initial = Stages(spark, folder, **fixed), collect_tensors(weights)
+    stages = Stages(spark, folder, **fixed)
 
     history = list(takewhile(bool, (stages.report(f"epoch-{epoch}") for epoch in range(epochs + 1))))
     last = history[-1] if history else {"epoch": 0, "run": 0}
-    state = _restore(trainer, folder, last["epoch"], last["steps"]) if last["epoch"] else trainer.start(initial)
+    if last["epoch"]:
+        initial, state = _restore(trainer, folder, last["epoch"], last["steps"])
+    else:
+        initial = collect_tensors(weights)
+        state = trainer.start(initial)
+
     for epoch in range(len(history), epochs + 1):
         writes = []
         if epoch:

@@ -15,6 +15,7 @@ from plyworks.sources.monthly import GameFiles, MonthlyTable, months_in
 from plyworks.sources.scratch import new_folder
 from plyworks.sources.tables import read_table
 
+# The default selection. Neither its order nor its repeated month makes any difference.
 SELECTED_MONTHS = ("2024-08", "2024-07", "2024-06", "2024-05", "2024-04", "2024-03", "2024-02", "2024-01", "2024-08")
 
 

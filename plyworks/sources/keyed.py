@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plyworks.sources.files import count_while, list_folder, read_marker, write_marker
 
-MAX_PARTS = 16
+MAX_PARTS = 256
 
 
 class KeyedTable:
@@ -18,7 +18,8 @@ class KeyedTable:
     the table under them, or become many, the upsert writes the merged table instead.
 
     Each upsert writes a new folder and then a numbered marker that lists the live folders, so a stop
-    leaves the table as it was before or after. Superseded folders stay, for readers that still use them.
+    leaves the table as it was before or after. Folders that are `superseded` stay, as readers may
+    still be using them.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
@@ -45,6 +46,12 @@ class KeyedTable:
         stored = self._stored(self.spark, parts)
         return self._merge(stored) if len(parts) > 1 else stored
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs. They can be removed once earlier readers have ended."""
+        latest, written = self._latest(), list_folder(self.spark, self.root, "part-[0-9]+-.*")
+        unlisted = (part for part in written if part not in latest["parts"])
+        return [f"{self.root}/{part}" for part in unlisted if int(part.split("-")[1]) <= latest["version"]]
+
     def upsert(self, changes: DataFrame, source: str, sequence: int = 0) -> bool:
         """Merge rows into the table, unless `source` has already got as far as `sequence`."""
         latest, spark = self._latest(), changes.sparkSession

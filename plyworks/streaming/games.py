@@ -4,6 +4,8 @@ Each game counts once, by its first copy.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +50,18 @@ def _ended_games(games: DataFrame) -> DataFrame:
     return filter_afterwards(timed, F.isnotnull("ended_at"))
 
 
+@contextmanager
+def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
+    """A stateful stream turns adaptive execution off in its own session, also for the work after the state."""
+    key = "spark.sql.adaptive.enabled"
+    before = stream_session.conf.get(key)
+    stream_session.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        stream_session.conf.set(key, before)
+
+
 class NewGamesJob(ABC):
     """A job that is given each game once, in the micro-batch in which its first copy lands."""
 
@@ -67,7 +81,8 @@ class NewGamesJob(ABC):
             if self.is_applied(batch_id):
                 # Spark saves the batch's state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
-            else:
+                return
+            with _adaptive_execution(batch.sparkSession):
                 self.apply(_first_copies(batch), batch_id)
 
         stream = _with_copy_counts(copies).writeStream.outputMode("update")

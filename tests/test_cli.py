@@ -28,7 +28,9 @@ def test_from_downloads_to_an_evaluated_model(spark, tmp_path, capsys):
     run("games @data @roster @games --months 2025-03")
     run("stats @games/year=2025/month=03 2025-03 @stats")
     assert "'positions': 3" in run("run @data @all --months 2025-03")
-    assert_same_rows(*(stats_store(spark, f"{tmp_path}/{folder}").read() for folder in ("stats", "all/stats")))
+    run("backfill @games @backfilled")
+    for other in ("all/stats", "backfilled"):
+        assert_same_rows(*(stats_store(spark, f"{tmp_path}/{folder}").read() for folder in ("stats", other)))
 
     run("merge @stats @merged")
     assert "|11 " in run("export @merged @labelled --single-file")

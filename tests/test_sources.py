@@ -133,7 +133,8 @@ def test_upserts_apply_once_and_whole(spark, tmp_path, monkeypatch):
     assert totals() == {"a": 2, "b": 2, "c": 1} and base < set(opened().read().inputFiles())
     assert opened().upsert(stats("c"), "other feed")
     assert totals() == {"a": 2, "b": 2, "c": 2}
-    assert len({Path(path).parent for path in opened().read().inputFiles()}) == 1
+    (live,) = {Path(path).parent.name for path in opened().read().inputFiles()}
+    assert set(map(Path, opened().superseded())) == set(tmp_path.glob("part-*")) - {tmp_path / live}
 
 
 def test_a_marker_is_never_replaced(spark, tmp_path):
