@@ -11,8 +11,9 @@ from plyworks.functions.outcomes import FREQUENT_ABOVE, outcome_sum, subtotals,
 from plyworks.operators.replay import occurrences
 from plyworks.operators.statistics import merge_stats
 
-# The most common known positions are looked up without a shuffle: at most 20,000 of 100 bytes each.
-COMMON_POSITIONS = 20_000
+# A row of history is common if it holds more than one in this many of all occurrences. So there are
+# fewer common rows than that, and those of a position's usual length fit in a broadcast of 50 MB.
+COMMON_ONE_IN = 500_000
 LONGEST_POSITION = 100
 
 
@@ -105,10 +106,16 @@ def coverage_by_ply(replayed: DataFrame, history: DataFrame, above: int = FREQUE
     )
 
 
+def _common_positions(history: DataFrame) -> DataFrame:
+    all_occurrences = history.agg(F.sum(F.abs("total"))).first()[0] or 0
+    common = history.where(F.col("total") > max(all_occurrences // COMMON_ONE_IN, FREQUENT_ABOVE))
+    return common.select("position").where(F.octet_length("position") <= LONGEST_POSITION)
+
+
 def game_novelties(replayed: DataFrame, history: DataFrame) -> DataFrame:
     """For each game, its first board that the history lacks, and the number of boards that it has.
 
-    Two anti-joins leave the unknown boards. The first is a broadcast of the most common positions, so
+    Two anti-joins leave the unknown boards. The first is a broadcast of the common positions, so
     the hot keys never reach a shuffle. The second takes all the rest; both its sides are plain
     shuffles, which lets adaptive execution split any partition that is still skewed. One extra row a
     game, with no position, survives both and carries the game's number of boards.
@@ -118,9 +125,7 @@ def game_novelties(replayed: DataFrame, history: DataFrame) -> DataFrame:
     # Null keys would all meet in one partition, so the extra rows are spread by a second key.
     boards = boards.withColumn("spread", F.when(F.isnull("position"), F.hash("uuid")).otherwise(F.hash("position")))
     known = history.select("position", F.hash("position").alias("spread"))
-    short = history.where(F.octet_length("position") <= LONGEST_POSITION)
-    common = short.orderBy(F.desc("total")).limit(COMMON_POSITIONS).select("position")
-    uncommon = boards.join(F.broadcast(common), "position", "left_anti")
+    uncommon = boards.join(F.broadcast(_common_positions(history)), "position", "left_anti")
     unknown = uncommon.join(known, ["position", "spread"], "left_anti")
     novelty = F.struct(F.col("ply").alias("novelty_ply"), "position", F.col("last_move").alias("move"))
     games = unknown.groupBy("uuid").agg(

@@ -1,8 +1,9 @@
 """Data-parallel training of the evaluator by model averaging (Zinkevich et al., 2010).
 
-An epoch is one Spark job. The examples are shuffled into shards. Each shard starts from the broadcast
-state, streams through its examples in batches with Adam, and emits what it changed. A second shuffle,
-by blocks of rows, averages each row over the shards that changed it. Only the average is collected.
+Each epoch shuffles the examples into shards. A shard starts from the broadcast state, streams through
+its examples in batches with Adam, and emits what it changed. A second shuffle, by blocks of rows,
+averages each row over the shards that changed it. Only the average is collected. Shards that ran alone
+for long would drift too far apart to be averaged, so a large epoch is run in several such legs.
 
 Embedding rows are updated lazily, in the steps that use them, as is usual for sparse inputs. All
 orders derive from the seed, so a task that is lost and run again gives the very same weights.
@@ -10,7 +11,7 @@ orders derive from the seed, so a task that is lost and run again gives the very
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -23,6 +24,7 @@ from plyworks.kernels.network import EMBEDDINGS, FEATURES, dense_shapes, rebatch
 from plyworks.operators.examples import BATCH_SIZE, EPOCHS, shuffle_key
 from plyworks.operators.scoring import Evaluator
 from plyworks.operators.weights import Network
+from plyworks.sources.scratch import scratch_table
 
 _BLOCK_ROWS = 128
 _DENSE_BLOCK = -1
@@ -30,13 +32,18 @@ _DENSE_BLOCK = -1
 
 @dataclass(frozen=True)
 class Settings:
-    """`shards` defaults to the root of a thousandth of the examples, whatever the size of the cluster."""
+    """How to train.
+
+    `shards` defaults to the square root of a thousandth of the examples, whatever the size of the
+    cluster. `steps_per_leg` is about the most batches that a shard takes between two averages.
+    """
 
     seed: int = 0
     epochs: int = EPOCHS
     batch_size: int = BATCH_SIZE
     learning_rate: float = 0.001
     shards: int | None = None
+    steps_per_leg: int = 2000
 
 
 @dataclass(frozen=True)
@@ -109,6 +116,7 @@ class Trainer:
         self.examples, self.settings, self._key = examples, settings, key
         self.count = examples.count()
         self.shards = settings.shards or max(1, math.ceil(math.sqrt(self.count / 1000)))
+        self.legs = max(1, math.ceil(self.count / (self.shards * settings.batch_size * settings.steps_per_leg)))
         white, black = (examples.select(F.explode(side).alias("row")) for side in ("white_idx", "black_idx"))
         in_use = white.union(black.select(F.col("row") + FEATURES)).distinct()
         self._rows = np.sort(in_use.toArrow()["row"].to_numpy())
@@ -123,8 +131,23 @@ class Trainer:
 
     def run_epoch(self, state: State) -> State:
         """Use every example once, in an order that depends on the seed and the number of the epoch."""
-        drawn = self.examples.withColumn("draw", shuffle_key(self._key, self.settings.seed, F.lit(state.epoch + 1)))
-        dealt = drawn.repartitionById(self.shards, F.pmod("draw", F.lit(self.shards)).cast("int"))
+        for leg in self.deal(state.epoch + 1):
+            state = self._run_leg(state, leg)
+        return replace(state, epoch=state.epoch + 1)
+
+    def deal(self, epoch: int) -> list[DataFrame]:
+        """All examples of an epoch, leg by leg, each with its `shard` and its `draw`, the order within it."""
+        hand = F.pmod("draw", F.lit(self.shards * self.legs))
+        dealt = self.examples.withColumn("draw", shuffle_key(self._key, self.settings.seed, F.lit(epoch))).withColumns(
+            {"leg": F.floor(hand / self.shards), "shard": (hand % self.shards).cast("int")}
+        )
+        if self.legs == 1:
+            return [dealt]
+        stored = scratch_table(dealt.hint("rebalance", "leg"), partition_by=["leg"])
+        return [stored.where(F.col("leg") == leg) for leg in range(self.legs)]
+
+    def _run_leg(self, state: State, leg: DataFrame) -> State:
+        dealt = leg.repartitionById(self.shards, "shard")
         shards = dealt.sortWithinPartitions("draw", self._key).select("white_idx", "black_idx", "label")
         start = self.examples.sparkSession.sparkContext.broadcast((state.rows, state.embed, state.dense, state.steps))
         try:
@@ -139,8 +162,8 @@ class Trainer:
                 dense = values.reshape(dense.shape)
             else:
                 embed[:, np.frombuffer(block["slots"], np.int64)] = values.reshape(3, -1, embed.shape[2])
-        steps = math.ceil(self.count / self.shards / self.settings.batch_size)
-        return State(state.rows, embed, dense, state.epoch + 1, state.steps + steps)
+        steps = math.ceil(self.count / (self.legs * self.shards * self.settings.batch_size))
+        return replace(state, embed=embed, dense=dense, steps=state.steps + steps)
 
     def loss(self, evaluator: Evaluator) -> float | None:
         """The mean squared error over all examples. Summed as decimals, it does not depend on task order."""

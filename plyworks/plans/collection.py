@@ -64,6 +64,8 @@ def upsert_games(store: MonthlyTable, crawl: DataFrame, work_folder: str) -> tup
     changes_path, months_path = f"{work_folder}/changes", f"{work_folder}/months"
 
     def prepare() -> list[str]:
+        if hidden := store.unfinished():
+            raise RuntimeError(f"{store.root} has the unfinished months {hidden}; complete the stopped job first")
         digest = F.sha2("pgn", 256)
         stored = store.read().select("uuid", F.col("month_key").alias("stored_month"), digest.alias("stored_digest"))
         compared = dedup_games(crawl).join(stored, "uuid", "left")

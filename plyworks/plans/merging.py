@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 def merge_all(store: MonthlyTable, path: str) -> DataFrame:
     """Overwrite a table with all finished months merged, and return it."""
+    if hidden := store.unfinished():
+        log.warning("leaving out the unfinished months %s of %s", hidden, store.root)
     return overwrite_table(merge_stats(store.read()), path)
 
 

@@ -63,7 +63,7 @@ def count_while(frame: DataFrame, action: Callable[[DataFrame], object]) -> int:
     return measure_while(frame, action, F.count("*").alias("rows")).get("rows", 0)
 
 
-def overwrite_table(frame: DataFrame, path: str) -> DataFrame:
+def overwrite_table(frame: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Replace a Parquet table and return a reader of what was written."""
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.parquet(path, "overwrite", partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -50,14 +50,20 @@ class MonthlyTable:
     def folder(self, month: str) -> str:
         return f"{self.root}/year={month[:4]}/month={month[5:]}"
 
+    def _started(self) -> list[str]:
+        return [
+            f"{year[5:]}-{month[6:]}"
+            for year in list_folder(self.spark, self.root, "year=[0-9]{4}")
+            for month in list_folder(self.spark, f"{self.root}/{year}", "month=[0-9]{2}")
+        ]
+
+    def unfinished(self) -> list[str]:
+        """The months that are being written, or whose writer was stopped."""
+        return sorted(set(self._started()) - self.finished().keys())
+
     def finished(self, months: Iterable[str] | None = None) -> dict[str, dict]:
         """The finished months, of all or of those given, each with the note that it was finished with."""
-        if months is None:
-            months = [
-                f"{year[5:]}-{month[6:]}"
-                for year in list_folder(self.spark, self.root, "year=[0-9]{4}")
-                for month in list_folder(self.spark, f"{self.root}/{year}", "month=[0-9]{2}")
-            ]
+        months = self._started() if months is None else months
         notes = {month: read_marker(self.spark, f"{self.folder(month)}/{_FINISHED}") for month in check_months(months)}
         return {month: note for month, note in notes.items() if note is not None}
 

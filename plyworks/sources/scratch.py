@@ -35,6 +35,6 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def scratch_table(frame: DataFrame) -> DataFrame:
+def scratch_table(frame: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers can skip columns, and Spark learns the true size."""
-    return overwrite_table(frame, new_folder(frame.sparkSession, "table"))
+    return overwrite_table(frame, new_folder(frame.sparkSession, "table"), partition_by)

@@ -101,6 +101,8 @@ def test_a_stopped_upsert_of_games_loses_nothing(spark, tmp_path, monkeypatch):
 
     with stop_at(monkeypatch, monthly_sources, "write_marker"), pytest.raises(Stop):
         collection.upsert_games(store, crawl, f"{tmp_path}/work")
+    with pytest.raises(RuntimeError, match="complete the stopped job"):
+        collection.upsert_games(store, crawl, f"{tmp_path}/elsewhere")
     changes, months = collection.upsert_games(store, crawl, f"{tmp_path}/work")
     assert months == ["2025-02", "2025-04"] and files_in(store.folder("2025-01")) == january
     assert dict(changes.select("uuid", "action").collect()) == {"edited": "updated", "new": "inserted"}

@@ -105,6 +105,6 @@ def test_the_novelty_join_is_split_where_an_unknown_position_is_hot(spark, nothi
     configure({f"spark.sql.adaptive.{limit}": "1k" for limit in limits})
     line = "concat(array('known'), array_repeat('new', 30)) AS positions"
     replayed = spark.range(0, 4000, 1, 8).selectExpr("string(id) AS uuid", line, "array('e4') AS moves", "0 AS result")
-    novelties = history.game_novelties(replayed, report(spark, [("known", 1)], "position string, total bigint"))
+    novelties = history.game_novelties(replayed, report(spark, [("known", 100)], "position string, total bigint"))
     assert "skew=true" in final_plan(novelties)
     assert {row[1:] for row in novelties.collect()} == {(1, "new", "e4", 1)}

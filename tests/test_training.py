@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plyworks.kernels import network
-from plyworks.operators.examples import epoch_batches, shuffle_key
+from plyworks.operators.examples import epoch_batches
 from plyworks.operators.rows import report
 from plyworks.operators.scoring import Evaluator
 from plyworks.operators.training import Settings, Trainer
@@ -121,20 +121,24 @@ def test_damaged_weights_are_refused(stored, tensor, damage):
         check_description(describe_tensors(damage(stored)).collect())
 
 
-def test_an_epoch_is_the_average_of_plain_passes_over_the_shards(examples):
-    trainer = Trainer(examples.where("row_id < 200"), Settings(seed=3, shards=3))
-    start = trainer.start(random_network(WIDTH))
-    drawn = trainer.examples.withColumn("draw", shuffle_key("row_id", 3, F.lit(1))).toArrow().sort_by("draw")
-    slots, ends = np.searchsorted(start.rows, np.arange(2 * network.FEATURES)), []
-    for shard in range(3):
-        embed, dense = start.embed.copy(), start.dense.copy()
-        own = drawn.filter(drawn["draw"].to_numpy() % 3 == shard).combine_chunks()
-        for step, batch in enumerate(own.to_batches(32), 1):
-            network.train_on_batch(embed, dense, slots, batch, step, 0.001)
-        ends.append((np.where((embed != start.embed).any(axis=(0, 2))[:, None], embed, np.nan), dense))
+@pytest.mark.parametrize("steps_per_leg, legs", [(2000, 1), (2, 2)])
+def test_an_epoch_is_plain_passes_over_the_shards_averaged_after_each_leg(examples, steps_per_leg, legs):
+    trainer = Trainer(examples.where("row_id < 300"), Settings(seed=3, shards=3, steps_per_leg=steps_per_leg))
+    start, dealt = trainer.start(random_network(WIDTH)), [leg.toArrow().sort_by("draw") for leg in trainer.deal(1)]
+    assert len(dealt) == legs
+    assert sorted(row_id for leg in dealt for row_id in leg["row_id"].to_pylist()) == list(range(300))
+
+    slots, embed, dense = np.searchsorted(start.rows, np.arange(2 * network.FEATURES)), start.embed, start.dense
+    for number, leg in enumerate(dealt):
+        embeds, denses, used = np.stack([embed] * 3), np.stack([dense] * 3), np.zeros((3, 1, len(start.rows), 1))
+        for shard in range(3):
+            own = leg.filter(leg["shard"].to_numpy() == shard).combine_chunks()
+            for step, batch in enumerate(own.to_batches(32), number * steps_per_leg + 1):
+                used[shard, 0, network.train_on_batch(embeds[shard], denses[shard], slots, batch, step, 0.001)] = 1
+        embed = (embed + (embeds - embed).sum(axis=0) / used.sum(axis=0).clip(1)).astype(np.float32)
+        dense = denses.mean(axis=0)
     state = trainer.run_epoch(start)
-    assert state.embed == pytest.approx(np.nanmean([end[0] for end in ends], axis=0), abs=1e-7)
-    assert state.dense == pytest.approx(np.mean([end[1] for end in ends], axis=0), abs=1e-7)
+    assert state.embed == pytest.approx(embed, abs=1e-7) and state.dense == pytest.approx(dense, abs=1e-7)
 
 
 def test_a_trained_network_predicts_positions_that_it_has_not_seen(spark, examples, tmp_path):
