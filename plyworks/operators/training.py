@@ -68,6 +68,7 @@ class State:
 
 
 def _train_shards(shards: DataFrame, start: Broadcast, settings: Settings) -> DataFrame:
+    """Train on each partition, and emit its changed rows by `block`: their `slots` and `state` as raw arrays."""
     batch_size, rate = settings.batch_size, settings.learning_rate
 
     def block(number: int, slots: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
@@ -90,6 +91,8 @@ def _train_shards(shards: DataFrame, start: Broadcast, settings: Settings) -> Da
 
 
 def _average_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
+    """The mean of each row over the shards that sent it. Shards are added one at a time, in a fixed order."""
+
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         updates = (update for batch in batches for update in batch.to_pylist())
         for number, from_each_shard in groupby(updates, lambda update: update["block"]):

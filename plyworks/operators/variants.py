@@ -36,7 +36,7 @@ _SPELLINGS = {
 _POCKET_ORDER = "QRBNPqrbnp"
 _POCKETS = rf"\[([{_POCKET_ORDER}]*)\]"
 _CHECKS_NEEDED = r" ([0-3])\+([0-3])"
-_CENTRE = (27, 28, 35, 36)
+_CENTRE = (27, 28, 35, 36)  # d4, e4, d5 and e5
 
 
 def _variant_boards(games: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -94,10 +94,11 @@ def variant_positions(games: DataFrame, key: Sequence[str] = ("uuid",)) -> DataF
     faults = F.count_if(illegal).over(game) + F.count_if(won).over(game.rowsBetween(Window.unboundedPreceding, -1))
 
     pockets = F.array_join(F.zip_with(F.lit(list(_POCKET_ORDER)), "pockets", F.repeat), "")
+    unmarked = F.replace("position", F.lit("~"))
     position = (
         F.when(variant == CRAZYHOUSE, F.regexp_replace("position", F.lit("^[^ ]+"), F.format_string("$0[%s]", pockets)))
-        .when(variant == THREE_CHECK, F.format_string("%s %d+%d", "position", "white_needs", "black_needs"))
-        .otherwise(F.col("position"))
+        .when(variant == THREE_CHECK, F.format_string("%s %d+%d", unmarked, "white_needs", "black_needs"))
+        .otherwise(unmarked)
     )
     legal = counted.withColumn("faults", faults).where(F.col("faults") == 0)
     return legal.select(*key, "variant", "ply", position.alias("position"), "result")

@@ -159,6 +159,16 @@ class BruteForce:
             elif len(game.fens) != len(game.moves) + 1:
                 yield uuid, "bad_move", len(game.fens), game.moves[len(game.fens) - 1]
 
+    def replay_variant_games(self):
+        boards = grouped(
+            ((month, game.tags["Variant"], position), game.result)
+            for month, copies in grouped((row["month_key"], row) for row in self._table("raw_games")).items()
+            for game in self._distinct(copies).values()
+            if game.tags.get("Variant") in ("Crazyhouse", "Three-check", "King of the Hill")
+            for position in plain_chess.variant_positions(game.tags["Variant"], game.moves)
+        )
+        return [(*key, len(outcomes), fmean(outcomes)) for key, outcomes in boards.items()]
+
     def game_endings(self):
         for uuid, game in self.games.items():
             if game.fens:

@@ -38,6 +38,8 @@ GAMES = {
     "empty-start": game("1. e4", FEN=""),
     "empty-variant": game("1. e4", Variant=""),
     "drop-in-chess": game("1. e4 d5 2. exd5 Qxd5 3. P@e4"),
+    "empty-pocket": game("e4 d5 exd5 c5 dxc6 P@e4 cxb7", Variant="Crazyhouse"),
+    "pockets": game("e4 d5 exd5 c5 dxc6 e5 cxb7 Nf6 bxa8=Q Bb7 P@d7+ Qxd7 R@c8+ Bxc8 Qb7 Bxb7", Variant="Crazyhouse"),
     "unknown-variant": game("1. e4", Variant="Bughouse", FEN="broken"),
     "empty": "",
     "blank": " \r\n\t",

@@ -257,3 +257,49 @@ def replay(pgn):
             break
         boards.append(board)
     return boards
+
+
+def _drop(board, word, pockets):
+    match = re.fullmatch("([PNBRQ]?)@([a-h])([1-8])[+#]*", word)
+    if not match:
+        return None
+    letter, square = match[1] or "P", (FILES.index(match[2]), int(match[3]) - 1)
+    letter = letter if board.white else letter.lower()
+    if letter not in pockets or square in board.pieces or letter in "Pp" and square[1] in (0, 7):
+        return None
+    pockets.remove(letter)
+    after = replace(board, pieces=board.pieces | {square: letter}, passed=None)
+    return None if after.in_check() else replace(after, white=not board.white)
+
+
+def _with_pockets(board, pockets, promoted):
+    squares = iter(sorted(board.pieces, key=lambda square: (-square[1], square[0])))
+    placement, rest = board.position().split(" ", 1)
+    marked = re.sub("[A-Za-z]", lambda letter: letter[0] + "~" * (next(squares) in promoted), placement)
+    return f"{marked}[{''.join(sorted(pockets, key='QRBNPqrbnp'.index))}] {rest}"
+
+
+def variant_positions(variant, moves):
+    """The positions of a Crazyhouse, Three-check or King of the Hill game from the standard start."""
+    board, pockets, promoted, needed = Board.read(START), [], set(), {True: 3, False: 3}
+    for word in [*moves, ""]:
+        if variant == "Crazyhouse":
+            yield _with_pockets(board, pockets, promoted)
+        else:
+            yield board.position() + (f" {needed[True]}+{needed[False]}" if variant == "Three-check" else "")
+        on_the_hill = any(board.pieces.get((file, rank)) in ("K", "k") for file in (3, 4) for rank in (3, 4))
+        won = {"Three-check": 0 in needed.values(), "King of the Hill": on_the_hill}.get(variant)
+        after = board.play(word) or variant == "Crazyhouse" and _drop(board, word, pockets)
+        if won or not after:
+            return
+        arrived = [square for square, letter in after.pieces.items() if board.pieces.get(square) != letter]
+        gone = {square: letter for square, letter in board.pieces.items() if after.pieces.get(square) != letter}
+        marks = []
+        for square, letter in gone.items():
+            if letter.isupper() != board.white:
+                pockets.append(("P" if board.white else "p") if square in promoted else letter.swapcase())
+            elif square in promoted or letter in "Pp" and after.pieces[arrived[0]] != letter:
+                marks = arrived
+        promoted = promoted - gone.keys() | set(marks)
+        needed[board.white] -= after.in_check()
+        board = after

@@ -85,6 +85,7 @@ STATED_BY_BRUTE_FORCE = [
     games.game_positions,
     games.game_positions_nested,
     games.replay_rejects,
+    games.replay_variant_games,
     games.game_endings,
     games.repeated_positions,
     monthly.monthly_position_stats,
@@ -197,13 +198,6 @@ def test_the_rating_model_is_at_its_minimum(spark, data_dir, sql):
     assert log_loss == (pytest.approx(np.logaddexp(0, -signed @ point).mean()) if rated else None)
 
 
-def test_variant_statistics_cover_the_games_that_the_ordinary_replay_rejects(spark, data_dir, expected):
-    played = {game.tags["Variant"] for game in expected.games.values() if game.reject == "variant"}
-    stats = games.replay_variant_games(spark, data_dir).collect()
-    assert {row.variant for row in stats} == played & {"Crazyhouse", "Three-check", "King of the Hill"}
-    assert len({row[:3] for row in stats}) == len(stats)
-
-
 def test_training_lowers_the_loss_below_the_variance_of_the_labels(spark, data_dir, expected):
     epochs, examples, losses = zip(*training.train_evaluator(spark, data_dir).collect())
     assert epochs == (0, 1, 2, 3, 4, 5) and set(examples) == {len(expected.trainable)}

@@ -3,6 +3,7 @@
 import csv
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -150,3 +151,15 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     before = files_in(shared)
     assert checkpoint(spark.range(3)).count() == 3
     assert len(files_in(shared)) > len(before)
+
+
+def test_only_a_local_session_may_do_without_a_shared_folder():
+    def session(master):
+        stand_in = Mock()
+        stand_in.conf.get.return_value = stand_in.sparkContext.getCheckpointDir.return_value = None
+        stand_in.sparkContext.master = master
+        return stand_in
+
+    assert Path(new_folder(session("local[2]"), "a")).parent.is_dir()
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(session("yarn"), "a")

@@ -28,8 +28,8 @@ from plyworks.sources.networks import read_weights
 from plyworks.sources.scratch import new_folder
 from tests.brute_force import forward
 from tests.compare import assert_same_rows, rows_of
-from tests.plain_chess import Board, features
-from tests.stops import Stop, stop_at
+from tests.plain_chess import Board, features, replay
+from tests.stops import Stop, files_in, stop_at
 
 WIDTH = 8
 
@@ -166,6 +166,21 @@ def test_stopped_training_ends_exactly_where_unstopped_training_does(spark, exam
     assert all(np.array_equal(ends[0][name], ends[1][name]) for name in ends[0])
 
 
+def test_a_restarted_run_from_games_to_a_model_does_not_train_again(spark, tmp_path, monkeypatch):
+    history = pawn_endings(spark, 50, seed=0).withColumn("total", F.lit(11))
+    copies = spark.range(11).selectExpr("string(id) AS uuid", "'1. e4 1-0' AS pgn", "'2025-03' AS month_key")
+    arguments = history, copies, str(tmp_path), WIDTH, Settings(epochs=1)
+    with stop_at(monkeypatch, training, "evaluate_stored"), pytest.raises(Stop):
+        training.games_to_model(*arguments)
+    written = files_in(tmp_path)
+    result = training.games_to_model(*arguments).first()
+    assert written.items() <= files_in(tmp_path).items()
+
+    saved = collect_tensors(read_weights(spark, f"{tmp_path}/weights"))
+    errors = [forward(saved, *features(board.position())) - 1 for board in replay("1. e4")]
+    assert (result.test_samples, result.test_mae) == (2, pytest.approx(fmean(map(abs, errors))))
+
+
 def test_batches_depend_on_the_seed_but_not_on_the_partitioning(examples):
     dealt = rows_of(epoch_batches(examples, seed=1, epochs=2))
     assert_same_rows(epoch_batches(examples.repartition(5), seed=1, epochs=2), dealt)
