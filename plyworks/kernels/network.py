@@ -66,10 +66,10 @@ def score_features(model, white: pa.Array, black: pa.Array) -> np.ndarray:
 
 
 def score_placements(model, placements: pa.Array, boards_at_once: int = 2048) -> np.ndarray:
-    """Scores of well-formed placements. Their features are made here, being larger than their text."""
+    """Scores of well-formed placements. Their HalfKP features are made here, being larger than their text."""
     scores = np.empty(len(placements))
     for start in range(0, len(placements), boards_at_once):
-        squares = read_squares(placements[start : start + boards_at_once]) & PROMOTED - 1
+        squares = read_squares(placements[start : start + boards_at_once]) & (PROMOTED - 1)
         found = np.flatnonzero(squares & ~(piece(KING, 0) | piece(KING, 1)) != 0)
         board, bit = found >> 6, np.bitwise_count(squares.take(found) - 1).astype(int)
         piece_square = (bit % 6 * 2 + bit // 6) * 64 + (found & 63)

@@ -32,6 +32,7 @@ class Moves(NamedTuple):
 
 
 def take(columns, rows):
+    """A copy of some rows of `Boards` or `Moves`."""
     return type(columns)(*(column.take(rows, axis=0) for column in columns))
 
 
@@ -46,6 +47,7 @@ def piece(kind, side):
 
 
 def bitboard(flags):
+    """Each board's 64 flags as one number."""
     return np.packbits(flags, bitorder="little").view("<u8")
 
 
@@ -95,6 +97,7 @@ def in_check(squares, side):
 
 
 def _ordinary_moves(boards, moves):
+    """Look back from each target for the pieces that fit the move, and make it with each of them."""
     side, target, pawn = boards.side, moves.target, moves.kind == PAWN
     victim = boards.squares[np.arange(len(side)), target]
     in_passing = pawn & (target == boards.passed)
@@ -140,6 +143,7 @@ def _castlings(boards, moves):
 
 
 def _drops(boards, moves):
+    """Put a piece on an empty square, but no pawn on the first or last rank."""
     empty = boards.squares[np.arange(len(boards.side)), moves.target] == 0
     row = np.flatnonzero(empty & ((moves.kind != PAWN) | (moves.target // 8 % 7 != 0)))
     squares, side, rights, _, quiet = take(boards, row)

@@ -19,52 +19,79 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_roster(spark: SparkSession, data_dir: str, titles: Sequence[str] = DEFAULT_TITLES) -> DataFrame:
-    """Write the roster of the players who hold the chosen titles, and return its lines."""
+    """Write the roster of the players who hold the chosen titles, and return its lines.
+
+    Columns: username, c1, c2.
+    """
     path = new_folder(spark, "roster")
     collection.collect_roster(read_table(spark, data_dir, "title_lists"), path, titles)
     return csv_files.read_roster(spark, path)
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The name on each line of the hand-edited roster."""
+    """The name on each line of the hand-edited roster.
+
+    Columns: line_no, username.
+    """
     return listed_roster(spark, data_dir)
 
 
 def roster_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed responses that belong to a player on the roster."""
+    """The landed responses that belong to a player on the roster.
+
+    Columns: fetch_id, username, month_key, fetched_at.
+    """
     return archives.roster_archives(_responses(spark, data_dir), listed_roster(spark, data_dir)).drop("payload")
 
 
 def archive_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every game of every usable archive as a typed row, before any filter."""
+    """Every game of every usable archive as a typed row, before any filter.
+
+    Columns: fetch_id, game_no, username, month_key, uuid, pgn, rated, end_time.
+    """
     return archives.archive_games(archives.parse_archives(_responses(spark, data_dir))).drop("fetched_at")
 
 
 def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By month, what became of every payload and game of the crawl. Unusable payloads are quarantined."""
+    """By month, what became of every payload and game of the crawl. Unusable payloads are quarantined.
+
+    Columns: month_key, payloads, unusable, without_games, games, not_rated, no_pgn, no_uuid, kept.
+    """
     return collection.audit_archives(_responses(spark, data_dir), new_folder(spark, "unusable-payloads"))
 
 
 def missing_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster players and months that still have to be fetched."""
+    """The roster players and months that still have to be fetched.
+
+    Columns: username, month_key, failed_fetches, last_tried.
+    """
     responses, roster = _responses(spark, data_dir), listed_roster(spark, data_dir)
     return archives.missing_archives(archives.parse_archives(responses), roster, months_in(responses))
 
 
 def recent_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rated games of the 24 hours before each fetch, for a daily top-up."""
+    """The rated games of the 24 hours before each fetch, for a daily top-up.
+
+    Columns: fetch_id, game_no, uuid, pgn, end_time.
+    """
     return archives.recent_games(archives.parse_archives(_responses(spark, data_dir)))
 
 
 def collect_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the roster players' rated games to monthly game files, and return what the files hold."""
+    """Write the roster players' rated games to monthly game files, and return what the files hold.
+
+    Columns: month_key, uuid, pgn.
+    """
     responses, files = _responses(spark, data_dir), GameFiles(spark, new_folder(spark, "games"))
     collection.collect_games(responses, listed_roster(spark, data_dir), files, months_in(responses))
     return files.read()
 
 
 def upsert_game_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the collected games, merge the crawl into them, and return each game with what happened to it."""
+    """Store the collected games, merge the crawl into them, and return each game with what happened to it.
+
+    Columns: uuid, month_key, pgn, action.
+    """
     store = MonthlyTable(spark, new_folder(spark, "game-store"), csv_files.GAMES_SCHEMA)
     store.overwrite(distinct_games(spark, data_dir), months_in(read_table(spark, data_dir, "raw_games")))
     wanted = archives.roster_archives(_responses(spark, data_dir), listed_roster(spark, data_dir))
@@ -74,5 +101,8 @@ def upsert_game_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much survives each stage, from the roster to the positions that can be trained on."""
+    """How much survives each stage, from the roster to the positions that can be trained on.
+
+    Columns: stage, n.
+    """
     return datasets.stage_counts(listed_roster(spark, data_dir), _responses(spark, data_dir))

@@ -12,57 +12,90 @@ from plyworks.sources.tables import read_table
 
 
 def dedup_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One copy of each game, the most complete. A game between two roster players arrives twice."""
+    """One copy of each game, the most complete. A game between two roster players arrives twice.
+
+    Columns: uuid, pgn, month_key.
+    """
     return distinct_games(spark, data_dir)
 
 
 def duplicate_game_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The games that arrived more than once, and whether their copies differ in text or month."""
+    """The games that arrived more than once, and whether their copies differ in text or month.
+
+    Columns: uuid, copies, owners, months, versions, first_landed, last_landed.
+    """
     return games.duplicate_audit(read_table(spark, data_dir, "raw_games"))
 
 
 def game_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every game's header tags, as rows of name and value."""
+    """Every game's header tags, as rows of name and value.
+
+    Columns: uuid, tag, tag_value.
+    """
     return games.game_tags(distinct_games(spark, data_dir))
 
 
 def game_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's players, ratings and outcome."""
+    """Each game's players, ratings and outcome.
+
+    Columns: uuid, white, black, white_elo, black_elo, rating, result.
+    """
     return games.game_metadata(distinct_games(spark, data_dir))
 
 
 def game_main_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's moves, without comments, variations or annotations."""
+    """Each game's moves, without comments, variations or annotations.
+
+    Columns: uuid, moves, plies, closing_result.
+    """
     return games.main_lines(distinct_games(spark, data_dir))
 
 
 def game_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every board of every game, each with the game's outcome."""
+    """Every board of every game, each with the game's outcome.
+
+    Columns: uuid, ply, fen, position, result.
+    """
     return replay.game_positions(distinct_games(spark, data_dir))
 
 
 def game_positions_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every game with its boards in one array, for storing and flattening later."""
+    """Every game with its boards in one array, for storing and flattening later.
+
+    Columns: uuid, boards.
+    """
     return replay.nested_positions(distinct_games(spark, data_dir))
 
 
 def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the games that cannot be replayed to the end, and return the reason and place of each."""
+    """Quarantine the games that cannot be replayed to the end, and return the reason and place of each.
+
+    Columns: uuid, reason, ply, move.
+    """
     rejected = replay.rejects(replayed_games(spark, data_dir), ["uuid", "pgn"])
     return overwrite_table(rejected, new_folder(spark, "rejected-games")).drop("pgn")
 
 
 def replay_variant_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly position statistics of Crazyhouse, Three-check and King of the Hill, each variant apart."""
+    """Monthly position statistics of Crazyhouse, Three-check and King of the Hill, each variant apart.
+
+    Columns: month_key, variant, position, total, result.
+    """
     monthly = games.dedup_within_months(read_table(spark, data_dir, "raw_games"))
     return count_positions(variant_positions(monthly, ["uuid", "month_key"]), ["month_key", "variant"])
 
 
 def game_endings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's recorded outcome checked against its final board, to find wrong labels."""
+    """Each game's recorded outcome checked against its final board, to find wrong labels.
+
+    Columns: uuid, plies, final_position, result, ending, consistent.
+    """
     return replay.game_endings(replayed_games(spark, data_dir))
 
 
 def repeated_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions that recur within one game. They inflate the totals, and show draws by repetition."""
+    """Positions that recur within one game. They inflate the totals, and show draws by repetition.
+
+    Columns: uuid, position, occurrences, first_ply, last_ply, third_ply.
+    """
     return replay.repeated_positions(replayed_games(spark, data_dir))

@@ -16,56 +16,86 @@ def _training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_frequent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the history's positions with more than ten occurrences as one CSV file, and return its rows."""
+    """Export the history's positions with more than ten occurrences as one CSV file, and return its rows.
+
+    Columns: position, total, result.
+    """
     path = new_folder(spark, "frequent-positions")
     datasets.export_frequent(merge_stats(read_table(spark, data_dir, "stats_history")), path, single_file=True)
     return read_labelled(spark, path)
 
 
 def read_labelled_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of labelled CSV files whose columns come in different orders, as one typed table."""
+    """The records of labelled CSV files whose columns come in different orders, as one typed table.
+
+    Columns: file_id, record_no, position, total, result.
+    """
     files = read_table(spark, data_dir, "labelled_files")
     return datasets.import_labelled_files(files, new_folder(spark, "incomplete-files"))
 
 
 def clean_training_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the training file without the rows whose position is malformed, and return what is left."""
+    """Rewrite the training file without the rows whose position is malformed, and return what is left.
+
+    Columns: row_id, position, total, result.
+    """
     path = new_folder(spark, "cleaned-positions")
     datasets.clean_labelled(staged_as_csv(spark, data_dir, "train_positions"), path)
     return read_labelled(spark, path)
 
 
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, spread and exact quartiles of the held-out labels."""
+    """Count, mean, spread and exact quartiles of the held-out labels.
+
+    Columns: n, mean, stddev, minimum, q25, q50, q75, maximum.
+    """
     return labels.label_summary(read_table(spark, data_dir, "test_positions"))
 
 
 def label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out labels in twenty bins of equal width."""
+    """The held-out labels in twenty bins of equal width.
+
+    Columns: bin, lower_edge, upper_edge, n.
+    """
     return labels.label_histogram(read_table(spark, data_dir, "test_positions"))
 
 
 def approx_label_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of the training labels, in one pass and without sorting them."""
+    """Quantiles of the training labels, in one pass and without sorting them.
+
+    Columns: pct, quantile, n.
+    """
     return labels.approx_label_quantiles(_training_table(spark, data_dir))
 
 
 def halfkp_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training position as the evaluator's two sparse lists of king, piece and square features."""
+    """Each training position as the evaluator's two sparse lists of king, piece and square features.
+
+    Columns: row_id, white_idx, black_idx.
+    """
     return examples.with_features(_training_table(spark, data_dir)).select("row_id", "white_idx", "black_idx")
 
 
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the examples that training reads, two feature lists and a label each, and return them."""
+    """Write the examples that training reads, two feature lists and a label each, and return them.
+
+    Columns: row_id, white_idx, black_idx, label.
+    """
     stored, _ = datasets.write_examples(_training_table(spark, data_dir), new_folder(spark, "examples"))
     return stored
 
 
 def epoch_batches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """The training examples reshuffled for each of five epochs and cut into batches of 32."""
+    """The training examples reshuffled for each of five epochs and cut into batches of 32.
+
+    Columns: epoch, row_id, batch_no, slot.
+    """
     return examples.epoch_batches(examples.trainable(_training_table(spark, data_dir)), seed)
 
 
 def feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the evaluator's features the training data exercises, and how often."""
+    """Which of the evaluator's features the training data exercises, and how often.
+
+    Columns: side, feature, examples, mean_label.
+    """
     return examples.feature_usage(examples.training_examples(_training_table(spark, data_dir)))

@@ -30,7 +30,10 @@ def _stored_history(spark: SparkSession, data_dir: str) -> MonthlyTable:
 
 
 def monthly_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job: from each month's game file to how often every position occurred and how it scored."""
+    """The main job: from each month's game file to how often every position occurred and how it scored.
+
+    Columns: month_key, position, total, result.
+    """
     copies = read_table(spark, data_dir, "raw_games")
     months, files = months_in(copies), GameFiles(spark, new_folder(spark, "games"))
     files.overwrite(identified(copies), months)
@@ -40,14 +43,20 @@ def monthly_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roster_to_monthly_stats(spark: SparkSession, data_dir: str, titles: Sequence[str] = DEFAULT_TITLES) -> DataFrame:
-    """From titles to roster, games and monthly statistics in one restartable run."""
+    """From titles to roster, games and monthly statistics in one restartable run.
+
+    Columns: month_key, position, total, result.
+    """
     folder, months = new_folder(spark, "run"), months_in(read_table(spark, data_dir, "player_archives"))
     monthly.roster_to_stats(spark, data_dir, folder, months, titles)
     return monthly.stats_store(spark, f"{folder}/stats").read()
 
 
 def rebuild_one_month(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 3) -> DataFrame:
-    """Build every month from the games that landed within it, then redo one month with its late games too."""
+    """Build every month from the games that landed within it, then redo one month with its late games too.
+
+    Columns: month_key, position, total, result.
+    """
     copies, store = read_table(spark, data_dir, "raw_games"), _new_store(spark)
     month_end = F.unix_date(F.add_months(F.col("month_key").cast("date"), 1)).cast("bigint") * 86_400
     monthly.build_months(copies.where(F.unix_seconds("landed_at") < month_end), months_in(copies), store)
@@ -56,7 +65,10 @@ def rebuild_one_month(spark: SparkSession, data_dir: str, year: int = 2025, mont
 
 
 def resume_monthly_backfill(spark: SparkSession, data_dir: str, stop_after: int = 3) -> DataFrame:
-    """Rehearse a backfill that is stopped in the middle of a month and resumed, and summarise each month."""
+    """Rehearse a backfill that is stopped in the middle of a month and resumed, and summarise each month.
+
+    Columns: month_key, positions, occurrences, outcome_sum, finished_in_run.
+    """
     copies, store = read_table(spark, data_dir, "raw_games"), _new_store(spark)
     months = months_in(copies)
     monthly.backfill(copies, months[:stop_after], store)
@@ -75,18 +87,27 @@ def resume_monthly_backfill(spark: SparkSession, data_dir: str, stop_after: int
 
 
 def merge_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history by month, and merge all months into one table."""
+    """Store the history by month, and merge all months into one table.
+
+    Columns: position, total, result.
+    """
     return merging.merge_all(_stored_history(spark, data_dir), new_folder(spark, "merged-stats"))
 
 
 def merge_selected_months(spark: SparkSession, data_dir: str, months: Sequence[str] = SELECTED_MONTHS) -> DataFrame:
-    """Store the history by month, and merge the listed months, each once, without reading the others."""
+    """Store the history by month, and merge the listed months, each once, without reading the others.
+
+    Columns: position, total, result, months.
+    """
     merged, _ = merging.merge_months(_stored_history(spark, data_dir), months, new_folder(spark, "merged-stats"))
     return merged
 
 
 def upsert_merged_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold each new month into the merged history. The last is offered twice, and counts once."""
+    """Fold each new month into the merged history. The last is offered twice, and counts once.
+
+    Columns: position, total, result, last_month.
+    """
     table = merging.running_table(spark, new_folder(spark, "merged-stats"))
     merging.fold_in(table, read_table(spark, data_dir, "stats_history"), "history")
     copies, store = read_table(spark, data_dir, "raw_games"), _new_store(spark)

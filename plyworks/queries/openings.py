@@ -9,30 +9,48 @@ from plyworks.sources.scratch import new_folder
 
 
 def opening_explorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From each position: which moves were played, how often, and with what outcomes."""
+    """From each position: which moves were played, how often, and with what outcomes.
+
+    Columns: position, next_position, move, plays, white_wins, draws, black_wins, share.
+    """
     return openings.opening_explorer(replayed_games(spark, data_dir))
 
 
 def best_move_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an opening book with the best-scoring well-tried move of each position, and return it."""
+    """Write an opening book with the best-scoring well-tried move of each position, and return it.
+
+    Columns: position, move, next_position, plays, mover_score, candidates.
+    """
     return overwrite_table(openings.best_move_book(replayed_games(spark, data_dir)), new_folder(spark, "book"))
 
 
 def transpositions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions that games reach by different move orders."""
+    """The positions that games reach by different move orders.
+
+    Columns: position, games, routes, min_ply, max_ply.
+    """
     return openings.transpositions(replayed_games(spark, data_dir))
 
 
 def book_minimax_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The value of each frequent position if both sides keep choosing their best well-tried move."""
+    """The value of each frequent position if both sides keep choosing their best well-tried move.
+
+    Columns: position, result, children, minimax_value.
+    """
     return graph.minimax_values(openings.frequent_tree(replayed_games(spark, data_dir)))
 
 
 def book_main_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From each frequent position, the line of most played moves, for as long as they are well tried."""
+    """From each frequent position, the line of most played moves, for as long as they are well tried.
+
+    Columns: position, line, plies, end_position.
+    """
     return graph.book_main_lines(openings.frequent_tree(replayed_games(spark, data_dir)))
 
 
 def position_depths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fewest plies in which each position can be reached by moves that someone has played."""
+    """The fewest plies in which each position can be reached by moves that someone has played.
+
+    Columns: position, depth, min_ply.
+    """
     return graph.position_depths(replayed_games(spark, data_dir))

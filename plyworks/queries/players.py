@@ -14,36 +14,58 @@ def _metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_monthly_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's games, results and range of ratings by month."""
+    """Each player's games, results and range of ratings by month.
+
+    Columns: player, month_key, games, white_games, wins, draws, losses, min_elo, max_elo,
+    mean_opponent_elo.
+    """
     return players.monthly_results(_metadata(spark, data_dir))
 
 
 def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overall score of every pair of players who have met."""
+    """The overall score of every pair of players who have met.
+
+    Columns: player_a, player_b, games, a_wins, draws, b_wins, a_white_games.
+    """
     return players.head_to_head(_metadata(spark, data_dir))
 
 
 def player_repertoire(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's three favourite openings with each colour, and how they score."""
+    """Each player's three favourite openings with each colour, and how they score.
+
+    Columns: player, colour, place, position, games, score.
+    """
     return players.repertoires(distinct_games(spark, data_dir))
 
 
 def player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A strength for every player from results alone, allowing for the strength of their opponents."""
+    """A strength for every player from results alone, allowing for the strength of their opponents.
+
+    Columns: player, games, points, strength.
+    """
     return players.strengths(players.head_to_head(_metadata(spark, data_dir)))
 
 
 def title_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the holders of each title score against the holders of each other title."""
+    """How the holders of each title score against the holders of each other title.
+
+    Columns: white_title, black_title, games, white_wins, draws, black_wins.
+    """
     holders = title_holders(read_table(spark, data_dir, "title_lists"), TITLES)
     return players.title_matchups(_metadata(spark, data_dir), holders)
 
 
 def rating_gap_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the outcome the rating gap explains, which is a bias in the positions' labels."""
+    """How much of the outcome the rating gap explains, which is a bias in the positions' labels.
+
+    Columns: gap_band, games, draws, result, expected_result.
+    """
     return players.rating_gap_outcomes(_metadata(spark, data_dir))
 
 
 def fit_outcome_from_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """White's chance of winning as a function of the rating gap. The intercept is the first move's worth."""
+    """White's chance of winning as a function of the rating gap. The intercept is the first move's worth.
+
+    Columns: games, intercept, slope, log_loss.
+    """
     return baselines.fit_outcome_from_ratings(_metadata(spark, data_dir))

@@ -14,61 +14,97 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each position was reached in all games, in how many of them, and with what outcomes."""
+    """How often each position was reached in all games, in how many of them, and with what outcomes.
+
+    Columns: position, total, games, white_wins, draws, black_wins, result.
+    """
     return statistics.position_stats(replayed_games(spark, data_dir))
 
 
 def position_stats_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How frequent positions score at each level of playing strength."""
+    """How frequent positions score at each level of playing strength.
+
+    Columns: position, rating_band, total, result.
+    """
     return statistics.stats_by_rating(replayed_games(spark, data_dir))
 
 
 def top_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A preview of the merged history: its five most frequent positions."""
+    """A preview of the merged history: its five most frequent positions.
+
+    Columns: place, position, total, result.
+    """
     return statistics.top_positions(statistics.merge_stats(_history(spark, data_dir)))
 
 
 def material_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history rolled up by the material on the board, to see how imbalances and endgames score."""
+    """The history rolled up by the material on the board, to see how imbalances and endgames score.
+
+    Columns: white_men, black_men, positions, total, result.
+    """
     return statistics.material_outcomes(_history(spark, data_dir))
 
 
 def position_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each frequent position's popularity and score from month to month."""
+    """Each frequent position's popularity and score from month to month.
+
+    Columns: position, month_key, total, result, share, running_total, running_result.
+    """
     return history.position_trends(_history(spark, data_dir))
 
 
 def position_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month adds to the known positions, and to those frequent enough to train on."""
+    """How each month adds to the known positions, and to those frequent enough to train on.
+
+    Columns: month_key, positions, new_positions, known_positions, frequent_positions.
+    """
     return history.position_growth(_history(spark, data_dir))
 
 
 def position_result_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How frequent positions score in new games, against how they scored in the history."""
+    """How frequent positions score in new games, against how they scored in the history.
+
+    Columns: position, old_total, old_result, new_total, new_result, drift.
+    """
     return history.result_drift(replayed_games(spark, data_dir), _history(spark, data_dir))
 
 
 def history_coverage_by_ply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deep into new games the history reaches, and how well it predicts their outcomes."""
+    """How deep into new games the history reaches, and how well it predicts their outcomes.
+
+    Columns: ply, occurrences, known, frequent, mse.
+    """
     return history.coverage_by_ply(replayed_games(spark, data_dir), _history(spark, data_dir))
 
 
 def game_novelties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each new game first leaves the positions that the history knows."""
+    """Where each new game first leaves the positions that the history knows.
+
+    Columns: uuid, novelty_ply, position, move, known_boards.
+    """
     return history.game_novelties(replayed_games(spark, data_dir), _history(spark, data_dir))
 
 
 def approx_distinct_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small summary of each month, and estimate from these how the merged table grows."""
+    """Store a small summary of each month, and estimate from these how the merged table grows.
+
+    Columns: month_key, stat_rows, positions, known_positions.
+    """
     summaries = sketches.monthly_summaries(_history(spark, data_dir))
     return sketches.estimated_growth(overwrite_table(summaries, new_folder(spark, "monthly-summaries")))
 
 
 def approx_frequent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions that make up a thousandth of all boards, found without counting the rare ones."""
+    """The positions that make up a thousandth of all boards, found without counting the rare ones.
+
+    Columns: position, estimated_total, occurrences.
+    """
     return sketches.common_positions(replayed_games(spark, data_dir))
 
 
 def approx_position_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many players stand behind each frequent position, to spot labels that reflect one habit."""
+    """About how many players stand behind each frequent position, to spot labels that reflect one habit.
+
+    Columns: position, total, players.
+    """
     return sketches.position_players(replayed_games(spark, data_dir))

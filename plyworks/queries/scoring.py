@@ -17,47 +17,74 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evaluator's score for every held-out position."""
+    """The evaluator's score for every held-out position.
+
+    Columns: row_id, position, score.
+    """
     return _scored(spark, data_dir).select("row_id", "position", "score")
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evaluator's mean squared and absolute error on the held-out file, and the number of bad rows."""
+    """The evaluator's mean squared and absolute error on the held-out file, and the number of bad rows.
+
+    Columns: samples, bad_rows, mse, mae.
+    """
     held_out = staged_as_csv(spark, data_dir, "test_positions")
     return evaluation.error_summary(evaluation.with_scores(held_out, stored_evaluator(spark, data_dir)))
 
 
 def model_error_by_piece_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evaluator's error at each stage of the game."""
+    """The evaluator's error at each stage of the game.
+
+    Columns: pieces, samples, bias, mse, mae.
+    """
     return evaluation.error_by_piece_count(_scored(spark, data_dir))
 
 
 def model_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the evaluator's scores match the observed results across the range of scores."""
+    """Whether the evaluator's scores match the observed results across the range of scores.
+
+    Columns: score_bin, samples, mean_score, mean_result.
+    """
     return evaluation.calibration(_scored(spark, data_dir))
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred held-out positions that the evaluator gets most wrong."""
+    """The hundred held-out positions that the evaluator gets most wrong.
+
+    Columns: place, row_id, position, result, score, abs_error.
+    """
     return evaluation.worst_predictions(_scored(spark, data_dir))
 
 
 def compare_checkpoints(spark: SparkSession, data_dir: str, model_names: Sequence[str] = ("main", "slim")) -> DataFrame:
-    """The stored evaluators side by side on the same held-out positions."""
+    """The stored evaluators side by side on the same held-out positions.
+
+    Columns: model_name, samples, mse, mae, closer.
+    """
     evaluators = {name: stored_evaluator(spark, data_dir, name) for name in model_names}
     return evaluation.compare_evaluators(read_table(spark, data_dir, "test_positions"), evaluators)
 
 
 def checkpoint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save and reload each stored network, confirm that it is complete, and describe its tensors."""
+    """Save and reload each stored network, confirm that it is complete, and describe its tensors.
+
+    Columns: model_name, tensor, n_rows, width, n_values, n_nonzero, max_abs, l2_norm.
+    """
     return audit_checkpoints(read_table(spark, data_dir, "model_weights"), new_folder(spark, "networks"))
 
 
 def game_score_swings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each game's turning point: the move after which the evaluator's score changed most."""
+    """Each game's turning point: the move after which the evaluator's score changed most.
+
+    Columns: uuid, ply, move, score_before, score_after, final_score, result.
+    """
     return evaluation.score_swings(replayed_games(spark, data_dir), stored_evaluator(spark, data_dir))
 
 
 def model_move_choices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In each frequent position, the move that the evaluator likes best, and how often people played it."""
+    """In each frequent position, the move that the evaluator likes best, and how often people played it.
+
+    Columns: position, legal_moves, next_position, score, plays, all_plays.
+    """
     return evaluation.move_choices(frequent_tree(replayed_games(spark, data_dir)), stored_evaluator(spark, data_dir))

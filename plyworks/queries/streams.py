@@ -25,37 +25,58 @@ def _fed(spark: SparkSession, data_dir: str, table: str, job: StreamJob) -> Data
 
 
 def stream_collect_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the roster players' rated games as archive responses land."""
+    """Collect the roster players' rated games as archive responses land.
+
+    Columns: fetch_id, game_no, month_key, uuid, pgn.
+    """
     job = CollectedGames(listed_roster(spark, data_dir), new_folder(spark, "collected-games"))
     return _fed(spark, data_dir, "player_archives", job)
 
 
 def stream_dedup_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each game on once, as soon as its first copy lands."""
+    """Pass each game on once, as soon as its first copy lands.
+
+    Columns: uuid, pgn, month_key, landed_at.
+    """
     return _fed(spark, data_dir, "raw_games", DistinctGames(spark, new_folder(spark, "distinct-games")))
 
 
 def stream_position_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the position statistics up to date as games land."""
+    """Keep the position statistics up to date as games land.
+
+    Columns: position, total, result.
+    """
     return _fed(spark, data_dir, "raw_games", PositionStats(spark, new_folder(spark, "position-stats")))
 
 
 def stream_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor the collection by day of play: games, outcomes and late arrivals."""
+    """Monitor the collection by day of play: games, outcomes and late arrivals.
+
+    Columns: end_date, games, white_wins, draws, black_wins, late_games.
+    """
     return _fed(spark, data_dir, "raw_games", DailyResults(spark, new_folder(spark, "daily-results")))
 
 
 def stream_player_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each player's games into sittings as they land, in whatever order they were played."""
+    """Group each player's games into sittings as they land, in whatever order they were played.
+
+    Columns: player, first_end, last_end, games, wins, losses.
+    """
     return _fed(spark, data_dir, "raw_games", PlayerSessions(spark, new_folder(spark, "player-sessions")))
 
 
 def stream_merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge statistics as they are delivered, noting when each position becomes frequent enough to train on."""
+    """Merge statistics as they are delivered, noting when each position becomes frequent enough to train on.
+
+    Columns: position, total, result, frequent_since_batch.
+    """
     return _fed(spark, data_dir, "stats_history", MergedStats(spark, new_folder(spark, "merged-stats")))
 
 
 def stream_score_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score labelled files as they land, and keep the error of each record."""
+    """Score labelled files as they land, and keep the error of each record.
+
+    Columns: file_id, record_no, score, error.
+    """
     job = ScoredFiles(spark, stored_evaluator(spark, data_dir), new_folder(spark, "scores"))
     return _fed(spark, data_dir, "labelled_files", job)

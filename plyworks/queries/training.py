@@ -21,7 +21,10 @@ log = logging.getLogger(__name__)
 
 
 def train_evaluator(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Train and store a full-size evaluator, and return its loss before training and after each epoch."""
+    """Train and store a full-size evaluator, and return its loss before training and after each epoch.
+
+    Columns: epoch, examples, loss.
+    """
     trainer, path = Trainer(training_examples(spark, data_dir), Settings(seed)), new_folder(spark, "weights")
     losses = training.train_network(trainer, path)
     training.confirm_loss(trainer, path, losses[-1])
@@ -30,7 +33,10 @@ def train_evaluator(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFr
 
 
 def resume_training(spark: SparkSession, data_dir: str, seed: int = 0, stop_after: int = 2) -> DataFrame:
-    """Train the slim evaluator further in two runs, the second taking up from the first one's checkpoint."""
+    """Train the slim evaluator further in two runs, the second taking up from the first one's checkpoint.
+
+    Columns: epoch, run_no, examples, start_loss, loss.
+    """
     examples, slim = training_examples(spark, data_dir), stored_weights(spark, data_dir, "slim")
     folder = new_folder(spark, "training")
     training.continue_training(Trainer(examples, Settings(seed, epochs=stop_after)), slim, folder, "slim")
@@ -43,32 +49,47 @@ def resume_training(spark: SparkSession, data_dir: str, seed: int = 0, stop_afte
 def compare_network_widths(
     spark: SparkSession, data_dir: str, widths: Sequence[int] = (4, 32, 256), seed: int = 0
 ) -> DataFrame:
-    """Train the evaluator at several widths and pick the one with the least held-out error."""
+    """Train the evaluator at several widths and pick the one with the least held-out error.
+
+    Columns: width, n_weights, examples, samples, initial_loss, final_loss, test_mse, chosen.
+    """
     trainer = Trainer(training_examples(spark, data_dir), Settings(seed))
     held_out = read_table(spark, data_dir, "test_positions")
     return training.compare_widths(trainer, held_out, widths, new_folder(spark, "widths"))
 
 
 def games_to_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From collected games and the stored history to a table of examples that is ready for training."""
+    """From collected games and the stored history to a table of examples that is ready for training.
+
+    Columns: position, total, white_idx, black_idx, label.
+    """
     copies, history = read_table(spark, data_dir, "raw_games"), read_table(spark, data_dir, "stats_history")
     examples, _ = games_to_examples(copies, history, new_folder(spark, "examples"))
     return examples
 
 
 def games_to_evaluated_model(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Train on the frequent positions of the history, and test on those of the newly collected games."""
+    """Train on the frequent positions of the history, and test on those of the newly collected games.
+
+    Columns: train_examples, test_samples, baseline_mse, initial_loss, final_loss, test_mse, test_mae.
+    """
     copies, history = read_table(spark, data_dir, "raw_games"), read_table(spark, data_dir, "stats_history")
     return training.games_to_model(history, copies, new_folder(spark, "model"), settings=Settings(seed))
 
 
 def fit_piece_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each kind of piece is worth according to the labels: the simplest baseline."""
+    """What each kind of piece is worth according to the labels: the simplest baseline.
+
+    Columns: term, coefficient, examples, train_mse.
+    """
     return baselines.fit_piece_values(read_table(spark, data_dir, "train_positions"))
 
 
 def train_linear_evaluator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store a value for every piece on every square, and score the held-out positions with it."""
+    """Learn and store a value for every piece on every square, and score the held-out positions with it.
+
+    Columns: row_id, score.
+    """
     fitted = baselines.fit_piece_squares(read_table(spark, data_dir, "train_positions"))
     score = baselines.piece_square_score(overwrite_table(fitted, new_folder(spark, "piece-squares")), "position")
     scored = read_table(spark, data_dir, "test_positions").withColumn("score", score)

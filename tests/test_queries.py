@@ -1,6 +1,7 @@
 """Every ready-made query on whole tables: against SQL, against brute force, or against what it promises."""
 
 import math
+import re
 from collections import Counter
 from statistics import fmean, pvariance
 
@@ -115,55 +116,67 @@ STATED_BY_BRUTE_FORCE = [
 ]
 
 
+@pytest.fixture
+def run(spark, data_dir):
+    """Runs a query, and checks that it has the columns that its docstring lists."""
+
+    def run_query(query, **settings):
+        result = query(spark, data_dir, **settings)
+        assert result.columns == re.findall(r"\w+", query.__doc__.split("Columns:")[1])
+        return result
+
+    return run_query
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, sql, query):
-    assert_same_rows(query(spark, data_dir), sql(STATED_IN_SQL[query]))
+def test_query_matches_its_sql(run, sql, query):
+    assert_same_rows(run(query), sql(STATED_IN_SQL[query]))
 
 
 @pytest.mark.parametrize("query", STATED_BY_BRUTE_FORCE)
-def test_query_matches_brute_force(spark, data_dir, expected, query):
-    assert_same_rows(query(spark, data_dir), getattr(expected, query.__name__)())
+def test_query_matches_brute_force(run, expected, query):
+    assert_same_rows(run(query), getattr(expected, query.__name__)())
 
 
 def within(estimate, truth, share):
     return abs(estimate - truth) <= max(2, share * truth)
 
 
-def test_estimated_growth_is_close_to_the_exact_one(spark, data_dir, sql):
+def test_estimated_growth_is_close_to_the_exact_one(spark, data_dir, run, sql):
     exact = {row["month_key"]: row for row in sql(positions_sql.POSITION_GROWTH).to_pylist()}
-    estimates = positions.approx_distinct_positions(spark, data_dir).collect()
+    estimates = run(positions.approx_distinct_positions).collect()
     stat_rows = Counter(month for (month,) in rows_of(read_table(spark, data_dir, "stats_history").select("month_key")))
     assert {row.month_key: row.stat_rows for row in estimates} == stat_rows
     for row in estimates:
         assert all(within(row[count], exact[row.month_key][count], 0.05) for count in ("positions", "known_positions"))
 
 
-def test_common_positions_are_found_within_their_bounds(spark, data_dir, expected):
+def test_common_positions_are_found_within_their_bounds(run, expected):
     totals = Counter({position: len(outcomes) for position, outcomes in expected.outcomes.items()})
-    boards, found = totals.total(), positions.approx_frequent_positions(spark, data_dir).collect()
+    boards, found = totals.total(), run(positions.approx_frequent_positions).collect()
     assert {position for position, total in totals.items() if total >= boards / 1000} <= {row.position for row in found}
     for position, estimate, occurrences in found:
         assert abs(estimate - totals[position]) <= boards / 2000 <= totals[position]
         assert occurrences == boards
 
 
-def test_players_of_a_position_are_estimated_closely(spark, data_dir, expected):
+def test_players_of_a_position_are_estimated_closely(run, expected):
     names = grouped(
         (position, name)
         for game in expected.games.values()
         for position in expected.frequent.keys() & game.positions
         for name, _, _ in game.players()
     )
-    found = positions.approx_position_players(spark, data_dir).collect()
+    found = run(positions.approx_position_players).collect()
     totals = [(position, len(outcomes)) for position, outcomes in expected.frequent.items()]
     assert_same_rows([row[:2] for row in found], totals)
     assert all(within(row.players, len(set(names.get(row.position, ()))), 0.05) for row in found)
 
 
-def test_label_quantiles_have_a_small_rank_error(spark, data_dir):
+def test_label_quantiles_have_a_small_rank_error(spark, data_dir, run):
     values = read_table(spark, data_dir, "train_positions").toArrow()["result"].to_numpy()
     values = values[np.isfinite(values)]
-    found = labels.approx_label_quantiles(spark, data_dir).collect()
+    found = run(labels.approx_label_quantiles).collect()
     assert [(row.pct, row.n) for row in found] == [(pct, len(values)) for pct in (1, 5, 25, 50, 75, 95, 99)]
     for pct, quantile, count in found:
         if not count:
@@ -174,9 +187,9 @@ def test_label_quantiles_have_a_small_rank_error(spark, data_dir):
         assert (values <= quantile).sum() >= (pct / 100 - 0.001) * count - 1
 
 
-def test_every_epoch_deals_all_examples_in_an_order_of_its_own(spark, data_dir, expected):
+def test_every_epoch_deals_all_examples_in_an_order_of_its_own(run, expected):
     ids = sorted(row["row_id"] for row in expected.trainable)
-    rows = sorted(rows_of(labels.epoch_batches(spark, data_dir)))
+    rows = sorted(rows_of(run(labels.epoch_batches)))
     assert [row[:2] for row in rows] == [(epoch, row_id) for epoch in range(1, 6) for row_id in ids]
     assert all(0 <= slot < 32 for *_, slot in rows)
     places = list(grouped((epoch, batch_no * 32 + slot) for epoch, _, batch_no, slot in rows).values())
@@ -185,11 +198,11 @@ def test_every_epoch_deals_all_examples_in_an_order_of_its_own(spark, data_dir,
         assert abs(np.triu(np.corrcoef([range(len(ids)), *places]), 1)).max() < 0.15
 
 
-def test_the_rating_model_is_at_its_minimum(spark, data_dir, sql):
+def test_the_rating_model_is_at_its_minimum(run, sql):
     rated = [row for row in sql(games_sql.GAME_METADATA).to_pylist() if row["rating"] is not None and row["result"]]
     inputs = np.array([[1, (row["white_elo"] - row["black_elo"]) / 400] for row in rated]).reshape(-1, 2)
     signed = inputs * np.array([row["result"] for row in rated])[:, None]
-    count, *point, log_loss = players.fit_outcome_from_ratings(spark, data_dir).first()
+    count, *point, log_loss = run(players.fit_outcome_from_ratings).first()
     surprise = np.exp(-np.logaddexp(0, signed @ point))
     hessian = np.eye(2) + inputs.T * (surprise * (1 - surprise)) @ inputs
     assert abs(np.linalg.solve(hessian, point - surprise @ signed)).max() < 1e-6
@@ -198,32 +211,32 @@ def test_the_rating_model_is_at_its_minimum(spark, data_dir, sql):
     assert log_loss == (pytest.approx(np.logaddexp(0, -signed @ point).mean()) if rated else None)
 
 
-def test_training_lowers_the_loss_below_the_variance_of_the_labels(spark, data_dir, expected):
-    epochs, examples, losses = zip(*training.train_evaluator(spark, data_dir).collect())
+def test_training_lowers_the_loss_below_the_variance_of_the_labels(run, expected):
+    epochs, examples, losses = zip(*run(training.train_evaluator).collect())
     assert epochs == (0, 1, 2, 3, 4, 5) and set(examples) == {len(expected.trainable)}
     if examples[0] >= 1000:
         assert losses[5] < min(*losses[:5], pvariance(row["result"] for row in expected.trainable))
 
 
-def test_resumed_training_goes_on_improving_the_slim_network(spark, data_dir, expected):
-    rows = training.resume_training(spark, data_dir).collect()
+def test_resumed_training_goes_on_improving_the_slim_network(run, expected):
+    rows = run(training.resume_training).collect()
     assert [row[:3] for row in rows] == [(epoch, 1 + (epoch > 2), len(expected.trainable)) for epoch in range(6)]
     assert {row.start_loss for row in rows} == {rows[0].loss}
     assert not expected.trainable or rows[5].loss < rows[2].loss < rows[0].loss
 
 
-def test_the_width_with_the_least_held_out_error_is_chosen(spark, data_dir):
-    rows = training.compare_network_widths(spark, data_dir, widths=(32, 4)).collect()
+def test_the_width_with_the_least_held_out_error_is_chosen(run):
+    rows = run(training.compare_network_widths, widths=(32, 4)).collect()
     assert [(row.width, row.n_weights) for row in rows] == [(4, 329_057), (32, 2_624_609)]
     assert [row for row in rows if row.chosen] == [min(rows, key=lambda row: row.test_mse or 0)]
     assert all(row.final_loss < row.initial_loss for row in rows if row.examples >= 1000)
 
 
-def test_a_model_is_trained_on_the_history_and_tested_on_new_games(spark, data_dir, expected):
+def test_a_model_is_trained_on_the_history_and_tested_on_new_games(run, expected):
     frequent = {position: result for position, (total, result) in expected.history.items() if total > 10}
     train = [result for position, result in frequent.items() if all(plain_chess.features(position))]
     test = [fmean(outcomes) for outcomes in expected.frequent.values()]
-    row = training.games_to_evaluated_model(spark, data_dir).first()
+    row = run(training.games_to_evaluated_model).first()
     assert (row.train_examples, row.test_samples) == (len(train), len(test))
     if train and test:
         assert row.baseline_mse == pytest.approx(fmean((np.array(test) - fmean(train)) ** 2))
