@@ -18,15 +18,15 @@ from plyworks.operators.weights import DEFAULT_WIDTH
 from plyworks.plans import collection, datasets, merging, monthly, training
 from plyworks.session import session_builder
 from plyworks.sources import csv_files, downloads
-from plyworks.sources.files import overwrite_table
+from plyworks.sources.files import check_apart
 from plyworks.sources.monthly import GameFiles
 from plyworks.sources.scratch import new_folder
 from plyworks.sources.tables import read_table
 
 
 def land(spark: SparkSession, table: str, folder: str, data_dir: str) -> None:
-    """Turn a folder of downloaded files into one of the landed tables."""
-    overwrite_table(downloads.READERS[table](spark, folder), f"{data_dir}/{table}.parquet")
+    """Turn a folder of downloaded files into a landed table that does not exist yet."""
+    downloads.READERS[table](spark, folder).write.parquet(f"{data_dir}/{table}.parquet")
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str, months: list[str], titles: list[str]) -> None:
@@ -36,6 +36,7 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, months: list[str],
 
 def roster(spark: SparkSession, data_dir: str, roster_path: str, titles: list[str]) -> None:
     """Write the roster of titled players."""
+    check_apart(spark, roster_path, data_dir)
     collection.collect_roster(read_table(spark, data_dir, "title_lists"), roster_path, titles)
 
 
@@ -60,6 +61,7 @@ def backfill(spark: SparkSession, games_dir: str, stats_dir: str) -> None:
 
 def merge(spark: SparkSession, stats_dir: str, merged_path: str, months: list[str] | None) -> None:
     """Merge all months of statistics, or those listed, into one table."""
+    check_apart(spark, merged_path, stats_dir)
     store = monthly.stats_store(spark, stats_dir)
     if months:
         merging.merge_months(store, months, merged_path)
@@ -69,6 +71,7 @@ def merge(spark: SparkSession, stats_dir: str, merged_path: str, months: list[st
 
 def export(spark: SparkSession, tables: list[str], csv_path: str, above: int, single_file: bool) -> None:
     """Export the frequent positions of one or more Parquet tables of statistics as labelled CSV."""
+    check_apart(spark, csv_path, *tables)
     rows = spark.read.schema(STATS_SCHEMA).parquet(*tables)
     datasets.export_frequent(merge_stats(rows), csv_path, above, single_file)
     top_positions(csv_files.read_labelled(spark, csv_path)).show(truncate=False)
@@ -83,11 +86,13 @@ def profile(spark: SparkSession, csv_path: str) -> None:
 
 def clean(spark: SparkSession, csv_path: str, cleaned_path: str) -> None:
     """Copy labelled CSV without the rows whose position is malformed."""
+    check_apart(spark, cleaned_path, csv_path)
     datasets.clean_labelled(csv_files.read_labelled(spark, csv_path), cleaned_path)
 
 
 def train(spark: SparkSession, csv_path: str, weights_path: str, width: int, **settings: float) -> None:
     """Train an evaluator on labelled CSV and store its weights."""
+    check_apart(spark, weights_path, csv_path)
     labelled = csv_files.read_labelled(spark, csv_path)
     if "row_id" not in labelled.columns:
         labelled = labelled.withColumn("row_id", F.monotonically_increasing_id())

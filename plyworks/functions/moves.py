@@ -17,8 +17,11 @@ from plyworks.kernels import boards
 
 
 def _once_per_row(kernel: Callable, returns: DataType) -> Callable[..., Column]:
-    """The kernels are deterministic, but only this flag stops Spark from copying a call into a filter."""
-    return F.arrow_udf(kernel, returns).asNondeterministic()
+    """The kernels are deterministic, but only this flag stops Spark from copying a call into a filter.
+
+    The function is declared anew for each call, because a declared one stays tied to its first session.
+    """
+    return lambda *columns: F.arrow_udf(kernel, returns).asNondeterministic()(*columns)
 
 
 def _boards_with(name: str, sql_type: DataType) -> ArrayType:

@@ -1,4 +1,4 @@
-"""Markers: small JSON files that say a piece of work is complete.
+"""Small helpers for paths and writes, and markers: JSON files that say a piece of work is complete.
 
 Data is written first and its marker last, and readers trust only what has a marker. That is what lets
 a job be stopped at any moment.
@@ -18,6 +18,17 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def check_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an output path that is or contains an input. Overwriting it would destroy that input."""
+
+    def in_full(path: str) -> str:
+        file_system, location = _locate(spark, path)
+        return file_system.makeQualified(location).toString().rstrip("/") + "/"
+
+    if endangered := [path for path in inputs if in_full(path).startswith(in_full(output))]:
+        raise ValueError(f"overwriting {output} would destroy the input {endangered[0]}")
+
+
 def write_marker(spark: SparkSession, path: str, note: dict) -> None:
     """Create a marker. It appears whole or not at all, and an existing one is never replaced."""
     file_system, location = _locate(spark, path)

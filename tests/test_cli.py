@@ -44,3 +44,11 @@ def test_from_downloads_to_an_evaluated_model(spark, tmp_path, capsys):
 def test_bad_commands_are_refused(command):
     with pytest.raises(SystemExit):
         main(command.split())
+
+
+@pytest.mark.parametrize("output", ["labels.csv", "", "other/.."])
+def test_an_output_may_not_replace_its_input(spark, tmp_path, output):
+    (tmp_path / "labels.csv").write_text("position,result\n")
+    with pytest.raises(ValueError, match="would destroy the input"):
+        main(["clean", f"{tmp_path}/labels.csv", f"{tmp_path}/{output}"])
+    assert (tmp_path / "labels.csv").is_file()
