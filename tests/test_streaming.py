@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from plyworks.operators.rows import report
 from plyworks.sources.tables import SCHEMAS
 from plyworks.streaming.archives import CollectedGames
-from plyworks.streaming.games import DistinctGames, PlayerSessions
+from plyworks.streaming.games import DistinctGames, PlayerSessions, PositionStats
 from plyworks.streaming.landing import catch_up, read_landing
 from plyworks.streaming.statistics import MergedStats
 from tests.compare import assert_same_rows, rows_of
@@ -42,6 +42,16 @@ def test_each_game_passes_once_even_if_its_batch_is_run_twice(spark, tmp_path, m
     assert_same_rows(job.read().drop("landed_at"), [("a", "y", "2025-03"), ("b", "b", "2025-03")])
 
 
+def test_one_run_works_through_a_backlog_in_batches_of_limited_size(spark, tmp_path):
+    won, lost = copy("won", "e4 1-0"), copy("lost", "e4 0-1", 1)
+    for rows in ([won], [won], [won, lost, copy("rejected", " ")]):
+        report(spark, rows, SCHEMAS["raw_games"]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    job = PositionStats(spark, f"{tmp_path}/job")
+    catch_up(job.writer(read_landing(spark, f"{tmp_path}/landing", SCHEMAS["raw_games"], batch_bytes=1)))
+    assert job.table.applied() == {"stream": 2}
+    assert rows_of(job.read().drop("position")) == [(2, 0.0)] * 2
+
+
 def test_a_late_game_joins_two_stored_sessions(spark, tmp_path, monkeypatch, land):
     def sittings():
         stored = PlayerSessions(spark, f"{tmp_path}/job").read().where("player = 'ann'").orderBy("first_end")
