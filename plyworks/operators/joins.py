@@ -27,13 +27,16 @@ class LookupJoin:
     If the lookups are `small`, as `fits_broadcast` decides, they are broadcast and the facts stay where
     they are. Otherwise the rows of each hot key are spread, by the hash of `spread_by`, over as many
     salts as their number calls for, and only those keys' lookup rows are copied.
+
+    Where the facts have been counted by key already, pass the counts as `facts` and name their `weight`.
     """
 
-    def __init__(self, facts: DataFrame, key: str, spread_by: Sequence[str], small: bool):
+    def __init__(self, facts: DataFrame, key: str, spread_by: Sequence[str], small: bool, weight: str | None = None):
         self._key, self._spread_by, self._small, self._hot = key, spread_by, small, None
         # A stream cannot be counted ahead; there the size of a micro-batch bounds the rows of a key.
         if not small and not facts.isStreaming:
-            salts = facts.groupBy(F.col(key).alias("hot_key")).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("salts"))
+            rows = F.sum(weight) if weight else F.count("*")
+            salts = facts.groupBy(F.col(key).alias("hot_key")).agg(F.ceil(rows / ROWS_PER_SALT).alias("salts"))
             self._hot = checkpoint(salts.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(HOT_KEYS))
 
     def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,3 +19,14 @@ SETTINGS = {
 def session_builder() -> SparkSession.Builder:
     """A builder with `SETTINGS`. Master, memory and `spark.checkpoint.dir` are left to the deployment."""
     return SparkSession.builder.appName("plyworks").config(map=SETTINGS)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of the session's settings for the length of a `with` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

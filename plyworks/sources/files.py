@@ -13,25 +13,27 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def check_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Refuse an output path that is or contains an input. Overwriting it would destroy that input."""
+def in_full(spark: SparkSession, path: str) -> str:
+    """A path as Spark understands it: absolute, with its file system, and ending in a slash."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    def in_full(path: str) -> str:
-        file_system, location = _locate(spark, path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    if endangered := [path for path in inputs if in_full(path).startswith(in_full(output))]:
+def check_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an output path that is or contains an input. Overwriting it would destroy that input."""
+    if endangered := [path for path in inputs if in_full(spark, path).startswith(in_full(spark, output))]:
         raise ValueError(f"overwriting {output} would destroy the input {endangered[0]}")
 
 
 def write_marker(spark: SparkSession, path: str, note: dict) -> None:
     """Create a marker. It appears whole or not at all, and an existing one is never replaced."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
@@ -44,7 +46,7 @@ def write_marker(spark: SparkSession, path: str, note: dict) -> None:
 
 def read_marker(spark: SparkSession, path: str) -> dict | None:
     """A marker's note, or None if there is no such marker."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -56,7 +58,7 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
 
 def list_folder(spark: SparkSession, path: str, pattern: str) -> list[str]:
     """The sorted names in a folder that match a regular expression; none if there is no such folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (entry.getPath().getName() for entry in file_system.listStatus(location))

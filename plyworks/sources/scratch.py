@@ -1,6 +1,7 @@
 """Intermediate results, kept in the shared folder that the cluster names in `spark.checkpoint.dir`.
 
-Whatever is put there outlives any executor. Nothing is deleted here: give the folder a retention rule.
+Whatever is put there outlives any executor. A `Workspace` removes its own tables. All else stays, since a
+returned DataFrame may read it at any time: give the folder a retention rule.
 """
 
 import re
@@ -9,7 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plyworks.sources.files import overwrite_table
+from plyworks.session import setting
+from plyworks.sources.files import locate, overwrite_table
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -38,3 +40,33 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def scratch_table(frame: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers can skip columns, and Spark learns the true size."""
     return overwrite_table(frame, new_folder(frame.sparkSession, "table"), partition_by)
+
+
+class Workspace:
+    """Scratch tables for the steps of one job, in a new folder that is removed when the `with` block ends.
+
+    The shuffle files of a step are released as soon as its table is written, so a job of many steps needs
+    the disk of its largest step, not of all of them.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._folder = spark, new_folder(spark, "workspace")
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        file_system, location = locate(self._spark, self._folder)
+        file_system.delete(location, True)
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once. It can be read until the block ends."""
+        return self._write(frame, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once, into a table that outlasts the block."""
+        return self._write(frame, new_folder(self._spark, "table"))
+
+    def _write(self, frame: DataFrame, path: str) -> DataFrame:
+        with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+            return overwrite_table(frame, path)
