@@ -10,6 +10,7 @@ from plyworks.sources.scratch import checkpoint
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
 HOT_KEYS = 10_000  # no key outside this many of the largest can hold more than 0.01% of the rows
+STREAM_SALTS = 64
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -26,26 +27,30 @@ class LookupJoin:
 
     If the lookups are `small`, as `fits_broadcast` decides, they are broadcast and the facts stay where
     they are. Otherwise the rows of each hot key are spread, by the hash of `spread_by`, over as many
-    salts as their number calls for, and only those keys' lookup rows are copied.
+    salts as their number calls for, and only those keys' lookup rows are copied. A stream cannot be
+    counted ahead, so there every key gets the same number of salts.
 
-    Where the facts have been counted by key already, pass the counts as `facts` and name their `weight`.
+    Where a stored table has counted the facts by key already, pass it as `facts` and name its `weight`.
     """
 
     def __init__(self, facts: DataFrame, key: str, spread_by: Sequence[str], small: bool, weight: str | None = None):
         self._key, self._spread_by, self._small, self._hot = key, spread_by, small, None
-        # A stream cannot be counted ahead; there the size of a micro-batch bounds the rows of a key.
         if not small and not facts.isStreaming:
-            rows = F.sum(weight) if weight else F.count("*")
-            salts = facts.groupBy(F.col(key).alias("hot_key")).agg(F.ceil(rows / ROWS_PER_SALT).alias("salts"))
-            self._hot = checkpoint(salts.where(F.col("salts") > 1).orderBy(F.desc("salts")).limit(HOT_KEYS))
+            counts = (facts.select(key, weight) if weight else facts.groupBy(key).count()).toDF("hot_key", "rows")
+            largest = counts.where(F.col("rows") > ROWS_PER_SALT).orderBy(F.desc("rows"), "hot_key").limit(HOT_KEYS)
+            hot = largest.select("hot_key", F.ceil(F.col("rows") / ROWS_PER_SALT).alias("salts"))
+            self._hot = hot if weight else checkpoint(hot)
 
     def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(F.broadcast(self._hot), F.col(self._key).eqNullSafe(F.col("hot_key")), "left")
+        if self._hot is None:
+            marked = frame.withColumn("salts", F.lit(STREAM_SALTS))
+        else:
+            marked = frame.join(F.broadcast(self._hot), F.col(self._key).eqNullSafe(F.col("hot_key")), "left")
         return marked.fillna({"salts": 1}).withColumn("salt", salt).drop("hot_key", "salts")
 
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        if self._hot is None:
-            return facts.join(F.broadcast(lookup) if self._small else lookup, self._key, how)
+        if self._small:
+            return facts.join(F.broadcast(lookup), self._key, how)
         spread = self._salted(facts, F.pmod(F.xxhash64(*self._spread_by), F.col("salts")))
         copied = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
         return spread.join(copied, [self._key, "salt"], how).drop("salt")
