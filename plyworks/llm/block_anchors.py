@@ -62,7 +62,7 @@ def _probe_shard(batches: Batches) -> Iterator[list]:
             if first_probe == len(batch):
                 continue
             index = pd.Index(np.concatenate(blocks + known)).unique()
-            finds, first_finds = 2 * index.isin(np.concatenate(known)), np.zeros((2, len(index)), np.int64)
+            finds, first_finds = 2 * index.isin(np.concatenate(known)), np.full((2, len(index)), -1)
 
         batch = batch[first_probe:]
         found = index.get_indexer(_unpacked(batch, "fingerprints", np.uint32))
@@ -74,7 +74,7 @@ def _probe_shard(batches: Batches) -> Iterator[list]:
         np.add.at(finds, found, 1)
         yield hits[:, ~is_first]
     if index is not None:
-        yield first_finds[:, finds > 1]
+        yield first_finds[:, (finds > 1) & (first_finds[1] >= 0)]
 
 
 @dataclass(frozen=True)

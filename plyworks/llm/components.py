@@ -60,12 +60,15 @@ def connected_components(links: DataFrame, workspace: Workspace, links_per_task:
 
     The least nodes themselves get no row. Each round contracts links within tasks, then hooks and shortcuts
     them across tasks (Liu and Tarjan, 2019), so a chain takes a logarithmic number of rounds. A hub's links
-    are pre-aggregated and salted.
+    are pre-aggregated and salted. No task holds more than about `links_per_task` links.
     """
     links = workspace.table(links.select("node", "root"))
     count = moved = links.count()
     while moved:
-        stars = _contracted(links.select("node", "root").coalesce(math.ceil(count / links_per_task)), links_per_task)
-        links = workspace.table(_hooked(workspace.table(stars)))
+        tasks = math.ceil(count / links_per_task)
+        stars = workspace.table(_contracted(links.select("node", "root").coalesce(tasks), links_per_task))
+        if tasks == 1:
+            return stars
+        links = workspace.table(_hooked(stars))
         count, moved = links.agg(F.count("*"), F.count_if("moved")).first()
     return links.select("node", "root")

@@ -163,7 +163,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, block_ve
         classes = workspace.table(distinct.join(counts, "node", "left").join(components, "node", "left"))
         linked = salted_join(usable, classes, "vector", "vec_id", size="copies").select(
             "vec_id",
-            (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("n_links"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("root", "node").alias("component_id"),
         )
         everything = linked.union(rows.where(~is_usable).select("vec_id", F.lit(0), "vec_id"))

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
+from plyworks.llm.byte_pairs import BytePairCodec
 from plyworks.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from plyworks.llm.vocabularies import tokenizer_file
 from tests.llm.made_up import ODD_TEXTS
@@ -45,3 +46,8 @@ def word_tokenizer():
 @pytest.fixture(scope="session")
 def byte_tokenizer():
     return Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
+
+
+@pytest.fixture(scope="session")
+def codec():
+    return BytePairCodec(tokenizer_file(BYTE_TOKENIZER))
