@@ -67,6 +67,8 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[Sequenc
         for columns in function(batch.rename_columns(names) for batch in batches if len(batch)):
             arrays = [pa.array(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        # Spark keeps the worker for later tasks, and with it whatever Arrow's allocator holds on to.
+        pa.default_memory_pool().release_unused()
 
     # Spark would parse dots in the real names.
     return frame.toDF(*(f"column_{number}" for number in range(len(names)))).mapInArrow(run, schema)
