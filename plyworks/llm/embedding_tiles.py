@@ -92,7 +92,7 @@ class _Comparison:
                 if not len(rows):
                     break
             else:
-                linked = np.nonzero(units[rows] @ units[columns].T >= self.threshold)
+                linked = np.nonzero((units[rows] @ units[columns].T >= self.threshold) & (rows[:, None] < columns))
                 yield rows[linked[0]], columns[linked[1]]
 
     def tile(self, table: pa.Table) -> pa.Table:

@@ -182,5 +182,5 @@ def train_quality_model(
     stream = passing.select("doc_id", "quality", "text", fold).repartition(1)
     stream = stream.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs))))
     stream = stream.sortWithinPartitions("epoch", F.xxhash64("epoch", "doc_id"), "doc_id")
-    (fitted,) = map_batches(stream, partial(_fit, epochs=epochs), "weights binary").collect()
-    return QualityModel(np.frombuffer(fitted.weights, np.float32))
+    fitted = map_batches(stream, partial(_fit, epochs=epochs), "weights binary").collect()
+    return QualityModel(np.frombuffer(fitted[0].weights, np.float32)) if fitted else untrained

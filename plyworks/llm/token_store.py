@@ -40,7 +40,7 @@ _DOCUMENTS_PER_READ = 1024
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
     """Arrow's way to a folder that is named in Hadoop's way."""
-    return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
+    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
 class TokenShard:
