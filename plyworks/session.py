@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +17,9 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_lock = Lock()
+_earlier_values: WeakKeyDictionary[SparkSession, dict[str, list[str]]] = WeakKeyDictionary()
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with `SETTINGS`. Master, memory and `spark.checkpoint.dir` are left to the deployment."""
@@ -23,10 +28,13 @@ def session_builder() -> SparkSession.Builder:
 
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one of the session's settings for the length of a `with` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Change one of the session's settings for a `with` block. If threads overlap, the last to leave restores it."""
+    with _lock:
+        earlier = _earlier_values.setdefault(spark, {}).setdefault(key, [])
+        earlier.append(spark.conf.get(key))
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _lock:
+            spark.conf.set(key, earlier.pop())

@@ -59,14 +59,14 @@ class Workspace:
         file_system, location = locate(self._spark, self._folder)
         file_system.delete(location, True)
 
-    def table(self, frame: DataFrame) -> DataFrame:
+    def table(self, frame: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Compute a frame once. It can be read until the block ends."""
-        return self._write(frame, f"{self._folder}/{uuid.uuid4().hex}")
+        return self._write(frame, f"{self._folder}/{uuid.uuid4().hex}", partition_by)
 
     def result(self, frame: DataFrame) -> DataFrame:
         """Compute a frame once, into a table that outlasts the block."""
         return self._write(frame, new_folder(self._spark, "table"))
 
-    def _write(self, frame: DataFrame, path: str) -> DataFrame:
+    def _write(self, frame: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
         with setting(self._spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-            return overwrite_table(frame, path)
+            return overwrite_table(frame, path, partition_by)
