@@ -5,27 +5,66 @@ payload and turns numbers into strings. These functions accept a payload whole o
 a member only if it has the declared JSON type.
 """
 
+import secrets
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_SEAL = f"seal_{secrets.token_hex(16)}"
+_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_MARK = "_"  # no JSON value begins with it
 
 
 def parse_payload(payload: Column | str, schema: str) -> Column:
-    """Parse a payload inside an envelope, whose closing member is reached only if nothing trails it.
+    """Parse a payload as the first of two elements of an array. The second is reached only if it is whole.
 
-    Keep the result in a column of its own, so that it is parsed once, and open it with `body_of`.
+    The array and that element bear a random name, so no payload can supply them itself. Keep the result
+    in a column of its own, so that it is parsed once, and open it with `body_of`.
     """
-    envelope = F.concat(F.lit('{"body":['), payload, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"body array<struct<{schema}>>, closed boolean, fault string", _STRICT)
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    return F.from_json(envelope, f"{_SEAL} array<struct<{schema}, {_SEAL}: boolean>>, fault string", _STRICT)
 
 
 def body_of(parsed: Column) -> Column:
     """The payload as a struct; null unless it is exactly one well-formed object that fits the schema."""
-    whole = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["body"]) == 1)
-    return F.when(whole, F.get(parsed["body"], 0))
+    return F.when(F.get(parsed[_SEAL], 1)[_SEAL] & parsed["fault"].isNull(), F.get(parsed[_SEAL], 0))
 
 
 def typed(value: Column, sql_type: str) -> Column:
     """A variant as `string`, `boolean` or `bigint`; null if it holds anything else."""
     return F.when(F.schema_of_variant(value) == sql_type.upper(), value.try_cast(sql_type))
+
+
+def parse_any_array(payload: Column | str, name: str) -> Column:
+    """`parse_payload` for an array member whose elements may be anything. Open it with `elements_of`.
+
+    Values are kept as text, which never fails. A mark is first put into every JSON string, names included,
+    so that the string "1" can still be told from the number 1.
+    """
+    return parse_payload(F.regexp_replace(payload, _STRING, f'"{_MARK}$1'), f"{_MARK}{name}: array<string>")
+
+
+def elements_of(parsed: Column, name: str) -> Column:
+    return body_of(parsed)[_MARK + name]
+
+
+def element_as(element: Column, sql_type: str) -> Column:
+    """`typed`, for one of `elements_of` or for its `member_of`."""
+    match sql_type:
+        case "string":
+            return F.when(element.startswith(_MARK), F.substr(element, F.lit(2)))
+        case "boolean":
+            return F.when(element.isin("true", "false"), element == "true")
+        case _:
+            return F.when(element.rlike(r"\A-?[0-9]+\z"), element.try_cast(sql_type))
+
+
+def members_of(element: Column, names: Iterable[str]) -> Column:
+    """Some members of one of `elements_of`, to be taken with `member_of`; null unless it is an object."""
+    return F.from_json(F.when(element.startswith("{"), element), ", ".join(f"{_MARK}{name} string" for name in names))
+
+
+def member_of(members: Column, name: str) -> Column:
+    return members[_MARK + name]

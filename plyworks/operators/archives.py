@@ -1,11 +1,11 @@
 """Archives: landed JSON responses, each with one player's games of one month."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.payloads import body_of, parse_payload, typed
+from plyworks.functions import payloads
 from plyworks.functions.text import name_key
 from plyworks.operators.joins import LookupJoin, fits_broadcast
 from plyworks.operators.roster import roster_players
@@ -27,16 +27,22 @@ def roster_archives(archives: DataFrame, roster: DataFrame) -> DataFrame:
 def parse_archives(archives: DataFrame) -> DataFrame:
     """Add `games`, an array of typed games; null if the payload is not an object with such an array.
 
-    The first schema skips the members that are not needed, but fails on an element that is no object.
-    Only then is the payload read again, with a schema that takes any element.
+    The first reading skips the members that are not needed, but fails on an element that is no object or
+    has repeated names inside. Only then is the payload read again, and each element on its own.
     """
-    quick = body_of(F.col("quick"))["games"]
-    parsed = archives.withColumn("quick", parse_payload("payload", f"games: array<{_GAME}>")).withColumn(
-        "tolerant", parse_payload(F.when(quick.isNull(), F.col("payload")), "games: array<variant>")
-    )
-    games = F.transform(
-        F.coalesce(quick, F.transform(body_of(F.col("tolerant"))["games"], lambda game: game.try_cast(_GAME))),
-        lambda game: F.struct(*(typed(game[member], kind).alias(member) for member, kind in GAME_MEMBERS.items())),
+
+    def typed_games(elements: Column, value_of: Callable[[Column, str, str], Column]) -> Column:
+        members = GAME_MEMBERS.items()
+        return F.transform(elements, lambda game: F.struct(*(value_of(game, *one).alias(one[0]) for one in members)))
+
+    quick = payloads.body_of(F.col("quick"))["games"]
+    parsed = archives.withColumn("quick", payloads.parse_payload("payload", f"games: array<{_GAME}>"))
+    parsed = parsed.withColumn("again", payloads.parse_any_array(F.when(quick.isNull(), F.col("payload")), "games"))
+    elements = payloads.elements_of(F.col("again"), "games")
+    again = F.transform(elements, lambda element: payloads.members_of(element, GAME_MEMBERS))
+    games = F.coalesce(
+        typed_games(quick, lambda game, name, kind: payloads.typed(game[name], kind)),
+        typed_games(again, lambda game, name, kind: payloads.element_as(payloads.member_of(game, name), kind)),
     )
     return parsed.select(*archives.columns, games.alias("games"))
 

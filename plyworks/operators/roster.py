@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.functions.payloads import body_of, parse_payload, typed
+from plyworks.functions.payloads import element_as, elements_of, parse_any_array
 from plyworks.functions.text import csv_fields, name_key, unquote
 
 # The chess titles that can be asked for, in order of precedence.
@@ -23,8 +23,8 @@ def check_titles(titles: Sequence[str]) -> list[str]:
 def title_holders(title_lists: DataFrame, titles: Sequence[str] = DEFAULT_TITLES) -> DataFrame:
     """`title` and `username` for each name in the latest usable list of each title, repeats included."""
     chosen = title_lists.where(F.col("title").isin(check_titles(titles)))
-    parsed = chosen.withColumn("parsed", parse_payload("payload", "players: array<variant>"))
-    names = F.transform(body_of(F.col("parsed"))["players"], lambda name: typed(name, "string"))
+    parsed = chosen.withColumn("parsed", parse_any_array("payload", "players"))
+    names = F.transform(elements_of(F.col("parsed"), "players"), lambda name: element_as(name, "string"))
     recency = F.when(F.isnotnull("names"), F.struct("fetched_at", "list_id"))
     latest = parsed.withColumn("names", names).groupBy("title").agg(F.max_by("names", recency).alias("names"))
     return latest.select("title", F.explode("names").alias("username")).where(F.col("username") != "")
