@@ -8,6 +8,7 @@ SPACE = r"[ \t\r\n]"
 NOT_SPACE = r"[^ \t\r\n]"
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_TAIL_DIGITS = 15
 _WHOLE_NUMBER = r"[+-]?[0-9]++"
 _DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -22,11 +23,12 @@ def count_of(text: Column | str, character: str) -> Column:
 
 
 def pack_short(text: Column | str) -> Column:
-    """Up to seven ASCII characters as a number that sorts as they do.
+    """Up to seven ASCII characters as a number that sorts as they do. Longer text fails the job.
 
     Spark has to sort its input to take the least or greatest string of each group, but not for a number.
     """
-    return F.conv(F.hex(F.rpad(text, 7, " ")), 16, 10).cast("bigint")
+    too_long = F.when(F.octet_length(text) > 7, F.raise_error(F.concat(F.lit("too long to be packed: "), text)))
+    return too_long.otherwise(F.conv(F.hex(F.rpad(text, 7, " ")), 16, 10).cast("bigint"))
 
 
 def unpack_short(number: Column | str) -> Column:
@@ -64,6 +66,25 @@ def finite_number(text: Column | str) -> Column:
     return F.when(is_finite(number), number)
 
 
+def long_number(digits: Column, least: int = 0) -> Column:
+    """Any number of digits, or `least` if that is more, as a numeric `tail` and the `head` that stands before it."""
+    head = F.regexp_replace(F.left(digits, F.length(digits) - _TAIL_DIGITS), r"\A0++", "")
+    tail = F.right(digits, F.lit(_TAIL_DIGITS)).try_cast("bigint")
+    return F.struct(head.alias("head"), F.greatest(tail, F.when(head == "", least)).alias("tail"))
+
+
+def digits_of_sum(number: Column, amount: Column) -> Column:
+    """A `long_number` plus a small amount, as text."""
+    head, tail = number["head"], number["tail"] + amount
+    before_nines = F.rtrim(head, F.lit("9"))
+    last_digit = F.right(F.concat(F.lit("0"), before_nines), F.lit(1)).cast("int")
+    zeros = F.repeat(F.lit("0"), F.length(head) - F.length(before_nines))
+    carried = F.concat(F.left(before_nines, F.length(before_nines) - 1), (last_digit + 1).cast("string"), zeros)
+    padded = F.lpad((tail % 10**_TAIL_DIGITS).cast("string"), _TAIL_DIGITS, "0")
+    in_full = F.concat(F.when(tail < 10**_TAIL_DIGITS, head).otherwise(carried), padded)
+    return F.when(head == "", tail.cast("string")).otherwise(in_full)
+
+
 def csv_fields(record: Column | str) -> Column:
     """The fields of one CSV record, however many, still quoted. An open quote runs to the end."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f',((?:"{_QUOTED_TEXT}"?)?[^,]*+)'), 1)

@@ -14,13 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.functions import fen, moves, pgn
-from plyworks.functions.text import is_blank
+from plyworks.functions.text import digits_of_sum, is_blank, long_number
 from plyworks.operators.rows import explode_numbered
 
 # Values of the Variant tag, in any case, that are played by the ordinary rules.
 ORTHODOX_VARIANTS = ("Standard", "Chess960", "From Position")
 
 
+def is_variant(header: Column | str) -> Column:
+    """Whether a game's tags name other rules than the ordinary ones; null if they name none."""
+    return ~pgn.tag(header, "Variant").rlike(rf"(?i)\A({'|'.join(ORTHODOX_VARIANTS)})\z")
+
+
 def is_playable(start_fen: Column) -> Column:
     """Whether a FEN is well formed and has exactly one king a side."""
     return fen.squares(start_fen).rlike(r"\A(?=[^K]*K[^K]*\z)[^k]*k[^k]*\z")
@@ -32,7 +37,7 @@ def _parsing_steps() -> list[dict[str, Column]]:
     start_fen = F.col("start_fen")
     reject = (
         F.when(is_blank("pgn"), "blank_pgn")
-        .when(~pgn.tag("header", "Variant").rlike(rf"(?i)\A({'|'.join(ORTHODOX_VARIANTS)})\z"), "variant")
+        .when(is_variant("header"), "variant")
         .when(start_fen.isNotNull() & ~is_playable(start_fen), "bad_start")
     )
     return [
@@ -79,7 +84,7 @@ def occurrences(replayed: DataFrame, keep: Sequence[str] = ("uuid",)) -> DataFra
     )
 
 
-def visits(replayed: DataFrame, keep: Sequence[str] = ("uuid",)) -> DataFrame:
+def visits(replayed: DataFrame, keep: Sequence[Column | str] = ("uuid",)) -> DataFrame:
     """From `replay_games`: one row per game and ply, marked if it is the game's first or last time there.
 
     Sorting each game's own array brings equal positions together without a shuffle.
@@ -99,23 +104,22 @@ def visits(replayed: DataFrame, keep: Sequence[str] = ("uuid",)) -> DataFrame:
 
 
 def _with_counters(games: DataFrame) -> DataFrame:
-    def counter(number: int) -> Column:
-        return F.coalesce(fen.field("start_fields", number).try_cast("decimal(18)").cast("bigint"), F.lit(0))
-
     return parse_games(games).select(
         "uuid",
         "result",
-        counter(4).alias("first_clock"),
-        (2 * F.greatest(counter(5), F.lit(1)) + (fen.field("start_fields", 1) == "b").cast("int")).alias("first_half"),
+        long_number(fen.field("start_fields", 4)).alias("first_clock"),
+        long_number(fen.field("start_fields", 5), least=1).alias("first_move"),
+        (fen.field("start_fields", 1) == "b").cast("int").alias("first_half"),
         moves.replay_with_clocks("start", "moves").alias("boards"),
     )
 
 
 def _board_columns(board: Column, ply: Column) -> list[Column]:
     """A board's full FEN. The start's halfmove clock runs on until the first capture or pawn move."""
-    clock = board["quiet"] + F.when(board["quiet"] == ply, F.col("first_clock")).otherwise(0)
-    move_number = F.shiftright(F.col("first_half") + ply, 1)
-    full = F.concat_ws(" ", board["position"], clock.cast("string"), move_number.cast("string"))
+    quiet = board["quiet"]
+    clock = F.when(quiet == ply, digits_of_sum(F.col("first_clock"), quiet)).otherwise(quiet.cast("string"))
+    move_number = digits_of_sum(F.col("first_move"), F.shiftright(F.col("first_half") + ply, 1))
+    full = F.concat_ws(" ", board["position"], clock, move_number)
     return [full.alias("fen"), board["position"].alias("position"), F.col("result")]
 
 
@@ -136,11 +140,16 @@ def stopped_early() -> Column:
     return F.size("positions") <= F.size("moves")
 
 
-def rejects(replayed: DataFrame, keep: Sequence[str] = ("uuid",)) -> DataFrame:
-    """From `replay_games`: the games that stopped early, why, and for a bad move its ply and text."""
+def stop_columns() -> list[Column]:
+    """Of a game that `stopped_early`: the `reason`, and for a bad move its `ply` and the `move`."""
     ply = F.nullif(F.size("positions"), F.lit(0))
     reason, move = F.coalesce("reject", F.lit("bad_move")), F.get("moves", ply - 1)
-    return replayed.where(stopped_early()).select(*keep, reason.alias("reason"), ply.alias("ply"), move.alias("move"))
+    return [reason.alias("reason"), ply.alias("ply"), move.alias("move")]
+
+
+def rejects(replayed: DataFrame, keep: Sequence[str] = ("uuid",)) -> DataFrame:
+    """From `replay_games`: the games that stopped early, why, and for a bad move its ply and text."""
+    return replayed.where(stopped_early()).select(*keep, *stop_columns())
 
 
 def game_endings(replayed: DataFrame) -> DataFrame:

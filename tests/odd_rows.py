@@ -27,6 +27,8 @@ GAMES = {
     "pinned-in-passing": game("1... c5 2. bxc6", FEN="8/2p5/8/KP5r/8/8/8/7k b - - 7 30"),
     "shuffled": game("1. O-O 0-0-0+", Variant="chess960", FEN="1r2k1r1/pppppppp/8/8/8/8/PPPPPPPP/1R2K1R1 w GBgb - 0 1"),
     "inner-rook": game("1. Rh1 Kd8 2. Rh2 Ke8 3. O-O", FEN="4k3/8/8/8/8/8/7R/4K1R1 w Kq - 012 0"),
+    "long-counters": game("1... Kd8 2. Kd1 Ke8 3. e4", FEN=f"4k3/8/8/8/8/8/4P3/4K3 b - - 0012{'9' * 37}8 {'9' * 40}"),
+    "padded-counters": game("1. Kd1 Kd8", FEN=f"4k3/8/8/8/8/8/4P3/4K3 w - - {'9' * 15} {'0' * 40}"),
     "false-rights": game("1. O-O", FEN="  r~3k3/8/8/3pP3/8/8/8/4K3\tw KQkq d6 "),
     "false-passing": game("1. exd6", FEN="4k3/8/8/4P3/8/8/8/4K3 w - d6 0 1"),
     "ambiguous": game("1. d4 d5 2. Nf3 Nf6 3. Nd2 e6", White=" ANN\t", Black="ann"),
@@ -109,6 +111,9 @@ _PAYLOADS = [
     _archive(*(_rated("e", "1. e4", end_time=int(NOON.timestamp()) - age) for age in (86_399, 86_400))),
     _archive({"UUID": "f", "pgn": "1. e4", "rated": True}),
     _archive(),
+    '{"games": [1, {"uuid": "h", "pgn": "1. e4", "rated": true}, {"url": "x", "url": "y"}]}',
+    '{"games": [{"uuid": "i", "pgn": "1. e4", "rated": true}, {"uuid": {"k": 1, "k": 2}}]}',
+    '{"games": [{"uuid": "j", "pgn": "1. e4", "rated": true}]}],"x":[1',
     _archive(_rated("cut-off", "1. e4"))[:-1],
     _archive(_rated("trailed", "1. e4")) + " x",
     _archive(_rated("twice", "1. e4")) * 2,
@@ -150,6 +155,7 @@ ROWS = {
             ("WCM", NOON + timedelta(days=999), '{"players": ["trailed"]}]'),
             ("WNM", NOON + timedelta(days=999), '{"players": []}'),
             ("NM", NOON + timedelta(days=999), '{"players": ["Bob"]}'),
+            ("WIM", NOON + timedelta(days=999), '{"players": ["new", {"a": 1, "a": 2}]}'),
             ("gm", NOON + timedelta(days=999), '{"players": ["ann"]}'),
         ]
     ),

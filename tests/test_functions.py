@@ -1,15 +1,20 @@
 """Column expressions. The garbled texts and payloads here are made up for the tests."""
 
 import csv
+import json
 import random
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from plyworks.functions import fen, text
-from plyworks.operators.archives import parse_archives
+from plyworks.operators.archives import GAME_MEMBERS, parse_archives
 from plyworks.operators.examples import with_features
 from plyworks.operators.games import game_metadata, game_tags, main_lines
+from plyworks.operators.roster import title_holders
 from plyworks.operators.rows import report
+from plyworks.sources.tables import SCHEMAS
 from tests import odd_rows, plain_chess
 from tests.compare import assert_same_rows, rows_of
 
@@ -79,6 +84,8 @@ def test_packed_texts_keep_their_order(spark):
     words = sorted(["0-0", "0-0-0", "O-O", "e4", "e7xd8=Q", "exd8=Q", "Nbd2", "N1d2", "2025-03"])
     packed = texts(spark, words, "word").select(text.pack_short("word").alias("packed")).orderBy("packed")
     assert [word for (word,) in packed.select(text.unpack_short("packed")).collect()] == words
+    with pytest.raises(SparkRuntimeException, match="too long"):
+        texts(spark, ["12345678"], "word").select(text.pack_short("word")).collect()
 
 
 def test_a_payload_must_be_strict_json(spark):
@@ -93,6 +100,41 @@ def test_a_payload_must_be_strict_json(spark):
         '{"games": []}, {"games": []}': None,
         '{"games": []}]}': None,
         '{"games": ""}': None,
+        '{"games": []}],"x":[1': None,
+        '{"games": []}],"closed":true} junk': None,
+        '{"games": [1, {"uuid": "a"}, {"url": "x", "url": "y"}]}': 3,
+        '{"games": [{"uuid": "a"}, {"uuid": {"k": 1, "k": 2}}]}': 2,
     }
     parsed = parse_archives(texts(spark, games_in, "payload"))
     assert dict(parsed.select("payload", F.array_size("games")).collect()) == games_in
+
+
+def test_damaged_payloads_are_read_as_a_strict_parser_reads_them(spark):
+    game = '{"uuid": "a", "pgn": "\\"é\\\\\\u0041", "rated": true, "end_time": 15}'
+    odd = f'1, null, {json.dumps(game)}, {{"uuid": {{"k": 1, "k": 2}}, "rated": "true", "end_time": "7"}}'
+    sound, chance = [f'{{"games": [{elements}], "x": [1]}}' for elements in (game, f"{game}, {odd}")], random.Random(0)
+    scraps, payloads = ["", "", *'{}[]",:\\ 1.e-_', "],", '"x":', "}]}", "null"], set(sound)
+    for _ in range(3000):
+        payload = chance.choice(sound)
+        for at in chance.sample(range(len(payload) + 1), chance.randint(1, 2)):
+            payload = payload[:at] + chance.choice(scraps) + payload[at + chance.randrange(3) :]
+        payloads.add(payload)
+
+    def games_in(payload):
+        try:
+            body = json.loads(payload)
+        except ValueError:
+            return None
+        if not isinstance(body, dict) or not isinstance(body.get("games"), list):
+            return None
+        objects = [element if isinstance(element, dict) else {} for element in body["games"]]
+        kinds = dict(zip(GAME_MEMBERS, (str, str, bool, int)))
+        return [{name: one[name] if type(one.get(name)) is kinds[name] else None for name in kinds} for one in objects]
+
+    assert_same_rows(parse_archives(texts(spark, payloads, "payload")), [(one, games_in(one)) for one in payloads])
+
+
+def test_an_odd_element_does_not_spoil_the_latest_title_list(spark):
+    payloads = ['{"players": ["old"]}', '{"players": ["new", {"a": 1, "a": 2}, 7, "7", ["x"]]}']
+    lists = report(spark, [(n, "GM", odd_rows.NOON, one) for n, one in enumerate(payloads)], SCHEMAS["title_lists"])
+    assert_same_rows(title_holders(lists), [("GM", "new"), ("GM", "7")])
