@@ -16,6 +16,7 @@ from plyworks.kernels.rules import KING, PROMOTED, piece
 FEATURES = 40_960
 HIDDEN = 32
 EMBEDDINGS = ("white_embed", "black_embed")
+DENSE_BLOCK = -1  # of the blocks in which a training state travels, the one with the dense layers
 
 # The usual constants of the Adam optimiser (Kingma and Ba, 2015).
 MEAN_DECAY, SQUARE_DECAY, EPSILON = 0.9, 0.999, 1e-8
@@ -137,6 +138,16 @@ def train_on_batch(embed, dense, slots, batch: pa.RecordBatch, step: int, rate:
     return used
 
 
+def put_blocks(blocks: pa.Table | pa.RecordBatch, embed: np.ndarray, dense: np.ndarray) -> None:
+    """Write rows of `block`, `slots` and `state`, the last two as raw arrays, into a training state."""
+    for block in blocks.select(["block", "slots", "state"]).to_pylist():
+        values = np.frombuffer(block["state"], np.float32)
+        if block["block"] == DENSE_BLOCK:
+            dense[:] = values.reshape(dense.shape)
+        else:
+            embed[:, np.frombuffer(block["slots"], np.int64)] = values.reshape(3, -1, embed.shape[2])
+
+
 def rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of `size`, but for a short last one."""
     rest = []

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from plyworks.functions import fen
 from plyworks.kernels.network import EMBEDDINGS, FEATURES, HIDDEN, score_features, score_placements
-from plyworks.operators.weights import BadWeights, Network, collect_tensors, scan_in_parallel
+from plyworks.operators.weights import BadWeights, Network, collect_tensors, small_files_split
 
 
 def _first_layer_by_side(network: Network) -> np.ndarray:
@@ -56,10 +56,11 @@ class Evaluator:
                     yield pa.record_batch(block)
 
         embeddings = weights.where(F.col("tensor").isin(*EMBEDDINGS) & F.col("row_no").between(0, FEATURES - 1))
-        scanned = scan_in_parallel(embeddings.select("tensor", "row_no", "weights"))
-        blocks = scanned.mapInArrow(fold, "side long, rows binary, values binary")
+        embeddings = embeddings.select("tensor", "row_no", "weights")
+        with small_files_split(weights.sparkSession):
+            blocks = embeddings.mapInArrow(fold, "side long, rows binary, values binary").toArrow()
         folded = np.full((2, FEATURES, HIDDEN), np.nan)
-        for block in blocks.toArrow().to_pylist():
+        for block in blocks.to_pylist():
             rows = np.frombuffer(block["rows"], np.int32)
             folded[block["side"], rows] = np.frombuffer(block["values"]).reshape(-1, HIDDEN)
         for name, table in zip(EMBEDDINGS, folded):

@@ -1,9 +1,9 @@
 """Data-parallel training of the evaluator by model averaging (Zinkevich et al., 2010).
 
-Each epoch shuffles the examples into shards. A shard starts from the broadcast state, streams through
-its examples in batches with Adam, and emits what it changed. A second shuffle, by blocks of rows,
-averages each row over the shards that changed it. Only the average is collected. Shards that ran alone
-for long would drift too far apart to be averaged, so a large epoch is run in several such legs.
+Each epoch shuffles the examples into legs, and each leg into shards. A shard streams through its examples
+in batches with Adam, and emits what it changed. A second shuffle, by blocks of rows, averages each row
+over the shards that changed it, before they have drifted too far apart. The averages reach the next leg
+through shared storage, and are collected once an epoch.
 
 Embedding rows are updated lazily, in the steps that use them, as is usual for sparse inputs. All
 orders derive from the seed, so a task that is lost and run again gives the very same weights.
@@ -20,29 +20,40 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.kernels.network import EMBEDDINGS, FEATURES, dense_shapes, rebatch, split_dense, train_on_batch
+from plyworks.kernels.network import (
+    DENSE_BLOCK,
+    EMBEDDINGS,
+    FEATURES,
+    dense_shapes,
+    put_blocks,
+    rebatch,
+    split_dense,
+    train_on_batch,
+)
 from plyworks.operators.examples import BATCH_SIZE, EPOCHS, shuffle_key
+from plyworks.operators.rows import report
 from plyworks.operators.scoring import Evaluator
 from plyworks.operators.weights import Network
-from plyworks.sources.scratch import scratch_table
+from plyworks.sources.scratch import Workspace
 
 _BLOCK_ROWS = 128
-_DENSE_BLOCK = -1
+_BLOCKS = "block long, slots binary, state binary"
+_EXAMPLE = ["white_idx", "black_idx", "label"]
 
 
 @dataclass(frozen=True)
 class Settings:
     """How to train.
 
-    `shards` defaults to the square root of a thousandth of the examples, whatever the size of the
-    cluster. `steps_per_leg` is about the most batches that a shard takes between two averages.
+    `shards` is the number of tasks that train side by side. More of them finish an epoch sooner, in fewer
+    steps. `steps_per_leg` is about the most batches that a shard takes between two averages.
     """
 
     seed: int = 0
     epochs: int = EPOCHS
     batch_size: int = BATCH_SIZE
     learning_rate: float = 0.001
-    shards: int | None = None
+    shards: int = 4
     steps_per_leg: int = 2000
 
 
@@ -67,8 +78,11 @@ class State:
         return {"embed_mean": self.embed[1], "embed_square": self.embed[2], "dense_mean_and_square": self.dense[1:]}
 
 
-def _train_shards(shards: DataFrame, start: Broadcast, settings: Settings) -> DataFrame:
-    """Train on each partition, and emit its changed rows by `block`: their `slots` and `state` as raw arrays."""
+def _train_shards(shards: DataFrame, start: Broadcast, steps: int, settings: Settings) -> DataFrame:
+    """Train on each partition, and emit its changed rows by `block`: their `slots` and `state` as raw arrays.
+
+    A partition begins with the blocks that have changed since `start`, and goes on with its examples.
+    """
     batch_size, rate = settings.batch_size, settings.learning_rate
 
     def block(number: int, slots: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
@@ -76,13 +90,20 @@ def _train_shards(shards: DataFrame, start: Broadcast, settings: Settings) -> Da
         return pa.record_batch(dict(block=[number], shard=[shard], slots=[slots.tobytes()], state=[state.tobytes()]))
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, embed, dense, steps = start.value
+        rows, embed, dense = start.value
         embed, dense, changed = embed.copy(), dense.copy(), np.zeros(len(rows), bool)
         slot_of_row = np.searchsorted(rows, np.arange(2 * FEATURES))
-        for step, batch in enumerate(rebatch(batches, batch_size), steps + 1):
+
+        def examples() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                blocks = batch["label"].null_count
+                put_blocks(batch[:blocks], embed, dense)
+                yield batch[blocks:].select(_EXAMPLE)
+
+        for step, batch in enumerate(rebatch(examples(), batch_size), steps + 1):
             changed[train_on_batch(embed, dense, slot_of_row, batch, step, rate)] = True
         if changed.any():
-            yield block(_DENSE_BLOCK, np.arange(1), dense)
+            yield block(DENSE_BLOCK, np.arange(1), dense)
         for first in range(0, len(rows), _BLOCK_ROWS):
             if len(slots := first + np.flatnonzero(changed[first : first + _BLOCK_ROWS])):
                 yield block(first // _BLOCK_ROWS, slots, embed.take(slots, axis=1))
@@ -91,7 +112,10 @@ def _train_shards(shards: DataFrame, start: Broadcast, settings: Settings) -> Da
 
 
 def _average_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
-    """The mean of each row over the shards that sent it. Shards are added one at a time, in a fixed order."""
+    """The mean of each row over the shards that sent it. Shards are added one at a time, in a fixed order.
+
+    A block without a `shard` holds earlier means, which stay for the rows that no shard sent.
+    """
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         updates = (update for batch in batches for update in batch.to_pylist())
@@ -101,15 +125,17 @@ def _average_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
                 places = np.frombuffer(update["slots"], np.int64) % _BLOCK_ROWS
                 state = np.frombuffer(update["state"], np.float32).reshape(3, len(places), -1)
                 if sums is None:
-                    sums = np.zeros((3, 1 if number == _DENSE_BLOCK else _BLOCK_ROWS, state.shape[2]), np.float32)
+                    sums = np.zeros((3, 1 if number == DENSE_BLOCK else _BLOCK_ROWS, state.shape[2]), np.float32)
+                if update["shard"] is None:
+                    places, state = places[shards[places] == 0], state[:, shards[places] == 0]
                 sums[:, places] += state
                 shards[places] += 1
             places = np.flatnonzero(shards)
             slots, mean = number * _BLOCK_ROWS + places, sums.take(places, axis=1) / shards[places, None]
             yield pa.record_batch(dict(block=[number], slots=[slots.tobytes()], state=[mean.tobytes()]))
 
-    in_order = blocks.repartition(tasks, "block").sortWithinPartitions("block", "shard")
-    return in_order.mapInArrow(average, "block long, slots binary, state binary")
+    in_order = blocks.repartition(tasks, "block").sortWithinPartitions("block", F.asc_nulls_last("shard"))
+    return in_order.mapInArrow(average, _BLOCKS)
 
 
 class Trainer:
@@ -117,8 +143,7 @@ class Trainer:
 
     def __init__(self, examples: DataFrame, settings: Settings = Settings(), key: str = "row_id"):
         self.examples, self.settings, self._key = examples, settings, key
-        self.count = examples.count()
-        self.shards = settings.shards or max(1, math.ceil(math.sqrt(self.count / 1000)))
+        self.count, self.shards = examples.count(), settings.shards
         self.legs = max(1, math.ceil(self.count / (self.shards * settings.batch_size * settings.steps_per_leg)))
         white, black = (examples.select(F.explode(side).alias("row")) for side in ("white_idx", "black_idx"))
         in_use = white.union(black.select(F.col("row") + FEATURES)).distinct()
@@ -134,39 +159,36 @@ class Trainer:
 
     def run_epoch(self, state: State) -> State:
         """Use every example once, in an order that depends on the seed and the number of the epoch."""
-        for leg in self.deal(state.epoch + 1):
-            state = self._run_leg(state, leg)
-        return replace(state, epoch=state.epoch + 1)
-
-    def deal(self, epoch: int) -> list[DataFrame]:
-        """All examples of an epoch, leg by leg, each with its `shard` and its `draw`, the order within it."""
-        hand = F.pmod("draw", F.lit(self.shards * self.legs))
-        dealt = self.examples.withColumn("draw", shuffle_key(self._key, self.settings.seed, F.lit(epoch))).withColumns(
-            {"leg": F.floor(hand / self.shards), "shard": (hand % self.shards).cast("int")}
-        )
-        if self.legs == 1:
-            return [dealt]
-        stored = scratch_table(dealt.hint("rebalance", "leg"), partition_by=["leg"])
-        return [stored.where(F.col("leg") == leg) for leg in range(self.legs)]
-
-    def _run_leg(self, state: State, leg: DataFrame) -> State:
-        dealt = leg.repartitionById(self.shards, "shard")
-        shards = dealt.sortWithinPartitions("draw", self._key).select("white_idx", "black_idx", "label")
-        start = self.examples.sparkSession.sparkContext.broadcast((state.rows, state.embed, state.dense, state.steps))
+        spark, steps = self.examples.sparkSession, state.steps
+        changes = report(spark, [], _BLOCKS)
+        start = spark.sparkContext.broadcast((state.rows, state.embed, state.dense))
         try:
-            averaged = _average_blocks(_train_shards(shards, start, self.settings), self.shards).toArrow()
+            with Workspace(spark) as workspace:
+                dealt = workspace.table(self.deal(state.epoch + 1).hint("rebalance", "leg"), partition_by=["leg"])
+                for leg in range(self.legs):
+                    earlier = workspace.table(changes) if leg else changes
+                    changes = self._run_leg(dealt.where(F.col("leg") == leg), start, earlier, steps)
+                    steps += math.ceil(self.count / (self.legs * self.shards * self.settings.batch_size))
+                changes = changes.toArrow()
         finally:
             start.destroy()
+        embed, dense = state.embed.copy(), state.dense.copy()
+        put_blocks(changes, embed, dense)
+        return replace(state, embed=embed, dense=dense, epoch=state.epoch + 1, steps=steps)
 
-        embed, dense = state.embed.copy(), state.dense
-        for block in averaged.to_pylist():
-            values = np.frombuffer(block["state"], np.float32)
-            if block["block"] == _DENSE_BLOCK:
-                dense = values.reshape(dense.shape)
-            else:
-                embed[:, np.frombuffer(block["slots"], np.int64)] = values.reshape(3, -1, embed.shape[2])
-        steps = math.ceil(self.count / (self.legs * self.shards * self.settings.batch_size))
-        return replace(state, embed=embed, dense=dense, steps=state.steps + steps)
+    def deal(self, epoch: int) -> DataFrame:
+        """All examples of an epoch, each with its `leg`, its `shard` and its `draw`, the order within that."""
+        hand = F.pmod("draw", F.lit(self.shards * self.legs))
+        drawn = self.examples.withColumn("draw", shuffle_key(self._key, self.settings.seed, F.lit(epoch)))
+        return drawn.withColumns({"leg": F.floor(hand / self.shards), "shard": (hand % self.shards).cast("int")})
+
+    def _run_leg(self, leg: DataFrame, start: Broadcast, changes: DataFrame, steps: int) -> DataFrame:
+        """From the blocks that had changed since `start` before a leg, those that have changed after it."""
+        copies = changes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
+        dealt = leg.unionByName(copies, allowMissingColumns=True).repartitionById(self.shards, "shard")
+        shards = dealt.sortWithinPartitions(F.asc_nulls_first("draw"), self._key).select(*_EXAMPLE, *changes.columns)
+        trained = _train_shards(shards, start, steps, self.settings)
+        return _average_blocks(trained.unionByName(changes, allowMissingColumns=True), self.shards)
 
     def loss(self, evaluator: Evaluator) -> float | None:
         """The mean squared error over all examples. Summed as decimals, it does not depend on task order."""

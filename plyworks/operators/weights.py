@@ -1,7 +1,7 @@
 """An evaluator network as a table, with one row per tensor row: `tensor`, `row_no` and `weights`."""
 
-from functools import reduce
-from itertools import pairwise
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from plyworks.functions.text import is_finite
 from plyworks.kernels.network import EMBEDDINGS, FEATURES, dense_shapes
+from plyworks.session import setting
 
 Network = dict[str, np.ndarray]
 
 DEFAULT_WIDTH = 256
 MAX_WIDTH = 1024  # 336 MB of weights; this bounds all that training collects or broadcasts
-_SCANS = 8
 
 
 class BadWeights(ValueError):
@@ -51,14 +51,9 @@ def weights_table(spark: SparkSession, tensors: Network, model_name: str) -> Dat
     return spark.createDataFrame(pa.concat_tables(filter(len, parts)))
 
 
-def scan_in_parallel(weights: DataFrame) -> DataFrame:
-    """The same rows. A single file of weights, often too small for Spark to split, is read in ranges of rows."""
-    if len(weights.inputFiles()) != 1:
-        return weights
-    cuts = range(FEATURES // _SCANS, FEATURES, FEATURES // _SCANS)
-    inner = [f"row_no >= {low} AND row_no < {high}" for low, high in pairwise(cuts)]
-    ranges = [f"row_no IS NULL OR row_no < {cuts[0]}", *inner, f"row_no >= {cuts[-1]}"]
-    return reduce(DataFrame.union, map(weights.where, ranges))
+def small_files_split(spark: SparkSession) -> AbstractContextManager:
+    """Weights compress so well that Spark would leave a whole network to one task. Inside this block it does not."""
+    return setting(spark, "spark.sql.files.openCostInBytes", "64k")
 
 
 def _check_row_counts(counts: dict[str, int]) -> None:
@@ -81,11 +76,21 @@ def tensor_from(table: pa.Table, name: str, shape: tuple[int, int]) -> np.ndarra
 
 
 def collect_tensors(weights: DataFrame, with_embeddings: bool = True) -> Network:
-    """Check a table of weights and fetch it, or only its dense layers. Its rows are counted first."""
+    """Check a table of weights and fetch it, or only its dense layers.
+
+    Rows are counted first, and no row is fetched beyond the one value that shows it to be too long.
+    """
     _check_row_counts(dict(weights.groupBy("tensor").count().collect()))
-    table = (weights if with_embeddings else weights.where(F.col("tensor").startswith("dense"))).toArrow()
+
+    def fetch(names: Iterable[str], longest: int) -> pa.Table:
+        rows = weights.where(F.col("tensor").isin(*names))
+        return rows.select("tensor", "row_no", F.slice("weights", 1, longest + 1).alias("weights")).toArrow()
+
+    table = fetch(dense_shapes(1), 2 * MAX_WIDTH + 1)
     width = len(table.filter(pc.field("tensor") == "dense1_weight")["weights"][0].as_py() or ()) // 2
     shapes = tensor_shapes(width)
+    if with_embeddings:
+        table = pa.concat_tables([table, fetch(EMBEDDINGS, width)])
     fetched = shapes if with_embeddings else dense_shapes(width)
     return {name: tensor_from(table, name, shape) for name, shape in fetched.items()}
 

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from plyworks.sources.files import read_marker, write_marker
+from plyworks.sources.files import list_folder, read_marker, write_marker
 
 log = logging.getLogger(__name__)
 
@@ -20,19 +20,29 @@ class Stages:
     """
 
     def __init__(self, spark: SparkSession, folder: str, **settings: object):
-        self._spark, self._folder = spark, f"{folder}/_stages"
+        self._spark, self.folder = spark, folder
         recorded = self.once("settings", lambda: settings)
         if recorded != json.loads(json.dumps(settings)):
             raise ValueError(f"{folder} holds a run with the settings {recorded}; use a new folder for {settings}")
 
+    @classmethod
+    def of_run(cls, spark: SparkSession, folder: str, last_stage: str, **settings: object) -> "Stages":
+        """For a folder that takes run after run: the latest run, if it had these settings and was stopped
+        before the end of its `last_stage`, and otherwise a new one."""
+        number = max(map(int, list_folder(spark, f"{folder}/_runs", "[0-9]+")), default=0)
+        latest = f"{folder}/_runs/{number}/_stages"
+        began, ended = read_marker(spark, f"{latest}/settings"), read_marker(spark, f"{latest}/{last_stage}")
+        resumes = began == json.loads(json.dumps({"report": settings})) and not ended
+        return cls(spark, f"{folder}/_runs/{number if resumes else number + 1}", **settings)
+
     def report(self, name: str) -> Any:
         """What a stage reported, or None if it has not finished."""
-        marker = read_marker(self._spark, f"{self._folder}/{name}")
+        marker = read_marker(self._spark, f"{self.folder}/_stages/{name}")
         return marker and marker["report"]
 
     def finish(self, name: str, report: Any) -> None:
         """Record a stage as finished, with a report that is any JSON value but null."""
-        write_marker(self._spark, f"{self._folder}/{name}", {"report": report})
+        write_marker(self._spark, f"{self.folder}/_stages/{name}", {"report": report})
 
     def once(self, name: str, work: Callable[[], Any]) -> Any:
         """Run a stage unless it has finished before. Either way, return its report."""

@@ -25,7 +25,7 @@ from plyworks.operators.weights import (
     collect_tensors,
     describe_tensors,
     random_network,
-    scan_in_parallel,
+    small_files_split,
     tensor_from,
     tensor_shapes,
     weights_table,
@@ -101,7 +101,7 @@ def continue_training(trainer: Trainer, weights: DataFrame, folder: str, model_n
     Returns the `epoch`, `loss` and `run` number of every epoch from 0.
     """
     spark, epochs = weights.sparkSession, trainer.settings.epochs
-    fixed = asdict(trainer.settings) | {"epochs": None, "shards": trainer.shards, "examples": trainer.count}
+    fixed = asdict(trainer.settings) | {"epochs": None, "examples": trainer.count}
     stages = Stages(spark, folder, **fixed)
 
     history = list(takewhile(bool, (stages.report(f"epoch-{epoch}") for epoch in range(epochs + 1))))
@@ -151,10 +151,11 @@ def games_to_model(
     """Train on the frequent positions of the history, and test on those of newly collected games.
 
     `folder` receives `train`, `test`, `examples` and `weights`. Called again after a stop, the job takes
-    up at the first stage that had not finished. The baseline always predicts the mean training label.
+    up at the first stage that had not finished; after a finished run it starts anew. The baseline always
+    predicts the mean training label.
     """
     spark = history.sparkSession
-    stages = Stages(spark, folder, width=width, **asdict(settings))
+    stages = Stages.of_run(spark, folder, "evaluate", width=width, **asdict(settings))
 
     def export_test() -> int:
         return export_frequent(count_positions(occurrences(replay_games(dedup_games(copies)))), f"{folder}/test")
@@ -188,8 +189,9 @@ def audit_checkpoints(weights: DataFrame, folder: str) -> DataFrame:
     spark = weights.sparkSession
     names = [row.model_name for row in weights.select("model_name").distinct().collect()]
     paths = {name: f"{folder}/model-{quote(name, safe='')}" for name in names}
-    for name, path in paths.items():
-        write_weights(scan_in_parallel(weights.where(F.col("model_name") == name)), path)
+    with small_files_split(spark):
+        for name, path in paths.items():
+            write_weights(weights.where(F.col("model_name") == name), path)
     described = describe_tensors(read_weights(spark, *paths.values()))
     tensors = described.collect()
     for name in names:

@@ -121,10 +121,11 @@ def test_damaged_weights_are_refused(stored, tensor, damage):
         check_description(describe_tensors(damage(stored)).collect())
 
 
-@pytest.mark.parametrize("steps_per_leg, legs", [(2000, 1), (2, 2)])
+@pytest.mark.parametrize("steps_per_leg, legs", [(2000, 1), (2, 2), (1, 4)])
 def test_an_epoch_is_plain_passes_over_the_shards_averaged_after_each_leg(examples, steps_per_leg, legs):
     trainer = Trainer(examples.where("row_id < 300"), Settings(seed=3, shards=3, steps_per_leg=steps_per_leg))
-    start, dealt = trainer.start(random_network(WIDTH)), [leg.toArrow().sort_by("draw") for leg in trainer.deal(1)]
+    start, dealt = trainer.start(random_network(WIDTH)), trainer.deal(1).toArrow().sort_by("draw")
+    dealt = [dealt.filter(dealt["leg"].to_numpy() == leg) for leg in range(trainer.legs)]
     assert len(dealt) == legs
     assert sorted(row_id for leg in dealt for row_id in leg["row_id"].to_pylist()) == list(range(300))
 
