@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions import fen, pgn
 from plyworks.functions.outcomes import FREQUENT_ABOVE, pooled, subtotals, tally
-from plyworks.operators.replay import occurrences, visits
+from plyworks.operators.replay import occurrences, stop_columns, stopped_early, visits
 from plyworks.operators.rows import filter_afterwards, top_rows
 
 STATS_SCHEMA = "position string, total bigint, result double"
@@ -28,6 +28,14 @@ def monthly_stats(replayed: DataFrame) -> DataFrame:
     return count_positions(occurrences(replayed, ["month_key"]), ["month_key"])
 
 
+def monthly_stats_and_rejects(replayed: DataFrame) -> DataFrame:
+    """`monthly_stats`, and from the same pass a row for each game that stopped early, described in `rejected`."""
+    positions = F.when(stopped_early(), F.array_append("positions", None)).otherwise(F.col("positions"))
+    rejected = F.when(F.isnull("position"), F.struct("uuid", "pgn", *stop_columns()))
+    boards = replayed.withColumn("position", F.explode(positions)).withColumn("rejected", rejected)
+    return count_positions(boards, ["month_key", "rejected"])
+
+
 def position_stats(replayed: DataFrame) -> DataFrame:
     """From `replay_games`: statistics with the number of distinct games and of each outcome."""
     counts = [F.count("*").alias("total"), F.count_if("first_visit").alias("games"), *tally()]

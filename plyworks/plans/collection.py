@@ -12,7 +12,7 @@ from plyworks.operators.roster import DEFAULT_TITLES, title_holders
 from plyworks.plans.stages import Stages
 from plyworks.sources.csv_files import write_roster
 from plyworks.sources.files import measure_while, overwrite_table
-from plyworks.sources.monthly import MonthlyTable, check_months, months_in
+from plyworks.sources.monthly import GameStore, MonthlyTable, check_months, months_in
 from plyworks.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
@@ -51,34 +51,36 @@ def audit_archives(archives: DataFrame, quarantine_path: str) -> DataFrame:
     return archive_audit(classified)
 
 
-def upsert_games(store: MonthlyTable, crawl: DataFrame, work_folder: str) -> tuple[DataFrame, list[str]]:
+def changed_games(store: GameStore, crawl: DataFrame) -> DataFrame:
+    """The crawled games that are new or differ, with their `action`. No stored text is read."""
+    stored = store.read().select("uuid", "month_key", "digest").toDF("uuid", "stored_month", "stored_digest")
+    compared = store.with_digest(dedup_games(crawl)).join(stored, "uuid", "left")
+    return compared.where(~F.col("digest").eqNullSafe(F.col("stored_digest"))).select(
+        "uuid",
+        F.coalesce("stored_month", "month_key").alias("month_key"),
+        "pgn",
+        F.when(F.isnull("stored_month"), "inserted").otherwise("updated").alias("action"),
+    )
+
+
+def upsert_games(store: GameStore, crawl: DataFrame, work_folder: str) -> tuple[DataFrame, list[str]]:
     """Merge crawled games into a store that holds each `uuid` once.
 
     A new game is inserted. A stored game whose text differs takes the new text and stays in its month.
     Returns those games with their `action`, and the months that changed and so need new statistics.
 
-    Stored texts are compared by digest, and only the changed months are rewritten. They are prepared in
-    full in `work_folder` first, so that calling again with the same folder completes a stopped upsert.
+    Only the changed months are rewritten. They are prepared in full in `work_folder` first, so that calling
+    again with the same folder completes a stopped upsert. After a finished one, it starts a new upsert.
     """
-    spark, stages = store.spark, Stages(store.spark, work_folder, store=store.root)
-    changes_path, months_path = f"{work_folder}/changes", f"{work_folder}/months"
+    spark, stages = store.spark, Stages.of_run(store.spark, work_folder, "publish", store=store.root)
+    changes_path, months_path = f"{stages.folder}/changes", f"{stages.folder}/months"
 
     def prepare() -> list[str]:
-        if hidden := store.unfinished():
-            raise RuntimeError(f"{store.root} has the unfinished months {hidden}; complete the stopped job first")
-        digest = F.sha2("pgn", 256)
-        stored = store.read().select("uuid", F.col("month_key").alias("stored_month"), digest.alias("stored_digest"))
-        compared = dedup_games(crawl).join(stored, "uuid", "left")
-        differing = compared.where(~digest.eqNullSafe(F.col("stored_digest"))).select(
-            "uuid",
-            F.coalesce("stored_month", "month_key").alias("month_key"),
-            "pgn",
-            F.when(F.isnull("stored_month"), "inserted").otherwise("updated").alias("action"),
-        )
-        changes = overwrite_table(differing, changes_path)
+        store.check_finished()
+        changes = overwrite_table(changed_games(store, crawl), changes_path)
         months, updated = months_in(changes), changes.where(F.col("action") == "updated").select("uuid")
         kept = store.read(months).join(updated, "uuid", "left_anti").withColumn("action", F.lit("unchanged"))
-        overwrite_table(kept.unionByName(changes), months_path)
+        overwrite_table(kept.drop("digest").unionByName(changes), months_path)
         return months
 
     months = stages.once("prepare", prepare)

@@ -17,14 +17,14 @@ log = logging.getLogger(__name__)
 
 
 def merge_all(store: MonthlyTable, path: str) -> DataFrame:
-    """Overwrite a table with all finished months merged, and return it."""
-    if hidden := store.unfinished():
-        log.warning("leaving out the unfinished months %s of %s", hidden, store.root)
+    """Overwrite a table with all months merged, and return it. A store with an unfinished month is refused."""
+    store.check_finished()
     return overwrite_table(merge_stats(store.read()), path)
 
 
 def merge_months(store: MonthlyTable, months: Sequence[str], path: str) -> tuple[DataFrame, list[str]]:
-    """Overwrite a table with the listed months merged, each once. Return it and the months not found."""
+    """Overwrite a table with the listed months merged, each once. Return it and the months never written."""
+    store.check_finished(months)
     finished = store.finished(months)
     if missing := [month for month in check_months(months) if month not in finished]:
         log.warning("%s has no statistics for %s", store.root, missing)

@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.operators.games import dedup_within_months
-from plyworks.operators.replay import rejects, replay_games, stopped_early
+from plyworks.operators.replay import replay_games
 from plyworks.operators.roster import DEFAULT_TITLES, check_titles
-from plyworks.operators.statistics import STATS_SCHEMA, monthly_stats
+from plyworks.operators.statistics import STATS_SCHEMA, monthly_stats, monthly_stats_and_rejects
 from plyworks.plans.collection import collect_games, collect_roster
 from plyworks.plans.stages import Stages
-from plyworks.sources.csv_files import read_roster
+from plyworks.sources.csv_files import read_written_roster
 from plyworks.sources.monthly import GameFiles, MonthlyTable, check_months, month_key
-from plyworks.sources.scratch import checkpoint
 from plyworks.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -43,11 +42,15 @@ def build_months(
     """
     replayed = replay_months(copies, months)
     if quarantine:
-        only_if_stopped = {column: F.when(stopped_early(), F.col(column)) for column in ("pgn", "moves")}
-        needed = replayed.select("month_key", "uuid", "pgn", "moves", "result", "reject", "positions")
-        replayed = checkpoint(needed.withColumns(only_if_stopped))
-        log.info("games quarantined: %s", quarantine.overwrite(rejects(replayed, ["month_key", "uuid", "pgn"]), months))
-    positions = store.overwrite(monthly_stats(replayed), months, **note)
+        counted = monthly_stats_and_rejects(replayed).persist()
+        try:
+            rejected = counted.where(F.isnull("position")).select("month_key", "rejected.*")
+            log.info("games quarantined: %s", quarantine.overwrite(rejected, months))
+            positions = store.overwrite(counted.where(F.isnotnull("position")), months, **note)
+        finally:
+            counted.unpersist()
+    else:
+        positions = store.overwrite(monthly_stats(replayed), months, **note)
     log.info("positions written to %s: %s", store.root, positions)
     return positions
 
@@ -78,11 +81,12 @@ def roster_to_stats(
 ) -> dict[str, int]:
     """Run everything from the title lists to monthly statistics, and return the count at each stage.
 
-    `output_dir` receives `roster`, `games`, `quarantine` and `stats`. Called again after a stop, the
-    job takes up at the first stage that had not finished.
+    `output_dir` receives `roster`, `games`, `quarantine` and `stats`, and can be used for run after run: each
+    replaces the roster and its own months. Called again after a stop, with the same arguments, the job takes
+    up at the first stage that had not finished.
     """
     titles, months = check_titles(titles), check_months(months)
-    stages = Stages(spark, output_dir, data_dir=data_dir, titles=titles, months=months)
+    stages = Stages.of_run(spark, output_dir, "stats", data_dir=data_dir, titles=titles, months=months)
     roster_path, files = f"{output_dir}/roster", GameFiles(spark, f"{output_dir}/games")
 
     def roster() -> int:
@@ -90,7 +94,7 @@ def roster_to_stats(
 
     def games() -> dict[str, int]:
         archives = read_table(spark, data_dir, "player_archives")
-        return collect_games(archives, read_roster(spark, roster_path), files, months)
+        return collect_games(archives, read_written_roster(spark, roster_path), files, months)
 
     def stats() -> int:
         outputs = stats_store(spark, f"{output_dir}/stats"), quarantine_store(spark, f"{output_dir}/quarantine")

@@ -9,7 +9,7 @@ from plyworks.operators.roster import DEFAULT_TITLES
 from plyworks.plans import collection, datasets
 from plyworks.queries.inputs import distinct_games, listed_roster
 from plyworks.sources import csv_files
-from plyworks.sources.monthly import GameFiles, MonthlyTable, months_in
+from plyworks.sources.monthly import GameFiles, GameStore, months_in
 from plyworks.sources.scratch import new_folder
 from plyworks.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def collect_roster(spark: SparkSession, data_dir: str, titles: Sequence[str] = D
     """
     path = new_folder(spark, "roster")
     collection.collect_roster(read_table(spark, data_dir, "title_lists"), path, titles)
-    return csv_files.read_roster(spark, path)
+    return csv_files.read_written_roster(spark, path)
 
 
 def read_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,12 +92,13 @@ def upsert_game_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: uuid, month_key, pgn, action.
     """
-    store = MonthlyTable(spark, new_folder(spark, "game-store"), csv_files.GAMES_SCHEMA)
+    store = GameStore(spark, new_folder(spark, "game-store"))
     store.overwrite(distinct_games(spark, data_dir), months_in(read_table(spark, data_dir, "raw_games")))
     wanted = archives.roster_archives(_responses(spark, data_dir), listed_roster(spark, data_dir))
     crawl = archives.rated_games(archives.parse_archives(wanted))
     changes, _ = collection.upsert_games(store, crawl, new_folder(spark, "game-upsert"))
-    return store.read().join(changes.select("uuid", "action"), "uuid", "left").fillna({"action": "unchanged"})
+    games = store.read().drop("digest")
+    return games.join(changes.select("uuid", "action"), "uuid", "left").fillna({"action": "unchanged"})
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Building, redoing and merging the monthly statistics."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,15 @@ from plyworks.operators.rows import report
 from plyworks.operators.statistics import monthly_stats
 from plyworks.plans import merging, monthly
 from plyworks.sources.monthly import GameFiles, MonthlyTable, months_in
-from plyworks.sources.scratch import new_folder
+from plyworks.sources.scratch import new_folder, scratch_table
 from plyworks.sources.tables import read_table
 
 # The default selection. Neither its order nor its repeated month makes any difference.
 SELECTED_MONTHS = ("2024-08", "2024-07", "2024-06", "2024-05", "2024-04", "2024-03", "2024-02", "2024-01", "2024-08")
 
+# The default schedule: the month of each run, and when it takes place. The last comes after all has landed.
+RUNS = (("2025-03", datetime(2025, 4, 1, tzinfo=UTC)), ("2025-04", datetime(2025, 5, 1, tzinfo=UTC)), ("2025-03", None))
+
 
 def _new_store(spark: SparkSession) -> MonthlyTable:
     return monthly.stats_store(spark, new_folder(spark, "monthly-stats"))
@@ -52,6 +57,25 @@ def roster_to_monthly_stats(spark: SparkSession, data_dir: str, titles: Sequence
     return monthly.stats_store(spark, f"{folder}/stats").read()
 
 
+def run_month_after_month(
+    spark: SparkSession, data_dir: str, runs: Sequence[tuple[str, datetime | None]] = RUNS
+) -> DataFrame:
+    """Several runs into one folder, each on the responses fetched by its time, and all statistics after each.
+
+    Columns: run_no, month_key, position, total, result.
+    """
+    landing, output = new_folder(spark, "landing"), new_folder(spark, "run")
+    store, landed, snapshots = monthly.stats_store(spark, f"{output}/stats"), F.lit(False), []
+    for number, (month, time) in enumerate(runs, 1):
+        before, landed = landed, F.col("fetched_at") < time if time else F.lit(True)
+        for name in ("title_lists", "player_archives"):
+            arrivals = read_table(spark, data_dir, name).where(landed & ~before)
+            arrivals.write.parquet(f"{landing}/{name}.parquet", "append")
+        monthly.roster_to_stats(spark, landing, output, [month])
+        snapshots.append(scratch_table(store.read().select(F.lit(number).alias("run_no"), "*")))
+    return reduce(DataFrame.union, snapshots)
+
+
 def rebuild_one_month(spark: SparkSession, data_dir: str, year: int = 2025, month: int = 3) -> DataFrame:
     """Build every month from the games that landed within it, then redo one month with its late games too.
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plyworks.functions.text import count_of
+from plyworks.operators.roster import roster_names
 from plyworks.sources.files import count_while
 
 GAMES_SCHEMA = "uuid string, pgn string"
@@ -32,7 +34,12 @@ def write_roster(roster: DataFrame, path: str) -> int:
 
 
 def read_roster(spark: SparkSession, path: str) -> DataFrame:
-    """Read a roster whose lines end in LF or CRLF. The two numbers after each name have no meaning."""
+    """The `username` on each line of a roster that may have been edited by hand. A faulty line spoils no other."""
+    return roster_names(spark.read.text(path).toDF("line"))
+
+
+def read_written_roster(spark: SparkSession, path: str) -> DataFrame:
+    """Exactly what `write_roster` wrote, names with line ends included. The two numbers have no meaning."""
     lines = spark.read.schema("username string, c1 string, c2 string").options(**_HEADERLESS).csv(path)
     return lines.withColumns({number: F.col(number).try_cast("int") for number in ("c1", "c2")}).fillna("")
 
@@ -52,9 +59,18 @@ def write_labelled(labelled: DataFrame, path: str, single_file: bool = False) ->
     return count_while(records, lambda rows: rows.write.options(**_STANDARD).csv(path, mode="overwrite", header=True))
 
 
-def read_labelled(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share one header, finding the columns by name. Bad numbers become null."""
-    texts = spark.read.options(**_STANDARD).csv(path, header=True, enforceSchema=False, nullValue=_NEVER_WRITTEN)
+def read_labelled(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
+    """Read CSV files that share one header, finding the columns by name. Bad numbers become null.
+
+    Large files are split among tasks, unless they are `multiline`: some quoted field holds a line end. If
+    that is not given, the lines are first searched, in parallel, for one that leaves a quote open.
+    """
+    if multiline is None:
+        # A record that begins with U+FEFF would lose it where it begins a split, so it counts too.
+        unsafe = (count_of("value", '"') % 2 == 1) | F.col("value").startswith("\ufeff")
+        multiline = spark.read.text(path).where(unsafe).count() > 0
+    reader = spark.read.options(**_STANDARD).option("multiLine", multiline)
+    texts = reader.csv(path, header=True, enforceSchema=False, nullValue=_NEVER_WRITTEN)
     if missing := [name for name in ("position", "result") if name not in texts.columns]:
         raise ValueError(f"the header of {path} lacks {' and '.join(missing)}")
     numbers = {name: F.col(name).try_cast(kind) for name, kind in LABELLED_TYPES.items() if name in texts.columns}

@@ -1,17 +1,19 @@
 """A Parquet table that takes upserts atomically and exactly once."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plyworks.operators.joins import fits_broadcast
 from plyworks.sources.files import count_while, list_folder, read_marker, write_marker
 
 MAX_PARTS = 256
 
 
 class KeyedTable:
-    """A table whose `merge` function turns any rows with the same key into the one row that they mean.
+    """A table whose `merge` function turns any rows with the same first column into the rows that they mean.
 
     Rewriting a huge table for every small upsert would cost far more than the upsert. So an upsert
     normally stores only its own rows, and readers apply `merge`. Once such parts hold as many rows as
@@ -34,7 +36,7 @@ class KeyedTable:
             self._version += 1
         return read_marker(self.spark, self._marker(self._version)) or {"version": 0, "parts": {}, "applied": {}}
 
-    def _stored(self, spark: SparkSession, parts: dict[str, int]) -> DataFrame:
+    def _stored(self, spark: SparkSession, parts: Iterable[str]) -> DataFrame:
         return spark.read.schema(self._schema).parquet(*(f"{self.root}/{part}" for part in parts))
 
     def applied(self) -> dict[str, int]:
@@ -42,9 +44,17 @@ class KeyedTable:
         return self._latest()["applied"]
 
     def read(self) -> DataFrame:
-        parts = self._latest()["parts"]
-        stored = self._stored(self.spark, parts)
-        return self._merge(stored) if len(parts) > 1 else stored
+        """While the keys of the later parts fit in a broadcast, no row with any other key is shuffled."""
+        parts = list(self._latest()["parts"])
+        base, later = self._stored(self.spark, parts[:1]), self._stored(self.spark, parts[1:])
+        if len(parts) <= 1:
+            return base
+        keys = later.select(later[0].alias("changed_key"))
+        if not fits_broadcast(keys):
+            return self._merge(base.union(later))
+        is_changed = base[0].eqNullSafe(F.col("changed_key"))
+        changed, unchanged = (base.join(F.broadcast(keys), is_changed, how) for how in ("left_semi", "left_anti"))
+        return unchanged.unionByName(self._merge(changed.union(later)))
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs. They can be removed once earlier readers have ended."""

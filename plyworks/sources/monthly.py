@@ -1,7 +1,7 @@
 """Tables kept as one folder per month, `year=2025/month=03`, so that any month can be redone alone."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from plyworks.sources.csv_files import GAMES_DIALECT, GAMES_SCHEMA
 from plyworks.sources.files import list_folder, measure_while, read_marker, write_marker
 
+MONTHS_PER_TASK = 12  # with more, rows are first gathered by month, or every task would write a file in each
+
 _FINISHED = "_FINISHED"
 
 
@@ -61,6 +63,11 @@ class MonthlyTable:
         """The months that are being written, or whose writer was stopped."""
         return sorted(set(self._started()) - self.finished().keys())
 
+    def check_finished(self, months: Collection[str] | None = None) -> None:
+        """Fail if any month, or any of those given, is unfinished. What is built without it would be partial."""
+        if hidden := [month for month in self.unfinished() if months is None or month in months]:
+            raise RuntimeError(f"{self.root} has the unfinished months {hidden}; complete the stopped job first")
+
     def finished(self, months: Iterable[str] | None = None) -> dict[str, dict]:
         """The finished months, of all or of those given, each with the note that it was finished with."""
         months = self._started() if months is None else months
@@ -78,6 +85,8 @@ class MonthlyTable:
         if not (months := check_months(months)):
             return {}
         rows = frame.where(F.col("month_key").isin(months)).select("month_key", *StructType.fromDDL(self._schema).names)
+        if len(months) > MONTHS_PER_TASK:
+            rows = rows.hint("rebalance", "month_key")
 
         def write(observed: DataFrame) -> None:
             writer = split_month_key(observed).write.option("partitionOverwriteMode", "dynamic")
@@ -108,3 +117,17 @@ class GameFiles(MonthlyTable):
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         return super().read(months).fillna("", ["uuid", "pgn"])
+
+
+class GameStore(MonthlyTable):
+    """Games as Parquet, each with the `digest` of its text, so that they can be compared without being read."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, f"{GAMES_SCHEMA}, digest binary")
+
+    @staticmethod
+    def with_digest(games: DataFrame) -> DataFrame:
+        return games.withColumn("digest", F.unhex(F.sha2("pgn", 256)))
+
+    def write_files(self, frame: DataFrame, months: Iterable[str]) -> dict[str, int]:
+        return super().write_files(self.with_digest(frame), months)

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_GAME_COPIES = "uuid string, pgn string, username string, month_key string, landed_at timestamp_ltz"
 _LABELLED_POSITIONS = "row_id bigint, position string, total bigint, result double"
 
 SCHEMAS = {
     "title_lists": "list_id bigint, title string, fetched_at timestamp_ltz, payload string",
     "roster_lines": "line_no bigint, line string",
     "player_archives": "fetch_id bigint, username string, month_key string, fetched_at timestamp_ltz, payload string",
-    "raw_games": "uuid string, pgn string, username string, month_key string, landed_at timestamp_ltz",
+    "raw_games": _GAME_COPIES,
+    "variant_games": _GAME_COPIES,
     "stats_history": "position string, total bigint, result double, month_key string, batch_id bigint",
     "train_positions": _LABELLED_POSITIONS,
     "test_positions": _LABELLED_POSITIONS,

@@ -2,18 +2,21 @@
 
 import csv
 import random
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from plyworks.operators.rows import report
 from plyworks.operators.statistics import STATS_SCHEMA, merge_stats
+from plyworks.session import setting
 from plyworks.sources import csv_files, downloads, keyed
 from plyworks.sources.files import read_marker, write_marker
 from plyworks.sources.keyed import KeyedTable
 from plyworks.sources.monthly import GameFiles, MonthlyTable, check_months
-from plyworks.sources.scratch import checkpoint, new_folder
+from plyworks.sources.scratch import Workspace, checkpoint, new_folder
 from plyworks.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows, rows_of
 from tests.stops import Stop, files_in, stop_at
@@ -49,14 +52,29 @@ def test_files_written_by_the_csv_module_are_read(spark, tmp_path):
         with open(tmp_path / f"{name}.csv", "w", newline="") as file:
             csv.writer(file).writerows(rows)
     assert_same_rows(csv_files.read_games(spark, f"{tmp_path}/games.csv"), games)
-    assert_same_rows(csv_files.read_roster(spark, f"{tmp_path}/roster.csv"), roster)
+    assert_same_rows(csv_files.read_roster(spark, f"{tmp_path}/roster.csv"), [line[:1] for line in roster])
     assert_same_rows(csv_files.read_labelled(spark, f"{tmp_path}/labelled.csv"), [labelled[1], (None, "x")])
 
 
 def test_rosters_keep_every_character(spark, tmp_path):
     names = [name for name in awkward_texts() if name]
     assert csv_files.write_roster(report(spark, zip(names), "username string"), str(tmp_path)) == len(names)
-    assert_same_rows(csv_files.read_roster(spark, str(tmp_path)), [(name, 0, 0) for name in names])
+    assert_same_rows(csv_files.read_written_roster(spark, str(tmp_path)), [(name, 0, 0) for name in names])
+
+
+def test_a_faulty_line_of_a_roster_spoils_no_other(spark, tmp_path):
+    (tmp_path / "roster.csv").write_bytes(b'a,0,0\r\n\r\nb\r\n"open,0,0\nc,0,0')
+    assert rows_of(csv_files.read_roster(spark, str(tmp_path))) == [("a",), ("b",), ("open,0,0",), ("c",)]
+
+
+def test_one_labelled_file_without_line_ends_in_fields_is_read_by_several_tasks(spark, tmp_path):
+    texts = [text for text in awkward_texts() if not re.search("^\ufeff|[\r\n]", text)]
+    rows = [(text, row, 0.5) for row, text in enumerate(texts)] + [(None, None, None)]
+    csv_files.write_labelled(report(spark, rows, STATS_SCHEMA), str(tmp_path), single_file=True)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "1000"):
+        labelled = csv_files.read_labelled(spark, str(tmp_path))
+        assert len(set(rows_of(labelled.select(F.spark_partition_id())))) > 2
+        assert_same_rows(labelled, rows)
 
 
 def test_labelled_files_keep_every_value(spark, tmp_path):
@@ -153,6 +171,14 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert len(files_in(shared)) > len(before)
 
 
+def test_a_workspace_removes_its_own_tables_and_keeps_its_results(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with Workspace(spark) as workspace:
+        result = workspace.result(workspace.table(spark.range(3)))
+        assert list(shared.glob("workspace-*"))
+    assert result.count() == 3 and not list(shared.glob("workspace-*"))
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         stand_in = Mock()
