@@ -8,8 +8,8 @@ a game's boards, taken here with a window:
 - Three-check: the third check wins. The checks that each side still needs end the position: `3+2`.
 - King of the Hill: a king that reaches one of the four centre squares wins.
 
-A game stops before a drop from an empty pocket, and before any move made after it was won. Games of
-other variants give no rows.
+Every variant game is either replayed to its end or given a reason: `other_variant` or `bad_start` for a
+whole game, and `bad_move` or `move_after_win` for the rest of one.
 """
 
 from collections.abc import Sequence
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions import fen, moves, pgn
 from plyworks.functions.text import count_of
-from plyworks.operators.replay import is_playable
+from plyworks.operators.replay import is_playable, is_variant
 from plyworks.operators.rows import explode_numbered
 
 CRAZYHOUSE, THREE_CHECK, KING_OF_THE_HILL = "Crazyhouse", "Three-check", "King of the Hill"
@@ -40,31 +40,41 @@ _CENTRE = (27, 28, 35, 36)  # d4, e4, d5 and e5
 
 
 def _variant_boards(games: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per board, and one without a position where the ordinary rules stop a game."""
     spelling = F.translate(F.lower(pgn.tag("header", "Variant")), " -", "")
     variant = F.try_element_at(F.create_map(*(F.lit(text) for pair in _SPELLINGS.items() for text in pair)), spelling)
-    chosen = games.withColumn("header", pgn.header("pgn")).withColumn("variant", variant).where(F.isnotnull("variant"))
     parts = (
-        chosen.withColumn("line", pgn.main_line("pgn", "header"))
+        games.withColumn("header", pgn.header("pgn"))
+        .where(is_variant("header"))
+        .withColumns({"variant": variant, "line": pgn.main_line("pgn", "header")})
+        .withColumn("moves", pgn.moves("line"))
         .withColumn("start_fen", F.coalesce(pgn.tag("header", "FEN"), F.lit(fen.START_FEN)))
         .withColumn("plain_fen", F.regexp_replace("start_fen", f"{_POCKETS}|{_CHECKS_NEEDED}", ""))
     )
-    start = F.when(is_playable(F.col("plain_fen")), fen.position_of(fen.fields("plain_fen")))
+    playable = F.isnotnull("variant") & is_playable(F.col("plain_fen"))
+    start = F.when(playable, fen.position_of(fen.fields("plain_fen")))
     replayed = parts.select(
         *key,
-        "variant",
+        F.coalesce("variant", pgn.tag("header", "Variant")).alias("variant"),
+        "moves",
         pgn.outcome("header", "line").alias("result"),
         F.regexp_extract("start_fen", _POCKETS, 1).alias("first_pockets"),
         *(
             F.coalesce(F.regexp_extract("start_fen", _CHECKS_NEEDED, group).try_cast("int"), F.lit(3)).alias(name)
             for group, name in ((1, "white_needs"), (2, "black_needs"))
         ),
-        moves.replay_with_drops(start, pgn.moves("line")).alias("boards"),
+        moves.replay_with_drops(start, "moves").alias("boards"),
     )
-    return explode_numbered(replayed, "boards", "ply", "board").select("*", "board.*").drop("boards", "board")
+    boards = F.when(F.size("boards") <= F.size("moves"), F.array_append("boards", None)).otherwise(F.col("boards"))
+    rows = explode_numbered(replayed.withColumn("boards", boards), "boards", "ply", "board")
+    return rows.select("*", "board.*", F.get("moves", F.col("ply") - 1).alias("move")).drop("boards", "board", "moves")
 
 
-def variant_positions(games: DataFrame, key: Sequence[str] = ("uuid",)) -> DataFrame:
-    """One row per variant game and ply: the game's `key`, `variant`, `ply`, `position` and `result`."""
+def replay_variants(games: DataFrame, key: Sequence[str] = ("uuid",)) -> DataFrame:
+    """One row per variant game and ply: the game's `key`, `variant`, `ply`, `move`, `position` and `result`.
+
+    A game that cannot be replayed to its end has a last row with a `reason` instead of a position.
+    """
     game = Window.partitionBy(*key).orderBy("ply")
     variant = F.col("variant")
 
@@ -91,7 +101,13 @@ def variant_positions(games: DataFrame, key: Sequence[str] = ("uuid",)) -> DataF
     on_the_hill = fen.squares("position").rlike("|".join(f"^.{{{square}}}[Kk]" for square in _CENTRE))
     third_check = F.least("white_needs", "black_needs") <= 0
     won = F.when(variant == THREE_CHECK, third_check).when(variant == KING_OF_THE_HILL, on_the_hill)
-    faults = F.count_if(illegal).over(game) + F.count_if(won).over(game.rowsBetween(Window.unboundedPreceding, -1))
+    reason = (
+        F.when(~variant.isin(CRAZYHOUSE, THREE_CHECK, KING_OF_THE_HILL), "other_variant")
+        .when(F.isnull("position") & (F.col("ply") == 0), "bad_start")
+        .when(F.lag(won).over(game), "move_after_win")
+        .when(F.isnull("position") | illegal, "bad_move")
+    )
+    earlier_faults = F.count("reason").over(game.rowsBetween(Window.unboundedPreceding, -1))
 
     pockets = F.array_join(F.zip_with(F.lit(list(_POCKET_ORDER)), "pockets", F.repeat), "")
     unmarked = F.replace("position", F.lit("~"))
@@ -100,5 +116,6 @@ def variant_positions(games: DataFrame, key: Sequence[str] = ("uuid",)) -> DataF
         .when(variant == THREE_CHECK, F.format_string("%s %d+%d", unmarked, "white_needs", "black_needs"))
         .otherwise(unmarked)
     )
-    legal = counted.withColumn("faults", faults).where(F.col("faults") == 0)
-    return legal.select(*key, "variant", "ply", position.alias("position"), "result")
+    reached = counted.withColumn("reason", reason).withColumn("faults", earlier_faults).where(F.col("faults") == 0)
+    position = F.when(F.isnull("reason"), position).alias("position")
+    return reached.select(*key, "variant", "ply", "move", position, "result", "reason")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plyworks.operators import games, replay
-from plyworks.operators.statistics import count_positions
-from plyworks.operators.variants import variant_positions
+from plyworks.plans.search import build_position_index, find_games
+from plyworks.plans.variants import build_variant_stats
 from plyworks.queries.inputs import distinct_games, replayed_games
 from plyworks.sources.files import overwrite_table
 from plyworks.sources.scratch import new_folder
@@ -76,13 +76,38 @@ def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_table(rejected, new_folder(spark, "rejected-games")).drop("pgn")
 
 
+def _variant_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    copies = read_table(spark, data_dir, "raw_games").union(read_table(spark, data_dir, "variant_games"))
+    return build_variant_stats(copies, new_folder(spark, "variant-stats"))
+
+
 def replay_variant_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly position statistics of Crazyhouse, Three-check and King of the Hill, each variant apart.
 
     Columns: month_key, variant, position, total, result.
     """
-    monthly = games.dedup_within_months(read_table(spark, data_dir, "raw_games"))
-    return count_positions(variant_positions(monthly, ["uuid", "month_key"]), ["month_key", "variant"])
+    stats, _ = _variant_tables(spark, data_dir)
+    return stats
+
+
+def variant_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The variant games that those statistics leave out, wholly or from some move on, and why.
+
+    Columns: month_key, variant, uuid, reason, ply, move.
+    """
+    _, quarantined = _variant_tables(spark, data_dir)
+    return quarantined
+
+
+def find_games_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the games by position, and list those that reach a held-out position, with the move that came next.
+
+    Columns: position, uuid, first_ply, next_move, white, black, rating, result.
+    """
+    folder = new_folder(spark, "position-index")
+    build_position_index(distinct_games(spark, data_dir), folder)
+    found, _ = find_games(spark, folder, read_table(spark, data_dir, "test_positions"))
+    return found
 
 
 def game_endings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import multiprocessing
+import re
 from collections import Counter, defaultdict, deque
 from concurrent.futures import ProcessPoolExecutor
 from functools import cache, cached_property
@@ -12,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow.parquet as pq
 
-from plyworks.queries import collection_sql, players_sql
+from plyworks.queries import collection_sql, games_sql, players_sql
 from tests import plain_chess
 from tests.plain_chess import SPACE, START, Board
 
@@ -75,6 +76,17 @@ def forward(network, white_idx, black_idx):
     return float(vector[0])
 
 
+def stored_network(path, model_name):
+    table = pq.read_table(path, filters=[("model_name", "=", model_name)])
+    tensors = table.sort_by("row_no").to_pandas().groupby("tensor")["weights"]
+    return {name: np.stack(rows.to_list()) for name, rows in tensors}
+
+
+def squared_error(network, labelled):
+    errors = [forward(network, *plain_chess.features(row["position"])) - row["result"] for row in labelled]
+    return fmean(error**2 for error in errors) if errors else None
+
+
 class BruteForce:
     def __init__(self, data_dir, sql):
         self._sql, self._read = lambda statement: sql(statement).to_pylist(), {}
@@ -133,9 +145,13 @@ class BruteForce:
 
     @cached_property
     def _network(self):
-        table = pq.read_table(f"{self._data_dir}/model_weights.parquet", filters=[("model_name", "=", "main")])
-        tensors = table.sort_by("row_no").to_pandas().groupby("tensor")["weights"]
-        return {name: np.stack(rows.to_list()) for name, rows in tensors}
+        return stored_network(f"{self._data_dir}/model_weights.parquet", "main")
+
+    @cached_property
+    def samples(self):
+        labelled = (row for row in self._table("test_positions") if row["result"] is not None)
+        valid = (row for row in labelled if plain_chess.read_pieces(row["position"]) is not None)
+        return [row for row in valid if math.isfinite(row["result"])]
 
     @cached_property
     def trainable(self):
@@ -159,16 +175,48 @@ class BruteForce:
             elif len(game.fens) != len(game.moves) + 1:
                 yield uuid, "bad_move", len(game.fens), game.moves[len(game.fens) - 1]
 
+    @cached_property
+    def _variant_games(self):
+        """(month, variant, uuid, game, its boards, why it was rejected whole)"""
+        known, found = {name.lower(): name for name in ("Crazyhouse", "Three-check", "King of the Hill")}, []
+        copies = self._table("raw_games") + self._table("variant_games")
+        self._distinct(copies)
+        for month, rows in grouped((row["month_key"], row) for row in copies).items():
+            for uuid, game in self._distinct(rows).items():
+                if game.reject == "variant":
+                    variant = known.get(game.tags["Variant"].lower())
+                    start = plain_chess.variant_start(game.tags.get("FEN", START))
+                    reason = "other_variant" if not variant else None if start else "bad_start"
+                    boards = [] if reason else list(plain_chess.variant_positions(variant, start, game.moves))
+                    found.append((month, variant or game.tags["Variant"], uuid, game, boards, reason))
+        return found
+
     def replay_variant_games(self):
         boards = grouped(
-            ((month, game.tags["Variant"], position), game.result)
-            for month, copies in grouped((row["month_key"], row) for row in self._table("raw_games")).items()
-            for game in self._distinct(copies).values()
-            if game.tags.get("Variant") in ("Crazyhouse", "Three-check", "King of the Hill")
-            for position in plain_chess.variant_positions(game.tags["Variant"], game.moves)
+            ((month, variant, position), game.result)
+            for month, variant, _, game, boards, _ in self._variant_games
+            for position, _ in boards
         )
         return [(*key, len(outcomes), fmean(outcomes)) for key, outcomes in boards.items()]
 
+    def variant_rejects(self):
+        for *key, game, boards, reason in self._variant_games:
+            if reason:
+                yield *key, reason, None, None
+            elif len(boards) <= len(game.moves):
+                yield *key, "move_after_win" if boards[-1][1] else "bad_move", len(boards), game.moves[len(boards) - 1]
+
+    def find_games_by_position(self):
+        valid = [row["position"] for row in self._table("test_positions")]
+        valid = [plain_chess.words(fen) for fen in valid if plain_chess.read_pieces(fen) is not None]
+        sought = {" ".join((fields + ["", "w", "-", "-"][len(fields) :])[:4]).replace("~", "") for fields in valid}
+        for about in self._sql(games_sql.GAME_METADATA):
+            game = self.games[about["uuid"]]
+            for position in sought.intersection(game.positions):
+                ply = game.positions.index(position)
+                move = game.moves[ply] if ply + 1 < len(game.positions) else None
+                yield position, about["uuid"], ply, move, about["white"], about["black"], about["rating"], game.result
+
     def game_endings(self):
         for uuid, game in self.games.items():
             if game.fens:
@@ -185,10 +233,23 @@ class BruteForce:
     def monthly_position_stats(self):
         return self._by_month(self._table("raw_games"))
 
+    def _roster_games(self, sql):
+        roster = {row["username"].strip(SPACE).lower() for row in sql(collection_sql.GRANDMASTER_ROSTER)}
+        rated = [row for row in sql(collection_sql.ARCHIVE_GAMES) if row["rated"]]
+        return [row for row in rated if row["username"].strip(SPACE).lower() in roster]
+
     def roster_to_monthly_stats(self):
-        roster = {row["username"].strip(SPACE).lower() for row in self._sql(collection_sql.GRANDMASTER_ROSTER)}
-        rated = [row for row in self._sql(collection_sql.ARCHIVE_GAMES) if row["rated"]]
-        return self._by_month([row for row in rated if row["username"].strip(SPACE).lower() in roster])
+        return self._by_month(self._roster_games(self._sql))
+
+    def run_month_after_month(self):
+        def stats(month, before):
+            landed = rf"(SELECT * FROM \1 WHERE fetched_at < TIMESTAMPTZ '{before} 00:00:00+00')"
+            games = self._roster_games(lambda sql: self._sql(re.sub("(title_lists|player_archives)", landed, sql)))
+            return self._by_month([row for row in games if row["month_key"] == month])
+
+        march, april = stats("2025-03", "2025-04-01"), stats("2025-04", "2025-05-01")
+        runs = [march, march + april, stats("2025-03", "2999-01-01") + april]
+        return [(number, *row) for number, rows in enumerate(runs, 1) for row in rows]
 
     def rebuild_one_month(self):
         def counts(row):

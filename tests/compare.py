@@ -39,3 +39,8 @@ def final_plan(frame):
     """Run a query and return the physical plan that it ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def planned(frame):
+    """The physical plan that a query would start with."""
+    return frame._jdf.queryExecution().executedPlan().toString()

@@ -279,16 +279,28 @@ def _with_pockets(board, pockets, promoted):
     return f"{marked}[{''.join(sorted(pockets, key='QRBNPqrbnp'.index))}] {rest}"
 
 
-def variant_positions(variant, moves):
-    """The positions of a Crazyhouse, Three-check or King of the Hill game from the standard start."""
-    board, pockets, promoted, needed = Board.read(START), [], set(), {True: 3, False: 3}
+def variant_start(fen):
+    """The board, pockets, promoted squares and checks still needed in a variant's FEN; None if it is unplayable."""
+    pockets, needed = re.search(r"\[([QRBNPqrbnp]*)\]|$", fen), re.search(r" ([0-3])\+([0-3])|$", fen)
+    plain = fen.replace(pockets[0], "").replace(needed[0], "")
+    if reject_reason(f'[FEN "{plain}"]\n'):
+        return None
+    board = Board.read(plain)
+    as_written = zip(sorted(board.pieces, key=lambda at: (-at[1], at[0])), re.findall("[A-Za-z]~?", words(plain)[0]))
+    promoted = {square for square, letter in as_written if "~" in letter}
+    return board, list(pockets[1] or ""), promoted, {True: int(needed[1] or 3), False: int(needed[2] or 3)}
+
+
+def variant_positions(variant, start, moves):
+    """The positions of a Crazyhouse, Three-check or King of the Hill game, each with whether it has been won."""
+    board, pockets, promoted, needed = start
     for word in [*moves, ""]:
-        if variant == "Crazyhouse":
-            yield _with_pockets(board, pockets, promoted)
-        else:
-            yield board.position() + (f" {needed[True]}+{needed[False]}" if variant == "Three-check" else "")
         on_the_hill = any(board.pieces.get((file, rank)) in ("K", "k") for file in (3, 4) for rank in (3, 4))
         won = {"Three-check": 0 in needed.values(), "King of the Hill": on_the_hill}.get(variant)
+        if variant == "Crazyhouse":
+            yield _with_pockets(board, pockets, promoted), won
+        else:
+            yield board.position() + (f" {needed[True]}+{needed[False]}" if variant == "Three-check" else ""), won
         after = board.play(word) or variant == "Crazyhouse" and _drop(board, word, pockets)
         if won or not after:
             return

@@ -11,7 +11,7 @@ from plyworks.operators.labels import label_histogram, label_summary
 from plyworks.operators.replay import replay_games
 from plyworks.operators.rows import report, values_at_ranks
 from plyworks.operators.statistics import STATS_SCHEMA, frequent_positions, merge_stats
-from plyworks.operators.variants import variant_positions
+from plyworks.operators.variants import replay_variants
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import game
 
@@ -112,7 +112,20 @@ def test_variant_rules(spark):
         ),
         game("e4 d5 exd5 Qxd5 P@e4", Variant="KotH"): (4, "rnb1kbnr/ppp1pppp/8/3q4/8/8/PPPP1PPP/RNBQKBNR w KQkq -"),
     }
-    ignored = [game("e4"), game("e4", Variant="Bughouse"), game("e4", Variant="Crazyhouse", FEN="broken")]
-    games = report(spark, [(pgn, pgn) for pgn in [*last_boards, *ignored]], "uuid string, pgn string")
-    boards = sorted(variant_positions(games).collect(), key=lambda row: row.ply)
-    assert {row.uuid: (row.ply, row.position) for row in boards} == last_boards
+    left_out = [game("e4"), game("e4", Variant="Atomic"), game("e4", Variant="Crazyhouse", FEN="broken")]
+    games = report(spark, [(pgn, pgn) for pgn in [*last_boards, *left_out]], "uuid string, pgn string")
+    boards = sorted(replay_variants(games).collect(), key=lambda row: row.ply)
+    assert {row.uuid: (row.ply, row.position) for row in boards if row.position} == last_boards
+    stops = [row for row in boards if row.reason]
+    assert [[(row.reason, row.move) for row in stops if row.uuid == pgn] for pgn, _ in rows_of(games)] == [
+        [("bad_move", "N@f3")],
+        [],
+        [("bad_move", "P@h1")],
+        [("move_after_win", "Kf7")],
+        [("move_after_win", "Ke7")],
+        [("move_after_win", "a3")],
+        [("bad_move", "P@e4")],
+        [],
+        [("other_variant", None)],
+        [("bad_start", None)],
+    ]

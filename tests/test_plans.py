@@ -4,16 +4,17 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from plyworks.operators.rows import report
 from plyworks.operators.statistics import STATS_SCHEMA
-from plyworks.plans import collection, datasets, merging, monthly
+from plyworks.plans import collection, datasets, merging, monthly, search
 from plyworks.sources import monthly as monthly_sources
-from plyworks.sources.csv_files import GAMES_SCHEMA, read_labelled
-from plyworks.sources.monthly import GameFiles, MonthlyTable
+from plyworks.sources.csv_files import read_labelled
+from plyworks.sources.monthly import GameFiles, GameStore
 from plyworks.sources.tables import SCHEMAS
 from tests.brute_force import START_POSITION
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, planned, rows_of
 from tests.odd_rows import NOON, game
 from tests.stops import Stop, files_in, stop_at
 
@@ -38,12 +39,16 @@ def archives(spark):
     return report(spark, rows, SCHEMAS["player_archives"])
 
 
-def test_a_whole_run_restarts_at_the_stage_that_was_stopped(spark, tmp_path, monkeypatch, archives):
-    data, output, months = f"{tmp_path}/data", f"{tmp_path}/output", ["2025-03", "2025-04"]
+@pytest.fixture
+def data(spark, tmp_path, archives):
     lists = report(spark, [(1, "GM", NOON, '{"players": ["Ann", "bob"]}')], SCHEMAS["title_lists"])
-    lists.write.parquet(f"{data}/title_lists.parquet")
-    archives.write.parquet(f"{data}/player_archives.parquet")
+    lists.write.parquet(f"{tmp_path}/data/title_lists.parquet")
+    archives.write.parquet(f"{tmp_path}/data/player_archives.parquet")
+    return f"{tmp_path}/data"
+
 
+def test_a_whole_run_restarts_at_the_stage_that_was_stopped(spark, tmp_path, monkeypatch, data):
+    output, months = f"{tmp_path}/output", ["2025-03", "2025-04"]
     with stop_at(monkeypatch, monthly, "build_months", afterwards=True), pytest.raises(Stop):
         monthly.roster_to_stats(spark, data, output, months)
     finished = files_in(f"{output}/roster") | files_in(f"{output}/games")
@@ -56,11 +61,35 @@ def test_a_whole_run_restarts_at_the_stage_that_was_stopped(spark, tmp_path, mon
     quarantined = monthly.quarantine_store(spark, f"{output}/quarantine").read()
     assert rows_of(quarantined) == [("2025-03", "broken", BROKEN, "bad_move", 2, "Ke7")]
 
-    everything = files_in(output)
-    assert monthly.roster_to_stats(spark, data, output, months)["positions"] == 2
-    with pytest.raises(ValueError, match="use a new folder"):
-        monthly.roster_to_stats(spark, data, output, months, ["IM"])
-    assert files_in(output) == everything
+
+def test_one_folder_takes_month_after_month_and_a_month_again(spark, tmp_path, monkeypatch, data):
+    output = f"{tmp_path}/output"
+    assert monthly.roster_to_stats(spark, data, output, ["2025-03"])["games"] == 3
+    assert monthly.roster_to_stats(spark, data, output, ["2025-05"])["games"] == 1
+    may = {path: time for path, time in files_in(output).items() if "month=05" in str(path)}
+
+    late = report(spark, [(6, "bob", "2025-03", NOON, archive(late=game("1. d4")))], SCHEMAS["player_archives"])
+    late.write.parquet(f"{data}/player_archives.parquet", "append")
+    with stop_at(monkeypatch, monthly, "build_months"), pytest.raises(Stop):
+        monthly.roster_to_stats(spark, data, output, ["2025-03"])
+    collected = files_in(f"{output}/games")
+    assert monthly.roster_to_stats(spark, data, output, ["2025-03"]) == {"players": 2, "games": 4, "positions": 3}
+    assert may and (may | collected).items() <= files_in(output).items()
+
+    monthly.roster_to_stats(spark, data, f"{tmp_path}/fresh", ["2025-03", "2025-05"])
+    assert_same_rows(*(monthly.stats_store(spark, f"{tmp_path}/{run}/stats").read() for run in ("output", "fresh")))
+
+
+def test_statistics_and_quarantine_need_one_replay_and_leave_nothing_behind(spark, tmp_path):
+    replays, shared = spark.sparkContext.accumulator(0), spark.conf.get("spark.checkpoint.dir")
+    counted = F.udf(lambda pgn: replays.add(1) or pgn).asNondeterministic()
+    copies = report(spark, [("broken", BROKEN, "2025-03"), ("blank", "", "2025-03")], COPIES)
+    copies = copies.withColumn("pgn", counted("pgn"))
+    stores = monthly.stats_store(spark, f"{tmp_path}/stats"), monthly.quarantine_store(spark, f"{tmp_path}/rejects")
+    before = files_in(shared)
+    assert monthly.build_months(copies, ["2025-03"], *stores) == {"2025-03": 2} and stores[1].read().count() == 2
+    assert replays.value == 2 and files_in(shared) == before
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
 @pytest.mark.parametrize("months, titles", [(["2025-3"], ["GM"]), (["2025-03"], ["gm"])])
@@ -93,7 +122,7 @@ def test_a_backfill_redoes_only_the_months_that_were_not_finished(spark, tmp_pat
 
 
 def test_a_stopped_upsert_of_games_loses_nothing(spark, tmp_path, monkeypatch):
-    store = MonthlyTable(spark, f"{tmp_path}/store", GAMES_SCHEMA)
+    store = GameStore(spark, f"{tmp_path}/store")
     stored = [("same", "a", "2025-01"), ("edited", "z", "2025-02"), ("beside", "b", "2025-02")]
     store.overwrite(report(spark, stored, COPIES), ["2025-01", "2025-02"])
     january = files_in(store.folder("2025-01"))
@@ -108,7 +137,8 @@ def test_a_stopped_upsert_of_games_loses_nothing(spark, tmp_path, monkeypatch):
     assert dict(changes.select("uuid", "action").collect()) == {"edited": "updated", "new": "inserted"}
     upserted = [stored[0], stored[2], ("edited", "y", "2025-02"), ("new", "c", "2025-04")]
     assert_same_rows(store.read().select("uuid", "pgn", "month_key"), upserted)
-    assert collection.upsert_games(store, crawl, f"{tmp_path}/again")[1] == []
+    assert collection.upsert_games(store, crawl, f"{tmp_path}/work")[1] == []
+    assert "ReadSchema: struct<uuid:string,digest:binary>" in planned(collection.changed_games(store, crawl))
 
 
 def test_merging_reports_missing_months_and_folds_each_month_in_once(spark, tmp_path):
@@ -126,6 +156,32 @@ def test_merging_reports_missing_months_and_folds_each_month_in_once(spark, tmp_
         merging.fold_in_month(table, store, "2025-09")
 
 
+def test_a_merge_is_refused_while_a_month_is_half_rebuilt(spark, tmp_path, monkeypatch):
+    store, merged = monthly.stats_store(spark, f"{tmp_path}/store"), f"{tmp_path}/merged"
+    rows = report(spark, [("2025-01", "p", 7, 1.0), ("2025-02", "p", 5, 1.0)], f"month_key string, {STATS_SCHEMA}")
+    store.overwrite(rows, ["2025-01", "2025-02"])
+    merging.merge_all(store, merged)
+    with stop_at(monkeypatch, monthly_sources, "write_marker"), pytest.raises(Stop):
+        store.overwrite(rows, ["2025-01"])
+
+    with pytest.raises(RuntimeError, match="unfinished months"):
+        merging.merge_all(store, merged)
+    with pytest.raises(RuntimeError, match="unfinished months"):
+        merging.merge_months(store, ["2025-01", "2025-02"], merged)
+    assert rows_of(spark.read.parquet(merged)) == [("p", 12, 1.0)]
+
+
+def test_searches_use_the_stored_index_and_report_those_without_a_result(spark, tmp_path):
+    searches = [f"{AFTER_E4} 0 1", f" {AFTER_E4}", "8/8/8/8/8/8/8/8", "8/8/8/8/8/8/8/8 w", "broken", None, ""]
+    searches = report(spark, zip(searches), "position string")
+    with pytest.raises(ValueError, match="no finished index"):
+        search.find_games(spark, str(tmp_path), searches)
+    search.build_position_index(report(spark, [("a", game("e4 c5"), ""), ("b", BROKEN, "")], COPIES), str(tmp_path))
+    found, counts = search.find_games(spark, str(tmp_path), searches)
+    assert_same_rows(found.select("uuid", "first_ply", "next_move", "result"), [("a", 1, "c5", 1), ("b", 1, None, -1)])
+    assert counts == {"invalid": 3, "nothing": 2}
+
+
 def test_cleaning_and_making_examples_report_what_they_drop(spark, tmp_path):
     rows = [(1, START_POSITION, 11, 0.5), (2, "broken", 11, 0.5), (3, "8/8/8/8/8/8/8/8", None, None)]
     labelled = report(spark, rows, SCHEMAS["train_positions"])

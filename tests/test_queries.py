@@ -30,7 +30,7 @@ from plyworks.queries import (
 )
 from plyworks.sources.tables import read_table
 from tests import plain_chess
-from tests.brute_force import grouped
+from tests.brute_force import grouped, squared_error, stored_network
 from tests.compare import assert_same_rows, rows_of
 
 STATED_IN_SQL = {
@@ -87,10 +87,13 @@ STATED_BY_BRUTE_FORCE = [
     games.game_positions_nested,
     games.replay_rejects,
     games.replay_variant_games,
+    games.variant_rejects,
+    games.find_games_by_position,
     games.game_endings,
     games.repeated_positions,
     monthly.monthly_position_stats,
     monthly.roster_to_monthly_stats,
+    monthly.run_month_after_month,
     monthly.rebuild_one_month,
     monthly.resume_monthly_backfill,
     monthly.upsert_merged_stats,
@@ -218,16 +221,24 @@ def test_training_lowers_the_loss_below_the_variance_of_the_labels(run, expected
         assert losses[5] < min(*losses[:5], pvariance(row["result"] for row in expected.trainable))
 
 
-def test_resumed_training_goes_on_improving_the_slim_network(run, expected):
+def test_resumed_training_goes_on_improving_the_slim_network(run, expected, data_dir):
     rows = run(training.resume_training).collect()
     assert [row[:3] for row in rows] == [(epoch, 1 + (epoch > 2), len(expected.trainable)) for epoch in range(6)]
     assert {row.start_loss for row in rows} == {rows[0].loss}
+    slim = stored_network(f"{data_dir}/model_weights.parquet", "slim")
+    assert rows[0].start_loss == pytest.approx(squared_error(slim, expected.trainable))
     assert not expected.trainable or rows[5].loss < rows[2].loss < rows[0].loss
 
 
-def test_the_width_with_the_least_held_out_error_is_chosen(run):
-    rows = run(training.compare_network_widths, widths=(32, 4)).collect()
-    assert [(row.width, row.n_weights) for row in rows] == [(4, 329_057), (32, 2_624_609)]
+def test_the_width_with_the_least_held_out_error_is_chosen(run, expected, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "new_folder", lambda *_: str(tmp_path))
+    rows = run(training.compare_network_widths).collect()
+    assert [(row.width, row.n_weights) for row in rows] == [(4, 329_057), (32, 2_624_609), (256, 20_989_025)]
+    for row in rows:
+        saved = stored_network(tmp_path / f"width-{row.width}", f"width-{row.width}")
+        assert (row.examples, row.samples) == (len(expected.trainable), len(expected.samples))
+        assert row.final_loss == pytest.approx(squared_error(saved, expected.trainable))
+        assert row.test_mse == pytest.approx(squared_error(saved, expected.samples))
     assert [row for row in rows if row.chosen] == [min(rows, key=lambda row: row.test_mse or 0)]
     assert all(row.final_loss < row.initial_loss for row in rows if row.examples >= 1000)
 
