@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions import fen
 from plyworks.functions.outcomes import FREQUENT_ABOVE
+from plyworks.operators.joins import LookupJoin
 from plyworks.operators.replay import occurrences
 from plyworks.sources.scratch import checkpoint
 
@@ -50,8 +51,8 @@ def book_main_lines(tree: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
     """From each position of a `frequent_tree`, follow the most played move while it is well tried.
 
     A line stops short of returning to one of its own positions. Each step appends to every open line
-    the line that starts where it ends, so lines of any length take a logarithmic number of joins. Both
-    sides of a join are stored, so adaptive execution can split it where many lines run together.
+    the line that starts where it ends, so lines of any length take a logarithmic number of joins. The
+    positions where many lines run together are salted.
     """
     most_played_first = F.transform(_well_tried(above), lambda move: move.withField("plays", -move["plays"]))
     main = F.slice(F.sort_array(most_played_first), 1, 1)
@@ -69,7 +70,8 @@ def book_main_lines(tree: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
     path = F.array_distinct(walked)
     while not lines.where("open").isEmpty():
         onward = lines.toDF("end", "next_path", "next_moves", "next_open")
-        joined = lines.where("open").withColumn("end", end).join(onward, "end")
+        unfinished = lines.where("open").withColumn("end", end)
+        joined = LookupJoin(unfinished, "end", ["position"], small=False).join(unfinished, onward)
         longer = joined.select(
             "position",
             path.alias("path"),

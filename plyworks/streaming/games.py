@@ -4,8 +4,6 @@ Each game counts once, by its first copy.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +16,15 @@ from plyworks.operators.players import merge_sessions, session_pieces
 from plyworks.operators.replay import occurrences, replay_games
 from plyworks.operators.rows import filter_afterwards
 from plyworks.operators.statistics import STATS_SCHEMA, count_positions, merge_stats
+from plyworks.session import setting
 from plyworks.sources.files import list_folder, read_marker, write_marker
 from plyworks.sources.keyed import KeyedTable
 
 LATE_AFTER_HOURS = 24
 SESSION_PAUSE_SECONDS = 30 * 60
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _with_copy_counts(copies: DataFrame) -> DataFrame:
     """The copies in a micro-batch, and for each of their games a row with the number `ever_seen`.
@@ -50,16 +51,11 @@ def _ended_games(games: DataFrame) -> DataFrame:
     return filter_afterwards(timed, F.isnotnull("ended_at"))
 
 
-@contextmanager
-def _adaptive_execution(stream_session: SparkSession) -> Iterator[None]:
-    """A stateful stream turns adaptive execution off in its own session, also for the work after the state."""
-    key = "spark.sql.adaptive.enabled"
-    before = stream_session.conf.get(key)
-    stream_session.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        stream_session.conf.set(key, before)
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Make RocksDB the session's state store, unless one was chosen. The default keeps every id on the heap."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 class NewGamesJob(ABC):
@@ -82,9 +78,11 @@ class NewGamesJob(ABC):
                 # Spark saves the batch's state only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
                 return
-            with _adaptive_execution(batch.sparkSession):
+            # A stateful stream turns adaptive execution off in its session, also for the work after the state.
+            with setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
                 self.apply(_first_copies(batch), batch_id)
 
+        _keep_state_on_disk(copies.sparkSession)
         stream = _with_copy_counts(copies).writeStream.outputMode("update")
         return stream.foreachBatch(process).option("checkpointLocation", f"{self.folder}/checkpoint")
 

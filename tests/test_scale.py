@@ -6,13 +6,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from plyworks.operators import history, joins
+from plyworks.operators import graph, history, joins
+from plyworks.operators.archives import roster_archives
 from plyworks.operators.joins import LookupJoin, fits_broadcast
 from plyworks.operators.players import strengths
 from plyworks.operators.rows import report
 from plyworks.queries import collection, collection_sql, games, labels, openings, players, players_sql, positions
 from plyworks.sources.scratch import checkpoint
-from tests.compare import assert_same_rows, final_plan, rows_of
+from plyworks.streaming.landing import catch_up, read_landing
+from tests.compare import assert_same_rows, final_plan, planned, rows_of
+from tests.test_operators import TREE
 
 # For each query, its numbers of shuffles and of steps that run in Python.
 COSTS = {
@@ -38,10 +41,6 @@ COSTS = {
 }
 
 
-def planned(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
@@ -68,7 +67,7 @@ def test_no_work_is_shuffled_or_repeated_needlessly(spark, data_dir, query):
     plan = planned(query(spark, data_dir))
     assert (len(re.findall(r"- Exchange ", plan)), len(re.findall(r"EvalPython|MapInArrow", plan))) == COSTS[query]
     assert "BatchEvalPython" not in plan
-    assert plan.count("from_json(") in (0, 2)
+    assert plan.count("from_json(") in (0, 3)
 
 
 def test_scans_are_pruned_and_filtered(spark, data_dir):
@@ -91,6 +90,26 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, nothing_is_small, configure):
     assert max(Counter(rows_of(joined.select(F.spark_partition_id(), "value").drop("value"))).values()) < 600
 
 
+def test_a_busy_player_in_a_stream_is_spread_over_all_tasks(spark, nothing_is_small, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    landed, tasks = spark.range(3000).selectExpr("id AS fetch_id", "if(id < 2000, 'Ann', 'eve') AS username"), Counter()
+    landed.write.parquet(f"{tmp_path}/landing")
+    stream = read_landing(spark, f"{tmp_path}/landing", landed.schema)
+    kept = roster_archives(stream, report(spark, [("ann",)], "username string")).select(F.spark_partition_id())
+    writer = kept.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    catch_up(writer.foreachBatch(lambda batch, _: tasks.update(batch.collect())))
+    assert tasks.total() == 2000 and max(tasks.values()) < 600
+
+
+def test_main_lines_that_run_together_are_spread_over_all_tasks(spark, nothing_is_small, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    joined, join = [], LookupJoin.join
+    monkeypatch.setattr(LookupJoin, "join", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    nodes = [("hub", 0.0, []), *((f"{number}", 0.0, [(11, "hub", "move")]) for number in range(2000))]
+    assert graph.book_main_lines(report(spark, nodes, TREE)).where("end_position = 'hub'").count() == 2001
+    assert max(Counter(rows_of(joined[0].select(F.spark_partition_id()))).values()) < 600
+
+
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, sql, request):
     pairs = checkpoint(players.head_to_head(spark, data_dir))
     broadcast = rows_of(strengths(pairs, steps=2))

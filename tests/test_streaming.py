@@ -49,6 +49,7 @@ def test_one_run_works_through_a_backlog_in_batches_of_limited_size(spark, tmp_p
     job = PositionStats(spark, f"{tmp_path}/job")
     catch_up(job.writer(read_landing(spark, f"{tmp_path}/landing", SCHEMAS["raw_games"], batch_bytes=1)))
     assert job.table.applied() == {"stream": 2}
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/checkpoint/offsets/0").read_text()
     assert rows_of(job.read().drop("position")) == [(2, 0.0)] * 2
 
 
