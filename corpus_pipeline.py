@@ -56,7 +56,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     marked = docs.select(*COLUMNS, F.isnotnull("text").alias("has_text"))
     cleaned = remove_repeated_bytes(marked, length=200, whole_characters=True)
     text, was_cut = F.when(F.col("has_text"), F.col("kept").cast("string")), F.size("spans") > 0
-    cleaned = cleaned.withColumns({"text": text, "n_chars": F.when(was_cut, F.length(text)).otherwise(F.col("n_chars"))})
+    n_chars = F.when(was_cut, F.length(text)).otherwise(F.col("n_chars"))
+    cleaned = cleaned.withColumns({"text": text, "n_chars": n_chars})
     return cleaned.where(~was_cut | F.col("text").rlike(r"\S")).select(COLUMNS)
 
 
