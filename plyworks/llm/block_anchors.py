@@ -162,7 +162,8 @@ class _Anchors:
         def divided(classes: np.ndarray, distances: range) -> list[np.ndarray]:
             steps = [classes]
             for distance in distances:
-                steps.append(pd.factorize(steps[-1] * len(vocabulary) + numbers.take(anchors + distance, mode="clip"))[0])
+                next_words = numbers.take(anchors + distance, mode="clip")
+                steps.append(pd.factorize(steps[-1] * len(vocabulary) + next_words)[0])
             return steps
 
         same_block = divided(np.zeros(len(batch), np.int64), range(self.block))[-1]

@@ -26,7 +26,7 @@ _GUESS_BYTES = 64  # the guess for a longer word is almost surely wrong, so none
 
 def _check_supported(definition: dict) -> None:
     model, cutter = definition["model"], definition["pre_tokenizer"] or {}
-    options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    options = list(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
     options += [token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip")]
     options += [definition["normalizer"], cutter.get("add_prefix_space"), not cutter.get("use_regex", True)]
     if model["type"] != "BPE" or cutter.get("type") != "ByteLevel" or any(options):

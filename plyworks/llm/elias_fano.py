@@ -69,7 +69,8 @@ class EliasFano:
         byte = (totals <= to_skip[:, None]).sum(axis=1)
         to_skip -= totals[rows, byte] - counts[rows, byte]
         bits = np.unpackbits(self.highs[blocks, byte][:, None], axis=1, bitorder="little")
-        return 8 * (blocks * _BLOCK_BYTES + byte) + (bits.cumsum(axis=1, dtype=np.int16) <= to_skip[:, None]).sum(axis=1)
+        bit = (bits.cumsum(axis=1, dtype=np.int16) <= to_skip[:, None]).sum(axis=1)
+        return 8 * (blocks * _BLOCK_BYTES + byte) + bit
 
     def take(self, numbers: np.ndarray) -> np.ndarray:
         """The values at some places, without decoding any other."""

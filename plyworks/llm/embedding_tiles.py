@@ -129,7 +129,9 @@ def _tiles(vectors: DataFrame, block_vectors: int, workspace: Workspace) -> Data
     )
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.93, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
+def near_duplicate_vectors(
+    vectors: DataFrame, threshold: float = 0.93, block_vectors: int = BLOCK_VECTORS
+) -> DataFrame:
     """Link the rows (vec_id, embedding, label) of equal label whose cosine is at least `threshold`.
 
     Returns, for each vector, `vec_id`, `n_links` (others linked directly), `component_id` (the least id it

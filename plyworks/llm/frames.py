@@ -58,7 +58,9 @@ def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def map_batches(frame: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str | StructType) -> DataFrame:
+def map_batches(
+    frame: DataFrame, function: Callable[[Batches], Iterable[Sequence]], schema: str | StructType
+) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns, in the order of `schema`."""
     names, schema = frame.columns, StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)

@@ -50,7 +50,8 @@ class _Lattice:
         self.edges = []  # (words, sources, targets, pieces), by rising source and with no word twice in an entry
         for place in range(lengths.max(initial=0)):
             active = np.flatnonzero(lengths > place)
-            for length, found, pieces in trie.matches(words.data, words.offsets[active] + place, words.offsets[active + 1]):
+            starts, ends = words.offsets[active] + place, words.offsets[active + 1]
+            for length, found, pieces in trie.matches(words.data, starts, ends):
                 sources = self.firsts[active[found]] + place
                 self.edges.append((active[found], sources, sources + length, pieces))
 

@@ -62,7 +62,8 @@ def _votes(texts: DataFrame, notices: DataFrame, phrases: Mapping[str, str]) ->
     index = index.select(_gram(F.col("at")).alias("gram"), "notice", "at")
 
     worded = texts.select("doc_id", _words("text").alias("words"))
-    worded = worded.withColumn("summary", F.struct(F.size("words").alias("n_words"), _mentions(phrases).alias("mentions")))
+    summary = F.struct(F.size("words").alias("n_words"), _mentions(phrases).alias("mentions"))
+    worded = worded.withColumn("summary", summary)
     places = worded.withColumn("place", F.explode(F.sequence(F.lit(-1), F.greatest(last_start, F.lit(-1)))))
     hits = (
         places.withColumn("gram", F.when(place >= 0, _gram(place)))
@@ -139,7 +140,10 @@ def scan_licenses(
 
     A null text has no words. Rows without an id are left out, and rows that share one count once.
     """
-    rows = [(n, notice.label, " ".join(_words_of(notice.marker)), _words_of(notice.text)) for n, notice in enumerate(notices)]
+    rows = [
+        (number, notice.label, " ".join(_words_of(notice.marker)), _words_of(notice.text))
+        for number, notice in enumerate(notices)
+    ]
     if any(len(words) < GRAM_WORDS for *_, words in rows) or not all(map(_words_of, phrases)):
         raise ValueError(f"a notice needs {GRAM_WORDS} words, and a phrase one")
     if sum(len(notice.text.encode()) for notice in notices) > MAX_NOTICE_BYTES:

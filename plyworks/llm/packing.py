@@ -110,10 +110,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces
         bins = best_two_fit(table["length"].to_pylist(), capacity)
         table, firsts = table.take(np.concatenate(bins)), offsets_of(list(map(len, bins)))
         numbers, places = owners(firsts), offsets_of(table["length"].to_numpy())
-        placement = {"sequence_id": numbers * groups + group[0].as_py(), "offset": places[:-1] - places[firsts[numbers]]}
-        return pa.table({"doc_id": table["doc_id"], "piece": table["piece"]} | placement)
+        sequences, offsets = numbers * groups + group[0].as_py(), places[:-1] - places[firsts[numbers]]
+        return pa.table(dict(doc_id=table["doc_id"], piece=table["piece"], sequence_id=sequences, offset=offsets))
 
-    dealt = pieces.select(F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group"), "doc_id", "piece", "length")
+    group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group")
+    dealt = pieces.select(group, "doc_id", "piece", "length")
     placed = dealt.groupBy("group").applyInArrow(pack, "doc_id bigint, piece int, sequence_id bigint, offset bigint")
     return pieces.join(placed, ["doc_id", "piece"])
 

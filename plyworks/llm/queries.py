@@ -80,7 +80,8 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_words(_texts(spark, data_dir), window=35)
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(single_spaced, 256).alias("kept_sha256"))
+    digest = F.sha2(single_spaced, 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", removed.alias("n_removed"), digest)
 
 
 def repeated_byte_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def near_duplicates(texts, width, threshold):
         return (common := len(one & other)) >= threshold * (len(one) + len(other) - common)
 
     by_size = sorted(sets, key=lambda key: len(sets[key]))
-    roots = components(sets, [(one, other) for one, other in combinations(by_size, 2) if linked(sets[one], sets[other])])
+    roots = components(sets, [pair for pair in combinations(by_size, 2) if linked(*map(sets.get, pair))])
     return [(key, len(sets[key]), roots[key], roots[key] == key) for key in sets]
 
 
@@ -93,7 +93,8 @@ def license_mentions(text, phrases):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER))
     wanted = [(phrase.split(), label) for phrase, label in phrases.items()]
     places = range(len(words))
-    return len(words), [(at, label) for at in places for phrase, label in wanted if words[at : at + len(phrase)] == phrase]
+    found = [(at, label) for at in places for phrase, label in wanted if words[at : at + len(phrase)] == phrase]
+    return len(words), found
 
 
 def packed_ids(ids):

@@ -54,7 +54,7 @@ def test_copies_crowds_chains_and_odd_rows(spark):
 
 def test_pairs_at_the_threshold_stay_together_to_the_deepest_level_as_often_as_promised():
     settings, pairs = ChosenPath(shingle_words=1, recall=0.9), 500
-    texts = [" ".join(f"{pair}w{word}" for word in range(first, first + 90)) for pair in range(pairs) for first in (0, 10)]
+    texts = [" ".join(f"{pair}w{at + word}" for word in range(90)) for pair in range(pairs) for at in (0, 10)]
     ids, _, _, sketches, nodes = settings.sketch(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
     rows = np.repeat(ids, settings.trees)
     members = pa.record_batch({"node": nodes.flatten(), "doc_id": rows, "sketch": sketches.take(rows)})

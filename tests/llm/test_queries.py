@@ -93,11 +93,13 @@ def test_stored_token_ids(spark, corpus_dir, word_ids):
 
 def test_document_quality(spark, corpus_dir, texts):
     rows = queries.document_quality(spark, corpus_dir).collect()
-    assert_same_rows([row[:7] for row in rows], [(key, *brute_force.quality_counts(text)) for key, text in texts.items()])
+    wanted = [(key, *brute_force.quality_counts(text)) for key, text in texts.items()]
+    assert_same_rows([row[:7] for row in rows], wanted)
     assert not any(row.kept for row in rows if row.base_failed)
 
     labels = dict(rows_of(pq.read_table(f"{corpus_dir}/labels.parquet", columns=["doc_id", "quality"])))
-    right = [row.kept == labels[row.doc_id] for row in rows if not row.base_failed and labels.get(row.doc_id) is not None]
+    judged = [row for row in rows if not row.base_failed and labels.get(row.doc_id) is not None]
+    right = [row.kept == labels[row.doc_id] for row in judged]
     assert sum(right) >= 0.98 * len(right)
 
 

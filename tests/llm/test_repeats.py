@@ -52,7 +52,8 @@ def test_repeated_bytes(repetitive, length):
 
 
 def test_strings_never_cross_documents_and_spans_can_keep_characters_whole(spark):
-    texts = {1: "1é-same-ä2", 2: "3ĩ-same-ö4", 3: "abcd", 4: "efgh", 5: "abcdefgh"}  # é and ĩ end alike; ä and ö begin so
+    # The bytes of é and ĩ end alike, and those of ä and ö begin alike.
+    texts = {1: "1é-same-ä2", 2: "3ĩ-same-ö4", 3: "abcd", 4: "efgh", 5: "abcdefgh"}
     cleaned = remove_repeated_bytes(documents(spark, texts, 1).sort("doc_id"), 8, whole_characters=True)
     assert_same_rows(cleaned.selectExpr("doc_id", "string(kept)"), (texts | {1: "12", 2: "34"}).items())
 

@@ -55,7 +55,8 @@ def test_odd_documents_can_be_read_out_of_their_sequences(spark, word_tokenizer)
         assert piece.start == len(found[piece.doc_id]) == 100 * piece.piece
         found[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
     assert found == {key: [*ids_of(word_tokenizer, text), 0] for key, text in texts.items()}
-    assert max(map(len, sequences.values())) == 100 and sum(map(len, sequences.values())) == sum(map(len, found.values()))
+    assert max(map(len, sequences.values())) == 100
+    assert sum(map(len, sequences.values())) == sum(map(len, found.values()))
 
 
 @pytest.mark.parametrize("end_id, id_type", [(1, "<u2"), (70_000, "<u4")])
