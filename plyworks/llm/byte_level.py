@@ -8,7 +8,6 @@ stated as rules about neighbouring characters, which NumPy applies ten times fas
 import re
 import sys
 from collections.abc import Sequence
-from functools import cache
 
 import numpy as np
 from tokenizers import Regex, normalizers
@@ -24,7 +23,6 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-@cache
 def _character_classes() -> np.ndarray:
     """The class of each code point, by the tokenizers library's own version of Unicode."""
     classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
