@@ -6,6 +6,8 @@ every row by itself. The later stages leave out rows without an id, and take row
 An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from plyworks.llm.queries import MULTILINGUAL_PIECES, WORD_TOKENIZER
 from plyworks.llm.suffix_sort import remove_repeated_bytes
 from plyworks.llm.tokenizing import DocumentEncoder
 from plyworks.llm.vocabularies import ranked_pieces, tokenizer_file
+from plyworks.session import session_builder
 from plyworks.sources.scratch import Workspace
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -87,3 +90,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for stage in filters:
             docs = workspace.table(stage(spark, docs, sf_dir))
         return workspace.result(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(session_builder().getOrCreate(), arguments.data_dir).write.parquet(arguments.output)
