@@ -81,8 +81,12 @@ class Texts:
 
     def split(self) -> tuple["Texts", np.ndarray]:
         """Each word as a text of its own, and the offsets of each text's words."""
-        words = self.words()
-        return Texts(self.data[~is_space(self.data)], offsets_of(words.ends - words.starts)), words.offsets
+        words, counts = [], [np.zeros(0, np.int64)]
+        for part in self.parts(1 << 18):
+            found = part.words()
+            words.append(Texts(part.data.compress(~is_space(part.data)), offsets_of(found.ends - found.starts)))
+            counts.append(found.counts)
+        return Texts.concatenate(words), offsets_of(np.concatenate(counts))
 
     def hash_slices(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each slice of `data`. None may be empty."""

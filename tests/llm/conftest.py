@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from plyworks.llm.byte_pairs import BytePairCodec
 from plyworks.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from plyworks.llm.tokenizing import DocumentEncoder
 from plyworks.llm.vocabularies import tokenizer_file
 from tests.llm.made_up import ODD_TEXTS
 
@@ -51,3 +52,8 @@ def byte_tokenizer():
 @pytest.fixture(scope="session")
 def codec():
     return BytePairCodec(tokenizer_file(BYTE_TOKENIZER))
+
+
+@pytest.fixture(scope="session")
+def word_encoder():
+    return DocumentEncoder.from_file(tokenizer_file(WORD_TOKENIZER), end_id=0, by_word=True)
