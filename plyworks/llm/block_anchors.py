@@ -210,10 +210,11 @@ def remove_repeated_words(docs: DataFrame, window: int = 35, bucket_runs: int =
 
     Words are separated by ASCII white space and compared exactly. All occurrences go, each word with the
     white space after it. Every document gets its remaining `text`, its former `n_words`, and the maximal
-    removed `spans` (start, end) in words.
+    removed `spans` (start, end) in words. A block with more than `bucket_runs` different surroundings is
+    divided among tasks, which does not affect the result.
 
-    A null text becomes empty. Rows without an id are left out, and rows that share one count once. A block
-    with more than `bucket_runs` different surroundings is divided among tasks, which does not affect the result.
+    A null text becomes empty, and a long one is searched whole. Rows without an id are left out, and rows that
+    share one count once. Other columns stay unless the result has their name. An empty table gives no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -154,6 +154,7 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     They equal those of the tokenizers library without added special tokens; the string of a special token
     in a text becomes its id. A null or empty text has no ids. Bytes that are not UTF-8 count as U+FFFD.
+    Nothing is truncated. All rows stay, repeated or not, and so do other columns unless the result has their name.
     """
 
     def encode(batch: pa.RecordBatch) -> list:

@@ -213,8 +213,9 @@ def near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> Dat
     (whether that is its own). Words are separated by ASCII white space and compared with A to Z in lower
     case. Every link has a Jaccard similarity of at least the threshold on the full sets.
 
-    A null text, or one without words, has no shingles and is linked with nothing. Rows without an id are
-    left out, and rows that share one count once.
+    A null text, or one without words, has no shingles and is linked with nothing; a long one is used whole.
+    Rows without an id are left out, rows that share one count once, other columns are ignored, and an empty
+    table gives no rows.
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     with Workspace(docs.sparkSession) as workspace:

@@ -138,8 +138,8 @@ def near_duplicate_vectors(
     can reach) and `kept` (whether that is its own). No link is missed. Equal vectors are compared once.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, and those with a null label,
-    are linked with nothing; nor are two of different lengths. Rows without an id are left out, and rows
-    that share one count once.
+    are linked with nothing; nor are two of different lengths. Rows without an id are left out, rows that
+    share one count once, other columns are ignored, and an empty table gives no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine")

@@ -152,6 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     All languages are equally likely beforehand, and of equally good ones the first by name wins. They share
     the probability with a model that has learnt nothing, so text unlike any of them scores near 0. A text
     that is null or has no letter is `und` with score 0, and so is every text if the model knows no language.
+    Long texts are scored whole. Repeated rows stay, and so do other columns unless the result has their name.
     """
     size = DICTIONARY_BYTES // (1 + len(model.languages) // 32)
     return with_computed(docs, model.predict, "lang_pred string, score double", size=size)

@@ -89,8 +89,8 @@ def _cut(batch: pa.RecordBatch, encoder: DocumentEncoder, capacity: int) -> list
 def token_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Encode documents, and cut only those with more than `capacity` ids: (doc_id, piece, start, length, ids).
 
-    A null or empty text is one piece with just the end id. Rows without an id are left out, and rows that
-    share one count once.
+    A null or empty text is one piece with just the end id. Rows without an id are left out, rows that share
+    one count once, other columns are ignored, and an empty table gives no pieces.
     """
     docs, cut = one_per_id(docs.select("doc_id", "text")), partial(_cut, encoder=encoder, capacity=capacity)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"

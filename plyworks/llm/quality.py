@@ -155,6 +155,9 @@ def assess_quality(docs: DataFrame, model: QualityModel, rules: QualityRules = Q
     - `n_repeat_words`: words in a triple that occurs twice or more.
     - `base_failed`: too few words, or too many repeated ones. Null and empty texts fail.
     - `kept`: not failed, and the model's `quality_probability` is high enough.
+
+    Long texts are judged whole, and an empty table gives no rows. Repeated rows and rows without an id stay,
+    and so do other columns unless the result has their name.
     """
     schema = f"{_COUNTS}, base_failed boolean, kept boolean, quality_probability double"
     return with_computed(docs, partial(_assess, model=model, rules=rules), schema)

@@ -144,9 +144,10 @@ def remove_repeated_bytes(
     All occurrences go, overlapping ones too, and strings never cross documents. In place of `text`, each
     document gets `n_bytes`, the maximal removed `spans` (start, end) and the remaining bytes, `kept`. With
     `whole_characters`, spans are widened to the edges of characters, so that `kept` is valid text.
+    Buckets of more than `bucket_runs` runs are divided by longer minimizers, which does not affect the result.
 
-    A null text is empty. Rows without an id are left out, and rows that share one count once. Buckets of
-    more than `bucket_runs` runs are divided by longer minimizers, which does not affect the result.
+    A null text is empty, and a long one is searched whole. Rows without an id are left out, and rows that
+    share one count once. Other columns stay unless the result has their name. An empty table gives no rows.
     """
     if length < 1:
         raise ValueError("length must be positive")

@@ -105,8 +105,8 @@ def write_token_store(docs: DataFrame, path: str, encoder: DocumentEncoder) -> N
     """Encode documents into a new store, with a shard for each shuffle partition. An existing store is refused.
 
     `path` must be on a file system that both Spark and PyArrow can reach. A null or empty text is stored as
-    just the end id. Rows without an id are left out, and rows that share one count once. An empty table
-    gives a store without shards.
+    just the end id, and a long one whole. Rows without an id are left out, rows that share one count once,
+    other columns are ignored, and an empty table gives a store without shards.
     """
     ordered = one_per_id(docs.select("doc_id", "text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     id_bytes = 2 if encoder.greatest_id < 1 << 16 else 4
