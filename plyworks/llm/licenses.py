@@ -6,18 +6,19 @@ intact notice puts all its votes on one diagonal, and each inserted or missing w
 a neighbouring one. Neighbours are merged, and a span with enough votes is verified by edit distance.
 """
 
+import json
 import operator
 import string
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plyworks.llm.frames import one_per_id
 from plyworks.llm.license_notices import NOTICES, PHRASES, Notice
 from plyworks.operators.joins import fits_broadcast
-from plyworks.operators.rows import filter_afterwards, report
+from plyworks.operators.rows import filter_afterwards
 from plyworks.sources.scratch import Workspace
 
 GRAM_WORDS = 3
@@ -41,6 +42,17 @@ def _gram(place: Column) -> Column:
     return F.xxhash64(*(F.get("words", place + step) for step in range(GRAM_WORDS)))
 
 
+def _notice_table(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
+    """Each `notice` by number, with its `label`, its `marker` and its `words`."""
+    listed = json.dumps([notice._asdict() for notice in notices])
+    if len(listed) > MAX_NOTICE_BYTES:
+        raise ValueError(f"the notices have more than {MAX_NOTICE_BYTES} bytes")
+    parsed = F.from_json(F.lit(listed), "array<struct<label: string, marker: string, text: string>>")
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(parsed).alias("notice", "given"))
+    marker = F.array_join(_words("given.marker"), " ").alias("marker")
+    return numbered.select("notice", "given.label", marker, _words("given.text").alias("words"))
+
+
 def _mentions(phrases: Mapping[str, str]) -> Column:
     """The (place, label) of every phrase in `words`. Only texts that have all its words are searched for it."""
 
@@ -138,18 +150,12 @@ def scan_licenses(
     both, sorted) and `score` (the greatest similarity, or 0). Similarity is 1 less the edit distance per
     character, ignoring punctuation and the case of A to Z.
 
-    A null text has no words. Rows without an id are left out, and rows that share one count once.
+    A null or empty text has no words, and a text of any length is searched whole. Rows without an id are left
+    out, rows that share one count once, other columns are ignored, and an empty table gives no rows.
     """
-    rows = [
-        (number, notice.label, " ".join(_words_of(notice.marker)), _words_of(notice.text))
-        for number, notice in enumerate(notices)
-    ]
-    if any(len(words) < GRAM_WORDS for *_, words in rows) or not all(map(_words_of, phrases)):
+    if any(len(_words_of(notice.text)) < GRAM_WORDS for notice in notices) or not all(map(_words_of, phrases)):
         raise ValueError(f"a notice needs {GRAM_WORDS} words, and a phrase one")
-    if sum(len(notice.text.encode()) for notice in notices) > MAX_NOTICE_BYTES:
-        raise ValueError(f"the notices have more than {MAX_NOTICE_BYTES} bytes")
-    table = report(docs.sparkSession, rows, "notice int, label string, marker string, words array<string>")
-
+    table = _notice_table(docs.sparkSession, notices)
     texts = one_per_id(docs.select("doc_id", "text"))
     with Workspace(docs.sparkSession) as workspace:
         votes = workspace.table(_votes(texts, table, phrases))
