@@ -199,7 +199,8 @@ def _hits(texts: DataFrame, anchors: _Anchors) -> DataFrame:
     """For each document that has any, the places of its `hits`."""
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(math.ceil(text_bytes / SHARD_BYTES), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    parcels = map_batches(texts, partial(anchors.address, shard_count=shards), _PARCELS)
+    # Where a probe goes depends on its batch, so a task that is run again must see its rows in the same order.
+    parcels = map_batches(texts.sortWithinPartitions("doc_id"), partial(anchors.address, shard_count=shards), _PARCELS)
     parcels = parcels.repartitionById(shards, "shard").sortWithinPartitions("kind")
     hits = map_batches(parcels, _probe_shard, "doc_id bigint, place int")
     return hits.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("place").alias("hits"))
