@@ -1,6 +1,6 @@
 """Iterative walks over the graph whose nodes are positions and whose links are played moves.
 
-Every loop keeps its state in checkpoints, so plans stay short and a lost executor costs little.
+Every loop keeps its state in a workspace, so plans stay short and a lost executor costs little.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +10,10 @@ from plyworks.functions import fen
 from plyworks.functions.outcomes import FREQUENT_ABOVE
 from plyworks.operators.joins import LookupJoin
 from plyworks.operators.replay import occurrences
-from plyworks.sources.scratch import checkpoint
+from plyworks.operators.rows import report
+from plyworks.sources.scratch import Workspace
 
-STEPS_PER_CHECKPOINT = 5
+STEPS_PER_TABLE = 5
 
 
 def _well_tried(above: int) -> Column:
@@ -26,25 +27,26 @@ def minimax_values(tree: DataFrame, steps: int = 40, above: int = FREQUENT_ABOVE
     if they do, the remaining steps would change nothing and are skipped.
     """
     children = _well_tried(above)["next_position"]
-    nodes = checkpoint(tree.select("position", "result", children.alias("children")))
     # A position without children is its own only child, and so keeps its value.
     sources = F.when(F.size("children") > 0, F.col("children")).otherwise(F.array("position"))
-    links = nodes.select("position", F.explode(sources).alias("child"))
     best = F.when(fen.mover_sign("position") == 1, F.max("value")).otherwise(F.min("value")).alias("value")
 
-    def step(values: DataFrame) -> DataFrame:
-        return links.join(values.withColumnRenamed("position", "child"), "child").groupBy("position").agg(best)
+    with Workspace(tree.sparkSession) as workspace:
+        nodes = workspace.table(tree.select("position", "result", children.alias("children")))
+        links = nodes.select("position", F.explode(sources).alias("child"))
 
-    values = nodes.select("position", F.col("result").alias("value"))
-    for done in range(1, steps + 1):
-        values = step(values)
-        if done % STEPS_PER_CHECKPOINT == 0 and done < steps:
-            values = checkpoint(values)
-            if step(values).join(values, ["position", "value"], "left_anti").isEmpty():
-                break
-    return nodes.join(values, "position").select(
-        "position", "result", F.size("children").cast("bigint").alias("children"), F.col("value").alias("minimax_value")
-    )
+        def step(values: DataFrame) -> DataFrame:
+            return links.join(values.withColumnRenamed("position", "child"), "child").groupBy("position").agg(best)
+
+        values = nodes.select("position", F.col("result").alias("value"))
+        for done in range(1, steps + 1):
+            values = step(values)
+            if done % STEPS_PER_TABLE == 0 and done < steps:
+                values = workspace.table(values)
+                if step(values).join(values, ["position", "value"], "left_anti").isEmpty():
+                    break
+        counted = nodes.withColumn("children", F.size("children").cast("bigint"))
+        return workspace.result(counted.join(values.withColumnRenamed("value", "minimax_value"), "position"))
 
 
 def book_main_lines(tree: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
@@ -56,32 +58,31 @@ def book_main_lines(tree: DataFrame, above: int = FREQUENT_ABOVE) -> DataFrame:
     """
     most_played_first = F.transform(_well_tried(above), lambda move: move.withField("plays", -move["plays"]))
     main = F.slice(F.sort_array(most_played_first), 1, 1)
-    lines = checkpoint(
-        tree.withColumn("main", main).select(
-            "position",
-            F.concat(F.array("position"), "main.next_position").alias("path"),
-            F.col("main.move").alias("moves"),
-            (F.size("main") > 0).alias("open"),
-        )
+    lines = tree.withColumn("main", main).select(
+        "position",
+        F.concat(F.array("position"), "main.next_position").alias("path"),
+        F.col("main.move").alias("moves"),
+        (F.size("main") > 0).alias("open"),
     )
     end = F.element_at("path", -1)
     # Each position has one main move, so after its first repeat a path holds nothing but repeats.
     walked = F.concat("path", F.slice("next_path", 2, F.size("next_moves")))
     path = F.array_distinct(walked)
-    while not lines.where("open").isEmpty():
-        onward = lines.toDF("end", "next_path", "next_moves", "next_open")
-        unfinished = lines.where("open").withColumn("end", end)
-        joined = LookupJoin(unfinished, "end", ["position"], small=False).join(unfinished, onward)
-        longer = joined.select(
-            "position",
-            path.alias("path"),
-            F.slice(F.concat("moves", "next_moves"), 1, F.size(path) - 1).alias("moves"),
-            (F.col("next_open") & (F.size(path) == F.size(walked))).alias("open"),
-        )
-        lines = checkpoint(lines.where(~F.col("open")).unionByName(longer).hint("rebalance"))
-    return lines.select(
-        "position", F.array_join("moves", " ").alias("line"), F.size("moves").alias("plies"), end.alias("end_position")
-    )
+    longer = [
+        path.alias("path"),
+        F.slice(F.concat("moves", "next_moves"), 1, F.size(path) - 1).alias("moves"),
+        (F.col("next_open") & (F.size(path) == F.size(walked))).alias("open"),
+    ]
+    with Workspace(tree.sparkSession) as workspace:
+        lines = workspace.table(lines)
+        while not lines.where("open").isEmpty():
+            onward = lines.toDF("end", "next_path", "next_moves", "next_open")
+            unfinished = lines.where("open").withColumn("end", end)
+            joined = LookupJoin(unfinished, "end", ["position"], small=False).join(unfinished, onward)
+            lines = lines.where(~F.col("open")).unionByName(joined.select("position", *longer))
+            lines = workspace.table(lines.hint("rebalance"))
+        written = [F.array_join("moves", " ").alias("line"), F.size("moves").alias("plies"), end.alias("end_position")]
+        return workspace.result(lines.select("position", *written))
 
 
 def position_depths(replayed: DataFrame) -> DataFrame:
@@ -94,7 +95,8 @@ def position_depths(replayed: DataFrame) -> DataFrame:
     Of all visits with the same position before and after them, one is kept: the first in the order of
     games. That keeps both ends of some play of every move, and leaves a position no more rows than
     it has ways in and out. Only positions with several visits left can pass a depth between games, so
-    only they take part in the loop; the others are filled in at the end.
+    only they take part in the loop; the others are filled in at the end. A step walks only the games in
+    which a depth has just fallen, and stores only the depths that have.
     """
     at_position = Window.partitionBy("position")
     along_game = F.min(F.col("depth") - F.col("ply")).over(Window.partitionBy("uuid").orderBy("ply")) + F.col("ply")
@@ -105,24 +107,32 @@ def position_depths(replayed: DataFrame) -> DataFrame:
     distinct = boards.groupBy("position", F.xxhash64("last_position"), F.xxhash64("next_position")).agg(
         F.min(F.struct("uuid", "ply")).alias("visit"), F.min("ply").alias("min_ply"), F.min(played_depth).alias("depth")
     )
-    kept = checkpoint(
-        distinct.select(
-            "position",
-            "visit.*",
-            F.min("min_ply").over(at_position).alias("min_ply"),
-            F.min("depth").over(at_position).alias("depth"),
-            (F.count("*").over(at_position) > 1).alias("junction"),
-            (F.col("visit") == F.min("visit").over(at_position)).alias("reported"),
-        )
+    kept = distinct.select(
+        "position",
+        "visit.*",
+        F.min("min_ply").over(at_position).alias("min_ply"),
+        F.min("depth").over(at_position).alias("depth"),
+        (F.count("*").over(at_position) > 1).alias("junction"),
+        (F.col("visit") == F.min("visit").over(at_position)).alias("reported"),
     )
 
-    junctions = kept.where("junction")
-    while True:
-        shortest = F.min("offered").over(at_position)
-        offers = junctions.withColumn("offered", along_game).withColumn("before", F.col("depth"))
-        junctions = checkpoint(offers.withColumn("depth", shortest))
-        if junctions.where(~F.col("depth").eqNullSafe(F.col("before"))).isEmpty():
-            break
+    def with_fallen(visits: DataFrame, fallen: DataFrame) -> DataFrame:
+        return visits.join(fallen, "position", "left").withColumn("depth", F.least("depth", "offered"))
+
+    with Workspace(replayed.sparkSession) as workspace:
+        kept = workspace.table(kept)
+        junctions = walked = kept.where("junction")
+        fallen = report(replayed.sparkSession, [], "position string, offered int")
+        while True:
+            offers = walked.withColumn("offered", along_game).where(~F.col("offered").eqNullSafe(F.col("depth")))
+            offers = offers.select("position", "offered", F.lit(True).alias("is_new"))
+            both = offers.union(fallen.withColumn("is_new", F.lit(False))).groupBy("position")
+            fallen = workspace.table(both.agg(F.min("offered").alias("offered"), F.max("is_new").alias("is_new")))
+            if fallen.where("is_new").isEmpty():
+                break
+            games = junctions.join(fallen.where("is_new"), "position", "left_semi").select("uuid").distinct()
+            walked = with_fallen(junctions.join(workspace.table(games), "uuid", "left_semi"), fallen)
 
-    everything = kept.where(~F.col("junction")).unionByName(junctions.select(kept.columns))
-    return everything.withColumn("depth", along_game).where("reported").select("position", "depth", "min_ply")
+        everything = kept.where(~F.col("junction")).union(with_fallen(junctions, fallen).select(kept.columns))
+        depths = everything.withColumn("depth", along_game).where("reported")
+        return workspace.result(depths.select("position", "depth", "min_ply"))

@@ -14,7 +14,7 @@ from plyworks.operators.joins import LookupJoin, fits_broadcast
 from plyworks.operators.replay import parse_games
 from plyworks.operators.roster import TITLES
 from plyworks.operators.rows import filter_afterwards
-from plyworks.sources.scratch import checkpoint, scratch_table
+from plyworks.sources.scratch import Workspace, checkpoint, scratch_table
 
 STEPS_PER_TABLE = 2  # a step reads the step before it twice, so a plan doubles with each one
 
@@ -125,28 +125,27 @@ def strengths(pairs: DataFrame, steps: int = 20) -> DataFrame:
     scores finite. While the strengths fit in a broadcast, a step shuffles nothing but sums by player.
     """
 
-    def seen_by(own: str, other: str) -> DataFrame:
-        points = F.col(f"{own}_wins") + F.col("draws") / 2
-        sides = pairs.select(f"player_{own}", f"player_{other}", "games", points)
-        return sides.toDF("player", "opponent", "games", "points")
+    def seen_by(own: str, other: str) -> Column:
+        seats = F.col(f"player_{own}").alias("player"), F.col(f"player_{other}").alias("opponent")
+        return F.struct(*seats, "games", (F.col(f"{own}_wins") + F.col("draws") / 2).alias("points"))
 
-    pairs = checkpoint(pairs)
-    meetings = scratch_table(seen_by("a", "b").union(seen_by("b", "a")))
     totals = [F.sum("games").alias("games"), F.sum("points").alias("points")]
-    rated = meetings.groupBy("player").agg(*totals, F.lit(1.0).alias("strength"))
-    small, seats = fits_broadcast(rated), ["player", "opponent"]
-    by_player, by_opponent = (LookupJoin(meetings, seat, seats, small) for seat in seats)
-
     load = 2 / (F.max("own") + 1) + F.sum(F.col("games") / (F.col("own") + F.col("other")))
     strength = ((F.sum("points") + 1) / load).alias("strength")
-    for done in range(1, steps + 1):
-        current = rated.select("player", "strength")
-        met = by_player.join(meetings, current.toDF("player", "own"))
-        met = by_opponent.join(met, current.toDF("opponent", "other"))
-        rated = met.groupBy("player").agg(*totals, strength)
-        if done % STEPS_PER_TABLE == 0 and done < steps:
-            rated = scratch_table(rated)
-    return rated
+
+    with Workspace(pairs.sparkSession) as workspace:
+        meetings = workspace.table(pairs.select(F.inline(F.array(seen_by("a", "b"), seen_by("b", "a")))))
+        rated = meetings.groupBy("player").agg(*totals, F.lit(1.0).alias("strength"))
+        small, seats = fits_broadcast(rated), ["player", "opponent"]
+        by_player, by_opponent = (LookupJoin(meetings, seat, seats, small) for seat in seats)
+        for done in range(1, steps + 1):
+            current = rated.select("player", "strength")
+            met = by_player.join(meetings, current.toDF("player", "own"))
+            met = by_opponent.join(met, current.toDF("opponent", "other"))
+            rated = met.groupBy("player").agg(*totals, strength)
+            if done % STEPS_PER_TABLE == 0 and done < steps:
+                rated = workspace.table(rated)
+        return workspace.result(rated)
 
 
 def session_pieces(ended: DataFrame, pause_seconds: int) -> DataFrame:

@@ -103,11 +103,16 @@ def test_a_busy_player_in_a_stream_is_spread_over_all_tasks(spark, nothing_is_sm
 
 def test_main_lines_that_run_together_are_spread_over_all_tasks(spark, nothing_is_small, configure, monkeypatch):
     configure({"spark.sql.adaptive.enabled": "false"})
-    joined, join = [], LookupJoin.join
-    monkeypatch.setattr(LookupJoin, "join", lambda *sides: joined.append(join(*sides)) or joined[-1])
+    tasks, join = Counter(), LookupJoin.join
+
+    def counting_join(*sides):
+        tasks.update(join(*sides).select(F.spark_partition_id()).collect())
+        return join(*sides)
+
+    monkeypatch.setattr(LookupJoin, "join", counting_join)
     nodes = [("hub", 0.0, []), *((f"{number}", 0.0, [(11, "hub", "move")]) for number in range(2000))]
     assert graph.book_main_lines(report(spark, nodes, TREE)).where("end_position = 'hub'").count() == 2001
-    assert max(Counter(rows_of(joined[0].select(F.spark_partition_id()))).values()) < 600
+    assert tasks.total() == 2000 and max(tasks.values()) < 600
 
 
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, sql, request):
