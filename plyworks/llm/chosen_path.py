@@ -4,14 +4,15 @@ Every node of a tree picks minwise tokens at random and sends its documents to o
 those tokens. Similar documents probably stay together, and others soon part. Small nodes are compared
 exhaustively, first by sketch and then on the full sets. Independent trees raise the recall to a target.
 
-Large groups cost no more than their size. Equal sets enter the trees once. A crowd of near copies is first
-linked around a pivot, and documents that are known to be connected are not compared again.
+Groups of copies cost no more than their size. Equal sets enter the trees once. A crowd of near copies is
+first linked around a pivot, and documents that are known to be connected are not compared again. Only a
+crowd whose members just miss the threshold is slow to part; what is left of it is compared in tiles.
 """
 
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -27,11 +28,12 @@ from plyworks.llm.texts import Texts
 from plyworks.operators.joins import LookupJoin
 from plyworks.sources.scratch import Workspace
 
-TOKENS = 128  # minwise tokens of a document; its sketch is one byte of each
+TOKENS = 128  # minwise tokens in a sketch, with one byte of each
+PARITY_WORDS = 32  # 64-bit words of parities that follow them
 LEVELS_PER_PASS = 3
-PASSES = 4  # nodes that are still large after these are compared exhaustively too, in tiles
+SUBTREES = 2  # independent ones below each node that the first pass leaves large, so that fewer trees suffice
 
-_SKETCHES = "doc_id bigint, n_shingles bigint, digest binary, sketch binary, nodes array<bigint>"
+_ENTRIES = "doc_id bigint, n_shingles bigint, digest binary, nodes array<bigint>"
 _MEMBERS = "node bigint, doc_id bigint, label bigint, n_shingles bigint, sketch binary"
 
 
@@ -39,22 +41,30 @@ def _binary_rows(matrix: np.ndarray) -> pa.Array:
     return Texts(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]).to_arrow()
 
 
+def _tokens_and_parities(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    sketches = Texts.of(batch["sketch"]).data.reshape(len(batch), -1)
+    return sketches[:, :TOKENS], sketches[:, TOKENS:].view(np.uint64)
+
+
 @dataclass(frozen=True)
 class ChosenPath:
     """The settings of the join, and its steps inside tasks.
 
     `recall` is the chance to find a pair at exactly the `threshold` that sits in a crowd down to the deepest
-    level. Any other pair is found far more surely. `leaf_size` affects the cost only.
+    level. Any other pair is found far more surely. A node is small once at most `leaf_size` of its members lie
+    outside its largest known group. Those that are not after some `passes` are compared exhaustively too.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.999
     leaf_size: int = 128
+    passes: int = 6
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and self.shingle_words > 0 and self.leaf_size > 0):
+        counts = self.shingle_words, self.leaf_size, self.passes
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and min(counts) > 0):
             raise ValueError(f"settings out of range: {self}")
 
     @property
@@ -62,10 +72,10 @@ class ChosenPath:
         """A pair at the threshold follows a branching process with one expected child. It must outlive a tree."""
         extra, children = math.modf(1 / self.threshold)
         survival = 1.0
-        for _ in range((PASSES - 1) * LEVELS_PER_PASS):
+        for _ in range((self.passes - 1) * LEVELS_PER_PASS):
             lost = 1 - self.threshold * survival
             survival = 1 - lost**children * (1 - extra + extra * lost)
-        lost = 1 - survival * self.threshold**LEVELS_PER_PASS
+        lost = 1 - (1 - (1 - survival) ** SUBTREES) * self.threshold**LEVELS_PER_PASS
         return math.ceil(math.log(1 - self.recall, lost)) if lost else 1
 
     @property
@@ -79,25 +89,31 @@ class ChosenPath:
     def fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def sketch(self, batch: pa.RecordBatch) -> list:
-        """Sketch each text and take it down the first levels of every tree, where each node picks one token."""
+    def enter(self, batch: pa.RecordBatch) -> list:
+        """Take each text down the first levels of every tree, where each node picks one token."""
         sets, trees = ShingleSets.of(Texts.of(batch["text"]), self.shingle_words), self.trees
-        tokens = sets.minwise_tokens(max(TOKENS, trees * LEVELS_PER_PASS), self.seed)
         nodes = mix(np.arange(trees))
-        for level in range(LEVELS_PER_PASS):
-            nodes = mix(nodes + tokens[:, level * trees : (level + 1) * trees])
+        for tokens in np.hsplit(sets.minwise_tokens(trees * LEVELS_PER_PASS, self.seed), LEVELS_PER_PASS):
+            nodes = mix(nodes + tokens)
         nodes = pa.FixedSizeListArray.from_arrays(nodes.view(np.int64).ravel(), trees)
-        sketches = _binary_rows(tokens[:, :TOKENS].astype(np.uint8))
-        return [batch["doc_id"], sets.sizes, _binary_rows(sets.digests()), sketches, nodes]
+        return [batch["doc_id"], sets.sizes, _binary_rows(sets.digests()), nodes]
+
+    def sketch(self, batch: pa.RecordBatch) -> list:
+        """What the few documents that are not alone after those levels need further down."""
+        sets = ShingleSets.of(Texts.of(batch["text"]), self.shingle_words)
+        parts = sets.minwise_tokens(TOKENS, ~self.seed).astype(np.uint8), sets.parities(PARITY_WORDS).view(np.uint8)
+        return [batch["doc_id"], sets.sizes, _binary_rows(np.hstack(parts))]
 
-    def branch(self, batch: pa.RecordBatch) -> list:
+    def branch(self, batch: pa.RecordBatch, passes_done: int) -> list:
         """Take members some levels down. Each node picks 1 / threshold tokens on average."""
-        sketches = Texts.of(batch["sketch"]).data.reshape(-1, TOKENS)
-        rows, nodes = np.arange(len(batch)), batch["node"].to_numpy().view(np.uint64)
+        tokens, _ = _tokens_and_parities(batch)
+        subtrees = SUBTREES if passes_done == 1 else 1
+        rows, subtree = np.divmod(np.arange(len(batch) * subtrees), subtrees)
+        nodes = mix(mix(batch["node"].to_numpy()[rows]) + subtree.view(np.uint64))
         for _ in range(LEVELS_PER_PASS):
             picks = (1 / self.threshold + nodes / 2.0**64).astype(np.int64)
             rows, choices = np.repeat(rows, picks), mix(np.repeat(nodes, picks) + ranges(0, picks).view(np.uint64))
-            nodes = mix(choices + sketches[rows, choices % TOKENS])
+            nodes = mix(choices + tokens[rows, choices % TOKENS])
         return [nodes.view(np.int64), *batch.take(rows).columns[1:]]
 
     def screen(self, batch: pa.RecordBatch) -> list:
@@ -107,17 +123,18 @@ class ChosenPath:
         """
         batch = batch.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
         tiles, ids, labels, sizes = (batch[name].to_numpy() for name in ("tile", "doc_id", "label", "n_shingles"))
-        sketches, offsets = Texts.of(batch["sketch"]).data.reshape(-1, TOKENS), run_offsets(tiles)
-        rows, fraction, least_agreement = np.arange(len(ids)), self.fraction, self.least_agreement
+        (tokens, parities), offsets = _tokens_and_parities(batch), run_offsets(tiles)
+        rows, least_agreement = np.arange(len(ids)), self.least_agreement
+        may_differ = (1 - self.fraction) / (1 + self.fraction)  # as a share of both sizes together
 
         roots, following = rows, np.repeat(offsets[1:], np.diff(offsets)) - rows - 1
-        for part in np.array_split(rows, following.sum() // 50_000 + 1):
+        for part in np.array_split(rows, following.sum() // 20_000 + 1):
             left, right = np.repeat(part, following[part]), ranges(part + 1, following[part])
-            smaller, larger = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
-            possible = (labels[left] != labels[right]) & (smaller * fraction.denominator >= larger * fraction.numerator)
-            left, right = left[possible], right[possible]
-            alike = np.count_nonzero(sketches[left] == sketches[right], axis=1) >= least_agreement
-            roots = union_find(roots, left[alike], right[alike])
+            allowed = (sizes[left] + sizes[right]) * may_differ.numerator // may_differ.denominator
+            pairs = np.flatnonzero((labels[left] != labels[right]) & (abs(sizes[left] - sizes[right]) <= allowed))
+            pairs = pairs[np.count_nonzero(tokens[left[pairs]] == tokens[right[pairs]], axis=1) >= least_agreement]
+            pairs = pairs[np.bitwise_count(parities[left[pairs]] ^ parities[right[pairs]]).sum(1) <= allowed[pairs]]
+            roots = union_find(roots, left[pairs], right[pairs])
 
         involved = np.bincount(roots)[roots] > 1
         cases = mix(ids[roots]).view(np.int64) ^ batch["blocks"].to_numpy()
@@ -159,7 +176,7 @@ def _crowd_cases(placed: DataFrame, settings: ChosenPath) -> DataFrame:
 def _leaves(members: DataFrame, settings: ChosenPath, workspace: Workspace) -> DataFrame:
     """Branch until, in every node, few members are `outside` the `main` label. Nodes with none are finished."""
     leaves = []
-    for passes_left in reversed(range(PASSES)):
+    for passes_done in range(1, settings.passes + 1):
         members = workspace.table(members)
         nodes = workspace.table(
             members.groupBy("node", "label")
@@ -170,10 +187,11 @@ def _leaves(members: DataFrame, settings: ChosenPath, workspace: Workspace) -> D
             .where(F.col("outside") > 0)
         )
         counted, small = salted_join(members, nodes, "node", "doc_id"), F.col("outside") <= settings.leaf_size
-        if not passes_left or not nodes.where(~small).count():
+        if passes_done == settings.passes or not nodes.where(~small).count():
             return reduce(DataFrame.unionByName, leaves, counted)
         leaves.append(counted.where(small))
-        members = map_texts(counted.where(~small).select(members.columns), settings.branch, _MEMBERS, "sketch")
+        branch = partial(settings.branch, passes_done=passes_done)
+        members = map_texts(counted.where(~small).select(members.columns), branch, _MEMBERS, "sketch")
 
 
 def _tiled(leaves: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -190,7 +208,7 @@ def _tiled(leaves: DataFrame, settings: ChosenPath) -> DataFrame:
 
 
 def _components(sets: DataFrame, docs: DataFrame, settings: ChosenPath, workspace: Workspace) -> DataFrame:
-    """The components of the sketched documents, whose sets all differ."""
+    """The components of the documents that stand for the different `sets`."""
     paths = sets.select("doc_id", F.explode("nodes").alias("node"))
     nodes = paths.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot"))
     placed = workspace.table(salted_join(paths, workspace.table(nodes.where(F.col("size") > 1)), "node", "doc_id"))
@@ -198,7 +216,8 @@ def _components(sets: DataFrame, docs: DataFrame, settings: ChosenPath, workspac
 
     crowd_links = _confirmed_links(_crowd_cases(placed, settings), texts, settings, workspace)
     crowds = connected_components(crowd_links, workspace)
-    members = placed.join(sets, "doc_id").join(crowds.toDF("doc_id", "root"), "doc_id", "left")
+    sketches = map_texts(texts, settings.sketch, "doc_id bigint, n_shingles bigint, sketch binary")
+    members = placed.join(sketches, "doc_id").join(crowds.toDF("doc_id", "root"), "doc_id", "left")
     members = members.select("node", "doc_id", F.coalesce("root", "doc_id").alias("label"), "n_shingles", "sketch")
 
     tiles = _tiled(_leaves(members, settings, workspace), settings)
@@ -219,10 +238,10 @@ def near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> Dat
     """
     docs = one_per_id(docs.select("doc_id", "text"))
     with Workspace(docs.sparkSession) as workspace:
-        sketches = workspace.table(map_texts(docs, settings.sketch, _SKETCHES, size=1 << 19))
-        alike = [F.first(name).alias(name) for name in ("n_shingles", "sketch", "nodes")]
+        entries = workspace.table(map_texts(docs, settings.enter, _ENTRIES))
+        alike = [F.first(name).alias(name) for name in ("n_shingles", "nodes")]
         sets = workspace.table(
-            sketches.where(F.col("n_shingles") > 0)
+            entries.where(F.col("n_shingles") > 0)
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike)
         )
@@ -235,7 +254,7 @@ def near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> Dat
 
         # Empty sets have no class. Their ids stand in for their digest, which would be a hot key.
         digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.encode(F.bin("doc_id"), "utf-8"))
-        grouped = salted_join(sketches.withColumn("digest", digest), classes, "digest", "doc_id", "left", "copies")
+        grouped = salted_join(entries.withColumn("digest", digest), classes, "digest", "doc_id", "left", "copies")
         component = F.coalesce("root", "doc_id").alias("component_id")
         return workspace.result(
             grouped.select("doc_id", "n_shingles", component, (component == F.col("doc_id")).alias("kept"))

@@ -51,6 +51,16 @@ class ShingleSets:
         tokens[filled] = np.stack(least, axis=1)
         return tokens
 
+    def parities(self, words: int) -> np.ndarray:
+        """For each set, whether an odd number of its elements falls on each bit of some 64-bit words.
+
+        Two sets differ in at least as many elements as their parities do in bits (Sandes et al., 2020).
+        """
+        parities = np.zeros(len(self.sizes) * words, np.uint64)
+        places = owners(self.offsets) * words + ((self.hashes >> 6) % words).view(np.int64)
+        np.bitwise_xor.at(parities, places, np.uint64(1) << (self.hashes & 63))
+        return parities.reshape(-1, words)
+
     def roots(self, first: int, end: int, threshold: Fraction) -> np.ndarray:
         """For each of the sets from `first` to `end`, the first one that it reaches by links among them.
 

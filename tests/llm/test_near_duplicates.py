@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from plyworks.llm.chosen_path import PASSES, ChosenPath, near_duplicates
+from plyworks.llm.chosen_path import ChosenPath, near_duplicates
 from plyworks.llm.components import LINKS, connected_components
 from plyworks.llm.embedding_tiles import near_duplicate_vectors
 from plyworks.operators import joins
@@ -49,17 +49,18 @@ def test_copies_crowds_chains_and_odd_rows(spark):
     table = table.unionByName(documents(spark, more), allowMissingColumns=True)
     wanted = brute_force.near_duplicates(texts | more, 5, 0.8)
     assert [component for _, _, component, _ in wanted[-5:]] == [1160, 1160, 1160, 1160, 1164]
-    assert_same_rows(near_duplicates(table, ChosenPath(leaf_size=4)), wanted)
+    assert_same_rows(near_duplicates(table, ChosenPath(leaf_size=4, passes=3)), wanted)
 
 
 def test_pairs_at_the_threshold_stay_together_to_the_deepest_level_as_often_as_promised():
     settings, pairs = ChosenPath(shingle_words=1, recall=0.9), 500
     texts = [" ".join(f"{pair}w{at + word}" for word in range(90)) for pair in range(pairs) for at in (0, 10)]
-    ids, _, _, sketches, nodes = settings.sketch(pa.record_batch({"doc_id": range(len(texts)), "text": texts}))
-    rows = np.repeat(ids, settings.trees)
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    nodes, sketches = settings.enter(batch)[-1], settings.sketch(batch)[-1]
+    rows = np.repeat(np.arange(len(texts)), settings.trees)
     members = pa.record_batch({"node": nodes.flatten(), "doc_id": rows, "sketch": sketches.take(rows)})
-    for _ in range(PASSES - 1):
-        members = pa.record_batch(settings.branch(members), names=members.schema.names)
+    for done in range(1, settings.passes):
+        members = pa.record_batch(settings.branch(members, done), names=members.schema.names)
     places = members.to_pandas()
     assert (places[places.duplicated("node")].doc_id // 2).nunique() >= 0.86 * pairs
 
