@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 
 from plyworks.llm.arrays import offsets_of, owners, ranges, run_offsets, sums
 from plyworks.llm.byte_level import WordCutter, byte_alphabet
-from plyworks.llm.frames import DICTIONARY_BYTES, with_computed
+from plyworks.llm.frames import with_computed
 from plyworks.llm.texts import Texts
 from plyworks.llm.tokenizing import ID_TYPE
 from plyworks.llm.vocabularies import PieceTrie
 
 _NEVER = np.iinfo(np.int32).max  # the rank of a pair that no rule merges
 _GUESS_BYTES = 64  # the guess for a longer word is almost surely wrong, so none is made
+_BATCH_BYTES = 6 << 20  # of text whose equal words are encoded once; it needs ten times that in memory
 
 
 def _check_supported(definition: dict) -> None:
@@ -149,9 +150,15 @@ class BytePairCodec:
         return self._pieces.joined(ids, encoded.offsets // ID_TYPE.itemsize).repaired()
 
 
-def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
+def _as_strings(texts: Texts) -> pa.Array:
+    return texts.to_arrow().view(pa.large_string())
+
+
+def encode_texts(docs: DataFrame, codec: BytePairCodec, round_trip: bool = False) -> DataFrame:
     """Replace every row's `text` by its `ids`, as little-endian unsigned 32-bit integers, and `n_tokens`.
 
+    With `round_trip` the ids are also `decoded` again, in the same worker, which `decode_ids` would not share.
+
     They equal those of the tokenizers library without added special tokens; the string of a special token
     in a text becomes its id. A null or empty text has no ids. Bytes that are not UTF-8 count as U+FFFD.
     Nothing is truncated. All rows stay, repeated or not, and so do other columns unless the result has their name.
@@ -159,9 +166,11 @@ def encode_texts(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
 
     def encode(batch: pa.RecordBatch) -> list:
         encoded = codec.encode(Texts.of(batch["text"]))
-        return [encoded.lengths // ID_TYPE.itemsize, encoded.to_arrow()]
+        columns = [encoded.lengths // ID_TYPE.itemsize, encoded.to_arrow()]
+        return [*columns, _as_strings(codec.decode(encoded))] if round_trip else columns
 
-    return with_computed(docs, encode, "n_tokens bigint, ids binary", size=DICTIONARY_BYTES, without=["text"])
+    schema = "n_tokens bigint, ids binary" + (", decoded string" if round_trip else "")
+    return with_computed(docs, encode, schema, size=_BATCH_BYTES, without=["text"])
 
 
 def decode_ids(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
@@ -171,6 +180,6 @@ def decode_ids(encoded: DataFrame, codec: BytePairCodec) -> DataFrame:
     """
 
     def decode(batch: pa.RecordBatch) -> list:
-        return [codec.decode(Texts.of(batch["ids"])).to_arrow().view(pa.large_string())]
+        return [_as_strings(codec.decode(Texts.of(batch["ids"])))]
 
     return with_computed(encoded, decode, "text string", column="ids", size=1 << 20)

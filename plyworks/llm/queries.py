@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyworks.llm.block_anchors import remove_repeated_words
-from plyworks.llm.byte_pairs import BytePairCodec, decode_ids, encode_texts
+from plyworks.llm.byte_pairs import BytePairCodec, encode_texts
 from plyworks.llm.chosen_path import ChosenPath, near_duplicates
 from plyworks.llm.embedding_tiles import near_duplicate_vectors
 from plyworks.llm.language import identify_languages, train_language_model
@@ -125,8 +125,8 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: doc_id, n_tokens, ids_sha256, decoded_sha256.
     """
     codec = BytePairCodec(tokenizer_file(BYTE_TOKENIZER))
-    decoded = decode_ids(encode_texts(_texts(spark, data_dir), codec), codec)
-    digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")]
+    decoded = encode_texts(_texts(spark, data_dir), codec, round_trip=True)
+    digests = [F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
     return decoded.select("doc_id", "n_tokens", *digests)
 
 
