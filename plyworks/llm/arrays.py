@@ -86,3 +86,25 @@ def union_find(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
         while (roots != (higher := roots[roots])).any():
             roots = higher
     return roots
+
+
+class DistinctValues:
+    """The different values in a stream of arrays. Its memory grows with their number, not with the stream."""
+
+    def __init__(self, dtype: type):
+        self._parts, self._unmerged = [np.zeros(0, dtype)], 0
+
+    def add(self, values: np.ndarray) -> None:
+        self._parts.append(values.copy())
+        self._unmerged += len(values)
+        if self._unmerged >= len(self._parts[0]):
+            self._merge()
+
+    def values(self) -> np.ndarray:
+        """In ascending order."""
+        self._merge()
+        return self._parts[0]
+
+    def _merge(self) -> None:
+        ordered = np.sort(np.concatenate(self._parts))
+        self._parts, self._unmerged = [ordered[run_offsets(ordered)[:-1]]], 0

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.llm.arrays import mix, offsets_of, owners, ranges, rolling_hashes, run_offsets, sliding
+from plyworks.llm.arrays import DistinctValues, mix, offsets_of, owners, ranges, rolling_hashes, run_offsets, sliding
 from plyworks.llm.frames import Batches, map_batches, map_texts, one_per_id, sliced, with_computed
 from plyworks.llm.repeats import BUCKET_RUNS, SPANS, by_document, cleared_windows, cut_out, merged, span_column, without
 from plyworks.llm.texts import Texts
@@ -53,16 +53,16 @@ def _probe_shard(batches: Batches) -> Iterator[list]:
 
     Every block is found by its own probe, so the first probe to find a block is held back until a second does.
     """
-    blocks, known, index = [], [], None
+    blocks, known, index = DistinctValues(np.uint32), DistinctValues(np.uint32), None
     for batch in sliced(batches, "fingerprints", 1 << 20):
         first_known, first_probe = np.searchsorted(batch["kind"], [_KNOWN_REPEATS, _PROBES])
         if index is None:
-            blocks.append(_unpacked(batch[:first_known], "fingerprints", np.uint32).copy())
-            known.append(np.unique(_unpacked(batch[first_known:first_probe], "fingerprints", np.uint32)))
+            blocks.add(_unpacked(batch[:first_probe], "fingerprints", np.uint32))
+            known.add(_unpacked(batch[first_known:first_probe], "fingerprints", np.uint32))
             if first_probe == len(batch):
                 continue
-            index = pd.Index(np.concatenate(blocks + known)).unique()
-            finds, first_finds = 2 * index.isin(np.concatenate(known)), np.full((2, len(index)), -1)
+            index = pd.Index(blocks.values())
+            finds, first_finds = 2 * index.isin(known.values()), np.full((2, len(index)), -1)
 
         batch = batch[first_probe:]
         found = index.get_indexer(_unpacked(batch, "fingerprints", np.uint32))
@@ -109,7 +109,7 @@ class _Anchors:
             shards[frequent] = mix(doc_ids[frequent]) % shard_count
             known = np.unique([where[frequent] << 32 | fingerprints[frequent] for where in (homes, shards)])
 
-            is_block = places % self.block == 0
+            is_block = (places % self.block == 0) & ~frequent
             yield _parcels(homes[is_block], _BLOCKS, fingerprints[is_block])
             yield _parcels(known >> 32, _KNOWN_REPEATS, known.astype(np.uint32))
             yield _parcels(shards, _PROBES, fingerprints, doc_ids, places)

@@ -39,6 +39,15 @@ def test_repeated_words(repetitive, window):
         assert row["odd.name"] == (None if 1000 <= row.doc_id < 2000 else "extra")
 
 
+def test_a_passage_that_is_frequent_in_one_task_is_also_found_where_it_is_rare(spark):
+    passage = prose(30, 12)
+    crowd = {key: f"{prose(key + 700, key % 7)} a{key} {passage} z{key}" for key in range(40)}
+    lone = {key: f"{prose(key + 700, key % 7)} a{key} {passage} z{key}" for key in range(40, 47)}
+    cleaned = remove_repeated_words(documents(spark, crowd, 1).union(documents(spark, lone, 2)), window=12)
+    wanted = {key: text.replace(f"{passage} ", "") for key, text in (crowd | lone).items()}
+    assert_same_rows(cleaned.select("doc_id", "text"), wanted.items())
+
+
 @pytest.mark.parametrize("length", [1, 21])
 def test_repeated_bytes(repetitive, length):
     table, texts = repetitive
