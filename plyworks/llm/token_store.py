@@ -16,7 +16,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -25,17 +25,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plyworks.llm.arrays import offsets_of
+from plyworks.llm.arrays import offsets_of, run_offsets
 from plyworks.llm.elias_fano import EliasFano
 from plyworks.llm.frames import DICTIONARY_BYTES, Batches, map_batches, one_per_id, sliced
 from plyworks.llm.texts import Texts
 from plyworks.llm.tokenizing import ID_TYPE, DocumentEncoder
 from plyworks.sources.files import in_full
 
+SHARD_TOKENS = 1 << 27  # 256 MB of two-byte ids
+
 _MAGIC = b"PLYTOK01"
 _HEADER = "<8sqq"  # magic, bytes of a token id, first document id
 _MANIFEST = "shard string, first_doc_id bigint, last_doc_id bigint, documents bigint, tokens bigint"
-_DOCUMENTS_PER_READ = 1024
+_DOCUMENTS_PER_READ, _TOKENS_PER_READ = 4096, 1 << 21
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
@@ -61,6 +63,12 @@ class TokenShard:
     def __len__(self) -> int:
         return self._doc_ids.count
 
+    def stretches(self, tokens: int = _TOKENS_PER_READ) -> Iterator[tuple[int, int]]:
+        """All documents as ranges (first, end), each with fewer than `tokens` ids before its last document."""
+        for first in range(0, len(self), _DOCUMENTS_PER_READ):
+            starts = self._boundaries.take(np.arange(first, min(first + _DOCUMENTS_PER_READ, len(self))))
+            yield from pairwise((first + run_offsets(starts // tokens)).tolist())
+
     def read(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of some consecutive documents: their ids, their boundaries in the shard, and their tokens."""
         doc_ids = self._doc_ids.take(np.arange(first, end)).view(np.int64) + self._first_doc_id
@@ -71,53 +79,61 @@ class TokenShard:
         return doc_ids, boundaries, ids
 
 
-def _write_shard(batches: Batches, uri: str, encoder: DocumentEncoder, id_bytes: int) -> Iterator[list]:
-    batches = sliced(batches, "text", DICTIONARY_BYTES)
-    if (first := next(batches, None)) is None:
-        return
+def _write_shard(batches: Batches, uri: str, encoder: DocumentEncoder, id_bytes: int, shard_tokens: int) -> list:
+    """Take batches until a shard is full, and return its row of the manifest."""
     files, folder = _open_folder(uri)
     shard, doc_ids, lengths = f"part-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}", [], []
     files.create_dir(folder)
     with files.open_output_stream(f"{folder}/{shard}.ids") as stream:
-        for batch in chain([first], batches):
+        for batch in batches:
             ids, offsets = encoder.encode(batch["text"])
             stream.write(ids.astype(f"<u{id_bytes}"))
             doc_ids.append(batch["doc_id"].to_numpy().copy())
             lengths.append(np.diff(offsets))
+            if stream.tell() >= shard_tokens * id_bytes:
+                break
 
     doc_ids, boundaries = np.concatenate(doc_ids), offsets_of(np.concatenate(lengths))
     with files.open_output_stream(f"{folder}/{shard}.index") as stream:
         stream.write(struct.pack(_HEADER, _MAGIC, id_bytes, doc_ids[0]))
         stream.write(EliasFano.encode(doc_ids - doc_ids[0]).to_bytes() + EliasFano.encode(boundaries).to_bytes())
-    yield [[shard], doc_ids[:1], doc_ids[-1:], [len(doc_ids)], boundaries[-1:]]
+    return [[shard], doc_ids[:1], doc_ids[-1:], [len(doc_ids)], boundaries[-1:]]
 
 
 def _read_shards(batches: Batches, uri: str) -> Iterator[list]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         shard = TokenShard(uri, entry["shard"])
-        for first in range(0, len(shard), _DOCUMENTS_PER_READ):
-            doc_ids, boundaries, ids = shard.read(first, min(first + _DOCUMENTS_PER_READ, len(shard)))
+        for first, end in shard.stretches():
+            doc_ids, boundaries, ids = shard.read(first, end)
             documents = Texts(ids.astype(ID_TYPE).view(np.uint8), (boundaries - boundaries[0]) * ID_TYPE.itemsize)
             yield [doc_ids, entry["start"] + boundaries[:-1], np.diff(boundaries), documents.to_arrow()]
 
 
-def write_token_store(docs: DataFrame, path: str, encoder: DocumentEncoder) -> None:
-    """Encode documents into a new store, with a shard for each shuffle partition. An existing store is refused.
+def write_token_store(docs: DataFrame, path: str, encoder: DocumentEncoder, shard_tokens: int = SHARD_TOKENS) -> None:
+    """Encode documents into a new store. An existing store is refused.
+
+    A task begins a new shard after the batch that brings one to `shard_tokens` ids, so neither its memory nor
+    a file grows with the size of its partition.
 
     `path` must be on a file system that both Spark and PyArrow can reach. A null or empty text is stored as
     just the end id, and a long one whole. Rows without an id are left out, rows that share one count once,
     other columns are ignored, and an empty table gives a store without shards.
     """
     ordered = one_per_id(docs.select("doc_id", "text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    id_bytes = 2 if encoder.greatest_id < 1 << 16 else 4
-    write = partial(_write_shard, uri=in_full(docs.sparkSession, path), encoder=encoder, id_bytes=id_bytes)
+    uri, id_bytes = in_full(docs.sparkSession, path), 2 if encoder.greatest_id < 1 << 16 else 4
+
+    def write(batches: Batches) -> Iterator[list]:
+        remaining = sliced(batches, "text", DICTIONARY_BYTES)
+        for first in remaining:
+            yield _write_shard(chain([first], remaining), uri, encoder, id_bytes, shard_tokens)
+
     map_batches(ordered, write, _MANIFEST).write.parquet(f"{path}/manifest")
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
     """Each stored document: `doc_id`, `start` (the tokens of all documents before it), `n_tokens` and `ids`."""
     manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest")
-    # This window is over one row for each task that wrote, not over documents.
+    # This window is over one row for each shard, not over documents.
     start = F.sum("tokens").over(Window.orderBy("first_doc_id")) - F.col("tokens")
     shards = manifest.select("shard", start.alias("start")).repartition(max(manifest.count(), 1))
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"

@@ -12,9 +12,10 @@ from plyworks.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from plyworks.llm.token_store import TokenShard, read_token_store, write_token_store
 from plyworks.llm.tokenizing import ID_TYPE, DocumentEncoder
 from plyworks.llm.vocabularies import tokenizer_file
+from plyworks.session import setting
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import packed_ids
-from tests.llm.made_up import awkward_documents, documents
+from tests.llm.made_up import awkward_documents, documents, prose
 
 
 def encoder_of(name, end_id=0):
@@ -75,6 +76,28 @@ def test_odd_documents_are_stored_in_order(spark, byte_tokenizer, tmp_path, end_
     assert_same_rows(read_token_store(spark, str(folder)), wanted)
 
 
+def test_a_large_partition_is_written_as_many_shards(spark, byte_tokenizer, tmp_path):
+    texts = {key: prose(key, 20) for key in range(60)}
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "500"):
+        with setting(spark, "spark.sql.shuffle.partitions", "1"):
+            write_token_store(documents(spark, texts), str(tmp_path), encoder_of(BYTE_TOKENIZER), shard_tokens=500)
+    *full, _ = spark.read.parquet(f"{tmp_path}/manifest").sort("first_doc_id").collect()
+    assert len(full) > 2 and all(500 <= shard.tokens < 1000 for shard in full)
+
+    closed = {key: [*ids_of(byte_tokenizer, text), 0] for key, text in texts.items()}
+    starts = accumulate(map(len, closed.values()), initial=0)
+    wanted = [(key, start, len(ids), packed_ids(ids)) for (key, ids), start in zip(closed.items(), starts)]
+    assert_same_rows(read_token_store(spark, str(tmp_path)), wanted)
+
+
+def test_long_documents_are_not_read_together(spark, tmp_path):
+    texts = dict(enumerate(["a", "b", prose(0, 500), prose(1, 500), prose(2, 500), "c"]))
+    with setting(spark, "spark.sql.shuffle.partitions", "1"):
+        write_token_store(documents(spark, texts), str(tmp_path), encoder_of(BYTE_TOKENIZER))
+    (file,) = tmp_path.glob("*.ids")
+    assert list(TokenShard(str(tmp_path), file.stem).stretches(tokens=100)) == [(0, 3), (3, 4), (4, 5), (5, 6)]
+
+
 def test_empty_tables(spark, codec, tmp_path):
     empty, encoder = documents(spark, {}), encoder_of(WORD_TOKENIZER)
     assert decode_ids(encode_texts(empty, codec), codec).collect() == []
