@@ -136,11 +136,13 @@ def strengths(pairs: DataFrame, steps: int = 20) -> DataFrame:
     with Workspace(pairs.sparkSession) as workspace:
         meetings = workspace.table(pairs.select(F.inline(F.array(seen_by("a", "b"), seen_by("b", "a")))))
         rated = meetings.groupBy("player").agg(*totals, F.lit(1.0).alias("strength"))
-        small, seats = fits_broadcast(rated), ["player", "opponent"]
+        # If both lookups rename their key, they have the same plan, and Spark computes and ships it once.
+        meetings = meetings.withColumn("self", F.col("player"))
+        small, seats = fits_broadcast(rated), ["self", "opponent"]
         by_player, by_opponent = (LookupJoin(meetings, seat, seats, small) for seat in seats)
         for done in range(1, steps + 1):
             current = rated.select("player", "strength")
-            met = by_player.join(meetings, current.toDF("player", "own"))
+            met = by_player.join(meetings, current.toDF("self", "own"))
             met = by_opponent.join(met, current.toDF("opponent", "other"))
             rated = met.groupBy("player").agg(*totals, strength)
             if done % STEPS_PER_TABLE == 0 and done < steps:

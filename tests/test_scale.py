@@ -12,7 +12,7 @@ from plyworks.operators.joins import LookupJoin, fits_broadcast
 from plyworks.operators.players import strengths
 from plyworks.operators.rows import report
 from plyworks.queries import collection, collection_sql, games, labels, openings, players, players_sql, positions
-from plyworks.sources.scratch import checkpoint
+from plyworks.sources.scratch import Workspace, checkpoint
 from plyworks.streaming.landing import catch_up, read_landing
 from tests.compare import assert_same_rows, final_plan, planned, rows_of
 from tests.test_operators import TREE
@@ -115,6 +115,14 @@ def test_main_lines_that_run_together_are_spread_over_all_tasks(spark, nothing_i
     assert tasks.total() == 2000 and max(tasks.values()) < 600
 
 
+def test_a_step_of_the_strengths_ships_them_once_for_both_seats(spark, monkeypatch):
+    monkeypatch.setattr(Workspace, "result", lambda _, frame: final_plan(frame))
+    schema = "player_a string, player_b string, games bigint, a_wins bigint, draws bigint, b_wins bigint"
+    plan = strengths(report(spark, [("ann", "bob", 3, 1, 1, 1), ("bob", "eve", 2, 2, 0, 0)], schema), steps=2)
+    executed = plan.split("== Initial Plan ==")[0]
+    assert (executed.count("- BroadcastExchange"), executed.count("- ReusedExchange")) == (2, 2)
+
+
 def test_results_are_the_same_when_nothing_can_be_broadcast(spark, data_dir, sql, request):
     pairs = checkpoint(players.head_to_head(spark, data_dir))
     broadcast = rows_of(strengths(pairs, steps=2))
