@@ -2,8 +2,8 @@
 
 Each epoch shuffles the examples into legs, and each leg into shards. A shard streams through its examples
 in batches with Adam, and emits what it changed. A second shuffle, by blocks of rows, averages each row
-over the shards that changed it, before they have drifted too far apart. The averages reach the next leg
-through shared storage, and are collected once an epoch.
+over the shards that changed it, before they have drifted too far apart. The averages are stored once, and
+each shard of the next leg reads them from there along with its examples. They are collected once an epoch.
 
 Embedding rows are updated lazily, in the steps that use them, as is usual for sparse inputs. All
 orders derive from the seed, so a task that is lost and run again gives the very same weights.
@@ -12,11 +12,12 @@ orders derive from the seed, so a task that is lost and run again gives the very
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +35,13 @@ from plyworks.operators.examples import BATCH_SIZE, EPOCHS, shuffle_key
 from plyworks.operators.rows import report
 from plyworks.operators.scoring import Evaluator
 from plyworks.operators.weights import Network
+from plyworks.session import setting
 from plyworks.sources.scratch import Workspace
 
 _BLOCK_ROWS = 128
 _BLOCKS = "block long, slots binary, state binary"
 _EXAMPLE = ["white_idx", "black_idx", "label"]
+_HAND = ["leg", "shard"]
 
 
 @dataclass(frozen=True)
@@ -78,15 +81,14 @@ class State:
         return {"embed_mean": self.embed[1], "embed_square": self.embed[2], "dense_mean_and_square": self.dense[1:]}
 
 
-def _train_shards(shards: DataFrame, start: Broadcast, steps: int, settings: Settings) -> DataFrame:
-    """Train on each partition, and emit its changed rows by `block`: their `slots` and `state` as raw arrays.
+def _train_shard(inputs: DataFrame, shard: int, start: Broadcast, steps: int, settings: Settings) -> DataFrame:
+    """Train one shard of a leg, and emit its changed rows by `block`: their `slots` and `state` as raw arrays.
 
-    A partition begins with the blocks that have changed since `start`, and goes on with its examples.
+    `inputs` is one partition. It begins with the blocks that have changed since `start`; the examples follow.
     """
     batch_size, rate = settings.batch_size, settings.learning_rate
 
     def block(number: int, slots: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
-        shard = TaskContext.get().partitionId()
         return pa.record_batch(dict(block=[number], shard=[shard], slots=[slots.tobytes()], state=[state.tobytes()]))
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +110,7 @@ def _train_shards(shards: DataFrame, start: Broadcast, steps: int, settings: Set
             if len(slots := first + np.flatnonzero(changed[first : first + _BLOCK_ROWS])):
                 yield block(first // _BLOCK_ROWS, slots, embed.take(slots, axis=1))
 
-    return shards.mapInArrow(train_shard, "block long, shard long, slots binary, state binary")
+    return inputs.mapInArrow(train_shard, "block long, shard long, slots binary, state binary")
 
 
 def _average_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
@@ -163,8 +165,9 @@ class Trainer:
         changes = report(spark, [], _BLOCKS)
         start = spark.sparkContext.broadcast((state.rows, state.embed, state.dense))
         try:
-            with Workspace(spark) as workspace:
-                dealt = workspace.table(self.deal(state.epoch + 1).hint("rebalance", "leg"), partition_by=["leg"])
+            # By default Spark would run a union of single partitions, and so all shards, in one task.
+            with Workspace(spark) as workspace, setting(spark, "spark.sql.unionOutputPartitioning", "false"):
+                dealt = workspace.table(self.deal(state.epoch + 1).hint("rebalance", *_HAND), partition_by=_HAND)
                 for leg in range(self.legs):
                     earlier = workspace.table(changes) if leg else changes
                     changes = self._run_leg(dealt.where(F.col("leg") == leg), start, earlier, steps)
@@ -184,10 +187,13 @@ class Trainer:
 
     def _run_leg(self, leg: DataFrame, start: Broadcast, changes: DataFrame, steps: int) -> DataFrame:
         """From the blocks that had changed since `start` before a leg, those that have changed after it."""
-        copies = changes.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(self.shards - 1))))
-        dealt = leg.unionByName(copies, allowMissingColumns=True).repartitionById(self.shards, "shard")
-        shards = dealt.sortWithinPartitions(F.asc_nulls_first("draw"), self._key).select(*_EXAMPLE, *changes.columns)
-        trained = _train_shards(shards, start, steps, self.settings)
+
+        def train(shard: int) -> DataFrame:
+            own = leg.where(F.col("shard") == shard).unionByName(changes, allowMissingColumns=True).coalesce(1)
+            inputs = own.sortWithinPartitions(F.asc_nulls_first("draw"), self._key).select(*_EXAMPLE, *changes.columns)
+            return _train_shard(inputs, shard, start, steps, self.settings)
+
+        trained = reduce(DataFrame.unionByName, map(train, range(self.shards)))
         return _average_blocks(trained.unionByName(changes, allowMissingColumns=True), self.shards)
 
     def loss(self, evaluator: Evaluator) -> float | None:

@@ -30,6 +30,7 @@ from tests.brute_force import forward
 from tests.compare import assert_same_rows, rows_of
 from tests.plain_chess import Board, features, replay
 from tests.stops import Stop, files_in, stop_at
+from tests.traffic import bytes_shuffled, stages_run
 
 WIDTH = 8
 
@@ -142,6 +143,17 @@ def test_an_epoch_is_plain_passes_over_the_shards_averaged_after_each_leg(exampl
     assert state.embed == pytest.approx(embed, abs=1e-7) and state.dense == pytest.approx(dense, abs=1e-7)
 
 
+def test_shards_train_side_by_side_without_a_shuffled_copy_of_the_averages_each(spark, examples):
+    trainer = Trainer(examples, Settings(steps_per_leg=4))
+    start = trainer.start(random_network(256))
+    with stages_run(spark) as stages:
+        trainer.run_epoch(start)
+    emitted = trainer.legs * trainer.shards * (start.embed.nbytes + start.dense.nbytes)
+    assert trainer.legs == 4 and bytes_shuffled(stages) < 1.3 * emitted
+    legs = sorted(stages, key=lambda stage: stage.shuffleWriteBytes())[-trainer.legs :]
+    assert all(stage.numTasks() >= trainer.shards for stage in legs)
+
+
 def test_a_trained_network_predicts_positions_that_it_has_not_seen(spark, examples, tmp_path):
     trainer, held_out = Trainer(examples, Settings(epochs=3, learning_rate=0.01)), pawn_endings(spark, 300, seed=1)
     losses = training.train_network(trainer, str(tmp_path), WIDTH)
