@@ -138,14 +138,20 @@ def train_on_batch(embed, dense, slots, batch: pa.RecordBatch, step: int, rate:
     return used
 
 
-def put_blocks(blocks: pa.Table | pa.RecordBatch, embed: np.ndarray, dense: np.ndarray) -> None:
-    """Write rows of `block`, `slots` and `state`, the last two as raw arrays, into a training state."""
+def put_blocks(blocks: pa.Table | pa.RecordBatch, embed: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Write rows of `block`, `slots` and `state`, the last two as raw arrays, into a training state.
+
+    Returns which places of `embed` were written.
+    """
+    written = np.zeros(embed.shape[1], bool)
     for block in blocks.select(["block", "slots", "state"]).to_pylist():
         values = np.frombuffer(block["state"], np.float32)
         if block["block"] == DENSE_BLOCK:
             dense[:] = values.reshape(dense.shape)
         else:
-            embed[:, np.frombuffer(block["slots"], np.int64)] = values.reshape(3, -1, embed.shape[2])
+            slots = np.frombuffer(block["slots"], np.int64)
+            embed[:, slots], written[slots] = values.reshape(3, -1, embed.shape[2]), True
+    return written
 
 
 def rebatch(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -85,30 +85,35 @@ def _train_shard(inputs: DataFrame, shard: int, start: Broadcast, steps: int, se
     """Train one shard of a leg, and emit its changed rows by `block`: their `slots` and `state` as raw arrays.
 
     `inputs` is one partition. It begins with the blocks that have changed since `start`; the examples follow.
+    Each of those blocks is kept by one shard, which passes on, without a `shard`, the rows that it left alone.
     """
-    batch_size, rate = settings.batch_size, settings.learning_rate
+    batch_size, rate, shards = settings.batch_size, settings.learning_rate, settings.shards
 
-    def block(number: int, slots: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(dict(block=[number], shard=[shard], slots=[slots.tobytes()], state=[state.tobytes()]))
+    def block(number: int, sender: int | None, slots: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
+        senders = pa.array([sender], pa.int64())
+        return pa.record_batch(dict(block=[number], shard=senders, slots=[slots.tobytes()], state=[state.tobytes()]))
 
     def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, embed, dense = start.value
-        embed, dense, changed = embed.copy(), dense.copy(), np.zeros(len(rows), bool)
+        embed, dense = embed.copy(), dense.copy()
+        averaged, changed = np.zeros((2, len(rows)), bool)
         slot_of_row = np.searchsorted(rows, np.arange(2 * FEATURES))
 
         def examples() -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 blocks = batch["label"].null_count
-                put_blocks(batch[:blocks], embed, dense)
+                averaged[put_blocks(batch[:blocks], embed, dense)] = True
                 yield batch[blocks:].select(_EXAMPLE)
 
         for step, batch in enumerate(rebatch(examples(), batch_size), steps + 1):
             changed[train_on_batch(embed, dense, slot_of_row, batch, step, rate)] = True
-        if changed.any():
-            yield block(DENSE_BLOCK, np.arange(1), dense)
-        for first in range(0, len(rows), _BLOCK_ROWS):
-            if len(slots := first + np.flatnonzero(changed[first : first + _BLOCK_ROWS])):
-                yield block(first // _BLOCK_ROWS, slots, embed.take(slots, axis=1))
+        if changed.any() or shard == DENSE_BLOCK % shards:
+            yield block(DENSE_BLOCK, shard if changed.any() else None, np.arange(1), dense)
+        kept = averaged & ~changed & (np.arange(len(rows)) // _BLOCK_ROWS % shards == shard)
+        for sender, sent in ((shard, changed), (None, kept)):
+            for first in range(0, len(rows), _BLOCK_ROWS):
+                if len(slots := first + np.flatnonzero(sent[first : first + _BLOCK_ROWS])):
+                    yield block(first // _BLOCK_ROWS, sender, slots, embed.take(slots, axis=1))
 
     return inputs.mapInArrow(train_shard, "block long, shard long, slots binary, state binary")
 
@@ -193,8 +198,7 @@ class Trainer:
             inputs = own.sortWithinPartitions(F.asc_nulls_first("draw"), self._key).select(*_EXAMPLE, *changes.columns)
             return _train_shard(inputs, shard, start, steps, self.settings)
 
-        trained = reduce(DataFrame.unionByName, map(train, range(self.shards)))
-        return _average_blocks(trained.unionByName(changes, allowMissingColumns=True), self.shards)
+        return _average_blocks(reduce(DataFrame.unionByName, map(train, range(self.shards))), self.shards)
 
     def loss(self, evaluator: Evaluator) -> float | None:
         """The mean squared error over all examples. Summed as decimals, it does not depend on task order."""

@@ -154,6 +154,14 @@ def test_shards_train_side_by_side_without_a_shuffled_copy_of_the_averages_each(
     assert all(stage.numTasks() >= trainer.shards for stage in legs)
 
 
+def test_a_single_shard_sends_no_row_twice_in_a_leg(spark, examples):
+    trainer = Trainer(examples, Settings(shards=1, steps_per_leg=21))
+    start = trainer.start(random_network(256))
+    with stages_run(spark) as stages:
+        trainer.run_epoch(start)
+    assert trainer.legs == 3 and bytes_shuffled(stages) < 1.1 * trainer.legs * (start.embed.nbytes + start.dense.nbytes)
+
+
 def test_a_trained_network_predicts_positions_that_it_has_not_seen(spark, examples, tmp_path):
     trainer, held_out = Trainer(examples, Settings(epochs=3, learning_rate=0.01)), pawn_endings(spark, 300, seed=1)
     losses = training.train_network(trainer, str(tmp_path), WIDTH)
