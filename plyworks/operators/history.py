@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plyworks.functions.outcomes import FREQUENT_ABOVE, outcome_sum, subtotals, tally
+from plyworks.operators.joins import KeyScreen
 from plyworks.operators.replay import occurrences
 from plyworks.operators.statistics import merge_stats
 
@@ -115,21 +116,33 @@ def _common_positions(history: DataFrame) -> DataFrame:
 def game_novelties(replayed: DataFrame, history: DataFrame) -> DataFrame:
     """For each game, its first board that the history lacks, and the number of boards that it has.
 
-    Two anti-joins leave the unknown boards. The first is a broadcast of the common positions, so
-    the hot keys never reach a shuffle. The second takes all the rest; both its sides are plain
-    shuffles, which lets adaptive execution split any partition that is still skewed. One extra row a
-    game, with no position, survives both and carries the game's number of boards.
+    A screen of the history tells the candidates, which may be known, from the boards that surely are not.
+    Of the latter only those are kept that begin a game or border on a run of candidates: they include the
+    first, and their plies give the lengths of the runs. An extra board without a position ends the last run.
+
+    Two anti-joins on the full text then leave the unknown boards. The first is a broadcast of the common
+    positions, so the hot keys never reach a shuffle. The second takes all the rest; both its sides are
+    plain shuffles, which lets adaptive execution split any partition that is still skewed.
     """
     end_marked = F.when(F.size("positions") > 0, F.array_append("positions", F.lit(None).cast("string")))
-    boards = occurrences(replayed.withColumn("positions", end_marked)).select("uuid", "ply", "position", "last_move")
+    screened = KeyScreen(history.select("position")).mark(
+        occurrences(replayed.withColumn("positions", end_marked)),
+        candidate=F.col("position"),
+        follows=F.col("last_position"),
+        precedes=F.col("next_position"),
+    )
+    ply, candidate, follows, precedes = map(F.col, ("ply", "candidate", "follows", "precedes"))
+    # The borders of a run add up to its length, and each candidate that proves unknown takes one off.
+    share = F.when(candidate, -1).otherwise(follows.cast("int") * ply - precedes.cast("int") * (ply + 1))
+    boards = screened.where(candidate | follows | precedes | (ply == 0))
+    boards = boards.select("uuid", "ply", "position", "last_move", share.alias("share"))
     # Null keys would all meet in one partition, so the extra rows are spread by a second key.
     boards = boards.withColumn("spread", F.when(F.isnull("position"), F.hash("uuid")).otherwise(F.hash("position")))
     known = history.select("position", F.hash("position").alias("spread"))
     uncommon = boards.join(F.broadcast(_common_positions(history)), "position", "left_anti")
     unknown = uncommon.join(known, ["position", "spread"], "left_anti")
-    novelty = F.struct(F.col("ply").alias("novelty_ply"), "position", F.col("last_move").alias("move"))
+    novelty = F.struct(ply.alias("novelty_ply"), "position", F.col("last_move").alias("move"))
     games = unknown.groupBy("uuid").agg(
-        F.min(F.when(F.isnotnull("position"), novelty)).alias("first"),
-        (F.max("ply") - F.count("position")).alias("known_boards"),
+        F.min(F.when(F.isnotnull("position"), novelty)).alias("first"), F.sum("share").alias("known_boards")
     )
     return games.select("uuid", "first.*", "known_boards")

@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyworks.sources.scratch import checkpoint
+from plyworks.sources.scratch import checkpoint, scratch_table
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 100_000
 HOT_KEYS = 10_000  # no key outside this many of the largest can hold more than 0.01% of the rows
 STREAM_SALTS = 64
+KEYS_PER_WORD = 4
+MOST_WORDS = 1 << 20  # of 64 bits each; this bounds the broadcast of a `KeyScreen`
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -22,6 +24,36 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
+class KeyScreen:
+    """A broadcast Bloom filter of the keys in a table of one column, to keep hopeless rows out of a shuffle.
+
+    It never misses a key. It does mark some other values, and more of them once the keys outgrow its
+    bounded size, so an exact step has to follow.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._size = min(keys.count() // KEYS_PER_WORD + 1, MOST_WORDS)
+        word, bits = self._place(keys[0])
+        self._words = scratch_table(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+
+    def _place(self, key: Column) -> tuple[Column, Column]:
+        """The number of a key's word, and its three bits in that."""
+        digest, bits = F.xxhash64(key), F.lit(0)
+        for shift in (0, 6, 12):
+            bit = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+            bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+        return F.shiftrightunsigned(digest, 18) % self._size, bits
+
+    def mark(self, frame: DataFrame, **values: Column) -> DataFrame:
+        """Add a column of each name, which is false only where its value is null or not among the keys."""
+        for name, value in values.items():
+            word, bits = self._place(value)
+            frame = frame.withColumn("_word", word).join(F.broadcast(self._words), "_word", "left")
+            found = value.isNotNull() & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+            frame = frame.withColumn(name, found).drop("_word", "_bits")
+        return frame
+
+
 class LookupJoin:
     """How to join lookups to some facts on `key`. A loop works that out once and then joins many times.
 

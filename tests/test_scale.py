@@ -16,6 +16,7 @@ from plyworks.sources.scratch import Workspace, checkpoint
 from plyworks.streaming.landing import catch_up, read_landing
 from tests.compare import assert_same_rows, final_plan, planned, rows_of
 from tests.test_operators import TREE
+from tests.traffic import rows_shuffled, stages_run
 
 # For each query, its numbers of shuffles and of steps that run in Python.
 COSTS = {
@@ -140,3 +141,23 @@ def test_the_novelty_join_is_split_where_an_unknown_position_is_hot(spark, nothi
     novelties = history.game_novelties(replayed, report(spark, [("known", 100)], "position string, total bigint"))
     assert "skew=true" in final_plan(novelties)
     assert {row[1:] for row in novelties.collect()} == {(1, "new", "e4", 1)}
+
+
+@pytest.mark.parametrize("most_words, most_rows", [(joins.MOST_WORDS, 5000), (1, 30_000)])
+def test_novelties_are_exact_and_surely_new_boards_stay_out_of_the_shuffle(
+    spark, nothing_is_small, monkeypatch, most_words, most_rows
+):
+    monkeypatch.setattr(joins, "MOST_WORDS", most_words)
+    lines, known, wanted = [], [], []
+    for game in range(128):
+        plies = {ply for bit, ply in enumerate((0, 1, 2, 50, 52, 98, 99)) if game >> bit & 1}
+        lines.append((f"{game}", [f"{game}/{ply}" for ply in range(100)], [f"to {ply}" for ply in range(1, 100)], 0))
+        known += [(f"{game}/{ply}", 1) for ply in plies]
+        first = min(set(range(100)) - plies)
+        wanted.append((f"{game}", first, f"{game}/{first}", f"to {first}" if first else None, len(plies)))
+    lines += [("all known", ["1/0", "2/1", "1/0"], ["there", "back"], 0), ("rejected", [], [], 0)]
+    replayed = report(spark, lines, "uuid string, positions array<string>, moves array<string>, result int")
+    with stages_run(spark) as stages:
+        novelties = rows_of(history.game_novelties(replayed, report(spark, known, "position string, total bigint")))
+    assert_same_rows(novelties, [*wanted, ("all known", None, None, None, 3)])
+    assert rows_shuffled(stages) < most_rows
