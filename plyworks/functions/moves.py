@@ -28,8 +28,8 @@ def _boards_with(name: str, sql_type: DataType) -> ArrayType:
     return ArrayType(StructType().add("position", StringType()).add(name, sql_type))
 
 
-replay_positions = _once_per_row(boards.replay_positions, ArrayType(StringType()))
-replay_with_clocks = _once_per_row(boards.replay_with_clocks, _boards_with("quiet", LongType()))
-replay_with_drops = _once_per_row(boards.replay_with_drops, _boards_with("check", BooleanType()))
+replay_positions = _once_per_row(boards.in_blocks(boards.replay_positions), ArrayType(StringType()))
+replay_with_clocks = _once_per_row(boards.in_blocks(boards.replay_with_clocks), _boards_with("quiet", LongType()))
+replay_with_drops = _once_per_row(boards.in_blocks(boards.replay_with_drops), _boards_with("check", BooleanType()))
 next_positions = _once_per_row(boards.next_positions, ArrayType(StringType()))
 ending = _once_per_row(boards.endings, StringType())

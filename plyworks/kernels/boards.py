@@ -1,6 +1,7 @@
 """The bodies of the Arrow functions that need the move rules: a batch of columns in, one column out."""
 
-from itertools import count
+from collections.abc import Callable, Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,8 @@ from plyworks.kernels.rules import KINDS, concatenate, in_check, legal_moves, pl
 # Work is done in blocks that stay in the processor's cache, however Spark sizes its batches.
 BOARDS_WRITTEN_AT_ONCE = 3000
 BOARDS_EXPANDED_AT_ONCE = 500
+# A replay holds all its boards until the last game ends, so this sets the memory of a worker.
+BOARDS_REPLAYED_AT_ONCE = 120_000
 
 
 def _lists(values, owner, length):
@@ -48,6 +51,19 @@ def _replay(starts, lines, describe, drops=False):
         game = game[row]
 
 
+def in_blocks(replay: Callable[[pa.Array, pa.Array], pa.Array]) -> Callable:
+    """A replay of many batches that hands back its games in blocks of about equally many boards. No game is cut."""
+
+    def replay_blocks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for starts, lines in batches:
+            boards = lines.value_lengths().fill_null(0).to_numpy() + 1
+            _, firsts = np.unique((np.cumsum(boards) - boards) // BOARDS_REPLAYED_AT_ONCE, return_index=True)
+            for first, end in pairwise([*firsts, len(starts)]):
+                yield replay(starts[first:end], lines[first:end])
+
+    return replay_blocks
+
+
 def replay_positions(starts: pa.Array, lines: pa.Array) -> pa.Array:
     return _replay(starts, lines, write_positions)
 

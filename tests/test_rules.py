@@ -95,3 +95,12 @@ def test_null_and_empty_batches():
     assert boards.replay_positions(nothing, lines).to_pylist() == boards.next_positions(nothing).to_pylist() == [[]]
     assert boards.endings(nothing).to_pylist() == [None]
     assert len(boards.replay_positions(nothing[:0], lines[:0])) == len(boards.next_positions(nothing[:0])) == 0
+
+
+def test_a_large_batch_is_replayed_in_bounded_blocks_of_whole_games():
+    lines = [["Nf3", "Nf6", "Ng1", "Ng8"] * (game % 50) + ["e4"] * (game % 3) for game in range(3000)]
+    start = "rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w KQkq -"
+    starts, lines = pa.array([start] * 3000 + [None]), pa.array([*lines, None])
+    blocks = list(boards.in_blocks(boards.replay_positions)(iter([(starts[:0], lines[:0]), (starts, lines)])))
+    assert len(blocks) == 3 and max(len(block.flatten()) for block in blocks) < boards.BOARDS_REPLAYED_AT_ONCE + 200
+    assert pa.concat_arrays(blocks) == boards.replay_positions(starts, lines)
