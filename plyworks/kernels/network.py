@@ -138,13 +138,19 @@ def train_on_batch(embed, dense, slots, batch: pa.RecordBatch, step: int, rate:
     return used
 
 
+def one_by_one(rows: pa.Table | pa.RecordBatch) -> Iterator[dict]:
+    """Large rows as Python values, without a copy of them all at once."""
+    for place in range(len(rows)):
+        yield from rows.slice(place, 1).to_pylist()
+
+
 def put_blocks(blocks: pa.Table | pa.RecordBatch, embed: np.ndarray, dense: np.ndarray) -> np.ndarray:
     """Write rows of `block`, `slots` and `state`, the last two as raw arrays, into a training state.
 
     Returns which places of `embed` were written.
     """
     written = np.zeros(embed.shape[1], bool)
-    for block in blocks.select(["block", "slots", "state"]).to_pylist():
+    for block in one_by_one(blocks.select(["block", "slots", "state"])):
         values = np.frombuffer(block["state"], np.float32)
         if block["block"] == DENSE_BLOCK:
             dense[:] = values.reshape(dense.shape)

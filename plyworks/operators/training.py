@@ -26,6 +26,7 @@ from plyworks.kernels.network import (
     EMBEDDINGS,
     FEATURES,
     dense_shapes,
+    one_by_one,
     put_blocks,
     rebatch,
     split_dense,
@@ -125,7 +126,7 @@ def _average_blocks(blocks: DataFrame, tasks: int) -> DataFrame:
     """
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        updates = (update for batch in batches for update in batch.to_pylist())
+        updates = (update for batch in batches for update in one_by_one(batch))
         for number, from_each_shard in groupby(updates, lambda update: update["block"]):
             sums, shards = None, np.zeros(_BLOCK_ROWS, np.float32)
             for update in from_each_shard:

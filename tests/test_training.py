@@ -1,6 +1,7 @@
 """The evaluator: its arithmetic, its stored form, and training across shards and stops."""
 
 import random
+import tracemalloc
 from statistics import fmean, pvariance
 
 import numpy as np
@@ -90,6 +91,21 @@ def test_rebatching_keeps_every_row_and_the_short_last_batch():
     ]
 
 
+def test_blocks_are_put_into_a_state_without_a_copy_of_them_all():
+    wanted = np.random.default_rng(0).random((3, 6400, 64), np.float32)
+    slots = np.split(np.arange(6400), 50)
+    states = [wanted[:, own].tobytes() for own in slots]
+    blocks = pa.record_batch({"block": range(50), "slots": [own.tobytes() for own in slots], "state": states})
+    embed = np.zeros_like(wanted)
+    tracemalloc.start()
+    try:
+        network.put_blocks(blocks, embed, np.zeros(0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(embed, wanted) and peak < wanted.nbytes / 10
+
+
 def test_stored_weights_survive_exactly_and_score_as_the_plain_network_does(spark, stored):
     original, loaded = random_network(WIDTH), collect_tensors(stored)
     assert all(np.array_equal(original[name], loaded[name]) for name in original)
