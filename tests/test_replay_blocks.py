@@ -3,6 +3,9 @@
 import pytest
 
 from plyworks.kernels import boards
+from plyworks.operators.graph import book_main_lines
+from plyworks.operators.openings import frequent_tree
+from plyworks.operators.replay import replay_games
 from plyworks.plans import monthly
 
 
@@ -27,3 +30,8 @@ def test_a_month_is_counted_and_quarantined_from_small_blocks(spark, games, tmp_
     monthly.build_months(games, ["2025-03"], store, quarantine)
     assert sorted(row.total for row in store.read().collect()) == [100, 200, 200, 300]
     assert sorted(int(row.uuid) for row in quarantine.read().collect()) == list(range(0, 300, 3))
+
+
+def test_main_lines_are_found_from_small_blocks(games):
+    lines = book_main_lines(frequent_tree(replay_games(games)))
+    assert sorted(row.line for row in lines.collect()) == ["", "", "e4 e5", "e5"]
