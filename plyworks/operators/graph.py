@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plyworks.functions import fen
 from plyworks.functions.outcomes import FREQUENT_ABOVE
-from plyworks.operators.joins import LookupJoin
+from plyworks.operators.joins import KeyScreen, LookupJoin
 from plyworks.operators.replay import occurrences
 from plyworks.operators.rows import report
 from plyworks.sources.scratch import Workspace
@@ -97,30 +97,42 @@ def position_depths(replayed: DataFrame) -> DataFrame:
     it has ways in and out. Only positions with several visits left can pass a depth between games, so
     only they take part in the loop; the others are filled in at the end. A step walks only the games in
     which a depth has just fallen, and stores only the depths that have.
+
+    Most positions are visited once. A count of digests proves that for nearly all of them, and their text
+    is then never shuffled by position.
     """
     at_position = Window.partitionBy("position")
     along_game = F.min(F.col("depth") - F.col("ply")).over(Window.partitionBy("uuid").orderBy("ply")) + F.col("ply")
 
-    boards = occurrences(replayed.withColumn("origin", F.get("positions", 0)), ["uuid", "origin"])
     from_the_start = F.col("origin") == fen.START_POSITION
     played_depth = F.when(F.col("position") == fen.START_POSITION, 0).when(from_the_start, F.col("ply"))
-    distinct = boards.groupBy("position", F.xxhash64("last_position"), F.xxhash64("next_position")).agg(
-        F.min(F.struct("uuid", "ply")).alias("visit"), F.min("ply").alias("min_ply"), F.min(played_depth).alias("depth")
-    )
-    kept = distinct.select(
-        "position",
-        "visit.*",
-        F.min("min_ply").over(at_position).alias("min_ply"),
-        F.min("depth").over(at_position).alias("depth"),
-        (F.count("*").over(at_position) > 1).alias("junction"),
-        (F.col("visit") == F.min("visit").over(at_position)).alias("reported"),
-    )
+
+    def kept_visits(boards: DataFrame) -> DataFrame:
+        distinct = boards.groupBy("position", F.xxhash64("last_position"), F.xxhash64("next_position")).agg(
+            F.min(F.struct("uuid", "ply")).alias("visit"), F.min("ply").alias("min_ply"), F.min("depth").alias("depth")
+        )
+        return distinct.select(
+            "position",
+            "visit.*",
+            F.min("min_ply").over(at_position).alias("min_ply"),
+            F.min("depth").over(at_position).alias("depth"),
+            (F.count("*").over(at_position) > 1).alias("junction"),
+            (F.col("visit") == F.min("visit").over(at_position)).alias("reported"),
+        )
 
     def with_fallen(visits: DataFrame, fallen: DataFrame) -> DataFrame:
         return visits.join(fallen, "position", "left").withColumn("depth", F.least("depth", "offered"))
 
     with Workspace(replayed.sparkSession) as workspace:
-        kept = workspace.table(kept)
+        stored = workspace.table(replayed.select("uuid", "positions", "moves", "result"))
+        boards = occurrences(stored.withColumn("origin", F.get("positions", 0)), ["uuid", "origin"])
+        boards = boards.withColumns({"depth": played_depth, "digest": F.xxhash64("position")})
+        repeated = workspace.table(boards.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+        boards = KeyScreen(repeated).mark(boards, shared=F.col("digest"))
+        kept = workspace.table(kept_visits(boards.where("shared")))
+        only_visit = {"min_ply": F.col("ply"), "junction": F.lit(False), "reported": F.lit(True)}
+        lone = boards.where(~F.col("shared")).withColumns(only_visit).select(kept.columns)
+
         junctions = walked = kept.where("junction")
         fallen = report(replayed.sparkSession, [], "position string, offered int")
         while True:
@@ -134,5 +146,5 @@ def position_depths(replayed: DataFrame) -> DataFrame:
             walked = with_fallen(junctions.join(workspace.table(games), "uuid", "left_semi"), fallen)
 
         everything = kept.where(~F.col("junction")).union(with_fallen(junctions, fallen).select(kept.columns))
-        depths = everything.withColumn("depth", along_game).where("reported")
+        depths = everything.union(lone).withColumn("depth", along_game).where("reported")
         return workspace.result(depths.select("position", "depth", "min_ply"))

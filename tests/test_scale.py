@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from plyworks.functions.fen import START_POSITION
 from plyworks.operators import graph, history, joins
 from plyworks.operators.archives import roster_archives
 from plyworks.operators.joins import LookupJoin, fits_broadcast
@@ -16,7 +17,7 @@ from plyworks.sources.scratch import Workspace, checkpoint
 from plyworks.streaming.landing import catch_up, read_landing
 from tests.compare import assert_same_rows, final_plan, planned, rows_of
 from tests.test_operators import TREE
-from tests.traffic import rows_shuffled, stages_run
+from tests.traffic import bytes_shuffled, rows_shuffled, stages_run
 
 # For each query, its numbers of shuffles and of steps that run in Python.
 COSTS = {
@@ -161,3 +162,14 @@ def test_novelties_are_exact_and_surely_new_boards_stay_out_of_the_shuffle(
         novelties = rows_of(history.game_novelties(replayed, report(spark, known, "position string, total bigint")))
     assert_same_rows(novelties, [*wanted, ("all known", None, None, None, 3)])
     assert rows_shuffled(stages) < most_rows
+
+
+def test_depths_shuffle_the_text_of_a_position_with_one_visit_only_once(spark):
+    # Made-up positions of 512 characters that do not compress.
+    text = "array_join(transform(sequence(1, 4), part -> sha2(concat_ws(' ', id, ply, part), 512)), '')"
+    line = f"concat(array('{START_POSITION}'), transform(sequence(1, 50), ply -> {text})) AS positions"
+    replayed = spark.range(100).selectExpr("string(id) AS uuid", line, "array('e4') AS moves", "0 AS result")
+    with stages_run(spark) as stages:
+        depths = Counter(row[1:] for row in rows_of(graph.position_depths(replayed)))
+    assert depths == {(0, 0): 1} | {(ply, ply): 100 for ply in range(1, 51)}
+    assert bytes_shuffled(stages) < 1.5 * 100 * 50 * 512
